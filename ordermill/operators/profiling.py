@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import union_all
 from ordermill.sources.workspace import materialize
 
 NUMERIC_FIELDS = ("units_sold", "unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit")
@@ -48,15 +49,15 @@ def hot_keys(orders: DataFrame, key: str = "order_id", share: float = 0.002) ->
     less than an eighth of ``share``, and keys are reported from three quarters of it.
     """
     tracked, most_reported = math.ceil(32 / share), math.ceil(2 / share)
-    lanes = (
-        orders.where(F.isnotnull(key))
-        .groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
-        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    # Spark cannot merge zero sketches, so one row without a key makes sure that there is one.
+    keys = union_all([orders.select(key).dropna(), orders.sparkSession.range(1, numPartitions=1).select()])
+    lanes = keys.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane")).agg(
+        F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count(key).alias("rows")
     )
     merged = lanes.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("total_rows") * (0.75 * share)))
         .toDF(key, "estimated_rows", "total_rows")
     )
 
