@@ -1,60 +1,54 @@
 """Strict reading of flat JSON objects with built-in expressions.
 
-On its own, ``from_json`` is too forgiving to enforce a schema: it ignores whatever follows the first
-value, reads ``12`` and ``"12"`` alike, and does not tell a null field from an absent one.
+With a typed schema, ``from_json`` is too forgiving to enforce one: it ignores whatever follows the first
+value, reads ``12`` and ``"12"`` alike, and does not tell a null field from an absent one. So fields are read
+as variants, which remember how they were written, and are typed in a second step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import once
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# A token is a value's JSON text, except that a string is unescaped and opens with this mark.
-_STRING_MARK = "~"
-NULL_TOKEN = "null"
+# A text goes between two copies of its own hash, which it cannot forge. Only one whole value leaves both in place.
+_SEALED = '{"items": [{"_seal": %1$s}, %2$s, {"_seal": %1$s}]}'
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+# For each field type, a test of the name that Spark gives to a variant's own type.
+_WRITTEN_AS = {
+    "string": "= 'STRING'",
+    "int": "= 'BIGINT'",
+    "long": "= 'BIGINT'",
+    "double": "RLIKE '^(DECIMAL|BIGINT|DOUBLE)'",
+}
 
 
-def with_json_tokens(rows: DataFrame, text: Column, names: Iterable[str]) -> DataFrame:
-    """Add ``tokens``: a struct with the token of each named field, null where the field is absent.
+def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add two structs with a member for each of ``fields``, which maps names to types.
 
-    The struct itself is null unless ``text`` is exactly one well-formed object. Of a repeated name,
-    the last value counts.
+    ``written`` holds the values as variants, null where a field is absent. The struct itself is null unless
+    ``text`` is exactly one well-formed object. ``typed`` holds each value that was written as its declared
+    type, and null for all others. Of a repeated name, the last value counts.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
-    # A parser gets as far as the seal only if the text ends with its first value. The text cannot
-    # bring a seal of its own, because all of its names carry the mark.
-    sealed = F.concat(F.lit('{"items":['), marked, F.lit('],"seal":true}'))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"}
-    parsed = F.from_json(sealed, "items array<map<string,string>>, seal boolean, damage string", options)
-    sound = "_json.seal AND _json.damage IS NULL AND size(_json.items) = 1"
-
-    def token(name: str) -> str:
-        at = f"CAST(array_position(_names, '{_STRING_MARK}{name}') AS INT)"
-        return f"IF({at} > 0, coalesce(get(_values, {at} - 1), '{NULL_TOKEN}'), NULL) AS `{name}`"
-
-    last_first = {
-        "_names": F.expr(f"IF({sound}, reverse(map_keys(get(_json.items, 0))), NULL)"),
-        "_values": F.expr("reverse(map_values(get(_json.items, 0)))"),
-    }
-    tokens = F.expr(f"IF(_names IS NULL, NULL, struct({', '.join(map(token, names))}))")
-    rows = rows.withColumn("_json", once(parsed)).withColumns(last_first)
-    return rows.withColumn("tokens", once(tokens)).drop("_json", *last_first)
-
-
-def token_value(name: str, kind: str) -> Column:
-    """The value of a field of ``tokens`` as a string, int, long or double; null if it is anything else."""
-    token = f"tokens.`{name}`"
-    if kind == "string":
-        return F.expr(f"IF(startswith({token}, '{_STRING_MARK}'), substr({token}, 2), NULL)")
-    if kind == "double":
-        # A number beyond the range of doubles comes back as a quoted infinity.
-        token = f"""btrim({token}, '"')"""
-    return F.expr(f"try_cast({token} AS {kind})")
+    members = ", ".join(f"`{name}`: variant" for name in fields)
+    schema = f"items array<struct<{members}, _seal: bigint>>, damage string"
+    seal = F.xxhash64(text)
+    sealed = F.format_string(_SEALED, seal.cast("string"), text)
+    opening, middle, closing = (F.get("_json.items", index) for index in range(3))
+    intact = (F.size("_json.items") == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    return (
+        rows.withColumn("_json", once(F.from_json(sealed, schema, _STRICT)))
+        .withColumn("written", once(F.when(intact & F.isnull("_json.damage"), middle)))
+        .withColumn("typed", once(F.struct(*(_typed(name, kind) for name, kind in fields.items()))))
+        .drop("_json")
+    )
+
+
+def _typed(name: str, kind: str) -> Column:
+    value = f"written.`{name}`"
+    return F.expr(f"IF(schema_of_variant({value}) {_WRITTEN_AS[kind]}, try_cast({value} AS {kind}), NULL) `{name}`")

@@ -5,43 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import once
-from ordermill.functions.json_text import NULL_TOKEN, token_value, with_json_tokens
+from ordermill.functions.columns import any_null, once
+from ordermill.functions.json_text import with_json_fields
 from ordermill.model.events import ORDER_EVENT, EventSchema
 from ordermill.operators.gate import DEFAULT_GATE, Gate
 
 MALFORMED = "malformed_json"
 
 
-def _with_fields(drafts: DataFrame, schema: EventSchema) -> DataFrame:
-    """Add ``tokens`` and one typed column per field, null where the payload has no such value."""
-    values = F.struct(*(token_value(name, kind).alias(name) for name, kind in schema.fields.items()))
-    parsed = with_json_tokens(drafts, F.col("payload"), schema.fields).withColumn("event", once(values))
-    return parsed.select(*drafts.columns, "tokens", "event.*")
-
-
-def _violations(schema: EventSchema) -> Column:
-    """An array of ``(field_name, violation)`` in field order; empty for a conforming payload."""
-    verdicts = ", ".join(
-        f"struct('{name}' AS field_name, CASE WHEN `{name}` IS NOT NULL THEN NULL "
-        f"WHEN tokens.`{name}` IS NULL THEN 'missing_field' "
-        f"WHEN tokens.`{name}` = '{NULL_TOKEN}' THEN 'null_field' ELSE 'type_mismatch' END AS violation)"
-        for name in schema.fields
-    )
+def _violation(name: str) -> Column:
+    """What is wrong with one field of a parsed draft; null if nothing is."""
     return F.expr(
-        f"IF(tokens IS NULL, array(struct(string(NULL) AS field_name, '{MALFORMED}' AS violation)), "
-        f"filter(array({verdicts}), verdict -> verdict.violation IS NOT NULL))"
+        f"""CASE WHEN typed.`{name}` IS NOT NULL THEN NULL
+            WHEN written.`{name}` IS NULL THEN 'missing_field'
+            WHEN is_variant_null(written.`{name}`) THEN 'null_field'
+            ELSE 'type_mismatch' END"""
     )
 
 
 def schema_violations(drafts: DataFrame, schema: EventSchema = ORDER_EVENT) -> DataFrame:
     """One row per missing, null or wrongly typed field, or one for a payload that is no JSON object."""
-    return _with_fields(drafts, schema).select("draft_id", F.inline(_violations(schema)))
+    per_field = F.array(*(F.struct(F.lit(name), _violation(name)) for name in schema.fields))
+    malformed = F.array(F.struct(F.lit(None).cast("string"), F.lit(MALFORMED)))
+    findings = F.when(F.isnull("written"), malformed).otherwise(per_field)
+    return (
+        with_json_fields(drafts, F.col("payload"), schema.fields)
+        .where(any_null(f"typed.{name}" for name in schema.fields))
+        .select("draft_id", F.inline(findings).alias("field_name", "violation"))
+        .where(F.isnotnull("violation"))
+    )
 
 
 def judge_drafts(drafts: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Every draft with its fields and verdict: its first schema violation, else what the gate finds."""
-    schema = gate.schemas[0]
-    checked = _with_fields(drafts, schema).withColumn("first", once(F.get(_violations(schema), 0)))
-    fault = F.when(F.isnotnull("first"), F.concat_ws(":", "first.violation", "first.field_name"))
-    return gate.judge_events(checked, fault).drop("tokens", "first")
+    fields = gate.schemas[0].fields
+    violations = (F.concat(_violation(name), F.lit(f":{name}")) for name in fields)
+    checked = (
+        with_json_fields(drafts, F.col("payload"), fields)
+        .withColumn("violation", once(F.coalesce(F.when(F.isnull("written"), MALFORMED), *violations)))
+        .select(*drafts.columns, "typed.*", "violation")
+    )
+    return gate.judge_events(checked, F.col("violation")).drop("violation")

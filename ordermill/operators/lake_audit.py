@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import first_match
-from ordermill.functions.json_text import token_value, with_json_tokens
+from ordermill.functions.json_text import with_json_fields
 from ordermill.functions.times import readable_date
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -15,6 +15,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 BRONZE_FILE_PATH = r"\A/lake/([^/]+)/bronze/event_date=([^/]+)/[^/]+\z"
 
 _PARQUET_TRAILER = b"PAR1"
+_ENTRY_FIELDS = {"path": "string", "size": "long", "action": "string"}
 
 
 def _data_files(files: DataFrame) -> DataFrame:
@@ -24,13 +25,14 @@ def _data_files(files: DataFrame) -> DataFrame:
 def committed_files(commit_logs: DataFrame) -> DataFrame:
     """Each data file that any line of a commit log adds, with the greatest size given for it.
 
-    The log names files by URI. Listings name local files by their bare paths, so that scheme is dropped.
+    A compacted log repeats all earlier entries in one long text. Taking the distinct lines first parses each
+    entry once, and spreads such a text over the cluster. The log names files by URI and listings name local
+    files by their bare paths, so that scheme is dropped.
     """
-    lines = commit_logs.select(F.explode(F.split("file_text", "\n")).alias("line"))
-    entries = with_json_tokens(lines, F.col("line"), ("path", "size", "action"))
-    uri = token_value("path", "string")
-    added = entries.where((token_value("action", "string") == "add") & uri.contains("://")).select(
-        F.regexp_replace(uri, "^file://", "").alias("file_path"), token_value("size", "long").alias("size")
+    lines = commit_logs.select(F.explode(F.split("file_text", "\n")).alias("line")).distinct()
+    entries = with_json_fields(lines, F.col("line"), _ENTRY_FIELDS).select("typed.*")
+    added = entries.where((F.col("action") == "add") & F.col("path").contains("://")).select(
+        F.regexp_replace("path", "^file://", "").alias("file_path"), "size"
     )
     sizes = _data_files(added).groupBy("file_path").agg(F.max("size").alias("committed_bytes"))
     return sizes.withColumn("committed", F.lit(True))

@@ -21,7 +21,7 @@ from ordermill.sources.logs import Log
 from ordermill.sources.workspace import work_folder
 from ordermill.streaming.joins import TRACED_FACTS, fulfillment_output
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
-from ordermill.streaming.progress import observed_total
+from ordermill.streaming.progress import observed
 from ordermill.streaming.replay import Replay
 from ordermill.streaming.runtime import Pace, Streams
 from ordermill.streaming.windows import ORDERS_SEEN, live_metrics_output
@@ -53,7 +53,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     with Streams(spark, places.checkpoints, Pace.ON_ARRIVAL) as streams:
         streams.start([live_metrics_output(orders, places.live)])
         reports = replay.feed(streams)
-    seen = observed_total(reports, ORDERS_SEEN, "orders")
+    seen = sum(observed(reports, ORDERS_SEEN, "orders"))
     dropped = store.save("late_drops", live.late_drops(places.live.read(), seen)).first().dropped_orders
     logger.log(logging.WARNING if dropped else logging.INFO, "dropped %d of %d orders as late", dropped, seen)
     return places.live.read()

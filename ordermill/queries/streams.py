@@ -20,12 +20,12 @@ from ordermill.operators.dead_letters import first_letters, open_envelopes
 from ordermill.operators.events import SHIPMENT_COUNTS, decode_shipments
 from ordermill.operators.gate import DEFAULT_GATE, VALID
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import bronze, new_store, order_log, shipment_log, shipments
+from ordermill.queries.common import new_store, order_log, shipment_log
 from ordermill.sources.datasets import read_parquet, stream_table
 from ordermill.sources.workspace import work_folder
-from ordermill.streaming import ingest, joins, repeats, windows
+from ordermill.streaming import alerts, ingest, joins, repeats, windows
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
-from ordermill.streaming.progress import HealthRecorder, observed_total
+from ordermill.streaming.progress import HealthRecorder, observed
 from ordermill.streaming.runtime import drain
 
 logger = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ STREAM_LIVE_METRICS_SQL = f"WITH {sql.GATED_ORDERS} {sql.minute_totals('valid')}
 def stream_fulfillment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the order stream with the shipment stream and store how long each fulfillment took."""
     places = _new_places(spark)
-    orders = DEFAULT_GATE.valid_orders(order_log(data_dir).stream(spark), keep=("event_id", "region", "sales_channel"))
+    orders = DEFAULT_GATE.valid_orders(order_log(data_dir).stream(spark), keep=joins.FACT_FIELDS)
     shipped = decode_shipments(shipment_log(data_dir).stream(spark))
     drain(spark, places.checkpoints, joins.fulfillment_output(orders, shipped, places.facts))
     return read_parquet(spark, places.facts, FULFILLMENT_FACTS)
@@ -108,7 +108,7 @@ def decode_shipment_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "stream")
     output = ingest.shipments_output(shipment_log(data_dir).stream(spark), f"{root}/shipments")
     reports = drain(spark, f"{root}/checkpoints", output).progress()
-    dropped, records = (observed_total(reports, SHIPMENT_COUNTS, metric) for metric in ("dropped", "records"))
+    dropped, records = (sum(observed(reports, SHIPMENT_COUNTS, metric)) for metric in ("dropped", "records"))
     logger.log(logging.WARNING if dropped else logging.INFO, "dropped %d of %d shipment records", dropped, records)
     return read_parquet(spark, f"{root}/shipments", ingest.DECODED_SHIPMENTS)
 
@@ -122,7 +122,8 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream JSON drafts through the schema check and the gate into a lake, with rejects set aside."""
     root = work_folder(spark, "stream")
     lake, rejects = f"{root}/bronze", f"{root}/rejects"
-    drain(spark, f"{root}/checkpoints", *ingest.draft_outputs(stream_table(spark, data_dir, DRAFT_EVENTS), lake, rejects))
+    drafts = stream_table(spark, data_dir, DRAFT_EVENTS)
+    drain(spark, f"{root}/checkpoints", *ingest.draft_outputs(drafts, lake, rejects))
     accepted = read_parquet(spark, lake, ingest.ACCEPTED_DRAFTS).select(
         "draft_id", F.lit(VALID).alias("outcome"), "event_id", "event_ts", "country", "total_revenue"
     )
@@ -198,9 +199,8 @@ def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each order that got no shipment within two minutes."""
     root = work_folder(spark, "stream")
     sides = (stream_table(spark, data_dir, table) for table in (BRONZE_ORDERS, SHIPPED_EVENTS))
-    drain(spark, f"{root}/checkpoints", joins.unshipped_alerts_output(*sides, f"{root}/alerts"))
-    alerts = read_parquet(spark, f"{root}/alerts", joins.UNSHIPPED_ALERTS)
-    return joins.due_alerts(alerts, bronze(spark, data_dir), shipments(spark, data_dir))
+    streams = drain(spark, f"{root}/checkpoints", alerts.unshipped_alerts_output(*sides, f"{root}/alerts"))
+    return alerts.due_alerts(read_parquet(spark, f"{root}/alerts", alerts.UNSHIPPED_ALERTS), streams.progress())
 
 
 STREAM_UNSHIPPED_ALERTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Outputs that join the stream of orders with the stream of shipments.
+"""Joining the stream of orders with the stream of shipments into fulfillment facts.
 
 Both sides are watermarked and the condition bounds their distance in time. Together these let Spark forget
 a waiting event after the bound plus the lateness allowance.
@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import MINUTE, duration, shifted, utc_date
+from ordermill.functions.times import MINUTE, duration, utc_date
 from ordermill.model.tables import FULFILLMENT_FACTS, TableSpec
 from ordermill.operators.copies import collapse_nearby_copies, expand_copies
 from ordermill.operators.events import with_shipped_ts
@@ -21,12 +21,8 @@ from ordermill.streaming.sinks import append_to_folder
 
 JOIN_LATENESS = 2 * MINUTE
 
-# An order is reported once both streams have moved this far beyond it.
-ALERT_WAIT = 5 * MINUTE
-
-# Watermarks have whole milliseconds and release state only when strictly past it. Running them this much
-# ahead ensures that no alert is held back beyond its wait.
-_WATERMARK_ROUNDING = timedelta(milliseconds=3)
+# What a fact needs of an order besides its time.
+FACT_FIELDS = ("event_id", "region", "sales_channel")
 
 TRACED_FACTS = TableSpec(
     "traced_facts",
@@ -39,42 +35,17 @@ TRACED_FACTS = TableSpec(
         "fulfillment_seconds": "bigint",
     },
 )
-UNSHIPPED_ALERTS = TableSpec(
-    "unshipped_alerts",
-    {
-        "event_id": "string",
-        "order_id": "bigint",
-        "region": "string",
-        "order_priority": "string",
-        "event_ts": "timestamp",
-        "due_ts": "timestamp",
-    },
-)
 
 
-def _waiting(rows: DataFrame, side: str, columns: list[str], time: str, lateness: timedelta) -> DataFrame:
-    """One side of a join: as few columns and rows as will do, since all of them go into state."""
-    collapsed = collapse_nearby_copies(rows.select(*columns), columns)
+def _waiting(rows: DataFrame, side: str, key: str, time: str, spec: TableSpec, lateness: timedelta) -> DataFrame:
+    """One side of the join: as few columns and rows as will do, since all of them go into state."""
+    rows = rows.withColumnsRenamed({"log_partition": f"{side}_partition", "log_offset": f"{side}_offset"})
+    carried = [name for name in rows.columns if name in spec.columns and name not in (key, "event_date")]
+    columns = [key, time, *carried]
+    collapsed = collapse_nearby_copies(rows.where(F.isnotnull(time)).select(*columns), columns)
     return collapsed.withColumnRenamed("copies", f"{side}_copies").withWatermark(time, duration(lateness))
 
 
-def _interval_join(
-    orders: DataFrame, shipments: DataFrame, spec: TableSpec, bound: timedelta, lateness: timedelta, how: str
-) -> DataFrame:
-    """Join the streams, carrying along those of their columns that ``spec`` asks for."""
-    if bound < timedelta(0) or lateness < timedelta(0):
-        raise ValueError("a stream join needs a bound and a lateness allowance that are not negative")
-    orders = orders.withColumnsRenamed({"log_partition": "order_partition", "log_offset": "order_offset"})
-    from_order = [name for name in spec.columns if name in orders.columns and name != "event_date"]
-    placed = _waiting(orders, "order", list(dict.fromkeys(["event_id", "event_ts", *from_order])), "event_ts", lateness)
-
-    positions = {"log_partition": "shipment_partition", "log_offset": "shipment_offset"}
-    timed = with_shipped_ts(shipments).where(F.isnotnull("shipped_ts")).withColumnsRenamed(positions)
-    from_shipment = [name for name in positions.values() if name in spec.columns]
-    shipped = _waiting(timed, "shipment", ["placed_event_id", "shipped_ts", *from_shipment], "shipped_ts", lateness)
-    return placed.join(shipped, F.expr("event_id = placed_event_id") & shipped_within(bound), how)
-
-
 def fulfillment_output(
     orders: DataFrame,
     shipments: DataFrame,
@@ -87,7 +58,11 @@ def fulfillment_output(
 
     With ``TRACED_FACTS`` as the layout, each fact names the two log records that it came from.
     """
-    pairs = _interval_join(orders, shipments, spec, bound, lateness, "inner").withColumns(
+    if bound < timedelta(0) or lateness < timedelta(0):
+        raise ValueError("a stream join needs a bound and a lateness allowance that are not negative")
+    placed = _waiting(orders, "order", "event_id", "event_ts", spec, lateness)
+    shipped = _waiting(with_shipped_ts(shipments), "shipment", "placed_event_id", "shipped_ts", spec, lateness)
+    pairs = placed.join(shipped, F.expr("event_id = placed_event_id") & shipped_within(bound)).withColumns(
         {
             "event_date": utc_date("event_ts"),
             "fulfillment_seconds": fulfillment_seconds(),
@@ -95,31 +70,4 @@ def fulfillment_output(
         }
     )
     writer = append_to_folder(expand_copies(pairs), path, spec)
-    return Output("bronze_fulfillment", writer, settings=CURRENT_WATERMARK)
-
-
-def unshipped_alerts_output(
-    orders: DataFrame,
-    shipments: DataFrame,
-    path: str,
-    bound: timedelta = SHIPMENT_BOUND,
-    wait: timedelta = ALERT_WAIT,
-) -> Output:
-    """One alert per order that has no shipment within the bound when its wait runs out."""
-    lateness = wait - bound - _WATERMARK_ROUNDING
-    alerts = (
-        _interval_join(orders, shipments, UNSHIPPED_ALERTS, bound, lateness, "left")
-        .where(F.isnull("placed_event_id"))
-        .withColumn("due_ts", shifted("event_ts", bound))
-        .select(*UNSHIPPED_ALERTS.columns)
-        .dropDuplicates(["event_id", "event_ts"])
-    )
-    return Output("unshipped_alerts", append_to_folder(alerts, path, UNSHIPPED_ALERTS), emits_on_watermark=True)
-
-
-def due_alerts(alerts: DataFrame, orders: DataFrame, shipments: DataFrame, wait: timedelta = ALERT_WAIT) -> DataFrame:
-    """The stored alerts whose wait has run out to the microsecond; the stream can be milliseconds ahead."""
-    newest_order = orders.agg(F.max("event_ts")).scalar()
-    newest_shipment = with_shipped_ts(shipments).agg(F.max("shipped_ts")).scalar()
-    waited_until = shifted("event_ts", wait)
-    return alerts.where((waited_until <= newest_order) & (waited_until <= newest_shipment))
+    return Output("bronze_fulfillment", writer, settings=CURRENT_WATERMARK, state_per_event=True)

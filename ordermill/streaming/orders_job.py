@@ -2,12 +2,13 @@
 
 ::
 
-    order log ──gate──> bronze ──> live table
-        │                  └─────> fulfillment facts <── shipment log
-        └─────gate──> dead letters
+    order log ──> gate ──┬──> dead letters
+                         ├──> bronze
+                         ├──> live table
+                         └──> fulfillment facts <── shipment log
 
-The two stateful outputs follow bronze's commit log instead of the order log. They read a few Parquet
-columns and do not decode and judge every record a third and fourth time.
+Each output is a query with its own checkpoint, and takes from the decoder only the fields that it needs. One
+that fails or falls behind, say because the serving database is down, does not hold up the others.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, FULFILLMENT_FACT
 from ordermill.operators.dead_letters import SOURCE_RECORD, open_envelopes, original_bytes
 from ordermill.operators.events import decode_shipments
 from ordermill.operators.gate import DEFAULT_GATE, Gate
-from ordermill.sources.datasets import read_parquet, stream_parquet
+from ordermill.operators.live import LIVE_FIELDS
+from ordermill.sources.datasets import read_parquet
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.logs import FileLog, Log
 from ordermill.sources.stores import Table
 from ordermill.streaming.ingest import bronze_output, dead_letter_output
-from ordermill.streaming.joins import fulfillment_output
+from ordermill.streaming.joins import FACT_FIELDS, fulfillment_output
 from ordermill.streaming.progress import HealthRecorder
 from ordermill.streaming.runtime import Output, Pace, Streams
 from ordermill.streaming.windows import live_metrics_output
@@ -74,34 +76,26 @@ class OrdersJob:
     gate: Gate = DEFAULT_GATE
     shipment_schema: EventSchema = SHIPPED_EVENT
 
-    def _from_log(self) -> Iterator[Output]:
+    def outputs(self) -> Iterator[Output]:
         records = self.order_log.stream(self.spark)
         yield bronze_output(records, self.places.bronze, self.gate)
-        if self.places.dead_letters:
-            yield dead_letter_output(records, self.order_log.topic, self.places.dead_letters, self.gate)
-
-    def _from_bronze(self) -> Iterator[Output]:
-        orders = stream_parquet(self.spark, self.places.bronze, BRONZE_ORDERS)
-        yield live_metrics_output(orders, self.places.live)
         if self.shipment_log:
             shipments = decode_shipments(self.shipment_log.stream(self.spark), self.shipment_schema)
-            yield fulfillment_output(orders, shipments, self.places.facts)
+            yield fulfillment_output(self.gate.valid_orders(records, FACT_FIELDS), shipments, self.places.facts)
+        yield live_metrics_output(self.gate.valid_orders(records, LIVE_FIELDS), self.places.live)
+        if self.places.dead_letters:
+            yield dead_letter_output(records, self.order_log.topic, self.places.dead_letters, self.gate)
 
     @contextmanager
-    def started(self, pace: Pace) -> Iterator[Streams]:
+    def started(self, pace: Pace, monitored: bool = False) -> Iterator[Streams]:
         """Start every output from its saved progress, and stop them all at the end of the block."""
-        with Streams(self.spark, self.places.checkpoints, pace) as streams:
-            streams.start(self._from_log())
-            followers = list(self._from_bronze())
-            if pace is Pace.BACKLOG:
-                # A backlog run takes only what is there as it starts, so bronze has to be complete.
-                streams.catch_up()
-            streams.start(followers)
+        with Streams(self.spark, self.places.checkpoints, pace, monitored) as streams:
+            streams.start(self.outputs())
             yield streams
 
     def drain(self, health: HealthRecorder | None = None) -> None:
         """Process what the logs hold now. Raises ``OutputsFailed`` after the sound outputs have finished."""
-        with self.started(Pace.BACKLOG) as streams:
+        with self.started(Pace.BACKLOG, monitored=health is not None) as streams:
             streams.catch_up()
             if health:
                 health.record(streams)
@@ -109,7 +103,7 @@ class OrdersJob:
 
     def run(self, stop: threading.Event, health: HealthRecorder | None = None, poll_seconds: float = 15) -> None:
         """Run until ``stop`` is set or an output fails. A failure is raised, for the supervisor to restart."""
-        with self.started(Pace.CONTINUOUS) as streams:
+        with self.started(Pace.CONTINUOUS, monitored=health is not None) as streams:
             logger.info("running %s", ", ".join(streams.queries))
             stopping = False
             while not stopping:

@@ -39,9 +39,10 @@ def progress_rows(spark: SparkSession, reports: Sequence[Progress], site: str) -
     )
 
 
-def observed_total(reports: Sequence[Progress], observation: str, metric: str) -> int:
-    """The sum of one ``observe`` metric over the reported batches."""
-    return sum(report.get("observedMetrics", {}).get(observation, {}).get(metric) or 0 for report in reports)
+def observed(reports: Sequence[Progress], observation: str, metric: str) -> list[int]:
+    """The values that one ``observe`` metric took in the reported batches, without the nulls."""
+    values = (report.get("observedMetrics", {}).get(observation, {}).get(metric) for report in reports)
+    return [value for value in values if value is not None]
 
 
 class HealthRecorder:

@@ -17,22 +17,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # One batch's progress report, as Spark writes it in JSON.
 Progress = dict[str, Any]
 
-# Used unless the session says otherwise: state off the heap, checkpointed as changes rather than snapshots.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # By default Spark judges lateness by the watermark of one batch earlier, so what is dropped depends on
 # whether an empty batch happened to run in between. A query with one stateful step can use the watermark of
 # everything read before.
 CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# State that grows with the traffic lives off the heap, is checkpointed as changes rather than snapshots, and
+# takes one store per partition of a join instead of four.
+_OFF_HEAP_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 _starting = threading.Lock()
 
 
@@ -53,6 +55,8 @@ class Output:
     writer: DataStreamWriter
     interval: str = "0 seconds"
     settings: Mapping[str, str] = field(default_factory=dict)
+    # Whether it keeps state for each event, rather than for each window and label.
+    state_per_event: bool = False
     # Whether the watermark alone can release rows, so that a batch without input is worth running.
     emits_on_watermark: bool = False
 
@@ -66,32 +70,31 @@ class OutputsFailed(RuntimeError):
 
 
 @contextmanager
-def _settings_at_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, after which the session gets its own back."""
-    with _starting:
-        defaults = dict(STATE_DEFAULTS)
-        if spark.sparkContext.master.startswith("local"):
-            # Spark's 200 state partitions would swamp the cores of a single machine.
-            defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-        before = {key: spark.conf.get(key, None) for key in {**defaults, **settings}}
-        changes = {key: value for key, value in defaults.items() if before[key] is None} | dict(settings)
-        try:
-            for key, value in changes.items():
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key in changes:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
 
 
 class Streams:
-    """Running queries, each with its own checkpoint. Leaving the ``with`` block stops them."""
+    """Running queries, each with its own checkpoint. Leaving the ``with`` block stops them.
+
+    Counting the rows in off-heap state costs a read for every write, so it is done only if ``monitored``.
+    """
 
-    def __init__(self, spark: SparkSession, checkpoints: str, pace: Pace = Pace.BACKLOG) -> None:
-        self.spark, self.checkpoints, self.pace = spark, checkpoints, pace
+    def __init__(
+        self, spark: SparkSession, checkpoints: str, pace: Pace = Pace.BACKLOG, monitored: bool = False
+    ) -> None:
+        self.spark, self.checkpoints, self.pace, self.monitored = spark, checkpoints, pace, monitored
         self.queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> Streams:
@@ -104,19 +107,28 @@ class Streams:
     def start(self, outputs: Iterable[Output]) -> None:
         for output in outputs:
             writer = output.writer.option("checkpointLocation", f"{self.checkpoints}/{output.name}")
-            settings = dict(output.settings)
             if self.pace is Pace.CONTINUOUS:
                 writer = writer.trigger(processingTime=output.interval)
-            else:
-                # Expired state is cleared by the next batch that has input anyway.
-                settings[_EMPTY_BATCHES] = str(output.emits_on_watermark).lower()
-                if self.pace is Pace.BACKLOG:
-                    writer = writer.trigger(availableNow=True)
-            with _settings_at_start(self.spark, settings):
+            elif self.pace is Pace.BACKLOG:
+                writer = writer.trigger(availableNow=True)
+            with _starting, _overridden(self.spark, self._settings(output)):
                 self.queries[output.name] = writer.start()
 
+    def _settings(self, output: Output) -> dict[str, str]:
+        """What an output starts with. A state store or partition count that the session states is kept."""
+        settings, context = dict(output.settings), self.spark.sparkContext
+        if output.state_per_event and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings |= {**_OFF_HEAP_STATE, _COUNT_STATE_ROWS: str(self.monitored).lower()}
+        if context.master.startswith("local") and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+            # Spark's 200 state partitions would swamp the cores of a single machine.
+            settings[_SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+        if self.pace is not Pace.CONTINUOUS:
+            # Expired state is cleared by the next batch that has input anyway.
+            settings[_EMPTY_BATCHES] = str(output.emits_on_watermark).lower()
+        return settings
+
     def catch_up(self) -> None:
-        """Wait, in starting order, until every query has processed its input or failed."""
+        """Wait until every query has processed its input or failed."""
         for query in self.queries.values():
             with suppress(StreamingQueryException):
                 if self.pace is Pace.BACKLOG:
@@ -124,11 +136,8 @@ class Streams:
                 else:
                     query.processAllAvailable()
 
-    def failures(self) -> dict[str, Exception]:
-        return {name: error for name, query in self.queries.items() if (error := query.exception())}
-
     def raise_failures(self) -> None:
-        if errors := self.failures():
+        if errors := {name: error for name, query in self.queries.items() if (error := query.exception())}:
             raise OutputsFailed(errors)
 
     def progress(self) -> list[Progress]:
