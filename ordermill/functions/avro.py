@@ -71,7 +71,8 @@ class _Cursors:
 
     def read_string(self) -> pa.Array:
         start = self._advance(self.read_long())
-        texts_and_gaps = _binary(np.column_stack([start, self.position]).ravel(), self.data)
+        bounds = np.append(np.column_stack([start, self.position]), len(self.data))
+        texts_and_gaps = _binary(bounds, self.data)
         raw = texts_and_gaps.take(np.arange(0, len(texts_and_gaps), 2))
         try:
             return raw.cast(pa.string())

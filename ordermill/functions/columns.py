@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
 from functools import reduce
 
@@ -30,7 +29,8 @@ def first_match(rules: Iterable[tuple[str, Column]]) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return reduce(operator.or_, (F.isnull(name) for name in names))
+    """Whether any of the named columns or struct fields is null."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
 
 def stable_hash(text: Column | str) -> Column:

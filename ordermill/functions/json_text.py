@@ -1,26 +1,31 @@
 """Strict reading of flat JSON objects with built-in expressions.
 
 With a typed schema, ``from_json`` is too forgiving to enforce one: it ignores whatever follows the first
-value, reads ``12`` and ``"12"`` alike, and does not tell a null field from an absent one. So fields are read
-as variants, which remember how they were written, and are typed in a second step.
+value, reads ``12`` and ``"12"`` alike, and does not tell a null field from an absent one. So it is trusted
+only with texts in which a pattern has ruled all that out, which is nearly all of them. The others are read
+as variants, which remember how they were written but take several times longer.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import once
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_damage')"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
-# A text goes between two copies of its own hash, which it cannot forge. Only one whole value leaves both in place.
-_SEALED = '{"items": [{"_seal": %1$s}, %2$s, {"_seal": %1$s}]}'
+# The outline of a value of each field type. The parser checks the details.
+_OUTLINES = {
+    "string": r'"[^"\\]*+(?:\\.[^"\\]*+)*+"',
+    "int": r"-?\d++",
+    "long": r"-?\d++",
+    "double": r"-?\d[-+.\deE]*+",
+}
 
 # For each field type, a test of the name that Spark gives to a variant's own type.
-_WRITTEN_AS = {
+_VARIANT_TYPES = {
     "string": "= 'STRING'",
     "int": "= 'BIGINT'",
     "long": "= 'BIGINT'",
@@ -28,27 +33,79 @@ _WRITTEN_AS = {
 }
 
 
-def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
-    """Add two structs with a member for each of ``fields``, which maps names to types.
+def read_object(column: str, fields: Mapping[str, str]) -> Column:
+    """The object in a text column, checked against ``fields``, which maps names to types.
+
+    The result is null unless the text is exactly one well-formed object. Otherwise it is a struct of two:
 
-    ``written`` holds the values as variants, null where a field is absent. The struct itself is null unless
-    ``text`` is exactly one well-formed object. ``typed`` holds each value that was written as its declared
-    type, and null for all others. Of a repeated name, the last value counts.
+    - ``typed`` has each field that was written as its declared type, and null for the others.
+    - ``faults`` lists those others in order, each with its ``field_name`` and its ``violation``:
+      ``missing_field``, ``null_field`` or ``type_mismatch``.
+
+    Surplus fields are ignored, and of a repeated name the last value counts.
     """
+    return F.coalesce(_read_faultless(column, fields), _read_variants(column, fields))
+
+
+def _plain_object(fields: Mapping[str, str]) -> str:
+    """A pattern for one object without nesting, in which each of ``fields`` that occurs has its type."""
+
+    def names(kind: str | None = None) -> str:
+        return "|".join(re.escape(name) for name in fields if kind in (None, fields[name]))
+
+    members = [f'(?:{names(kind)})": ?{_OUTLINES[kind]}' for kind in dict.fromkeys(fields.values())]
+    members.append(rf'(?!(?:{names()})")\w++": ?(?:{_OUTLINES["string"]}|[-+.\w]++)')
+    return rf'\A\{{(?:"(?:{"|".join(members)})(?:, ?)?)*+\}}\z'
+
+
+def _read_faultless(column: str, fields: Mapping[str, str]) -> Column:
+    """The quick way. It gives null for every text that is not a plain object with all its fields."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    values = [f"parsed.`{name}`" for name in fields]
+    plain_text = f"IF(`{column}` RLIKE r'{_plain_object(fields)}', `{column}`, NULL)"
+    return F.expr(
+        f"""transform(
+            array(from_json({plain_text}, '{schema}, _damage string', {_STRICT})),
+            parsed -> IF(
+                parsed._damage IS NULL AND {" AND ".join(f"{value} IS NOT NULL" for value in values)},
+                struct(struct({", ".join(values)}) AS typed, array() AS faults),
+                NULL))[0]"""
+    )
+
+
+def _read_variants(column: str, fields: Mapping[str, str]) -> Column:
+    """The thorough way.
+
+    The text is parsed in a list, between two copies of its own hash, which it cannot forge. Only one whole
+    value leaves both of them in place.
+    """
+    digest = f"string(xxhash64(`{column}`))"
+    seal = f"""'{{"_seal": "', {digest}, '"}}'"""
+    sealed = f"""concat('{{"items": [', {seal}, ',', `{column}`, ',', {seal}, ']}}')"""
     members = ", ".join(f"`{name}`: variant" for name in fields)
-    schema = f"items array<struct<{members}, _seal: bigint>>, damage string"
-    seal = F.xxhash64(text)
-    sealed = F.format_string(_SEALED, seal.cast("string"), text)
-    opening, middle, closing = (F.get("_json.items", index) for index in range(3))
-    intact = (F.size("_json.items") == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
-    return (
-        rows.withColumn("_json", once(F.from_json(sealed, schema, _STRICT)))
-        .withColumn("written", once(F.when(intact & F.isnull("_json.damage"), middle)))
-        .withColumn("typed", once(F.struct(*(_typed(name, kind) for name, kind in fields.items()))))
-        .drop("_json")
+    schema = f"items array<struct<{members}, _seal: string>>, _damage string"
+    values = ", ".join(f"{_typed(name, kind)} AS `{name}`" for name, kind in fields.items())
+    findings = ", ".join(_finding(name, kind) for name, kind in fields.items())
+    return F.expr(
+        f"""get(transform(
+            filter(
+                array(from_json({sealed}, '{schema}', {_STRICT})),
+                list -> list._damage IS NULL AND list.items._seal[0] = {digest} AND size(list.items) = 3
+                    AND get(list.items._seal, 2) = {digest} AND get(list.items, 1) IS NOT NULL).items,
+            items -> struct(
+                struct({values}) AS typed,
+                filter(array({findings}), finding -> finding.violation IS NOT NULL) AS faults)), 0)"""
     )
 
 
-def _typed(name: str, kind: str) -> Column:
-    value = f"written.`{name}`"
-    return F.expr(f"IF(schema_of_variant({value}) {_WRITTEN_AS[kind]}, try_cast({value} AS {kind}), NULL) `{name}`")
+def _typed(name: str, kind: str) -> str:
+    written = f"items[1].`{name}`"
+    return f"IF(schema_of_variant({written}) {_VARIANT_TYPES[kind]}, try_cast({written} AS {kind}), NULL)"
+
+
+def _finding(name: str, kind: str) -> str:
+    written = f"items[1].`{name}`"
+    return f"""struct('{name}' AS field_name, CASE
+        WHEN {written} IS NULL THEN 'missing_field'
+        WHEN is_variant_null({written}) THEN 'null_field'
+        WHEN {_typed(name, kind)} IS NULL THEN 'type_mismatch' END AS violation)"""

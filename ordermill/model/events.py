@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 ORDERS_TOPIC = "orders"
 SHIPMENTS_TOPIC = "order_shipped"
+DEAD_LETTERS_TOPIC = "orders_dlq"
 
 # Labels that a sound order carries. They are matched exactly.
 REGIONS = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import any_null, once
 from ordermill.functions.frames import key_text
-from ordermill.functions.json_text import with_json_fields
+from ordermill.functions.json_text import read_object
 from ordermill.functions.times import format_utc, parse_utc, utc_date
 from ordermill.operators.gate import DEFAULT_GATE, Gate, outcome
 
@@ -56,12 +56,12 @@ def to_dead_letters(rejects: DataFrame, source_topic: str) -> DataFrame:
 
 def open_envelopes(letters: DataFrame) -> DataFrame:
     """Add ``readable`` and the envelope's typed fields, which are all null unless it is."""
-    values = {name: F.col(f"typed.{name}") for name in ENVELOPE_FIELDS}
-    values |= {name: parse_utc(values[name]) for name in _TIME_FIELDS}
+    times = {name: parse_utc(F.col(name)) for name in _TIME_FIELDS}
     complete = ~any_null(name for name in ENVELOPE_FIELDS if name != "raw_value_base64")
     return (
-        with_json_fields(letters, F.col("msg_value"), ENVELOPE_FIELDS)
-        .withColumns(values)
+        letters.withColumn("parsed", once(read_object("msg_value", ENVELOPE_FIELDS)))
+        .select(*letters.columns, "parsed.typed.*")
+        .withColumns(times)
         .withColumn("envelope", once(F.when(complete, F.struct(*ENVELOPE_FIELDS))))
         .select(*letters.columns, F.isnotnull("envelope").alias("readable"), "envelope.*")
     )

@@ -2,47 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import any_null, once
-from ordermill.functions.json_text import with_json_fields
+from ordermill.functions.columns import once
+from ordermill.functions.json_text import read_object
 from ordermill.model.events import ORDER_EVENT, EventSchema
 from ordermill.operators.gate import DEFAULT_GATE, Gate
 
 MALFORMED = "malformed_json"
 
 
-def _violation(name: str) -> Column:
-    """What is wrong with one field of a parsed draft; null if nothing is."""
-    return F.expr(
-        f"""CASE WHEN typed.`{name}` IS NOT NULL THEN NULL
-            WHEN written.`{name}` IS NULL THEN 'missing_field'
-            WHEN is_variant_null(written.`{name}`) THEN 'null_field'
-            ELSE 'type_mismatch' END"""
-    )
-
-
 def schema_violations(drafts: DataFrame, schema: EventSchema = ORDER_EVENT) -> DataFrame:
     """One row per missing, null or wrongly typed field, or one for a payload that is no JSON object."""
-    per_field = F.array(*(F.struct(F.lit(name), _violation(name)) for name in schema.fields))
-    malformed = F.array(F.struct(F.lit(None).cast("string"), F.lit(MALFORMED)))
-    findings = F.when(F.isnull("written"), malformed).otherwise(per_field)
-    return (
-        with_json_fields(drafts, F.col("payload"), schema.fields)
-        .where(any_null(f"typed.{name}" for name in schema.fields))
-        .select("draft_id", F.inline(findings).alias("field_name", "violation"))
-        .where(F.isnotnull("violation"))
-    )
+    malformed = F.struct(F.lit(None).cast("string").alias("field_name"), F.lit(MALFORMED).alias("violation"))
+    faults = F.coalesce(read_object("payload", schema.fields)["faults"], F.array(malformed))
+    return drafts.select("draft_id", F.inline(faults))
 
 
 def judge_drafts(drafts: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Every draft with its fields and verdict: its first schema violation, else what the gate finds."""
-    fields = gate.schemas[0].fields
-    violations = (F.concat(_violation(name), F.lit(f":{name}")) for name in fields)
-    checked = (
-        with_json_fields(drafts, F.col("payload"), fields)
-        .withColumn("violation", once(F.coalesce(F.when(F.isnull("written"), MALFORMED), *violations)))
-        .select(*drafts.columns, "typed.*", "violation")
-    )
+    fault = F.get("event.faults", 0)
+    violation = F.when(F.isnull("event"), MALFORMED).otherwise(F.concat(fault.violation, F.lit(":"), fault.field_name))
+    parsed = drafts.withColumn("event", once(read_object("payload", gate.schemas[0].fields)))
+    checked = parsed.select(*drafts.columns, "event.typed.*", violation.alias("violation"))
     return gate.judge_events(checked, F.col("violation")).drop("violation")

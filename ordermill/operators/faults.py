@@ -17,6 +17,9 @@ from ordermill.operators.events import with_message
 
 NO_FAULT = "none"
 
+# By default, one event in this many is spoiled.
+FAULT_ODDS = 50
+
 # The kinds of fault that a sender can be made to commit.
 FAULT_VARIANTS = (
     "negative_numeric",
@@ -38,7 +41,9 @@ def _pick(choices: tuple, after: int) -> Column:
     return F.lit(list(choices))[F.expr(f"int(_draw div {after} % {len(choices)})")]
 
 
-def send_with_faults(events: DataFrame, one_in: int | None = 50, schema: EventSchema = ORDER_EVENT) -> DataFrame:
+def send_with_faults(
+    events: DataFrame, one_in: int | None = FAULT_ODDS, schema: EventSchema = ORDER_EVENT
+) -> DataFrame:
     """Frame order events, spoiling about one in ``one_in`` of them, or none if that is ``None``.
 
     Adds ``msg_key``, ``msg_value``, the ``variant``, and whether it was ``effective``: swapping equal

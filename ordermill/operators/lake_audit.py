@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import first_match
-from ordermill.functions.json_text import with_json_fields
+from ordermill.functions.columns import first_match, once
+from ordermill.functions.json_text import read_object
 from ordermill.functions.times import readable_date
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -30,7 +30,7 @@ def committed_files(commit_logs: DataFrame) -> DataFrame:
     files by their bare paths, so that scheme is dropped.
     """
     lines = commit_logs.select(F.explode(F.split("file_text", "\n")).alias("line")).distinct()
-    entries = with_json_fields(lines, F.col("line"), _ENTRY_FIELDS).select("typed.*")
+    entries = lines.select(once(read_object("line", _ENTRY_FIELDS)).alias("entry")).select("entry.typed.*")
     added = entries.where((F.col("action") == "add") & F.col("path").contains("://")).select(
         F.regexp_replace("path", "^file://", "").alias("file_path"), "size"
     )

@@ -17,6 +17,7 @@ from ordermill.model.events import REGIONS
 from ordermill.model.tables import MONEY_TOTAL
 
 LIVE_LOOKBACK = timedelta(minutes=30)
+TOP_ITEMS_SHOWN = 10
 OTHER_REGIONS = "other_regions"
 
 

@@ -6,9 +6,10 @@ size depends on the calendar alone.
 
 from __future__ import annotations
 
+import calendar
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import first_match, union_all
@@ -50,48 +51,53 @@ def anomalies(orders: DataFrame, first: datetime, last: datetime) -> DataFrame:
     )
 
 
+def _with_rhythm(grid: DataFrame) -> DataFrame:
+    """Add each region's mean ``known`` count at that hour of the day: over all hours, and over ordinary ones."""
+    same_slot = Window.partitionBy("region", "hour_of_day")
+    return (
+        grid.withColumn("total", F.sum("known").over(Window.partitionBy("hour_of_day", "hour_start")))
+        .withColumn("typical", F.median("total").over(Window.partitionBy("hour_of_day")))
+        # A third of the typical count allows for trend and weekends, the square root for chance.
+        .withColumn("ordinary", F.expr("abs(total - typical) <= typical / 3 + 3 * sqrt(typical + 1)"))
+        .withColumn("baseline_orders", F.zeroifnull(F.avg("known").over(same_slot)))
+        .withColumn("rhythm", F.nvl(F.avg(F.expr("IF(ordinary, known, NULL)")).over(same_slot), "baseline_orders"))
+    )
+
+
+def _with_level(grid: DataFrame) -> DataFrame:
+    """Add ``level``: the ratio of orders to rhythm, fitted as two parallel lines, for weekdays and weekends."""
+    same_kind_of_day, all_days = Window.partitionBy("weekend"), Window.partitionBy()
+
+    def ratio(dividend: str, divisor: str, over: WindowSpec) -> Column:
+        sums = (F.sum(F.when(F.col("ordinary"), F.expr(term))).over(over) for term in (dividend, divisor))
+        return F.try_divide(*sums)
+
+    slope = ratio("(known - rhythm * mean_level) * days_off", "rhythm * days_off * days_off", all_days)
+    fitted = F.nvl(F.col("mean_level") + F.zeroifnull(slope) * F.col("days_off"), F.lit(1.0))
+    return (
+        grid.withColumn("day", period_number("hour_start", DAY))
+        .withColumn("weekend", F.weekday(utc_date("hour_start")) >= calendar.SATURDAY.value)
+        .withColumn("mean_level", ratio("known", "rhythm", same_kind_of_day))
+        .withColumn("days_off", F.col("day") - ratio("rhythm * day", "rhythm", same_kind_of_day))
+        # However steep the trend looks, the level stays within what would not count as unusual.
+        .withColumn("level", F.least(F.greatest(fitted, F.lit(1 / UNUSUAL_FACTOR)), F.lit(UNUSUAL_FACTOR)))
+    )
+
+
 def forecast(orders: DataFrame, learn_from: datetime, first: datetime, last: datetime) -> DataFrame:
     """Actual, predicted and baseline orders for the hours from ``first`` to ``last``.
 
     Only hours before ``first`` are learned from, and of those only the ordinary ones: a past rush or outage
-    says nothing about next week. A prediction is the region's ``rhythm`` at that hour of the day, times a
-    ``level`` that follows a common trend and differs between weekdays and weekends. The baseline is the
-    plain mean of the same hour of the day.
+    says nothing about next week. A prediction is the region's rhythm at that hour of the day, times the level
+    of that day. The baseline is the plain mean of the same hour of the day.
     """
-    same_hour, same_time_of_day = Window.partitionBy("hour_start"), Window.partitionBy("hour_of_day")
-    same_slot, same_kind_of_day = Window.partitionBy("region", "hour_of_day"), Window.partitionBy("weekend")
-    whole_grid = Window.partitionBy()
-
-    def mean_by_rhythm(value: str):
-        weighted = (F.expr(f"IF(ordinary, rhythm * {factor}, NULL)") for factor in (value, "1"))
-        return F.try_divide(*(F.sum(term).over(same_kind_of_day) for term in weighted))
-
-    slope_terms = ("(known - rhythm * base_level) * days_off", "rhythm * days_off * days_off")
-    slope = F.try_divide(*(F.sum(F.expr(f"IF(ordinary, {term}, NULL)")).over(whole_grid) for term in slope_terms))
-    # However steep the trend looks, the level stays within what would not count as unusual.
-    level = F.nvl(F.col("base_level") + F.zeroifnull(slope) * F.col("days_off"), F.lit(1.0))
-    level = F.least(F.greatest(level, F.lit(1 / UNUSUAL_FACTOR)), F.lit(UNUSUAL_FACTOR))
+    known = F.when(F.col("hour_start") < instant(first), F.col("order_count"))
+    grid = hourly_counts(orders, learn_from, last).withColumn("known", known).repartition("hour_of_day")
     return (
-        hourly_counts(orders, learn_from, last)
-        .withColumns(
-            {
-                "known": F.when(F.col("hour_start") < instant(first), F.col("order_count")),
-                "day": period_number("hour_start", DAY),
-                "weekend": F.weekday(utc_date("hour_start")) >= 5,
-            }
-        )
-        .withColumn("total", F.sum("known").over(same_hour))
-        .withColumn("typical", F.median("total").over(same_time_of_day))
-        # A third of the typical count allows for trend and weekends, the square root for chance.
-        .withColumn("ordinary", F.expr("abs(total - typical) <= typical / 3 + 3 * sqrt(typical + 1)"))
-        .withColumn("baseline_orders", F.zeroifnull(F.avg("known").over(same_slot)))
-        .withColumn("rhythm", F.nvl(F.avg(F.expr("IF(ordinary, known, NULL)")).over(same_slot), "baseline_orders"))
-        .withColumns(
-            {"base_level": mean_by_rhythm("try_divide(known, rhythm)"), "days_off": F.col("day") - mean_by_rhythm("day")}
-        )
-        .withColumn("predicted_orders", F.col("rhythm") * level)
+        _with_level(_with_rhythm(grid))
         .where(F.isnull("known"))
-        .selectExpr("region", "hour_start", "order_count AS actual_orders", "predicted_orders", "baseline_orders")
+        .withColumns({"actual_orders": F.col("order_count"), "predicted_orders": F.col("rhythm") * F.col("level")})
+        .select("region", "hour_start", "actual_orders", "predicted_orders", "baseline_orders")
     )
 
 

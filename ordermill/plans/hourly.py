@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import newest_partition, read_lake
 from ordermill.sources.stores import Store
 
+logger = logging.getLogger(__name__)
+
 
 def validate_bronze(bronze: DataFrame, as_of: datetime, reports: FolderStore) -> Verdict:
     """Check the newest partition against the expectations and the freshness limit, and store the report."""
@@ -40,6 +43,12 @@ class HourlyJob:
         A failed validation blocks all marts. A mart that fails its key tests keeps its published rows,
         and each other one is replaced in a single step, so the job can be retried after a stop anywhere.
         """
+        verdict = self._validate_and_publish(as_of)
+        if not verdict.success:
+            logger.error("the hourly run for %s failed: %s", as_of, ", ".join(verdict.failed))
+        return verdict
+
+    def _validate_and_publish(self, as_of: datetime) -> Verdict:
         tables = {mart.name: self.serving.table(mart) for mart in MARTS}
         for table in tables.values():
             table.ensure()

@@ -1,4 +1,7 @@
-"""Filling an order log: from source CSV files, or again from the lake."""
+"""Filling an order log: from source CSV files, or again from the lake.
+
+Messages are written down before they are sent, so the log and the caller see the very same ones.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import any_null
 from ordermill.functions.frames import encode_frame
-from ordermill.model.events import ORDER_EVENT
+from ordermill.model.events import ORDER_EVENT, EventSchema
 from ordermill.operators.csv_orders import ACCEPTED, as_events, parse_lines
 from ordermill.operators.events import from_bronze, with_message
 from ordermill.session import side_by_side
@@ -33,37 +36,39 @@ class Publication:
     refused_rows: int
 
 
-def _publish(outbox: DataFrame, refused: DataFrame, log: Log, store: FolderStore, name: str) -> Publication:
-    """Write the outbox down before sending it, so that the log and the caller see the very same messages."""
+def _publish(messages: DataFrame, refused: DataFrame, log: Log, aside: FolderStore, name: str) -> Publication:
     sent_count, refused_count, rows = Observation(), Observation(), F.count("*").alias("rows")
-
-    def send() -> DataFrame:
-        messages = materialize(outbox.observe(sent_count, rows), "outbox")
-        log.publish(messages)
-        return messages
-
-    def set_aside() -> DataFrame:
-        return store.save(name, refused.observe(refused_count, rows))
-
-    sent, kept = side_by_side(store.spark, send, set_aside)
-    result = Publication(sent, kept, sent_count.get["rows"], refused_count.get["rows"])
+    _, kept = side_by_side(
+        aside.spark,
+        lambda: log.publish(messages.select("msg_key", "msg_value").observe(sent_count, rows)),
+        lambda: aside.save(name, refused.observe(refused_count, rows)),
+    )
+    result = Publication(messages, kept, sent_count.get["rows"], refused_count.get["rows"])
     logger.info("sent %d messages to %s and refused %d", result.sent_rows, log.topic, result.refused_rows)
     return result
 
 
-def publish_csv(lines: DataFrame, log: Log, aside: FolderStore, published_at: datetime | None = None) -> Publication:
+def publish_csv(
+    lines: DataFrame,
+    log: Log,
+    aside: FolderStore,
+    published_at: datetime | None = None,
+    schema: EventSchema = ORDER_EVENT,
+) -> Publication:
     """Send every complete and readable line as a new event. Values are left for the gate to judge."""
-    parsed = parse_lines(lines)
     accepted = F.col("outcome") == ACCEPTED
-    events = as_events(parsed.where(accepted), uuid.uuid4().hex, published_at or datetime.now(timezone.utc))
-    outbox = events.select(
-        "file_name", "line_no", "msg_key", encode_frame(ORDER_EVENT).alias("msg_value"), *ORDER_EVENT.fields
-    )
-    return _publish(outbox, parsed.where(~accepted).select(*lines.columns, "outcome"), log, aside, "refused_lines")
+    events = as_events(parse_lines(lines), uuid.uuid4().hex, published_at or datetime.now(timezone.utc))
+    framed = events.withColumns({"msg_value": encode_frame(schema), "line_text": F.when(~accepted, F.col("line_text"))})
+    outbox = materialize(framed, "outbox")
+    messages = outbox.where(accepted).select("file_name", "line_no", "msg_key", "msg_value", *schema.fields)
+    return _publish(messages, outbox.where(~accepted).select(*lines.columns, "outcome"), log, aside, "refused_lines")
+
 
+def republish_bronze(bronze: DataFrame, log: Log, aside: FolderStore, schema: EventSchema = ORDER_EVENT) -> Publication:
+    """Send each stored event once, under its own id. An event with a null field cannot be framed.
 
-def republish_bronze(bronze: DataFrame, log: Log, aside: FolderStore) -> Publication:
-    """Send each stored event once, under its own id. An event with a null field cannot be framed."""
-    incomplete = any_null(ORDER_EVENT.fields)
-    messages = with_message(from_bronze(bronze.where(~incomplete))).select("event_id", "msg_key", "msg_value")
-    return _publish(messages.distinct(), bronze.where(incomplete), log, aside, "refused_events")
+    Copies are dropped as frames, because grouping by a double would lose the sign of a zero.
+    """
+    incomplete = any_null(schema.fields)
+    messages = with_message(from_bronze(bronze.where(~incomplete)), schema).select("event_id", "msg_key", "msg_value")
+    return _publish(materialize(messages.distinct(), "outbox"), bronze.where(incomplete), log, aside, "refused_events")

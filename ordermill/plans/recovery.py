@@ -81,7 +81,8 @@ def replay_dead_letters(letters: DataFrame, store: FolderStore, gate: Gate = WID
 
     Letters that still fail go to ``still_rejected``, and those that cannot be read to ``unreadable_letters``.
     """
-    opened = open_envelopes(letters)
+    only_if_unreadable = F.when(~F.col("readable"), F.col("msg_value"))
+    opened = materialize(open_envelopes(letters).withColumn("msg_value", only_if_unreadable), "opened-letters")
     judged = materialize(judge_again(opened, gate).drop("raw_value_base64"), "judged-letters")
     recovered = store.table(RECOVERED_ORDERS)
     new_orders = passed(judged, *SOURCE_RECORD).join(recovered.read(), list(SOURCE_RECORD), "left_anti")

@@ -136,7 +136,7 @@ def serve_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVE_CHANNEL_REVENUE_SQL = _ranking_sql("channel_performance", "sales_channel")
 
 
-def serve_top_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def serve_top_items(spark: SparkSession, data_dir: str, top: int = serving.TOP_ITEMS_SHOWN) -> DataFrame:
     """The ten item types with the most all-time revenue."""
     return serving.revenue_ranking(_served_mart(spark, data_dir, TOP_ITEMS), "item_type", top)
 

@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 
 class EmptyLakeError(LookupError):
-    """The lake has no partition."""
+    """The lake does not exist, or has no partition."""
 
 
 def read_lake(spark: SparkSession, path: str, spec: TableSpec = BRONZE_ORDERS) -> DataFrame:
@@ -26,7 +26,10 @@ def read_lake(spark: SparkSession, path: str, spec: TableSpec = BRONZE_ORDERS) -
     Always pass the root and filter on ``event_date``. Reading a date's folder directly bypasses the
     commit log and picks up whatever a crashed writer left there.
     """
-    if Folder(spark, path).exists(COMMITS):
+    root = Folder(spark, path)
+    if not root.exists():
+        raise EmptyLakeError(f"there is no lake at {path}")
+    if root.exists(COMMITS):
         return FolderTable(spark, path, spec).read()
     return read_parquet(spark, path, spec)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.model.tables import CHECKPOINT_FILES, COMMIT_FILES, LAKE_FILES, ORDER_CSV_LINES
+from ordermill.model.tables import CHECKPOINT_FILES, LAKE_FILES, ORDER_CSV_LINES
 from ordermill.sources.workspace import materialize
 
 
@@ -62,6 +62,10 @@ def read_lake_files(spark: SparkSession, lake: str) -> DataFrame:
     return LAKE_FILES.conform(_whole_files(spark, f"{lake}/event_date=*", pathGlobFilter="*.parquet"))
 
 
-def read_commit_files(spark: SparkSession, lake: str) -> DataFrame:
-    """The commit log that a stream keeps in the lake that it writes."""
-    return COMMIT_FILES.conform(_whole_files(spark, f"{lake}/_spark_metadata/*"))
+def read_commit_log(spark: SparkSession, lake: str) -> DataFrame:
+    """The commit log that a stream keeps in the lake that it writes, as one ``file_text`` per line.
+
+    Spark hides that folder from all DataFrame readers, so it is read as an RDD.
+    """
+    lines = spark.sparkContext.textFile(f"{lake}/_spark_metadata/*")
+    return spark.createDataFrame(lines, "string").toDF("file_text")

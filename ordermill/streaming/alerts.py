@@ -55,7 +55,10 @@ def unshipped_alerts_output(
     bound: timedelta = SHIPMENT_BOUND,
     wait: timedelta = ALERT_WAIT,
 ) -> Output:
-    """One alert per missed order. What ``wait`` leaves beyond a window's length is the lateness allowance."""
+    """One alert per missed order. What ``wait`` leaves beyond a window's length is the lateness allowance.
+
+    Spark saves only the joint watermark, so after a restart alerts resume once both streams have delivered.
+    """
     if wait < 2 * bound:
         raise ValueError("the wait for an alert must be at least twice the bound")
     order = F.struct("event_ts", "order_id", "region", "order_priority").alias("order")

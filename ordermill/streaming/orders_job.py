@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import union_all
 from ordermill.functions.times import utc_date
-from ordermill.model.events import SHIPPED_EVENT, EventSchema
+from ordermill.model.events import DEAD_LETTERS_TOPIC, SHIPPED_EVENT, EventSchema
 from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, FULFILLMENT_FACTS, LIVE_METRICS
 from ordermill.operators.dead_letters import SOURCE_RECORD, open_envelopes, original_bytes
 from ordermill.operators.events import decode_shipments
@@ -59,7 +59,7 @@ class JobPlaces:
         return cls(
             bronze=f"{root}/bronze",
             facts=f"{root}/bronze_fulfillment",
-            dead_letters=FileLog(f"{root}/dead_letters", "orders_dlq", DEAD_LETTERS) if keep_rejects else None,
+            dead_letters=FileLog(f"{root}/dead_letters", DEAD_LETTERS_TOPIC, DEAD_LETTERS) if keep_rejects else None,
             live=FolderStore(spark, root).table(LIVE_METRICS),
             checkpoints=f"{root}/checkpoints",
         )

@@ -14,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordermill.session import is_single_machine
+
 # One batch's progress report, as Spark writes it in JSON.
 Progress = dict[str, Any]
 
@@ -24,7 +26,6 @@ CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # State that grows with the traffic lives off the heap, is checkpointed as changes rather than snapshots, and
@@ -69,6 +70,17 @@ class OutputsFailed(RuntimeError):
         self.errors = dict(errors)
 
 
+def _single_machine_settings(cores: int) -> dict[str, str]:
+    return {
+        # Spark's 200 state partitions would swamp the cores.
+        "spark.sql.shuffle.partitions": str(cores),
+        # On a local disk, the default manager starts several shell commands for each file that it commits.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, after which the session gets its own back."""
@@ -116,12 +128,12 @@ class Streams:
 
     def _settings(self, output: Output) -> dict[str, str]:
         """What an output starts with. A state store or partition count that the session states is kept."""
-        settings, context = dict(output.settings), self.spark.sparkContext
+        settings = dict(output.settings)
         if output.state_per_event and self.spark.conf.get(_STATE_STORE, None) is None:
             settings |= {**_OFF_HEAP_STATE, _COUNT_STATE_ROWS: str(self.monitored).lower()}
-        if context.master.startswith("local") and self.spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-            # Spark's 200 state partitions would swamp the cores of a single machine.
-            settings[_SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+        if is_single_machine(self.spark):
+            defaults = _single_machine_settings(self.spark.sparkContext.defaultParallelism)
+            settings |= {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         if self.pace is not Pace.CONTINUOUS:
             # Expired state is cleared by the next batch that has input anyway.
             settings[_EMPTY_BATCHES] = str(output.emits_on_watermark).lower()

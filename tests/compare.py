@@ -18,7 +18,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for table in Path(data_dir).glob("*.parquet"):
         files = f"{table}/*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+        # Parquet statistics leave NaN out, and DuckDB would otherwise conclude from them that there is none.
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
