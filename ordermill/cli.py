@@ -28,7 +28,7 @@ from ordermill.plans.hourly import HourlyJob
 from ordermill.session import build_session
 from ordermill.sources import listings
 from ordermill.sources.folders import FolderStore, FolderTable
-from ordermill.sources.lake import EmptyLakeError, read_lake
+from ordermill.sources.lake import read_lake, read_newest_partition
 from ordermill.streaming.orders_job import OrdersJob
 from ordermill.streaming.progress import HealthRecorder
 from ordermill.streaming.runtime import OutputsFailed
@@ -89,8 +89,8 @@ def hourly(site: Installation, args: Arguments) -> None:
 
 def negative_control(site: Installation, _: Arguments) -> None:
     """Prove that validation notices two spoiled events in a copy of the newest day."""
-    bronze = read_lake(site.spark, site.places().bronze)
-    _show("Rules that noticed", drills.negative_control(bronze, site.folders("reports")))
+    newest = read_newest_partition(site.spark, site.places().bronze)
+    _show("Rules that noticed", drills.negative_control(newest, site.folders("reports")))
 
 
 def export_marts(site: Installation, args: Arguments) -> None:
@@ -216,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             queries.catalog()[args.name](spark, args.data).write.parquet(args.output)
         else:
             _show(args.name, queries.catalog()[args.name](spark, args.data))
-    except (ChecksFailed, EmptyLakeError, OutputsFailed) as failure:
+    except (ChecksFailed, FileNotFoundError, OutputsFailed) as failure:
         logger.error("%s failed: %s", args.command, failure)
         return 1
     return 0

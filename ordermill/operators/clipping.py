@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.sources.workspace import materialize
@@ -29,17 +29,21 @@ def revenue_limits(orders: DataFrame, deviations: float = 3.0, max_passes: int =
     reach = F.col("deviation") * deviations
     unsettled = F.expr("greatest(mean - least, greatest - mean)") > reach
 
-    start = _describe(values).withColumns({"all_rows": F.col("kept_rows"), "passes": F.lit(0)})
-    state = materialize(start, "clipping")
+    def saved(state: DataFrame) -> tuple[DataFrame, bool]:
+        progress = Observation()
+        stored = materialize(state.observe(progress, F.count_if(unsettled).alias("unsettled")), "clipping")
+        return stored, progress.get["unsettled"] == 0
+
+    state, settled = saved(_describe(values).withColumns({"all_rows": F.col("kept_rows"), "passes": F.lit(0)}))
     for passes in range(1, max_passes + 1):
-        active = state.where(unsettled).withColumnRenamed("item_type", "active_type")
-        if active.isEmpty():
+        if settled:
             break
+        active = state.where(unsettled).withColumnRenamed("item_type", "active_type")
         kept = values.join(active, F.expr("item_type <=> active_type")).where(
             F.expr("revenue BETWEEN least AND greatest") & (F.expr("abs(revenue - mean)") <= reach)
         )
         clipped = _describe(kept, "all_rows").withColumn("passes", F.lit(passes))
-        state = materialize(state.where(~unsettled).unionByName(clipped), "clipping")
+        state, settled = saved(state.where(~unsettled).unionByName(clipped))
 
     return state.select(
         "item_type",

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # The most rows that one collapsed row expands to in one go.
 CHUNK_ROWS = 100_000
@@ -29,22 +29,27 @@ def weight(rows: DataFrame) -> Column:
     return F.col("copies") if "copies" in rows.columns else F.lit(1)
 
 
-def collapse_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def collapse_nearby_copies(rows: DataFrame, identity: Sequence[str], listed: Sequence[str] = ()) -> DataFrame:
     """Collapse rows that are equal in ``identity`` within each Arrow batch, without shuffle or state.
 
     Streaming joins and deduplication have no map-side combine of their own. After this step, a hot event
-    reaches its state partition as one row per batch of thousands.
+    reaches its state partition as one row per batch of thousands, with its number of ``copies``. The
+    ``listed`` columns become arrays with a value per copy; all others come from the first copy.
     """
-    identity = list(identity)
+    identity, listed = list(identity), list(listed)
+    aggregates = [("row", "min"), ("row", "count"), *((name, "list") for name in listed)]
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(len(batch))))
-            groups = numbered.group_by(identity, use_threads=False).aggregate([("row", "min"), ("row", "count")])
-            firsts, counts = (groups[name].combine_chunks() for name in ("row_min", "row_count"))
-            yield batch.take(firsts).append_column("copies", counts)
-
-    return rows.mapInArrow(collapse, StructType([*rows.schema, StructField("copies", LongType())]))
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(identity, use_threads=False).aggregate(aggregates)
+            firsts, *summaries = (groups["_".join(aggregate)].combine_chunks() for aggregate in aggregates)
+            kept = batch.drop_columns(listed).take(firsts)
+            yield pa.record_batch([*kept.columns, *summaries], [*kept.column_names, "copies", *listed])
+
+    lists = [StructField(name, ArrayType(rows.schema[name].dataType)) for name in listed]
+    schema = StructType([*rows.drop(*listed).schema, StructField("copies", LongType()), *lists])
+    return rows.mapInArrow(collapse, schema)
 
 
 def expand_copies(rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:

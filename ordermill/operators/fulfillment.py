@@ -13,19 +13,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import first_match, union_all
-from ordermill.functions.times import (
-    MINUTE,
-    SECOND,
-    duration,
-    micros,
-    micros_between,
-    period_number,
-    period_start,
-    whole_spans,
-)
+from ordermill.functions.columns import any_null, first_match, union_all
+from ordermill.functions.times import MINUTE, SECOND, duration, micros, micros_between, period_number, period_start
 from ordermill.operators.copies import distinct_events, weight
 from ordermill.operators.events import with_shipped_ts
+from ordermill.session import ALWAYS_SPLIT_HOT_KEYS, set_defaults
 
 # How long after an order its shipment may follow and still count as its fulfillment.
 SHIPMENT_BOUND = timedelta(minutes=2)
@@ -62,8 +54,13 @@ def match_shipments(orders: DataFrame, shipments: DataFrame, bound: timedelta =
 
 
 def first_shipments(orders: DataFrame, shipments: DataFrame, *columns: str) -> DataFrame:
-    """One row per order, with the earliest ``shipped_ts`` that is not before it; null if there is none."""
-    times = _shipped(shipments).select(F.col("placed_event_id").alias("named"), "shipped_ts").distinct()
+    """One row per order, with the earliest ``shipped_ts`` that is not before it; null if there is none.
+
+    By default Spark would leave a hot id whole here, to save the grouping its shuffle. So this turns on
+    ``ALWAYS_SPLIT_HOT_KEYS``, unless the session says otherwise.
+    """
+    set_defaults(orders.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
+    times = _shipped(shipments).select(F.col("placed_event_id").alias("named"), "shipped_ts")
     follows = F.expr("named = event_id AND shipped_ts >= event_ts")
     return (
         distinct_events(orders, "event_ts", *columns)
@@ -171,34 +168,41 @@ def open_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def _pairs_by_order_id(placed: DataFrame, shipped: DataFrame, bound: timedelta) -> DataFrame:
     """Counts of order-shipment ``pairs`` with equal ``order_id`` within the bound, without forming them.
 
-    Time is swept in slots as long as the bound. An order starts waiting in its own slot, is carried into
-    the next, and stops there; a shipment pairs with all orders waiting at its instant. Slots are
-    independent, so the busiest ``order_id`` is spread over the whole cluster.
+    Time is cut into slots as long as the bound. A shipment pairs with the orders of its own slot up to its
+    offset, and with those of the slot before from that offset on. Slots are counted independently, so the
+    busiest ``order_id`` is spread over the whole cluster.
     """
-    width = micros(bound)
-    waits = placed.select("order_id", F.unix_micros("event_ts").alias("start")).withColumn(
-        "own", whole_spans(F.col("start"), bound)
-    )
-    marks = f"stack(3, own, start, 1, own + 1, start, 1, own + 1, start + {width + 1}, -1) AS (slot, at, waiting)"
-    arrivals = shipped.select(
-        "order_id",
-        period_number("shipped_ts", bound).alias("slot"),
-        F.unix_micros("shipped_ts").alias("at"),
-        F.lit(1).alias("shipments"),
-    )
+
+    def slotted(rows: DataFrame, time: str) -> DataFrame:
+        offset = F.pmod(F.unix_micros(time), micros(bound))
+        return rows.select("order_id", period_number(time, bound).alias("slot"), offset.alias("offset"))
+
+    in_two_slots = "stack(2, slot, 'order', slot + 1, 'earlier order') AS (slot, kind)"
+    marks = [
+        slotted(placed, "event_ts").selectExpr("order_id", "offset", in_two_slots),
+        slotted(shipped, "shipped_ts").withColumn("kind", F.lit("shipment")),
+    ]
     instants = (
-        union_all([waits.selectExpr("order_id", marks), arrivals])
-        .groupBy("order_id", "slot", "at")
-        .agg(F.sum("waiting").alias("waiting"), F.sum("shipments").alias("shipments"))
+        union_all(marks)
+        .groupBy("order_id", "slot", "offset")
+        .agg(
+            F.expr("count_if(kind = 'order') AS orders"),
+            F.expr("count_if(kind = 'earlier order') AS earlier_orders"),
+            F.expr("count_if(kind = 'shipment') AS shipments"),
+        )
     )
-    waiting = F.sum("waiting").over(Window.partitionBy("order_id", "slot").orderBy("at"))
+    slot = Window.partitionBy("order_id", "slot").orderBy("offset")
+    whole, so_far = (slot.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
+    earlier_from_here = F.sum("earlier_orders").over(whole) - F.sum("earlier_orders").over(so_far)
+    waiting = F.sum("orders").over(so_far) + earlier_from_here + F.col("earlier_orders")
     return instants.select("order_id", (waiting * F.col("shipments")).alias("pairs")).where("pairs > 0")
 
 
 def order_id_ambiguity(orders: DataFrame, shipments: DataFrame, bound: timedelta = SHIPMENT_BOUND) -> DataFrame:
     """Per ``order_id`` that would be mismatched: the true and false pairs that a match on it would make."""
-    placed = _placed(orders.where(F.isnotnull("order_id")), "order_id")
-    shipped = _shipped(shipments, "order_id").dropna(subset=["shipped_ts", "order_id"]).distinct()
+    # With the join's null filters stated up front, both uses of each side share one shuffle.
+    placed = _placed(orders.where(~any_null(["event_id", "event_ts", "order_id"])), "order_id")
+    shipped = _shipped(shipments, "order_id").where(~any_null(["placed_event_id", "shipped_ts", "order_id"])).distinct()
     true_pairs = (
         shipped.join(placed, ["placed_event_id", "order_id"])
         .where(shipped_within(bound))

@@ -68,7 +68,8 @@ def touched_minute_totals(history: DataFrame, new_orders: DataFrame) -> DataFram
 
 def late_drops(streamed: DataFrame, orders_seen: int) -> DataFrame:
     """One row: the orders that a stream read, those that its live table holds, and the difference."""
-    counted = streamed.select(F.lit(orders_seen).alias("seen_orders"), F.expr("zeroifnull(sum(order_count)) kept_orders"))
+    kept = F.zeroifnull(F.sum("order_count"))
+    counted = streamed.select(F.lit(orders_seen).alias("seen_orders"), kept.alias("kept_orders"))
     return counted.withColumn("dropped_orders", F.expr("seen_orders - kept_orders"))
 
 

@@ -21,7 +21,6 @@ from ordermill.operators.gate import DEFAULT_GATE, Gate, outcome
 from ordermill.operators.marts import fulfillment_time
 from ordermill.session import side_by_side
 from ordermill.sources.folders import FolderStore
-from ordermill.sources.lake import newest_partition
 from ordermill.sources.logs import Log
 from ordermill.sources.workspace import materialize
 
@@ -80,16 +79,17 @@ def drill_balance(drill: DataFrame) -> DataFrame:
 
 def delay_drill(bronze: DataFrame, min_delay: timedelta = 8 * SECOND, max_delay: timedelta = 12 * SECOND) -> DataFrame:
     """The fulfillment mart as it would be if every order shipped once, within a known range of delays."""
-    orders = distinct_events(bronze, "event_ts", "order_id", *FACT_DIMENSIONS).drop("copies")
+    # With the match's null filters stated up front, both of its sides share one shuffle.
+    timed = bronze.where(~any_null(["event_id", "event_ts"]))
+    orders = distinct_events(timed, "event_ts", "order_id", *FACT_DIMENSIONS).drop("copies")
     return fulfillment_time(match_shipments(orders, stand_in_shipments(orders, min_delay, max_delay)))
 
 
-def negative_control(bronze: DataFrame, reports: FolderStore, suite: Suite | None = None) -> DataFrame:
-    """The rules that fail on the newest partition once two of its events are spoiled.
+def negative_control(partition: DataFrame, reports: FolderStore, suite: Suite | None = None) -> DataFrame:
+    """The rules that fail on a day of bronze once two of its events are spoiled.
 
     Raises ``ChecksFailed`` if none does. A partition with fewer than two events gives no rows.
     """
-    partition = newest_partition(bronze)
     victims = [row.event_id for row in partition.select("event_id").distinct().orderBy("event_id").take(2)]
     if len(victims) < 2:
         return check_partition(partition, bronze_suite()).where(F.lit(False))

@@ -15,15 +15,15 @@ from ordermill.operators.expectations import Verdict, bronze_suite, check_partit
 from ordermill.plans.marts import build_marts, check_keys
 from ordermill.session import concurrently
 from ordermill.sources.folders import FolderStore
-from ordermill.sources.lake import newest_partition, read_lake
+from ordermill.sources.lake import read_lake, read_newest_partition
 from ordermill.sources.stores import Store
 
 logger = logging.getLogger(__name__)
 
 
-def validate_bronze(bronze: DataFrame, as_of: datetime, reports: FolderStore) -> Verdict:
-    """Check the newest partition against the expectations and the freshness limit, and store the report."""
-    report = check_partition(newest_partition(bronze), {**bronze_suite(), **freshness_rule(as_of)})
+def validate_partition(rows: DataFrame, as_of: datetime, reports: FolderStore) -> Verdict:
+    """Check one day of bronze against the expectations and the freshness limit, and store the report."""
+    report = check_partition(rows, {**bronze_suite(), **freshness_rule(as_of)})
     return Verdict.of(reports.save("bronze_validation", report), F.col("rule_name"))
 
 
@@ -53,8 +53,9 @@ class HourlyJob:
         for table in tables.values():
             table.ensure()
 
+        # Opened first, so that the marts see no file that arrived after the validation.
         orders = read_lake(self.spark, self.bronze)
-        validation = validate_bronze(orders, as_of, self.reports)
+        validation = validate_partition(read_newest_partition(self.spark, self.bronze), as_of, self.reports)
         if not validation.success:
             return Verdict(self._summary(None), validation.failed)
 

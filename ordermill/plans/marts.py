@@ -60,7 +60,7 @@ def add_orders_and_refresh(arriving: DataFrame, lake: FolderTable, mart: FolderT
     """Add the orders that the lake lacks and rebuild just their dates of a sales mart. Returns those dates.
 
     The mart is written first. If the job stops before the lake has the orders, a retry still finds them
-    new and writes the same dates again; the other way round it would find nothing left to do.
+    new and writes the same dates again; in the other order it would find nothing left to do.
     """
     if mart.spec.daily_by != "event_date":
         raise ValueError(f"{mart.spec.name} must be stored by event_date to be refreshed by date")

@@ -11,7 +11,7 @@ from ordermill.plans import lake_care, recovery
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import bronze, new_store, order_log, shipment_log
 from ordermill.sources.datasets import read_table
-from ordermill.sources.lake import newest_partition
+from ordermill.sources.lake import read_newest_partition
 
 _COMMITTED = """
 entries AS (SELECT try_cast(unnest(string_split(file_text, chr(10))) AS JSON) AS j FROM commit_files),
@@ -25,7 +25,7 @@ def newest_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold bronze as a lake by date, find its newest date, and read only that partition."""
     lake = new_store(spark, "lake").table(BRONZE_ORDERS)
     lake.replace(bronze(spark, data_dir))
-    return newest_partition(lake.read())
+    return read_newest_partition(spark, lake.path)
 
 
 NEWEST_PARTITION_SCAN_SQL = "SELECT * FROM bronze_orders WHERE event_date = (SELECT max(event_date) FROM bronze_orders)"
@@ -39,7 +39,8 @@ def regate_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("event_id", "event_date", "reason")
 
 
-REGATE_BRONZE_HISTORY_SQL = f"WITH {sql.REGATED} SELECT event_id, event_date, reason FROM regated WHERE reason IS NOT NULL"
+REGATE_BRONZE_HISTORY_SQL = f"""
+WITH {sql.REGATED} SELECT event_id, event_date, reason FROM regated WHERE reason IS NOT NULL"""
 
 
 def bronze_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from ordermill.functions.times import HOUR
 from ordermill.model.tables import BRONZE_ORDERS, FULFILLMENT_FACTS
 from ordermill.operators import expectations
 from ordermill.plans import drills
-from ordermill.plans.hourly import HourlyJob, validate_bronze
+from ordermill.plans.hourly import HourlyJob, validate_partition
 from ordermill.plans.lake_care import backfill_facts
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import HISTORY_START, RUN_TIME, bronze, new_store, shipments
 from ordermill.session import side_by_side
+from ordermill.sources.lake import newest_day
 
 _RULE_COUNTS = f"""
     count(*) AS checked_rows,
@@ -46,7 +47,7 @@ _DRAW = "('0x' || md5(event_id)[:8])::BIGINT"
 
 def validate_newest_partition(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Check the newest day of bronze against the business rules and the freshness limit."""
-    verdict = validate_bronze(bronze(spark, data_dir), as_of, new_store(spark, "reports"))
+    verdict = validate_partition(newest_day(bronze(spark, data_dir)), as_of, new_store(spark, "reports"))
     return verdict.report.select("rule_name", "event_date", "checked_rows", "failed_rows", "success")
 
 
@@ -110,7 +111,7 @@ FROM built"""
 
 def validation_negative_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spoil two events in a copy of the newest day and list the rules that notice."""
-    failures = drills.negative_control(bronze(spark, data_dir), new_store(spark, "reports"))
+    failures = drills.negative_control(newest_day(bronze(spark, data_dir)), new_store(spark, "reports"))
     return failures.select("rule_name", "failed_rows")
 
 

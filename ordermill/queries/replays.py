@@ -19,7 +19,7 @@ from ordermill.queries.common import new_store, order_log, shipment_log
 from ordermill.sources.datasets import read_parquet
 from ordermill.sources.logs import Log
 from ordermill.sources.workspace import work_folder
-from ordermill.streaming.joins import TRACED_FACTS, fulfillment_output
+from ordermill.streaming.joins import TRACED_FACTS, traced_facts_output
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
 from ordermill.streaming.progress import observed
 from ordermill.streaming.replay import Replay
@@ -117,7 +117,7 @@ def stream_fulfillment_restart(spark: SparkSession, data_dir: str, restart_at: d
     places = JobPlaces.under(spark, work_folder(spark, "stream"))
     orders = DEFAULT_GATE.valid_orders(replay.log(ORDERS_TOPIC).stream(spark), keep=["event_id"])
     shipments = decode_shipments(replay.log(SHIPMENTS_TOPIC).stream(spark))
-    output = fulfillment_output(orders, shipments, places.facts, TRACED_FACTS)
+    output = traced_facts_output(orders, shipments, places.facts)
     for stop_before in ((restart_at - EPOCH) // HOUR, None):
         with Streams(spark, places.checkpoints, Pace.ON_ARRIVAL) as streams:
             streams.start([output])

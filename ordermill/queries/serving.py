@@ -65,8 +65,9 @@ def live_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_to_live_table(arriving, history, table)
 
 
-_MERGE_ACTION = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END"
-LIVE_METRICS_UPSERT_SQL = f"WITH {sql.BRONZE_AND_NEW} {sql.minute_totals('combined', _MERGE_ACTION + ' AS merge_action')}"
+_MERGE_ACTION = """
+CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS merge_action"""
+LIVE_METRICS_UPSERT_SQL = f"WITH {sql.BRONZE_AND_NEW} {sql.minute_totals('combined', _MERGE_ACTION)}"
 
 
 def live_recent_windows(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

@@ -171,7 +171,8 @@ SALES = f"""count(*) AS order_count, sum(units_sold)::BIGINT AS total_units_sold
 
 def _rounded_ratio(dividend: str, divisor: str) -> str:
     """A quotient of integers, to the nearest integer with halves away from zero."""
-    return f"sign({dividend}) * sign({divisor}) * ((2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0))"
+    magnitude = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
+    return f"sign({dividend}) * sign({divisor}) * ({magnitude})"
 
 
 _MARGIN = _rounded_ratio("(total_profit * 100::HUGEINT)::HUGEINT * 100000", "(total_revenue * 100::HUGEINT)::HUGEINT")

@@ -12,28 +12,41 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Split a hot join key even when the next step could have reused the join's partitioning.
+ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Results are the same without these settings; they make the jobs faster and their files more portable.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even when the next step could have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **ALWAYS_SPLIT_HOT_KEYS,
 }
 
 
 def build_session(
     app_name: str = "ordermill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Whatever ``spark-submit`` or ``settings`` states wins over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Get or create a session. Whatever ``spark-submit`` or ``settings`` states wins over ``SESSION_DEFAULTS``.
+
+    Jobs run unattended, so Spark's web page stays off unless ``settings`` asks for it.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SESSION_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    set_defaults(spark, SESSION_DEFAULTS)
     return spark
 
 
+def unstated(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in unstated(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,7 @@ from ordermill.sources.folders import COMMITS, FolderTable
 
 logger = logging.getLogger(__name__)
 
-
-class EmptyLakeError(LookupError):
-    """The lake does not exist, or has no partition."""
+_PARTITION_NAME = re.compile(r"event_date=(\d{4}-\d\d-\d\d)")
 
 
 def read_lake(spark: SparkSession, path: str, spec: TableSpec = BRONZE_ORDERS) -> DataFrame:
@@ -28,32 +27,39 @@ def read_lake(spark: SparkSession, path: str, spec: TableSpec = BRONZE_ORDERS) -
     """
     root = Folder(spark, path)
     if not root.exists():
-        raise EmptyLakeError(f"there is no lake at {path}")
+        raise FileNotFoundError(f"there is no lake at {path}")
     if root.exists(COMMITS):
         return FolderTable(spark, path, spec).read()
     return read_parquet(spark, path, spec)
 
 
+def read_newest_partition(spark: SparkSession, path: str, spec: TableSpec = BRONZE_ORDERS) -> DataFrame:
+    """The committed rows of a lake's newest date, found without opening any older file."""
+    root = Folder(spark, path)
+    if root.exists(COMMITS):
+        table = FolderTable(spark, path, spec)
+        if days := table.days():
+            return table.read(days[-1:])
+    else:
+        lake = read_lake(spark, path, spec)
+        # A crashed writer can leave a newer folder in which nothing is committed.
+        for name in filter(None, map(_PARTITION_NAME.fullmatch, reversed(root.names()))):
+            partition = lake.where(F.col("event_date") == date.fromisoformat(name[1]))
+            if not partition.isEmpty():
+                return partition
+    logger.warning("the lake at %s has no partitions", path)
+    return spec.empty(spark)
+
+
+def newest_day(orders: DataFrame) -> DataFrame:
+    """The rows of the newest date in any table. The date becomes a literal, so the scan can skip all others."""
+    newest = orders.agg(F.max("event_date")).first()[0]
+    return orders.where(F.col("event_date") == F.lit(newest))
+
+
 def by_date(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together before a write, so that it gets few files.
 
     Unlike a repartition, a rebalance splits a date that is too large for one task.
     """
     return rows.hint("rebalance", "event_date")
-
-
-def newest_date(lake: DataFrame) -> date:
-    """The greatest ``event_date``. On a partitioned lake this reads file footers only."""
-    newest = lake.agg(F.max("event_date")).first()[0]
-    if newest is None:
-        raise EmptyLakeError("the lake has no partitions")
-    return newest
-
-
-def newest_partition(lake: DataFrame) -> DataFrame:
-    """The rows of the newest date, selected by a literal so that all other partitions are pruned."""
-    try:
-        return lake.where(F.col("event_date") == newest_date(lake))
-    except EmptyLakeError as error:
-        logger.warning("%s", error)
-        return lake.where(F.lit(False))

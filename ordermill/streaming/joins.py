@@ -1,7 +1,8 @@
 """Joining the stream of orders with the stream of shipments into fulfillment facts.
 
 Both sides are watermarked and the condition bounds their distance in time. Together these let Spark forget
-a waiting event after the bound plus the lateness allowance.
+a waiting event after the bound plus the lateness allowance. Every row goes into state, so each side is cut
+to the columns that are needed, and a storm of retries is collapsed before it reaches the join.
 """
 
 from __future__ import annotations
@@ -36,38 +37,66 @@ TRACED_FACTS = TableSpec(
     },
 )
 
+_ORDER = ("event_id", "event_ts")
+_SHIPMENT = ("placed_event_id", "shipped_ts")
 
-def _waiting(rows: DataFrame, side: str, key: str, time: str, spec: TableSpec, lateness: timedelta) -> DataFrame:
-    """One side of the join: as few columns and rows as will do, since all of them go into state."""
-    rows = rows.withColumnsRenamed({"log_partition": f"{side}_partition", "log_offset": f"{side}_offset"})
-    carried = [name for name in rows.columns if name in spec.columns and name not in (key, "event_date")]
-    columns = [key, time, *carried]
-    collapsed = collapse_nearby_copies(rows.where(F.isnotnull(time)).select(*columns), columns)
-    return collapsed.withColumnRenamed("copies", f"{side}_copies").withWatermark(time, duration(lateness))
+
+def _timed(shipments: DataFrame) -> DataFrame:
+    return with_shipped_ts(shipments).where(F.isnotnull("shipped_ts"))
+
+
+def _pairs(placed: DataFrame, shipped: DataFrame, bound: timedelta, lateness: timedelta) -> DataFrame:
+    if bound < timedelta(0) or lateness < timedelta(0):
+        raise ValueError("a stream join needs a bound and a lateness allowance that are not negative")
+    placed = placed.withWatermark("event_ts", duration(lateness))
+    shipped = shipped.withWatermark("shipped_ts", duration(lateness))
+    pairs = placed.join(shipped, F.expr("event_id = placed_event_id") & shipped_within(bound))
+    return pairs.select("*", fulfillment_seconds())
+
+
+def _output(name: str, facts: DataFrame, path: str, spec: TableSpec) -> Output:
+    return Output(name, append_to_folder(facts, path, spec), settings=CURRENT_WATERMARK, state_per_event=True)
 
 
 def fulfillment_output(
     orders: DataFrame,
     shipments: DataFrame,
     path: str,
-    spec: TableSpec = FULFILLMENT_FACTS,
     bound: timedelta = SHIPMENT_BOUND,
     lateness: timedelta = JOIN_LATENESS,
 ) -> Output:
-    """One fact per pair of an order and a shipment within the bound, appended as soon as both are there.
+    """One fact per pair of an order and a shipment within the bound, appended as soon as both are there."""
 
-    With ``TRACED_FACTS`` as the layout, each fact names the two log records that it came from.
-    """
-    if bound < timedelta(0) or lateness < timedelta(0):
-        raise ValueError("a stream join needs a bound and a lateness allowance that are not negative")
-    placed = _waiting(orders, "order", "event_id", "event_ts", spec, lateness)
-    shipped = _waiting(with_shipped_ts(shipments), "shipment", "placed_event_id", "shipped_ts", spec, lateness)
-    pairs = placed.join(shipped, F.expr("event_id = placed_event_id") & shipped_within(bound)).withColumns(
-        {
-            "event_date": utc_date("event_ts"),
-            "fulfillment_seconds": fulfillment_seconds(),
-            "copies": F.col("order_copies") * F.col("shipment_copies"),
-        }
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        return collapse_nearby_copies(rows, rows.columns).withColumnRenamed("copies", f"{side}_copies")
+
+    placed = counted(orders.select("event_ts", *FACT_FIELDS), "order")
+    shipped = counted(_timed(shipments).select(*_SHIPMENT), "shipment")
+    facts = _pairs(placed, shipped, bound, lateness).withColumns(
+        {"event_date": utc_date("event_ts"), "copies": F.col("order_copies") * F.col("shipment_copies")}
+    )
+    return _output("bronze_fulfillment", expand_copies(facts), path, FULFILLMENT_FACTS)
+
+
+def traced_facts_output(
+    orders: DataFrame,
+    shipments: DataFrame,
+    path: str,
+    bound: timedelta = SHIPMENT_BOUND,
+    lateness: timedelta = JOIN_LATENESS,
+) -> Output:
+    """The same pairs, each naming the two log records that it came from."""
+
+    def located(rows: DataFrame, side: str, identity: tuple[str, ...]) -> DataFrame:
+        place = (f"{side}_partition", f"{side}_offset")
+        narrow = rows.select(*identity, "log_partition", "log_offset").toDF(*identity, *place)
+        return collapse_nearby_copies(narrow, identity, listed=place).drop("copies")
+
+    placed, shipped = located(orders, "order", _ORDER), located(_timed(shipments), "shipment", _SHIPMENT)
+    facts = (
+        _pairs(placed, shipped, bound, lateness)
+        .withColumn("order", F.explode(F.arrays_zip("order_partition", "order_offset")))
+        .withColumn("shipment", F.explode(F.arrays_zip("shipment_partition", "shipment_offset")))
+        .select("order.*", "shipment.*", "placed_event_id", "fulfillment_seconds")
     )
-    writer = append_to_folder(expand_copies(pairs), path, spec)
-    return Output("bronze_fulfillment", writer, settings=CURRENT_WATERMARK, state_per_event=True)
+    return _output(TRACED_FACTS.name, facts, path, TRACED_FACTS)

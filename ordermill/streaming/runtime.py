@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermill.session import is_single_machine
+from ordermill.session import is_single_machine, unstated
 
 # One batch's progress report, as Spark writes it in JSON.
 Progress = dict[str, Any]
@@ -97,6 +97,18 @@ def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def _own_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Under fair scheduling, a query with a pool of its own need not wait for another's long batch."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(key)
+    context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, before)
+
+
 class Streams:
     """Running queries, each with its own checkpoint. Leaving the ``with`` block stops them.
 
@@ -123,17 +135,16 @@ class Streams:
                 writer = writer.trigger(processingTime=output.interval)
             elif self.pace is Pace.BACKLOG:
                 writer = writer.trigger(availableNow=True)
-            with _starting, _overridden(self.spark, self._settings(output)):
+            with _starting, _overridden(self.spark, self._settings(output)), _own_pool(self.spark, output.name):
                 self.queries[output.name] = writer.start()
 
     def _settings(self, output: Output) -> dict[str, str]:
         """What an output starts with. A state store or partition count that the session states is kept."""
         settings = dict(output.settings)
         if output.state_per_event and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings |= {**_OFF_HEAP_STATE, _COUNT_STATE_ROWS: str(self.monitored).lower()}
+            settings |= unstated(self.spark, {**_OFF_HEAP_STATE, _COUNT_STATE_ROWS: str(self.monitored).lower()})
         if is_single_machine(self.spark):
-            defaults = _single_machine_settings(self.spark.sparkContext.defaultParallelism)
-            settings |= {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+            settings |= unstated(self.spark, _single_machine_settings(self.spark.sparkContext.defaultParallelism))
         if self.pace is not Pace.CONTINUOUS:
             # Expired state is cleared by the next batch that has input anyway.
             settings[_EMPTY_BATCHES] = str(output.emits_on_watermark).lower()

@@ -24,12 +24,12 @@ from ordermill.operators.live import minute_totals
 from ordermill.operators.marts import sales_mart
 from ordermill.plans import export, lake_care
 from ordermill.plans.drills import negative_control
-from ordermill.plans.hourly import HourlyJob, validate_bronze
+from ordermill.plans.hourly import HourlyJob, validate_partition
 from ordermill.plans.live_table import add_to_live_table
 from ordermill.plans.marts import add_orders_and_refresh, rebuild_marts
 from ordermill.plans.monitoring import COMMITTED_OFFSETS, publish_offsets
 from ordermill.sources.folders import FolderStore, FolderTable
-from ordermill.sources.lake import EmptyLakeError, newest_date
+from ordermill.sources.lake import read_newest_partition
 from tests import awkward
 from tests.builders import DAY_SECONDS, HOUR_SECONDS, at, bronze, log_of, order, shipment, stored, table
 from tests.compare import assert_rows, records
@@ -64,13 +64,18 @@ def test_the_hourly_job_publishes_only_what_passes(spark, store, tmp_path):
 
 @pytest.mark.parametrize(("age", "failed"), [(6 * HOUR_SECONDS, ()), (6 * HOUR_SECONDS + 1e-6, ("freshness",))])
 def test_data_is_fresh_for_exactly_six_hours(spark, store, age, failed):
-    assert validate_bronze(bronze(spark, stored()), at(age), store).failed == failed
+    assert validate_partition(bronze(spark, stored()), at(age), store).failed == failed
 
 
-def test_a_lake_without_partitions_is_reported(spark, store):
-    with pytest.raises(EmptyLakeError):
-        newest_date(bronze(spark))
-    assert validate_bronze(bronze(spark), at(0), store).failed == ("freshness", "row_count")
+def test_a_lake_without_partitions_is_reported(spark, store, caplog):
+    lake = store.table(BRONZE_ORDERS)
+    with pytest.raises(FileNotFoundError):
+        read_newest_partition(spark, lake.path)
+    lake.ensure()
+    lake.stage(bronze(spark, stored("never published")))
+    verdict = validate_partition(read_newest_partition(spark, lake.path), at(0), store)
+    assert verdict.failed == ("freshness", "row_count")
+    assert "has no partitions" in caplog.text
 
 
 def test_the_negative_control_exposes_a_suite_that_notices_nothing(spark, store):

@@ -9,7 +9,7 @@ from ordermill.operators.gate import DEFAULT_GATE
 from ordermill.operators.marts import sales_mart
 from ordermill.queries import catalog
 from ordermill.queries.common import bronze, facts, order_log
-from ordermill.sources.lake import newest_partition
+from ordermill.sources.lake import read_newest_partition
 from tests import builders
 
 ROW_LEVEL_REPORTS = [
@@ -67,9 +67,14 @@ def test_recent_views_push_their_time_filter_into_the_scan(spark, sample, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts", text)
 
 
-def test_the_newest_partition_is_read_without_the_others(spark, store, plan):
-    lake = store.save(BRONZE_ORDERS, builders.bronze(spark, builders.stored("old", -90_000), builders.stored("new")))
-    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-03-22", plan(newest_partition(lake)))
+def test_the_newest_partition_is_read_without_the_others(spark, store, tmp_path, plan):
+    orders = builders.bronze(spark, builders.stored("old", -builders.DAY_SECONDS), builders.stored("new"))
+    orders.write.partitionBy("event_date").parquet(f"{tmp_path}/plain")
+    text = plan(read_newest_partition(spark, f"{tmp_path}/plain"))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-03-22", text)
+    store.save(BRONZE_ORDERS, orders)
+    (file,) = read_newest_partition(spark, store.table(BRONZE_ORDERS).path).inputFiles()
+    assert "event_date=2026-03-22" in file
 
 
 def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path, plan):

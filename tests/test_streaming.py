@@ -19,7 +19,7 @@ from ordermill.queries.streams import stream_progress_capture
 from ordermill.sources import listings
 from ordermill.sources.datasets import read_parquet, stream_parquet
 from ordermill.sources.folders import FolderTable
-from ordermill.sources.lake import read_lake
+from ordermill.sources.lake import read_lake, read_newest_partition
 from ordermill.sources.logs import FileLog
 from ordermill.streaming import alerts, repeats
 from ordermill.streaming.ingest import bronze_output
@@ -97,11 +97,13 @@ def test_files_that_a_crash_left_behind_are_invisible_and_audited(spark, tmp_pat
     log, lake = FileLog(deliver(tmp_path / "log", ORDER_LOG, log_of(order())), "orders"), f"{tmp_path}/lake"
     drain(spark, f"{tmp_path}/checkpoints", bronze_output(log.stream(spark), lake))
     (committed,) = Path(lake).glob("event_date=*/*.parquet")
-    whole, cut = committed.with_name("whole.parquet"), committed.with_name("cut.parquet")
+    whole, cut = Path(lake, "event_date=2026-03-23", "whole.parquet"), committed.with_name("cut.parquet")
+    whole.parent.mkdir()
     shutil.copy(committed, whole)
     cut.write_bytes(b"PAR1 and no more")
 
     assert_rows(read_lake(spark, lake), [stored()])
+    assert_rows(read_newest_partition(spark, lake), [stored()])
     findings = file_findings(listings.read_lake_files(spark, lake), listings.read_commit_log(spark, lake))
     assert_rows(findings.select("file_path", "finding"), [(str(whole), "orphan_whole"), (str(cut), "orphan_broken")])
 
