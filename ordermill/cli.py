@@ -80,8 +80,8 @@ def stream(site: Installation, args: Arguments) -> None:
 
 def hourly(site: Installation, args: Arguments) -> None:
     """Validate the newest day of bronze, then rebuild, test and publish the marts."""
-    places = site.places()
-    job = HourlyJob(site.spark, places.bronze, places.facts, site.store("serving"), site.folders("reports"))
+    places, recovered = site.places(), site.folders("recovery").table(recovery.RECOVERED_ORDERS)
+    job = HourlyJob(site.spark, places.bronze, places.facts, site.store("serving"), site.folders("reports"), recovered)
     verdict = job.run(args.as_of)
     _show("Marts", verdict.report)
     verdict.raise_if_failed()
@@ -151,7 +151,7 @@ def rebuild(site: Installation, args: Arguments) -> None:
 
 
 def replay_dead_letters(site: Installation, _: Arguments) -> None:
-    """Recover the dead letters that pass under the schemas and limits now configured."""
+    """Recover the dead letters that pass under the schemas and limits now configured, for the marts."""
     recovery.replay_dead_letters(site.log("dead_letters").read(site.spark), site.folders("recovery"), site.gate())
 
 

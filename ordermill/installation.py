@@ -28,6 +28,7 @@ from ordermill.model.events import (
 from ordermill.model.tables import DEAD_LETTERS, LIVE_METRICS, ORDER_LOG, SHIPMENT_LOG
 from ordermill.operators.gate import Gate
 from ordermill.sources.catalog import CatalogStore
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.jdbc import JdbcStore
 from ordermill.sources.logs import FileLog, KafkaLog, Log
@@ -83,7 +84,11 @@ class Installation:
         section = {"topic": topic, "spec": spec, **self.logs.get(name, {})}
         if "servers" in section:
             return KafkaLog(**section)
-        return FileLog(**{"path": f"{self.root}/logs/{name}", **section})
+        if "path" not in section:
+            # A stream cannot start on a folder that no sender has made yet.
+            section["path"] = f"{self.root}/logs/{name}"
+            Folder(self.spark, section["path"]).create()
+        return FileLog(**section)
 
     def store(self, name: str) -> Store:
         """A SQL database if the section has a ``url``, Spark's catalog if it has a ``database``, else folders."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import derived_uuid, first_match, once
 from ordermill.functions.csv_text import finite_number, split_line, us_date, whole_number
 from ordermill.model.events import DATE_FIELDS, ORDER_EVENT
+from ordermill.sources.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -51,7 +52,8 @@ def _typed(name: str, text: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line below a header, with its typed fields, its ``msg_key`` and its ``outcome``.
 
-    The header is joined on rather than read with the file, so a huge file is parsed by many tasks.
+    The header is joined on rather than read with the file, so a huge file is parsed by many tasks. Headers are
+    written down first; if Spark then finds them small enough to broadcast, no line is shuffled.
     """
     picks = ", ".join(f"get(fields, layout[{index}]) AS {name}" for index, name in enumerate(CSV_TITLES))
     values = F.struct(*(_typed(name, F.col(f"texts.{name}")).alias(name) for name in CSV_TITLES))
@@ -61,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         faults.append((f"type_mismatch:{name}", F.isnull(f"typed.{name}")))
     return (
         lines.where("line_no > 1")
-        .join(_layouts(lines), "file_name", "left")
+        .join(materialize(_layouts(lines), "csv-layouts"), "file_name", "left")
         .withColumn("fields", once(split_line("line_text")))
         .withColumn("texts", once(F.expr(f"struct({picks})")))
         .withColumn("typed", once(values))

@@ -1,7 +1,6 @@
 """The marts: daily sales, margin and fulfillment totals.
 
-Four of them are roll-ups of the same additive totals. :func:`order_totals` can compute those at one mart's
-grain, or once at the finest grain that all four share, so that a full rebuild scans history a single time.
+Four of them are roll-ups of the same additive totals, so a full rebuild scans history a single time.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import first_match
 from ordermill.functions.money import money_sum
 from ordermill.model.tables import (
     CHANNEL_PERFORMANCE,
@@ -28,12 +28,12 @@ from ordermill.operators.gate import DEFAULT_GATE, Gate
 from ordermill.operators.table_checks import keyed_changes
 
 SALES_MARTS = (REGIONAL_SALES, TOP_ITEMS, PROFIT_MARGIN, CHANNEL_PERFORMANCE)
-SHARED_GRAIN = tuple(dict.fromkeys(name for mart in SALES_MARTS for name in mart.key))
+_SHARED_GRAIN = tuple(dict.fromkeys(name for mart in SALES_MARTS for name in mart.key))
 
 _AMOUNTS = ("total_revenue", "total_cost", "total_profit")
 
 
-def order_totals(orders: DataFrame, grain: Sequence[str] = SHARED_GRAIN) -> DataFrame:
+def _order_totals(orders: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Orders, units and exact amounts per ``grain``. Totals that nothing uses later are never computed."""
     return orders.groupBy(*grain).agg(
         F.count("*").alias("order_count"),
@@ -42,30 +42,35 @@ def order_totals(orders: DataFrame, grain: Sequence[str] = SHARED_GRAIN) -> Data
     )
 
 
-def _sales_measures() -> dict[str, Column]:
+def _sales_measures() -> list[Column]:
     """Every measure of a sales mart, as an aggregate over order totals. What overflows its column is null."""
     amounts = {amount: F.sum(amount).try_cast(MONEY) for amount in _AMOUNTS}
     orders, revenue = F.sum("order_count"), amounts["total_revenue"]
     margin = F.round(F.try_divide(amounts["total_profit"], revenue), 5) * 100
-    return {
-        **amounts,
-        "order_count": orders,
-        "total_units_sold": F.sum("total_units_sold"),
-        "profit_margin_pct": margin.try_cast(PROFIT_MARGIN.columns["profit_margin_pct"]),
-        "avg_order_value": (revenue / orders).cast(MONEY),
-    }
+    return [
+        *(total.alias(name) for name, total in amounts.items()),
+        orders.alias("order_count"),
+        F.sum("total_units_sold").alias("total_units_sold"),
+        margin.try_cast(PROFIT_MARGIN.columns["profit_margin_pct"]).alias("profit_margin_pct"),
+        (revenue / orders).cast(MONEY).alias("avg_order_value"),
+    ]
+
 
+def sales_mart(orders: DataFrame, mart: TableSpec) -> DataFrame:
+    """One of ``SALES_MARTS``, with a single shuffle."""
+    return _order_totals(orders, mart.key).groupBy(*mart.key).agg(*_sales_measures()).select(*mart.columns)
 
-def roll_up(totals: DataFrame, mart: TableSpec) -> DataFrame:
-    """One of ``SALES_MARTS``, from order totals at its grain or a finer one."""
-    measures = _sales_measures()
-    wanted = (measures[name].alias(name) for name in mart.columns if name not in mart.key)
-    return totals.groupBy(*mart.key).agg(*wanted)
 
+def all_sales_marts(orders: DataFrame) -> DataFrame:
+    """The rows of all ``SALES_MARTS`` from one scan, each with the name of its ``mart``."""
 
-def sales_mart(orders: DataFrame, mart: TableSpec) -> DataFrame:
-    """One of ``SALES_MARTS``, straight from orders and with a single shuffle."""
-    return roll_up(order_totals(orders, mart.key), mart)
+    def grouping_id(mart: TableSpec) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(_SHARED_GRAIN)) if name not in mart.key)
+
+    name = first_match((mart.name, F.grouping_id() == grouping_id(mart)) for mart in SALES_MARTS)
+    keys = [list(mart.key) for mart in SALES_MARTS]
+    totals = _order_totals(orders, _SHARED_GRAIN)
+    return totals.groupingSets(keys, *_SHARED_GRAIN).agg(name.alias("mart"), *_sales_measures())
 
 
 def _duration_measures(rows: DataFrame, length: Column, unit: str) -> list[Column]:

@@ -55,7 +55,7 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS missed", "1L AS orders")
     weighted = union_all([training, prior]).withColumn("label", F.col("missed").cast("double"))
     orders = weighted.agg(F.sum("orders")).first()[0]
-    regression = LogisticRegression(weightCol="orders", regParam=_PRIOR_STRENGTH / orders, maxIter=100, tol=1e-5)
+    regression = LogisticRegression(weightCol="orders", regParam=_PRIOR_STRENGTH / orders, tol=1e-3)
     return regression.fit(_with_features(weighted))
 
 

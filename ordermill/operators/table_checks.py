@@ -19,23 +19,21 @@ def key_tests(rows: DataFrame, table: TableSpec) -> DataFrame:
 
     All tests share one pass. ``null_key_rows`` counts the rows with a null anywhere in the key.
     """
-    null_rows = [(f"not_null:{name}", F.when(F.isnull(name), F.col("count"))) for name in table.key]
-    tests = [*null_rows, ("unique", F.when(F.col("count") > 1, 1))]
-    results = [
-        F.struct(F.lit(name).alias("test_name"), F.zeroifnull(F.sum(failing)).alias("failures"))
-        for name, failing in tests
-    ]
-    summary = (
+    failures = {f"not_null:{name}": f"IF({name} IS NULL, count, 0)" for name in table.key}
+    failures["unique"] = "IF(count > 1, 1, 0)"
+    results = ", ".join(f"'{test}', zeroifnull(sum({failing}))" for test, failing in failures.items())
+    return (
         rows.groupBy(*table.key)
         .count()
         .agg(
+            F.lit(table.name).alias("mart"),
             F.zeroifnull(F.sum("count")).alias("mart_rows"),
             F.zeroifnull(F.sum(F.when(any_null(table.key), F.col("count")))).alias("null_key_rows"),
-            F.array(*results).alias("results"),
+            F.expr(f"map({results})").alias("results"),
         )
+        .selectExpr("mart", "mart_rows", "null_key_rows", "explode_outer(results) AS (test_name, failures)")
+        .withColumn("success", F.col("failures") == 0)
     )
-    tested = summary.select(F.lit(table.name).alias("mart"), "mart_rows", "null_key_rows", F.inline_outer("results"))
-    return tested.withColumn("success", F.col("failures") == 0)
 
 
 def compare_versions(first: DataFrame, second: DataFrame) -> DataFrame:

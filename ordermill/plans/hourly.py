@@ -16,7 +16,7 @@ from ordermill.plans.marts import build_marts, check_keys
 from ordermill.session import concurrently
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_lake, read_newest_partition
-from ordermill.sources.stores import Store
+from ordermill.sources.stores import Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,13 +29,18 @@ def validate_partition(rows: DataFrame, as_of: datetime, reports: FolderStore) -
 
 @dataclass(frozen=True)
 class HourlyJob:
-    """The job's inputs, which are lakes by date, the store that it publishes to, and that of its reports."""
+    """The job's inputs, which are lakes by date, the store that it publishes to, and that of its reports.
+
+    A stream's lake takes no rows from other writers, so orders ``recovered`` from dead letters come in a table
+    of their own.
+    """
 
     spark: SparkSession
     bronze: str
     facts: str
     serving: Store
     reports: FolderStore
+    recovered: Table | None = None
 
     def run(self, as_of: datetime) -> Verdict:
         """Run once. The verdict names every failed check, and its report has one row per mart.
@@ -59,6 +64,8 @@ class HourlyJob:
         if not validation.success:
             return Verdict(self._summary(None), validation.failed)
 
+        if self.recovered:
+            orders = orders.union(self.recovered.read().select(*orders.columns))
         marts = build_marts(orders, read_lake(self.spark, self.facts, FULFILLMENT_FACTS))
         staged = dict(zip(tables, concurrently(self.spark, lambda name: tables[name].stage(marts[name]), tables)))
         tests = check_keys({name: mart.rows for name, mart in staged.items()}, self.reports)

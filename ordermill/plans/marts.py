@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import union_all
 from ordermill.model.tables import FULFILLMENT_TIME, MARTS
 from ordermill.operators.expectations import Verdict
-from ordermill.operators.marts import SALES_MARTS, fulfillment_time, order_totals, roll_up, sales_mart, servable
+from ordermill.operators.marts import all_sales_marts, fulfillment_time, sales_mart, servable
 from ordermill.operators.replays import not_yet_stored
 from ordermill.operators.table_checks import compare_versions, key_tests
 from ordermill.session import concurrently
@@ -25,10 +25,10 @@ Marts = Mapping[str, DataFrame]
 
 
 def build_marts(orders: DataFrame, facts: DataFrame) -> Marts:
-    """All five marts. Orders are scanned here, once, into the totals that the sales marts share."""
-    totals = materialize(order_totals(orders), "order-totals")
-    sales = {mart.name: roll_up(totals, mart) for mart in SALES_MARTS}
-    return {**sales, FULFILLMENT_TIME.name: fulfillment_time(facts)}
+    """All five marts. They are computed here, in one job, so testing and publishing them is cheap."""
+    fulfillment = fulfillment_time(facts).withColumn("mart", F.lit(FULFILLMENT_TIME.name))
+    built = materialize(union_all([all_sales_marts(orders), fulfillment]), "built-marts")
+    return {mart.name: built.where(F.col("mart") == mart.name).select(*mart.columns) for mart in MARTS}
 
 
 def check_keys(marts: Marts, reports: FolderStore) -> Verdict:
@@ -67,6 +67,6 @@ def add_orders_and_refresh(arriving: DataFrame, lake: FolderTable, mart: FolderT
     new_orders = not_yet_stored(materialize(lake.spec.conform(arriving), "arriving-orders"), lake.read())
     touched = sorted(row.event_date for row in new_orders.select("event_date").distinct().collect())
     if touched:
-        mart.replace_days(by_date(sales_mart(lake.read(touched).unionByName(new_orders), mart.spec)))
+        mart.replace_days(sales_mart(lake.read(touched).unionByName(new_orders), mart.spec))
         lake.append(by_date(new_orders))
     return touched

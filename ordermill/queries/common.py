@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.events import ORDERS_TOPIC, SHIPMENTS_TOPIC
-from ordermill.model.tables import BRONZE_ORDERS, ORDER_LOG, SHIPMENT_LOG, SHIPPED_EVENTS, TableSpec
+from ordermill.model.tables import BRONZE_ORDERS, ORDER_LOG, SHIPMENT_LOG, SHIPPED_EVENTS
 from ordermill.operators.fulfillment import match_shipments
-from ordermill.sources.datasets import read_table, spread_for_parsing, table_path
+from ordermill.sources.datasets import read_table, spread_table, table_path
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.logs import FileLog
 from ordermill.sources.workspace import work_folder
@@ -24,15 +24,15 @@ def new_store(spark: SparkSession, purpose: str) -> FolderStore:
     return FolderStore(spark, work_folder(spark, purpose))
 
 
-def raw_text(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table of CSV or JSON text that is about to be parsed."""
-    return spread_for_parsing(read_table(spark, data_dir, spec), table_path(data_dir, spec))
-
-
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BRONZE_ORDERS)
 
 
+def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, for the jobs that frame or rewrite all of it."""
+    return spread_table(spark, data_dir, BRONZE_ORDERS)
+
+
 def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SHIPPED_EVENTS)
 

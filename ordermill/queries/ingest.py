@@ -15,8 +15,8 @@ from ordermill.plans.drills import TrafficDrill
 from ordermill.plans.publishing import publish_csv, republish_bronze
 from ordermill.plans.recovery import RECOVERED_ORDERS, replay_dead_letters
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import RUN_TIME, bronze, new_store, order_log, raw_text
-from ordermill.sources.datasets import read_table
+from ordermill.queries.common import RUN_TIME, new_store, order_log, spread_bronze
+from ordermill.sources.datasets import read_table, spread_table
 from ordermill.sources.logs import FileLog
 from ordermill.sources.workspace import work_folder
 
@@ -46,30 +46,31 @@ def publish_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the lines of source CSV files into events, and publish them as keyed, framed messages."""
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
-    return publish_csv(raw_text(spark, data_dir, ORDER_CSV_LINES), log, store).sent
+    return publish_csv(spread_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source file the lines that can be published, and the others by their first fault."""
-    return csv_orders.load_report(csv_orders.parse_lines(raw_text(spark, data_dir, ORDER_CSV_LINES)))
+    return csv_orders.load_report(csv_orders.parse_lines(spread_table(spark, data_dir, ORDER_CSV_LINES)))
 
 
 def publish_drill_traffic(spark: SparkSession, data_dir: str, run_id: str = "drill") -> DataFrame:
     """Publish the CSV orders as test traffic, 2% of them spoiled and all shipped, and tally what was sent."""
     root = work_folder(spark, "drill")
     logs = (FileLog(f"{root}/{topic}", topic) for topic in (ORDERS_TOPIC, SHIPMENTS_TOPIC))
-    return TrafficDrill().send(raw_text(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
+    return TrafficDrill().send(spread_table(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
 
 
 def encode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each event of bronze again, to refill a topic or feed a new consumer."""
     store = new_store(spark, "publish")
-    return republish_bronze(bronze(spark, data_dir), FileLog(f"{store.root}/order_log", ORDERS_TOPIC), store).sent
+    log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
+    return republish_bronze(spread_bronze(spark, data_dir), log, store).sent
 
 
 def draft_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing, null or wrongly typed field of the JSON drafts."""
-    return drafts.schema_violations(raw_text(spark, data_dir, DRAFT_EVENTS))
+    return drafts.schema_violations(spread_table(spark, data_dir, DRAFT_EVENTS))
 
 
 def decode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ FROM compared GROUP BY ALL"""
 
 def dead_letter_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected records per day and reason, each once however many letters were written for it."""
-    return dead_letters.tally(raw_text(spark, data_dir, DEAD_LETTERS))
+    return dead_letters.tally(spread_table(spark, data_dir, DEAD_LETTERS))
 
 
 DEAD_LETTER_TALLY_SQL = f"""
@@ -169,7 +170,7 @@ FROM dead_letters ANTI JOIN readable USING (log_partition, log_offset) HAVING co
 
 def dead_letter_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge stored dead letters by today's gate and set the reasons then against the reasons now."""
-    return dead_letters.relabel(raw_text(spark, data_dir, DEAD_LETTERS))
+    return dead_letters.relabel(spread_table(spark, data_dir, DEAD_LETTERS))
 
 
 DEAD_LETTER_RELABEL_SQL = f"""
@@ -184,7 +185,7 @@ FROM firsts LEFT JOIN restored USING (log_partition, log_offset) GROUP BY ALL"""
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the orders among the dead letters that pass once the newer schema is accepted."""
     store = new_store(spark, "recovery")
-    replay_dead_letters(raw_text(spark, data_dir, DEAD_LETTERS), store)
+    replay_dead_letters(spread_table(spark, data_dir, DEAD_LETTERS), store)
     recovered = store.table(RECOVERED_ORDERS).read()
     return recovered.select(
         *dead_letters.SOURCE_RECORD, "event_id", "order_id", "region", "total_revenue", "event_ts", "event_date"

@@ -9,7 +9,7 @@ from ordermill.operators import lake_audit
 from ordermill.operators.replays import replay_report
 from ordermill.plans import lake_care, recovery
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import bronze, new_store, order_log, shipment_log
+from ordermill.queries.common import bronze, new_store, order_log, shipment_log, spread_bronze
 from ordermill.sources.datasets import read_table
 from ordermill.sources.lake import read_newest_partition
 
@@ -24,7 +24,7 @@ committed AS (
 def newest_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold bronze as a lake by date, find its newest date, and read only that partition."""
     lake = new_store(spark, "lake").table(BRONZE_ORDERS)
-    lake.replace(bronze(spark, data_dir))
+    lake.replace(spread_bronze(spark, data_dir))
     return read_newest_partition(spark, lake.path)
 
 
@@ -35,7 +35,7 @@ def regate_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split history from before the gate into a clean lake and a quarantine, and list the quarantine."""
     store = new_store(spark, "lake")
     quarantine = store.table(lake_care.QUARANTINE)
-    lake_care.regate(bronze(spark, data_dir), store.table(BRONZE_ORDERS), quarantine)
+    lake_care.regate(spread_bronze(spark, data_dir), store.table(BRONZE_ORDERS), quarantine)
     return quarantine.read().select("event_id", "event_date", "reason")
 
 

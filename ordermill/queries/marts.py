@@ -22,9 +22,8 @@ from ordermill.operators import marts
 from ordermill.operators.gate import DEFAULT_GATE
 from ordermill.plans.marts import add_orders_and_refresh, build_marts, check_keys, compare_two_rebuilds
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import bronze, facts, new_store, order_log
+from ordermill.queries.common import bronze, facts, new_store, order_log, spread_bronze
 from ordermill.session import side_by_side
-from ordermill.sources.lake import by_date
 
 
 def _stored_sales_mart(spark: SparkSession, data_dir: str, mart: TableSpec) -> DataFrame:
@@ -118,12 +117,12 @@ FROM mart_names LEFT JOIN mart_rows USING (mart) GROUP BY mart"""
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the log's new orders to bronze and rebuild only their dates of the regional mart."""
-    store, history = new_store(spark, "refresh"), bronze(spark, data_dir)
+    store = new_store(spark, "refresh")
     lake, mart = store.table(BRONZE_ORDERS), store.table(replace(REGIONAL_SALES, daily_by="event_date"))
     side_by_side(
         spark,
-        lambda: lake.replace(history),
-        lambda: mart.replace(by_date(marts.sales_mart(history, REGIONAL_SALES))),
+        lambda: lake.replace(spread_bronze(spark, data_dir)),
+        lambda: mart.replace(marts.sales_mart(bronze(spark, data_dir), REGIONAL_SALES)),
     )
     touched = add_orders_and_refresh(DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark)), lake, mart)
     return mart.read().withColumn("refreshed", F.col("event_date").isin(touched))

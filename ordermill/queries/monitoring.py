@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.model.tables import BATCH_PROGRESS, CHECKPOINT_FILES, OFFSET_SAMPLES
 from ordermill.operators import batch_health, lag
 from ordermill.plans.monitoring import COMMITTED_OFFSETS, publish_offsets
-from ordermill.queries.common import new_store, raw_text
-from ordermill.sources.datasets import read_table
+from ordermill.queries.common import new_store
+from ordermill.sources.datasets import read_table, spread_table
 
 _PARTITIONS = r'\{("-?\d+":-?\d+(,"-?\d+":-?\d+)*)?\}'
 _POSITIONS = f"""
@@ -47,7 +47,7 @@ lags AS (
 def report_checkpoint_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each streaming query's newest saved offsets to a monitoring table."""
     table = new_store(spark, "monitoring").table(COMMITTED_OFFSETS)
-    publish_offsets(raw_text(spark, data_dir, CHECKPOINT_FILES), table)
+    publish_offsets(spread_table(spark, data_dir, CHECKPOINT_FILES), table)
     return table.read()
 
 
@@ -61,7 +61,7 @@ FROM (SELECT * FROM positions QUALIFY batch_id = max(batch_id) OVER (PARTITION B
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each streaming query was behind each topic, at every sample."""
     samples = read_table(spark, data_dir, OFFSET_SAMPLES)
-    return lag.lag_at_samples(samples, raw_text(spark, data_dir, CHECKPOINT_FILES))
+    return lag.lag_at_samples(samples, spread_table(spark, data_dir, CHECKPOINT_FILES))
 
 
 CONSUMER_LAG_SQL = f"WITH {_LAG} SELECT * FROM lags"

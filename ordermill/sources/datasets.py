@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.model.tables import TableSpec
 from ordermill.sources.filesystem import Folder, row_group_sizes
 
-# Fewer rows than this are parsed before another task would have started.
-MIN_ROWS_PER_PARSING_TASK = 10_000
+# Fewer rows than this are done before another task would have started.
+MIN_ROWS_PER_TASK = 10_000
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -32,23 +32,30 @@ def stream_parquet(spark: SparkSession, path: str, spec: TableSpec, **options: s
     return spark.readStream.schema(spec.ddl).options(**options).parquet(path)
 
 
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+def spread_lone_file(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     """Deal the rows of a lone file out over the cores, if it has too few row groups to occupy them.
 
-    Only one task can read a row group, and parsing text or frames costs many times more than moving them.
-    A folder of files, which is what any large table is, goes through without a shuffle.
+    Only one task can read a row group, and parsing, framing or rewriting rows costs many times more than
+    moving them. A folder of files, which is what any large table is, goes through without a shuffle.
     """
     spark = rows.sparkSession
     if not Folder(spark, path).is_file():
         return rows
     groups = row_group_sizes(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // MIN_ROWS_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows
+    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // MIN_ROWS_PER_TASK)
+    if tasks <= 2 * len(groups):
+        return rows
+    return rows.repartition(tasks, by) if by else rows.repartition(tasks)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, spec), spec)
 
 
+def spread_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table whose rows are all about to be parsed, framed or rewritten. Its days stay together."""
+    return spread_lone_file(read_table(spark, data_dir, spec), table_path(data_dir, spec), spec.daily_by)
+
+
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, spec), spec)

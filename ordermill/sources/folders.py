@@ -39,7 +39,18 @@ def _day(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _gathered(totals: DataFrame, day: str) -> DataFrame:
+    """Totals come partitioned by their key, so each task would otherwise write a sliver of every day.
+
+    A stream's batches run without adaptive execution, which a rebalance needs. They hold changed totals only.
+    """
+    adaptive = totals.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return totals.hint("rebalance", day) if adaptive else totals.repartition(day)
+
+
 class FolderTable(Table):
+    """The table at ``path``. With ``rows_per_file``, no file that it writes has more rows than that."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, rows_per_file: int = 0) -> None:
         self.spark, self.path, self.spec, self.rows_per_file = spark, path, spec, rows_per_file
         self._root = Folder(spark, path)
@@ -116,6 +127,8 @@ class FolderTable(Table):
         rows, day = self.spec.conform(rows), self.spec.daily_by
         if day and self.spec.columns[day] == "timestamp":
             rows, day = rows.withColumn("day", utc_date(day)), "day"
+        if day and self.spec.key:
+            rows = _gathered(rows, day)
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
         writer.parquet(f"{self.path}/{name}", partitionBy=day)
         if not day:

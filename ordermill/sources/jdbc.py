@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.model.tables import TableSpec
 from ordermill.sources.stores import Staged, Table
 
+# The SQL types that go by another name than Spark's.
+COLUMN_TYPES = {"string": "VARCHAR(32000)", "double": "DOUBLE PRECISION", "long": "BIGINT"}
+
 
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
@@ -24,12 +27,12 @@ def _quoted(names: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class JdbcStore:
-    """A database. ``properties`` holds user, password and the like; ``text_type`` is used for strings."""
+    """A database. ``properties`` holds user, password and the like; ``types`` overrides ``COLUMN_TYPES``."""
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    text_type: str = "VARCHAR(32000)"
+    types: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 8
 
     def table(self, spec: TableSpec) -> JdbcTable:
@@ -96,7 +99,7 @@ class JdbcTable(Table):
         )
 
     def _create(self, name: str, key: tuple[str, ...] = ()) -> None:
-        types = {"string": self.store.text_type, "double": "DOUBLE PRECISION", "long": "BIGINT"}
+        types = {**COLUMN_TYPES, **self.store.types}
         parts = [
             f'"{column}" {types.get(kind, kind.upper())}{" NOT NULL" if column in key else ""}'
             for column, kind in self.spec.columns.items()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.model.tables import ORDER_LOG, TableSpec
-from ordermill.sources.datasets import read_parquet, spread_for_parsing, stream_parquet
+from ordermill.sources.datasets import read_parquet, spread_lone_file, stream_parquet
 from ordermill.sources.filesystem import Folder
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
@@ -47,10 +47,10 @@ class FileLog:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread_for_parsing(read_parquet(spark, self.path, self.spec), self.path)
+        return spread_lone_file(read_parquet(spark, self.path, self.spec), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spread_for_parsing(stream_parquet(spark, self.path, self.spec, **self.options), self.path)
+        return spread_lone_file(stream_parquet(spark, self.path, self.spec, **self.options), self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task opens a partition of its own, so offsets are gapless without a shuffle."""

@@ -26,6 +26,7 @@ CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # State that grows with the traffic lives off the heap, is checkpointed as changes rather than snapshots, and
@@ -36,6 +37,13 @@ _OFF_HEAP_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a local disk, the default manager starts several shell commands for each file that it commits.
+_LOCAL_CHECKPOINT_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _starting = threading.Lock()
 
 
@@ -70,15 +78,10 @@ class OutputsFailed(RuntimeError):
         self.errors = dict(errors)
 
 
-def _single_machine_settings(cores: int) -> dict[str, str]:
-    return {
-        # Spark's 200 state partitions would swamp the cores.
-        "spark.sql.shuffle.partitions": str(cores),
-        # On a local disk, the default manager starts several shell commands for each file that it commits.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Each state partition commits files in every batch, so one machine should have no more than it has cores."""
+    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return {_SHUFFLE_PARTITIONS: str(partitions), **unstated(spark, _LOCAL_CHECKPOINT_FILES)}
 
 
 @contextmanager
@@ -139,12 +142,12 @@ class Streams:
                 self.queries[output.name] = writer.start()
 
     def _settings(self, output: Output) -> dict[str, str]:
-        """What an output starts with. A state store or partition count that the session states is kept."""
+        """What an output starts with. A state store that the session states is kept."""
         settings = dict(output.settings)
         if output.state_per_event and self.spark.conf.get(_STATE_STORE, None) is None:
             settings |= unstated(self.spark, {**_OFF_HEAP_STATE, _COUNT_STATE_ROWS: str(self.monitored).lower()})
         if is_single_machine(self.spark):
-            settings |= unstated(self.spark, _single_machine_settings(self.spark.sparkContext.defaultParallelism))
+            settings |= _single_machine_settings(self.spark)
         if self.pace is not Pace.CONTINUOUS:
             # Expired state is cleared by the next batch that has input anyway.
             settings[_EMPTY_BATCHES] = str(output.emits_on_watermark).lower()

@@ -24,14 +24,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        # Tests are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
+        ),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, off the full hour and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("ordermill tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("ordermill tests", "local[*,2]", settings)
     yield session
     session.stop()
 

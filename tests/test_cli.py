@@ -10,7 +10,6 @@ from ordermill.installation import Installation
 from ordermill.model.events import EXTENDED_ORDER_EVENT
 from ordermill.model.tables import BRONZE_ORDERS, LIVE_METRICS, MARTS, TOP_ITEMS
 from ordermill.plans.export import exported
-from ordermill.plans.recovery import RECOVERED_ORDERS
 from ordermill.queries import catalog
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_lake
@@ -45,8 +44,6 @@ def test_orders_travel_from_a_csv_file_to_every_store(spark, tmp_path, monkeypat
     for command in ("backfill-live", "show-health", "audit-lake", "report-offsets", "negative-control"):
         assert run(command) == 0
     assert_rows(site.store("serving").table(LIVE_METRICS).read(), streamed)
-    assert run("replay-dead-letters") == 0
-    assert site.folders("recovery").table(RECOVERED_ORDERS).read().isEmpty()
 
     bronze, rebuilt = records(read_lake(spark, site.places().bronze)), FolderStore(spark, f"{tmp_path}/rebuilt")
     assert run("compact", f"{tmp_path}/compacted") == run("rebuild", rebuilt.root) == 0
@@ -60,6 +57,23 @@ def test_orders_travel_from_a_csv_file_to_every_store(spark, tmp_path, monkeypat
     assert run("hourly", "--as-of", "2026-03-23T12:00:00") == 1
 
 
+def test_orders_rejected_by_too_strict_a_limit_reach_a_database_after_a_replay(spark, tmp_path):
+    config = tmp_path / "site.toml"
+    serving = f'url = "jdbc:derby:memory:{tmp_path.name};create=true", types = {{ string = "VARCHAR(200)" }}'
+
+    def run(max_units, *arguments):
+        config.write_text(f'root = "{tmp_path}"\nlimits.max_units_sold = {max_units}\nstores.serving = {{ {serving} }}')
+        assert main([*arguments, "--config", str(config)]) == 0
+
+    run(100, "publish", f"{EXAMPLES}/orders.csv", *NOON)
+    run(100, "stream", "--once")
+    run(1000, "replay-dead-letters")
+    run(1000, "hourly", *NOON)
+    store = Installation.load(spark, str(config)).store("serving")
+    assert sum(row["order_count"] for row in records(store.table(LIVE_METRICS).read())) == 3
+    assert sum(row["order_count"] for row in records(store.table(TOP_ITEMS).read())) == 5
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

@@ -7,6 +7,8 @@ from collections import defaultdict
 from datetime import datetime
 from math import isfinite
 
+from pyspark import TaskContext
+
 from ordermill.model.events import DATE_FIELDS, ORDER_EVENT
 from ordermill.model.tables import ORDER_CSV_LINES
 from ordermill.operators.csv_orders import CSV_TITLES
@@ -95,6 +97,20 @@ def test_publishing_twice_appends_new_events_and_keeps_refused_lines_aside(spark
     assert len({r["msg_value"] for r in logged}) == 2 * result.sent_rows
 
 
+def test_tasks_that_die_halfway_through_sending_neither_lose_nor_repeat_a_message(spark, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    messages = spark.range(45_000, numPartitions=3).selectExpr("binary(string(id)) msg_key", "binary('') msg_value")
+    log = FileLog(f"{tmp_path}/log", "orders")
+    log.publish(messages.mapInArrow(die_once, messages.schema))
+    expected = ((n // 15_000, n % 15_000, str(n).encode()) for n in range(45_000))
+    assert_rows(log.read(spark).select("log_partition", "log_offset", "msg_key"), expected)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     texts = {"large.csv": [f"line {n}" * (n % 3) for n in range(3000)] + ["end"], "small.csv": ["only"]}
     for name, lines in texts.items():

@@ -10,7 +10,7 @@ from ordermill.model.tables import ORDER_LOG, SHIPPED_EVENTS, TOP_ITEMS
 from ordermill.operators import copies
 from ordermill.operators.fulfillment import match_shipments, order_id_ambiguity
 from ordermill.operators.log_audit import offset_gaps
-from ordermill.operators.marts import SALES_MARTS, fulfillment_time, order_totals, roll_up, sales_mart
+from ordermill.operators.marts import SALES_MARTS, all_sales_marts, fulfillment_time, sales_mart
 from ordermill.operators.running import Series, max_before, sum_before, with_even_slices
 from ordermill.operators.table_checks import compare_versions, key_tests, keyed_changes
 from tests import awkward
@@ -51,9 +51,10 @@ def test_collapsing_and_expanding_copies_gives_the_rows_back(spark):
 
 
 def test_marts_are_the_same_from_shared_totals_and_in_any_row_order(spark):
-    totals = order_totals(bronze(spark, *reversed(awkward.BRONZE)).repartition(5))
+    together = all_sales_marts(bronze(spark, *reversed(awkward.BRONZE)).repartition(5))
     for mart in SALES_MARTS:
-        assert_rows(roll_up(totals, mart), records(sales_mart(bronze(spark, *awkward.BRONZE), mart)))
+        alone = sales_mart(bronze(spark, *awkward.BRONZE), mart)
+        assert_rows(together.where(F.col("mart") == mart.name).select(*mart.columns), records(alone))
 
 
 def test_running_values_carry_over_from_slice_to_slice(spark):

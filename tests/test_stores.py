@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, LIVE_METRICS, ORDER_LOG
 from ordermill.sources import folders, workspace
 from ordermill.sources.catalog import CatalogStore
-from ordermill.sources.datasets import read_parquet, spread_for_parsing
+from ordermill.sources.datasets import read_parquet, spread_lone_file
 from ordermill.sources.jdbc import JdbcStore
 from ordermill.sources.logs import KafkaLog
 from tests.builders import DAY_SECONDS, at, bronze, deliver, log_of, stored, table
@@ -25,7 +25,7 @@ def minute(seconds, orders, region="Europe"):
 def live(request, spark, store):
     name = f"test_{uuid.uuid4().hex}"
     if request.param == "database":
-        store = JdbcStore(spark, f"jdbc:derby:memory:{name};create=true", text_type="VARCHAR(200)")
+        store = JdbcStore(spark, f"jdbc:derby:memory:{name};create=true", types={"string": "VARCHAR(200)"})
     elif request.param == "catalog":
         spark.sql(f"CREATE DATABASE {name}")
         store = CatalogStore(spark, name)
@@ -78,6 +78,12 @@ def test_stacked_upserts_are_folded_before_they_slow_down_reading(spark, store,
     assert len(live.unused_writes()) == 3
 
 
+def test_an_upsert_from_many_tasks_writes_one_file_per_day(spark, store):
+    live = store.table(LIVE_METRICS)
+    live.upsert(table(spark, LIVE_METRICS, (minute(600 * n, 1) for n in range(40))).repartition(8))
+    assert len(live.read().inputFiles()) == len(live.days()) == 2
+
+
 def test_replacing_days_leaves_the_files_of_other_days_and_earlier_versions(spark, store):
     lake = store.table(BRONZE_ORDERS)
     lake.replace(bronze(spark, stored("old", -DAY_SECONDS), stored("replaced")))
@@ -102,13 +108,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_only_a_lone_file_with_many_rows_is_spread_for_parsing(spark, tmp_path):
+def test_only_a_lone_file_with_many_rows_is_spread(spark, tmp_path):
     folder = deliver(tmp_path, ORDER_LOG, log_of(*[b""] * 40_000))
     (file,) = map(str, tmp_path.iterdir())
     rows = read_parquet(spark, file, ORDER_LOG)
-    assert spread_for_parsing(rows, folder) is rows
+    assert spread_lone_file(rows, folder) is rows
     if spark.sparkContext.defaultParallelism >= 4:
-        assert spread_for_parsing(rows, file).select(F.spark_partition_id()).distinct().count() == 4
+        assert spread_lone_file(rows, file).select(F.spark_partition_id()).distinct().count() == 4
 
 
 def test_a_kafka_topic_is_mapped_to_and_from_the_log_layout(spark):

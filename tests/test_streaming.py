@@ -50,6 +50,7 @@ def test_every_output_resumes_after_a_restart_without_loss_or_repeats(spark, job
 
     assert_rows(job.bronze(), [stored("a", 10), stored("b", 300), stored("c", 310), stored("late", 15)])
     assert_rows(live_counts(job), [(at(0), 1), (at(300), 2)])
+    assert len(live_counts(job).inputFiles()) == 2
     assert_rows(job.facts().select("fulfillment_seconds"), [(10,), (120,), (20,)])
     assert_rows(job.places.dead_letters.read(spark).select("log_offset"), [(2,), (5,)])
 
