@@ -86,7 +86,13 @@ class _Cursors:
 def decode_records(bodies: pa.Array, fields: Mapping[str, str], keep: Sequence[str]) -> pa.StructArray:
     """The ``keep`` fields of each body; null where any of ``fields`` cannot be read."""
     cursors = _Cursors(bodies)
-    values = {name: getattr(cursors, f"read_{kind}")() for name, kind in fields.items()}
+    readers = {
+        "string": cursors.read_string,
+        "int": cursors.read_int,
+        "long": cursors.read_long,
+        "double": cursors.read_double,
+    }
+    values = {name: readers[kind]() for name, kind in fields.items()}
     return pa.StructArray.from_arrays([values[name] for name in keep], keep, mask=pa.array(~cursors.sound))
 
 

@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(avro)
 
 
 def has_header(value: Column, schema: EventSchema) -> Column:
+    """Whether the value opens with exactly the header of ``schema``."""
     return F.substring(value, 1, HEADER_BYTES) == F.lit(schema.header)
 
 

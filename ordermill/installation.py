@@ -61,6 +61,8 @@ def _event_schema(section: Section) -> EventSchema:
 
 @dataclass(frozen=True)
 class Installation:
+    """The file's sections, and the logs, stores and gate that they describe."""
+
     spark: SparkSession
     root: str
     site: str = "main"

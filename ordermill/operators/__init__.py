@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transforms. They know nothing of where their inputs and results are kept."""
+"""DataFrame-to-DataFrame transforms.
+
+They know nothing of where their inputs and results are kept. A few write an intermediate table to the shared
+scratch folder, and so start Spark jobs when they are called.
+"""

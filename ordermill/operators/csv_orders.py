@@ -77,6 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_report(parsed: DataFrame) -> DataFrame:
+    """Per file and outcome of :func:`parse_lines`: how many lines there are, and which is the first."""
     return parsed.groupBy("file_name", "outcome").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )

@@ -52,10 +52,12 @@ def decode_shipments(log: DataFrame, schema: EventSchema = SHIPPED_EVENT) -> Dat
 
 
 def with_event_ts(events: DataFrame) -> DataFrame:
+    """Add the instant at which each order was placed; null if its ``event_time`` is unreadable."""
     return events.withColumn("event_ts", once(readable_time(F.col("event_time"))))
 
 
 def with_shipped_ts(shipments: DataFrame) -> DataFrame:
+    """Add the instant of each shipment; null if its ``shipped_at`` is unreadable."""
     return shipments.withColumn("shipped_ts", once(readable_time(F.col("shipped_at"))))
 
 

@@ -62,6 +62,7 @@ def bronze_suite(known_labels: Mapping[str, tuple[str, ...]] = KNOWN_LABELS) ->
 
 
 def freshness_rule(as_of: datetime, max_age: timedelta = MAX_AGE) -> Suite:
+    """Fails if there is no order, or the newest is more than ``max_age`` before ``as_of``."""
     fresh = F.max("event_ts") >= instant(as_of - max_age)
     return {"freshness": F.when(fresh, 0).otherwise(1).cast("bigint")}
 

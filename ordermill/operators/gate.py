@@ -75,10 +75,12 @@ DEFAULT_GATE = Gate()
 
 
 def passed(judged: DataFrame, *carried: str) -> DataFrame:
+    """The valid orders as bronze rows, after the ``carried`` columns."""
     return to_bronze(judged.where(F.isnull("dlq_reason")), *carried)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """The rows that have a ``dlq_reason``, unchanged."""
     return judged.where(F.isnotnull("dlq_reason"))
 
 

@@ -51,6 +51,7 @@ def minute_totals(orders: DataFrame) -> DataFrame:
 
 
 def sliding_totals(orders: DataFrame, length: timedelta = 30 * MINUTE, step: timedelta = 5 * MINUTE) -> DataFrame:
+    """Orders and revenue per region in overlapping windows. A null region is a group of its own."""
     return _window_totals(orders, F.window("event_ts", duration(length), duration(step)), SLIDING_TOTALS)
 
 

@@ -57,6 +57,7 @@ def revenue_by_region(live: DataFrame, as_of: datetime, lookback: timedelta = LI
 
 
 def orders_by_channel(live: DataFrame, as_of: datetime, lookback: timedelta = LIVE_LOOKBACK) -> DataFrame:
+    """Recent orders per channel, unknown channels included."""
     recent = live.where(_is_recent(as_of, lookback))
     return recent.groupBy("sales_channel").agg(F.sum("order_count").alias("order_count"))
 

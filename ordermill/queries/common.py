@@ -38,6 +38,7 @@ def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fulfillment facts of all stored history."""
     return match_shipments(bronze(spark, data_dir), shipments(spark, data_dir))
 
 

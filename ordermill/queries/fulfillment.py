@@ -17,7 +17,10 @@ firsts AS (
 
 
 def fulfillment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the fulfillment facts of all history in batch."""
+    """Rebuild and store the fulfillment facts of all history in batch.
+
+    Returns one row per pair of an order row and a shipment that names it within two minutes.
+    """
     table = new_store(spark, "lake").table(BACKFILLED_FACTS)
     backfill_facts(bronze(spark, data_dir), shipments(spark, data_dir), table)
     return table.read()
@@ -27,7 +30,11 @@ FULFILLMENT_BACKFILL_SQL = f"WITH {sql.FACTS} SELECT * FROM facts"
 
 
 def shipment_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every shipment and unshipped order, including all that the two-minute match drops."""
+    """Account for every shipment and unshipped order, including all that the two-minute match drops.
+
+    A shipment is ``matched``, ``early``, ``too_late``, has a ``bad_time`` or names ``no_order``. An order that no
+    shipment names is ``unshipped``.
+    """
     return fulfillment.match_audit(bronze(spark, data_dir), shipments(spark, data_dir))
 
 
@@ -42,7 +49,10 @@ FROM (SELECT DISTINCT * FROM shipped) s FULL JOIN events o ON s.placed_event_id
 
 
 def fulfillment_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and priority: orders shipped in time or never, with the exact median and tail delay."""
+    """Per day and priority: orders shipped in time or never, with the exact median and tail delay.
+
+    Unlike the mart, this takes each order once, with its first shipment however late that is.
+    """
     return fulfillment.service_levels(bronze(spark, data_dir), shipments(spark, data_dir))
 
 
@@ -68,7 +78,10 @@ FROM (SELECT region, sales_channel, count(*) AS n, list_sort(list(fulfillment_se
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each region's placed but not yet shipped orders from minute to minute."""
+    """Follow each region's placed but not yet shipped orders from minute to minute.
+
+    Only minutes in which something opens or closes have a row. An order that never ships stays open.
+    """
     return fulfillment.open_backlog(bronze(spark, data_dir), shipments(spark, data_dir))
 
 
@@ -83,7 +96,10 @@ FROM moves GROUP BY region, minute_start"""
 
 
 def order_id_match_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the false matches that replays would cause if shipments were matched on ``order_id``."""
+    """Count the false matches that replays would cause if shipments were matched on ``order_id``.
+
+    Returns the true and the false pairs of every ``order_id`` that has a false one.
+    """
     return fulfillment.order_id_ambiguity(bronze(spark, data_dir), shipments(spark, data_dir))
 
 

@@ -43,38 +43,57 @@ firsts AS (
 
 
 def publish_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the lines of source CSV files into events, and publish them as keyed, framed messages."""
+    """Turn the lines of source CSV files into events, and publish them as keyed, framed messages.
+
+    Returns each sent message with its file, line and typed fields. Columns are found by their titles, and lines
+    with a missing or unreadable field are kept aside.
+    """
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
     return publish_csv(spread_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per source file the lines that can be published, and the others by their first fault."""
+    """Count per source file the lines that can be published, and the others by their first fault.
+
+    Each row also names the first such line, so that whoever exported the file can look at an example.
+    """
     return csv_orders.load_report(csv_orders.parse_lines(spread_table(spark, data_dir, ORDER_CSV_LINES)))
 
 
 def publish_drill_traffic(spark: SparkSession, data_dir: str, run_id: str = "drill") -> DataFrame:
-    """Publish the CSV orders as test traffic, 2% of them spoiled and all shipped, and tally what was sent."""
+    """Publish the CSV orders as test traffic, 2% of them spoiled and all shipped, and tally what was sent.
+
+    Event ids, faults and delays all follow from ``run_id``, so a drill can be repeated exactly.
+    """
     root = work_folder(spark, "drill")
     logs = (FileLog(f"{root}/{topic}", topic) for topic in (ORDERS_TOPIC, SHIPMENTS_TOPIC))
     return TrafficDrill().send(spread_table(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
 
 
 def encode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each event of bronze again, to refill a topic or feed a new consumer."""
+    """Publish each event of bronze again, to refill a topic or feed a new consumer.
+
+    Returns one keyed frame per ``event_id``. Events with a null field are kept aside.
+    """
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
     return republish_bronze(spread_bronze(spark, data_dir), log, store).sent
 
 
 def draft_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every missing, null or wrongly typed field of the JSON drafts."""
+    """List every missing, null or wrongly typed field of the JSON drafts.
+
+    A payload that is no JSON object gives one row without a field name, and a sound draft gives none.
+    """
     return drafts.schema_violations(spread_table(spark, data_dir, DRAFT_EVENTS))
 
 
 def decode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every order record with its decoded fields, without judging them."""
+    """Show every order record with its decoded fields, without judging them.
+
+    A record that does not decode as a whole keeps its position and key, and has null in every field.
+    """
     return inspect_log(order_log(data_dir).read(spark), ORDER_EVENT)
 
 
@@ -86,7 +105,11 @@ FROM order_log l LEFT JOIN decoded_orders USING (log_partition, log_offset)"""
 
 
 def order_gate_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order record its one reason for rejection, or none if it is valid."""
+    """Give every order record its one reason for rejection, or none if it is valid.
+
+    The reasons, in the order in which they are tried: damaged bytes, a negative number, an absurd number, revenue
+    that is not units times price, swapped dates, an unreadable time.
+    """
     judged = DEFAULT_GATE.judge_log(order_log(data_dir).read(spark), keep=["event_id"])
     return judged.select("log_partition", "log_offset", "event_id", "dlq_reason")
 
@@ -116,7 +139,10 @@ FROM classed GROUP BY ALL"""
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset ranges missing from the logs: data loss that a stream reads past in silence."""
+    """List the offset ranges missing from the logs: data loss that a stream reads past in silence.
+
+    Each range comes with the arrival times of the records around it, which date the loss.
+    """
     records = union_all(
         read_table(spark, data_dir, log).drop("msg_key", "msg_value").withColumn("log_name", F.lit(log.name))
         for log in (ORDER_LOG, SHIPMENT_LOG, DEAD_LETTERS)
@@ -136,7 +162,11 @@ QUALIFY missing_records > 0"""
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of order valid events arrive, to judge the lateness allowances."""
+    """Measure how far out of order valid events arrive, to judge the lateness allowances.
+
+    An event's lateness is how far it trails the newest event time that arrived before it. Returns counts per hour
+    of arrival and band of lateness.
+    """
     return log_audit.lateness_bands(DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark), keep=()))
 
 
@@ -183,7 +213,10 @@ FROM firsts LEFT JOIN restored USING (log_partition, log_offset) GROUP BY ALL"""
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the orders among the dead letters that pass once the newer schema is accepted."""
+    """Recover the orders among the dead letters that pass once the newer schema is accepted.
+
+    Returns the recovered orders with the log positions at which they were first rejected.
+    """
     store = new_store(spark, "recovery")
     replay_dead_letters(spread_table(spark, data_dir, DEAD_LETTERS), store)
     recovered = store.table(RECOVERED_ORDERS).read()

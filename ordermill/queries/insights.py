@@ -20,13 +20,19 @@ SCORE_FROM = datetime(2026, 3, 17, tzinfo=timezone.utc)
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different orders behind the events per day, region and overall, from stored sketches."""
+    """Estimate the different orders behind the events per day, region and overall, from stored sketches.
+
+    The sketches are small and can be merged, so any range of dates is estimated without reading bronze again.
+    """
     sketches = profiling.daily_order_sketches(bronze(spark, data_dir))
     return profiling.distinct_orders(new_store(spark, "sketches").save("daily_order_sketches", sketches))
 
 
 def approx_hot_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the message keys that carry so much traffic that they overload their log partitions."""
+    """Find the message keys that carry so much traffic that they overload their log partitions.
+
+    Returns every ``order_id`` with at least 0.2% of the rows, and none with less than 0.1%.
+    """
     return profiling.hot_keys(bronze(spark, data_dir))
 
 
@@ -36,7 +42,10 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each day's mix of labels departs from all earlier history."""
+    """Measure how far each day's mix of labels departs from all earlier history.
+
+    ``drift`` runs from 0 for the same mix to 1 for nothing in common. New labels often mean a changed sender.
+    """
     return profiling.label_drift(bronze(spark, data_dir))
 
 
@@ -65,7 +74,10 @@ def hourly_volume_anomalies(
     first: datetime = HISTORY_START + volume.USUAL_DAYS * DAY,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Flag the hours in which a region's orders were far from their usual level: rushes and outages."""
+    """Flag the hours in which a region's orders were far from their usual level: rushes and outages.
+
+    The usual level is the median of the same hour on the seven days before.
+    """
     return volume.anomalies(bronze(spark, data_dir), first, as_of - HOUR)
 
 
@@ -86,12 +98,18 @@ FROM counts QUALIFY hour_start >= TIMESTAMPTZ '2026-03-09 00:00:00+00'"""
 
 
 def outlier_limits_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a revenue limit per item type by repeatedly setting outliers aside."""
+    """Derive a revenue limit per item type by repeatedly setting outliers aside.
+
+    The limit is the mean of what remains plus three standard deviations: a check on the gate's fixed limit.
+    """
     return revenue_limits(bronze(spark, data_dir))
 
 
 def country_mix_clusters(spark: SparkSession, data_dir: str, markets: int = 4) -> DataFrame:
-    """Group countries into markets by the mix of item types that they order."""
+    """Group countries into markets by the mix of item types that they order.
+
+    This is k-means, started from the largest countries so that every run gives the same markets.
+    """
     return cluster_countries(bronze(spark, data_dir), markets)
 
 
@@ -102,14 +120,20 @@ def forecast_hourly_orders(
     first: datetime = FORECAST_FROM,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Forecast each region's hourly orders from its rhythm on earlier days, to plan capacity."""
+    """Forecast each region's hourly orders from its rhythm on earlier days, to plan capacity.
+
+    Returns the forecast beside the actual count for each hour from ``first`` on, which it never learns from.
+    """
     reports = new_store(spark, "forecast")
     result = learning.forecast_orders(bronze(spark, data_dir), learn_from, first, as_of - HOUR, reports)
     return result.predictions.drop("baseline_orders")
 
 
 def predict_missed_fulfillment(spark: SparkSession, data_dir: str, learn_before: datetime = SCORE_FROM) -> DataFrame:
-    """Learn which orders miss the two-minute bound, and score later orders by their own fields."""
+    """Learn which orders miss the two-minute bound, and score later orders by their own fields.
+
+    Returns each later order's probability beside what really happened. The model and its quality are stored.
+    """
     store = new_store(spark, "miss-risk")
     orders = bronze(spark, data_dir)
     result = learning.score_miss_risk(orders, shipments(spark, data_dir), learn_before, f"{store.root}/model", store)

@@ -32,7 +32,10 @@ NEWEST_PARTITION_SCAN_SQL = "SELECT * FROM bronze_orders WHERE event_date = (SEL
 
 
 def regate_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split history from before the gate into a clean lake and a quarantine, and list the quarantine."""
+    """Split history from before the gate into a clean lake and a quarantine, and list the quarantine.
+
+    Every stored row lands in exactly one of the two, and the source is left as it is.
+    """
     store = new_store(spark, "lake")
     quarantine = store.table(lake_care.QUARANTINE)
     lake_care.regate(spread_bronze(spark, data_dir), store.table(BRONZE_ORDERS), quarantine)
@@ -44,7 +47,10 @@ WITH {sql.REGATED} SELECT event_id, event_date, reason FROM regated WHERE reason
 
 
 def bronze_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a replayed order log into bronze, leaving every event stored exactly once."""
+    """Merge a replayed order log into bronze, leaving every event stored exactly once.
+
+    What the lake already holds wins; otherwise an event's first valid record does. ``origin`` says which.
+    """
     lake = new_store(spark, "lake").table(lake_care.MERGED_BRONZE)
     lake_care.merge_log(bronze(spark, data_dir), order_log(data_dir).read(spark), lake)
     return lake.read().select("event_id", "event_ts", "event_date", "order_id", "total_revenue", "origin")
@@ -59,7 +65,10 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY log_ts, log_partition,
 
 
 def replayed_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders that were sent more than once, and the revenue that the extra sends add to the marts."""
+    """Find the orders that were sent more than once, and the revenue that the extra sends add to the marts.
+
+    Returns a row per such ``order_id``, which also tells how many sends differ from the first in content.
+    """
     return replay_report(bronze(spark, data_dir))
 
 
@@ -77,7 +86,10 @@ FROM sends GROUP BY order_id HAVING count(*) >= 2"""
 
 
 def rebuild_marts_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover an empty lake and its marts from the raw logs, and report sales and fulfillment by region."""
+    """Recover an empty lake and its marts from the raw logs, and report sales and fulfillment by region.
+
+    The report is read from the stored marts, so it vouches for every step from the bytes on.
+    """
     store = new_store(spark, "recovery")
     recovery.rebuild_from_logs(order_log(data_dir), shipment_log(data_dir), store)
     return recovery.regional_summary(store)
@@ -94,7 +106,10 @@ FROM sold LEFT JOIN facts USING (event_date, region) GROUP BY ALL"""
 
 
 def orphan_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the lakes' files with their commit logs to find what crashes left behind, cut short or lost."""
+    """Compare the lakes' files with their commit logs to find what crashes left behind, cut short or lost.
+
+    Returns one finding per doubtful file. Nothing is deleted.
+    """
     return lake_audit.file_findings(read_table(spark, data_dir, LAKE_FILES), read_table(spark, data_dir, COMMIT_FILES))
 
 

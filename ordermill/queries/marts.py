@@ -1,4 +1,8 @@
-"""The marts, and reports that test or compare them."""
+"""The marts, and reports that test or compare them.
+
+Marts take bronze as it is: repeated and faulty rows count, labels are compared exactly, and a null label is a
+group of its own. Amounts are rounded to cents before they are added.
+"""
 
 from __future__ import annotations
 
@@ -47,7 +51,10 @@ MART_TOP_ITEMS_SQL = f"WITH {sql.BUILT_MARTS} SELECT * FROM top_items"
 
 
 def mart_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store daily revenue, cost, profit and margin per item type and channel."""
+    """Build and store daily revenue, cost, profit and margin per item type and channel.
+
+    The margin is the ratio of the two sums in percent; it is null without revenue or beyond 999.999 either way.
+    """
     return _stored_sales_mart(spark, data_dir, PROFIT_MARGIN)
 
 
@@ -55,7 +62,10 @@ MART_PROFIT_MARGIN_SQL = f"WITH {sql.BUILT_MARTS} SELECT * FROM profit_margin"
 
 
 def mart_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store daily orders, revenue and mean order value per channel and priority."""
+    """Build and store daily orders, revenue and mean order value per channel and priority.
+
+    Orders without a usable revenue still count towards the mean.
+    """
     return _stored_sales_mart(spark, data_dir, CHANNEL_PERFORMANCE)
 
 
@@ -63,7 +73,10 @@ MART_CHANNEL_PERFORMANCE_SQL = f"WITH {sql.BUILT_MARTS} SELECT * FROM channel_pe
 
 
 def mart_fulfillment_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the observed seconds from order to shipment per day, region and channel."""
+    """Build and store the observed seconds from order to shipment per day, region and channel.
+
+    Only shipments within two minutes count, and an order that ships twice counts twice.
+    """
     return new_store(spark, "marts").save(FULFILLMENT_TIME, marts.fulfillment_time(facts(spark, data_dir)))
 
 
@@ -83,7 +96,10 @@ FROM bronze_orders WHERE ship_date >= order_date GROUP BY ALL"""
 
 
 def mart_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the five marts and test that no key column is null and no key occurs twice."""
+    """Build the five marts and test that no key column is null and no key occurs twice.
+
+    Returns the stored report, with the number of failures per mart and test.
+    """
     built = build_marts(bronze(spark, data_dir), facts(spark, data_dir))
     verdict = check_keys(built, new_store(spark, "reports"))
     return verdict.report.select("mart", "test_name", "mart_rows", "failures", "success")
@@ -104,7 +120,10 @@ SELECT *, failures = 0 AS success FROM tests"""
 
 
 def mart_rebuild_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all marts twice from the same history and show that nothing doubled or drifted."""
+    """Publish all marts twice from the same history and show that nothing doubled or drifted.
+
+    Returns, per mart, the size of both versions and the rows that only one of them has.
+    """
     return compare_two_rebuilds(bronze(spark, data_dir), facts(spark, data_dir), new_store(spark, "marts"))
 
 
@@ -116,7 +135,10 @@ FROM mart_names LEFT JOIN mart_rows USING (mart) GROUP BY mart"""
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the log's new orders to bronze and rebuild only their dates of the regional mart."""
+    """Add the log's new orders to bronze and rebuild only their dates of the regional mart.
+
+    Late orders can touch old dates too. Returns the whole mart, with the rebuilt dates marked ``refreshed``.
+    """
     store = new_store(spark, "refresh")
     lake, mart = store.table(BRONZE_ORDERS), store.table(replace(REGIONAL_SALES, daily_by="event_date"))
     side_by_side(
@@ -136,7 +158,10 @@ FROM combined GROUP BY event_date, region, country"""
 
 
 def mart_cleanup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows of the regional mart that dropping repeated and faulty history would change."""
+    """Show the rows of the regional mart that dropping repeated and faulty history would change.
+
+    Each row has the old and the new count and revenue, so a cleanup can be judged before it is done.
+    """
     return marts.cleanup_diff(bronze(spark, data_dir))
 
 

@@ -45,7 +45,10 @@ lags AS (
 
 
 def report_checkpoint_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each streaming query's newest saved offsets to a monitoring table."""
+    """Publish each streaming query's newest saved offsets to a monitoring table.
+
+    Returns that table. Damaged and temporary offset files are passed over.
+    """
     table = new_store(spark, "monitoring").table(COMMITTED_OFFSETS)
     publish_offsets(spread_table(spark, data_dir, CHECKPOINT_FILES), table)
     return table.read()
@@ -59,7 +62,11 @@ FROM (SELECT * FROM positions QUALIFY batch_id = max(batch_id) OVER (PARTITION B
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each streaming query was behind each topic, at every sample."""
+    """How many records each streaming query was behind each topic, at every sample.
+
+    Lag is a topic's end minus the offsets that the query had saved by then. It turns negative when a topic is
+    created anew.
+    """
     samples = read_table(spark, data_dir, OFFSET_SAMPLES)
     return lag.lag_at_samples(samples, spread_table(spark, data_dir, CHECKPOINT_FILES))
 
@@ -68,7 +75,11 @@ CONSUMER_LAG_SQL = f"WITH {_LAG} SELECT * FROM lags"
 
 
 def lag_recovery_episodes(spark: SparkSession, data_dir: str, limit: int = lag.LAG_LIMIT) -> DataFrame:
-    """Find the spells in which a query fell far behind, with their peak and the time it caught up."""
+    """Find the spells in which a query fell far behind, with their peak and the time it caught up.
+
+    A spell is a run of samples with more than ``limit`` records of lag. One that has not ended has no recovery
+    time.
+    """
     return lag.lag_episodes(consumer_lag(spark, data_dir), limit)
 
 
@@ -117,7 +128,10 @@ FROM (SELECT DISTINCT ON (run_id, batch_id) *, durations.total_ms AS ms FROM bat
 
 
 def restart_progress_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every restart of a streaming query for downtime, redone batches and real progress."""
+    """Check every restart of a streaming query for downtime, redone batches and real progress.
+
+    A run has progressed if it read rows in a batch that no earlier run had reached.
+    """
     return batch_health.restart_audit(read_table(spark, data_dir, BATCH_PROGRESS))
 
 

@@ -46,7 +46,10 @@ _DRAW = "('0x' || md5(event_id)[:8])::BIGINT"
 
 
 def validate_newest_partition(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Check the newest day of bronze against the business rules and the freshness limit."""
+    """Check the newest day of bronze against the business rules and the freshness limit.
+
+    Returns the stored report, with the rows checked and the rows that failed for each rule.
+    """
     verdict = validate_partition(newest_day(bronze(spark, data_dir)), as_of, new_store(spark, "reports"))
     return verdict.report.select("rule_name", "event_date", "checked_rows", "failed_rows", "success")
 
@@ -69,7 +72,10 @@ SELECT *, bool_and(success) OVER (PARTITION BY event_date) AS partition_success
 def freshness_history(
     spark: SparkSession, data_dir: str, first_check: datetime = HISTORY_START + HOUR, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Show whether each region's data was fresh at each hourly run."""
+    """Show whether each region's data was fresh at each hourly run.
+
+    Fresh means that an order of the last six hours exists. The region ``all`` stands for every row.
+    """
     return expectations.freshness_at_each_hour(bronze(spark, data_dir), first_check, as_of)
 
 
@@ -87,7 +93,10 @@ FROM checks ASOF LEFT JOIN seen ON checks.region = seen.region AND check_ts >= e
 
 
 def hourly_quality_marts(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Run the hourly job on lakes loaded from the tables: validate, then rebuild, test and publish."""
+    """Run the hourly job on lakes loaded from the tables: validate, then rebuild, test and publish.
+
+    Returns each mart's status: ``blocked`` by the validation, ``failed_tests`` on its key, or ``published``.
+    """
     store = new_store(spark, "lake")
     orders, facts = store.table(BRONZE_ORDERS), store.table(FULFILLMENT_FACTS)
     side_by_side(
@@ -112,7 +121,10 @@ FROM built"""
 
 
 def validation_negative_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spoil two events in a copy of the newest day and list the rules that notice."""
+    """Spoil two events in a copy of the newest day and list the rules that notice.
+
+    A validation that always passes looks just like good data. This raises an error if no rule notices.
+    """
     failures = drills.negative_control(newest_day(bronze(spark, data_dir)), new_store(spark, "reports"))
     return failures.select("rule_name", "failed_rows")
 
@@ -127,7 +139,10 @@ SELECT rule_name, failed_rows FROM report WHERE NOT success"""
 
 
 def gate_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send sound events through the gate, 2% of them with a known fault, and count faults against reasons."""
+    """Send sound events through the gate, 2% of them with a known fault, and count faults against reasons.
+
+    Each kind of fault should turn up under its own reason, or as ``valid`` if it changed nothing.
+    """
     return drills.gate_drill(spread_bronze(spark, data_dir)).select("variant", "outcome", "event_count")
 
 
@@ -172,7 +187,10 @@ FROM drilled GROUP BY ALL"""
 
 
 def fulfillment_delay_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship every order after 8 to 12 seconds and see whether the fulfillment mart reports just that."""
+    """Ship every order after 8 to 12 seconds and see whether the fulfillment mart reports just that.
+
+    The stand-in shipments take the same way as real ones, so a value outside that range exposes a bug.
+    """
     return drills.delay_drill(bronze(spark, data_dir))
 
 

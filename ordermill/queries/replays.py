@@ -46,7 +46,11 @@ def _bronze_and_live_job(spark: SparkSession, replay: Replay) -> OrdersJob:
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the live table while the log arrives hour by hour, and report the orders that came too late."""
+    """Keep the live table while the log arrives hour by hour, and report the orders that came too late.
+
+    An order is too late if its minute ended a minute or more before the newest order of earlier deliveries. Returns
+    the live table; the count of dropped orders is stored and logged.
+    """
     replay, store = _hourly_replay(spark, order_log(data_dir)), new_store(spark, "stream")
     places = JobPlaces.under(spark, store.root)
     orders = DEFAULT_GATE.valid_orders(replay.log(ORDERS_TOPIC).stream(spark), keep=live.LIVE_FIELDS)
@@ -63,7 +67,10 @@ STREAM_LATE_DROP_SQL = f"WITH {sql.DELIVERED_ORDERS} {sql.minute_totals('(FROM d
 
 
 def speed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the streamed live table with a recount from bronze, to show what late orders cost it."""
+    """Compare the streamed live table with a recount from bronze, to show what late orders cost it.
+
+    The log arrives hour by hour. Returns only the keys whose counts differ, with the revenue that is missing.
+    """
     replay = _hourly_replay(spark, order_log(data_dir))
     job = _bronze_and_live_job(spark, replay)
     with job.started(Pace.ON_ARRIVAL) as streams:
@@ -82,7 +89,11 @@ FROM delivered GROUP BY ALL HAVING bool_or(late)"""
 def stream_restart_recovery(
     spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_TIME + 30 * SECOND
 ) -> DataFrame:
-    """Stop the job in the middle of a minute and restart it; per minute, count what each output has stored."""
+    """Stop the job in the middle of a minute and restart it; per minute, count what each output has stored.
+
+    The minute that spans the stop shows that open totals are carried over. Where bronze has more orders than the
+    live table, they came late.
+    """
     replay = _replay(spark, F.col("log_ts") >= instant(stop_at), order_log(data_dir))
     job = _bronze_and_live_job(spark, replay)
     with job.started(Pace.ON_ARRIVAL) as streams:
@@ -112,7 +123,10 @@ FROM halves GROUP BY ALL"""
 
 
 def stream_fulfillment_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_TIME) -> DataFrame:
-    """Match orders with shipments across hourly deliveries and a restart, naming the records of each pair."""
+    """Match orders with shipments across hourly deliveries and a restart, naming the records of each pair.
+
+    A pair is certain to appear if neither record is two minutes behind its log's earlier deliveries.
+    """
     replay = _hourly_replay(spark, order_log(data_dir), shipment_log(data_dir))
     places = JobPlaces.under(spark, work_folder(spark, "stream"))
     orders = DEFAULT_GATE.valid_orders(replay.log(ORDERS_TOPIC).stream(spark), keep=["event_id"])

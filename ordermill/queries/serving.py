@@ -50,7 +50,10 @@ def _ranking_sql(mart: str, label: str) -> str:
 
 
 def live_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole live table in batch from bronze."""
+    """Rebuild the whole live table in batch from bronze.
+
+    Unlike the stream, this also counts the orders that came late.
+    """
     return new_store(spark, "live").save(LIVE_METRICS, minute_totals(bronze(spark, data_dir)))
 
 
@@ -58,7 +61,10 @@ LIVE_METRICS_BACKFILL_SQL = sql.minute_totals("bronze_orders")
 
 
 def live_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a backfilled live table up to date with the log, and say what happened to each key."""
+    """Bring a backfilled live table up to date with the log, and say what happened to each key.
+
+    Keys that have a new order get their full totals again and are ``updated`` or ``inserted``; others are ``kept``.
+    """
     history, table = bronze(spark, data_dir), new_store(spark, "live").table(LIVE_METRICS)
     table.replace(minute_totals(history))
     arriving = DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark), keep=("event_id", *LIVE_FIELDS))
@@ -146,7 +152,10 @@ SERVE_TOP_ITEMS_SQL = f"{_ranking_sql('top_items', 'item_type')} QUALIFY rank_no
 
 
 def serve_fulfillment_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean seconds to shipment per region, as a mean of daily means and weighted by orders."""
+    """Mean seconds to shipment per region, as a mean of daily means and weighted by orders.
+
+    The first gives a quiet day as much say as a busy one; the second shows how much that matters.
+    """
     return serving.mean_fulfillment(servable(fulfillment_time(facts(spark, data_dir)), FULFILLMENT_TIME))
 
 
@@ -171,7 +180,10 @@ FROM profit_margin WHERE item_type IS NOT NULL AND sales_channel IS NOT NULL GRO
 
 
 def export_marts_to_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Export the published marts to dated folders, load them into a warehouse, and total what arrived."""
+    """Export the published marts to dated folders, load them into a warehouse, and total what arrived.
+
+    Returns rows, orders and revenue per mart and date, read from the warehouse.
+    """
     published, warehouse = new_store(spark, "marts"), new_store(spark, "warehouse")
     rebuild_marts(bronze(spark, data_dir), facts(spark, data_dir), published)
     export.export_marts(spark, published, work_folder(spark, "exports"), warehouse, as_of.date())
@@ -187,7 +199,10 @@ FROM mart_rows WHERE NOT null_key GROUP BY ALL"""
 
 
 def sync_serving_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Copy the marts and the last day of the live table to a second store, and total what arrived."""
+    """Copy the marts and the last day of the live table to a second store, and total what arrived.
+
+    Returns rows, orders and revenue per table, read from the second store.
+    """
     source, target = new_store(spark, "serving"), new_store(spark, "snapshot")
     history = bronze(spark, data_dir)
     side_by_side(

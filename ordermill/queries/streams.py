@@ -36,7 +36,11 @@ def _new_places(spark: SparkSession) -> JobPlaces:
 
 
 def stream_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole streaming job and reconcile its four outputs by day."""
+    """Run the whole streaming job and reconcile its four outputs by day.
+
+    Returns stored rows and a checksum per output and day: units sold for bronze, orders for the live table, raw
+    bytes for dead letters and seconds for facts. Bronze and dead letters add up to the order log.
+    """
     job = OrdersJob(spark, order_log(data_dir), shipment_log(data_dir), _new_places(spark))
     job.drain()
     return job.control_totals()
@@ -62,7 +66,10 @@ def stream_progress_capture(spark: SparkSession, data_dir: str, site: str = "loc
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode and gate the order log, and append the valid orders to the lake exactly once."""
+    """Decode and gate the order log, and append the valid orders to the lake exactly once.
+
+    Returns the lake. Late and resent orders are all kept; only the gate turns records away.
+    """
     places = _new_places(spark)
     drain(spark, places.checkpoints, ingest.bronze_output(order_log(data_dir).stream(spark), places.bronze))
     return read_parquet(spark, places.bronze, BRONZE_ORDERS)
@@ -72,7 +79,10 @@ STREAM_BRONZE_INGEST_SQL = f"WITH {sql.GATED_ORDERS} SELECT {sql.EVENT_FIELDS},
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each rejected record to the dead-letter log with its reason, origin and bytes."""
+    """Route each rejected record to the dead-letter log with its reason, origin and bytes.
+
+    Returns the stored envelopes, opened, one per rejected record.
+    """
     places, log = _new_places(spark), order_log(data_dir)
     drain(spark, places.checkpoints, ingest.dead_letter_output(log.stream(spark), log.topic, places.dead_letters))
     details = ("kafka_timestamp", "failed_at", "raw_value_base64")
@@ -81,7 +91,10 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep orders and revenue per minute, region and channel in the live table."""
+    """Keep orders and revenue per minute, region and channel in the live table.
+
+    Each batch overwrites the totals of the keys that it changed, so running one twice is harmless.
+    """
     places = _new_places(spark)
     orders = DEFAULT_GATE.valid_orders(order_log(data_dir).stream(spark), keep=live.LIVE_FIELDS)
     drain(spark, places.checkpoints, windows.live_metrics_output(orders, places.live))
@@ -92,7 +105,10 @@ STREAM_LIVE_METRICS_SQL = f"WITH {sql.GATED_ORDERS} {sql.minute_totals('valid')}
 
 
 def stream_fulfillment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the order stream with the shipment stream and store how long each fulfillment took."""
+    """Match the order stream with the shipment stream and store how long each fulfillment took.
+
+    A fact is a valid order and a shipment that names its ``event_id`` within two minutes.
+    """
     places = _new_places(spark)
     orders = DEFAULT_GATE.valid_orders(order_log(data_dir).stream(spark), keep=joins.FACT_FIELDS)
     shipped = decode_shipments(shipment_log(data_dir).stream(spark))
@@ -119,7 +135,10 @@ SELECT log_partition, log_offset, event_id, placed_event_id, order_id, shipped_a
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream JSON drafts through the schema check and the gate into a lake, with rejects set aside."""
+    """Stream JSON drafts through the schema check and the gate into a lake, with rejects set aside.
+
+    Returns every draft's outcome, and for the valid ones a few of the stored fields.
+    """
     root = work_folder(spark, "stream")
     lake, rejects = f"{root}/bronze", f"{root}/rejects"
     drafts = spread_lone_file(stream_table(spark, data_dir, DRAFT_EVENTS), table_path(data_dir, DRAFT_EVENTS))
@@ -167,7 +186,10 @@ GROUP BY ALL"""
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str, lateness: timedelta = HOUR) -> DataFrame:
-    """Drop senders' retries from the stream of orders, so that each event goes downstream once."""
+    """Drop senders' retries from the stream of orders, so that each event goes downstream once.
+
+    Only an equal ``event_id`` makes a retry. Events are remembered for ``lateness``.
+    """
     places, orders = _new_places(spark), stream_table(spark, data_dir, BRONZE_ORDERS)
     drain(spark, places.checkpoints, repeats.deduplicated_output(orders, places.bronze, lateness))
     return read_parquet(spark, places.bronze, BRONZE_ORDERS)
@@ -177,7 +199,10 @@ STREAM_DEDUP_ORDERS_SQL = f"WITH {sql.EVENTS} SELECT * FROM events"
 
 
 def stream_replay_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect looping senders: bursts in which the same ``order_id`` keeps coming."""
+    """Detect looping senders: bursts in which the same ``order_id`` keeps coming.
+
+    A burst is at least three rows with no pause of over ten minutes. Those still going on are included.
+    """
     root = work_folder(spark, "stream")
     bursts, checkpoints = f"{root}/bursts", f"{root}/checkpoints"
     drain(spark, checkpoints, repeats.bursts_output(stream_table(spark, data_dir, BRONZE_ORDERS), bursts))
@@ -196,7 +221,10 @@ GROUP BY order_id, burst HAVING count(*) >= 3"""
 
 
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert for each order that got no shipment within two minutes."""
+    """Raise one alert for each order that got no shipment within two minutes.
+
+    Orders from the last five minutes of either stream are still waiting and are left out.
+    """
     root = work_folder(spark, "stream")
     sides = (stream_table(spark, data_dir, table) for table in (BRONZE_ORDERS, SHIPPED_EVENTS))
     streams = drain(spark, f"{root}/checkpoints", alerts.unshipped_alerts_output(*sides, f"{root}/alerts"))

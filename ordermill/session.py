@@ -43,6 +43,7 @@ def unstated(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]
 
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the :func:`unstated` settings to the session."""
     for key, value in unstated(spark, defaults).items():
         spark.conf.set(key, value)
 

@@ -28,6 +28,8 @@ class CatalogStore:
 
 
 class CatalogTable(Table):
+    """One table of a :class:`CatalogStore`."""
+
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec) -> None:
         self.spark, self.spec = spark, spec
         self.name = f"`{database}`.`{spec.name}`"

@@ -67,6 +67,8 @@ class JdbcStore:
 
 
 class JdbcTable(Table):
+    """One table of a :class:`JdbcStore`, with its key as the primary key."""
+
     def __init__(self, store: JdbcStore, spec: TableSpec) -> None:
         if not spec.key:
             raise ValueError(f"{spec.name} needs a key to be served from a database")

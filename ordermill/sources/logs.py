@@ -22,6 +22,8 @@ _ROWS_PER_TASK = 1 << 33
 
 
 class Log(Protocol):
+    """What jobs need from a log."""
+
     topic: str
 
     def read(self, spark: SparkSession) -> DataFrame:

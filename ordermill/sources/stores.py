@@ -53,5 +53,7 @@ class Table(ABC):
 
 
 class Store(Protocol):
+    """A set of named tables."""
+
     def table(self, spec: TableSpec) -> Table:
         """The store's table of that name, which need not exist yet."""

@@ -35,7 +35,8 @@ def deduplicated_output(orders: DataFrame, lake: str, lateness: timedelta = HOUR
         .withWatermark("event_ts", duration(lateness))
         .dropDuplicates(["event_id", "event_ts"])
     )
-    return Output("deduplicated", append_to_folder(firsts, lake, BRONZE_ORDERS), settings=CURRENT_WATERMARK)
+    writer = append_to_folder(firsts, lake, BRONZE_ORDERS)
+    return Output("deduplicated", writer, settings=CURRENT_WATERMARK, state_per_event=True)
 
 
 def _bursts(sessions: DataFrame, gap: timedelta, min_rows: int) -> DataFrame:
@@ -63,7 +64,7 @@ def bursts_output(
     )
     writer = append_to_folder(_bursts(sessions, gap, min_rows), path, REPLAY_BURSTS)
     settings = CURRENT_WATERMARK | _MERGE_BEFORE_SHUFFLE
-    return Output(REPLAY_BURSTS.name, writer, settings=settings, emits_on_watermark=True)
+    return Output(REPLAY_BURSTS.name, writer, settings=settings, state_per_event=True, emits_on_watermark=True)
 
 
 def read_bursts(

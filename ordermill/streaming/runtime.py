@@ -48,6 +48,8 @@ _starting = threading.Lock()
 
 
 class Pace(Enum):
+    """When queries start their batches."""
+
     BACKLOG = auto()
     """Process what the sources hold at the start, then stop."""
     ON_ARRIVAL = auto()

@@ -175,14 +175,14 @@ def test_pairs_of_punctual_records_survive_a_restart_of_the_join(spark, data):
     assert set(filter(required.get, required)) <= set(pairs) <= set(required)
 
 
-def test_captured_progress_accounts_for_every_record(spark, sample):
-    batches = records(stream_progress_capture(spark, sample))
+def test_captured_progress_accounts_for_every_record(spark, data):
+    batches = records(stream_progress_capture(spark, data))
 
     def total(query, figure):
         return sum(batch[figure] for batch in batches if batch["query_name"] == query)
 
-    logged = len(rows_of(sample, ORDER_LOG))
+    logged = len(rows_of(data, ORDER_LOG))
     assert total("bronze", "input_rows") == total("dlq", "input_rows") == total("live_metrics", "input_rows") == logged
-    assert total("bronze", "state_rows") == 0 < total("live_metrics", "state_rows")
-    assert total("bronze_fulfillment", "state_rows") > 0
+    holding_state = {batch["query_name"] for batch in batches if batch["state_rows"]}
+    assert holding_state == ({"live_metrics", "bronze_fulfillment"} if logged else set())
     assert all(batch["total_ms"] > 0 and batch["dropped_rows"] == 0 for batch in batches)
