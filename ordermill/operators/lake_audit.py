@@ -65,11 +65,11 @@ def partition_health(
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Per site and date: committed and orphaned files and bytes, and the files that compaction would leave."""
-    placed = _data_files(listing).withColumns(
-        {
-            "site": F.regexp_extract("file_path", path_pattern, 1),
-            "event_date": readable_date(F.regexp_extract("file_path", path_pattern, 2)),
-        }
+    placed = (
+        _data_files(listing)
+        .withColumn("date_text", once(F.regexp_extract("file_path", path_pattern, 2)))
+        .withColumn("event_date", once(readable_date(F.col("date_text"))))
+        .withColumn("site", F.regexp_extract("file_path", path_pattern, 1))
     )
     committed_bytes = "sum(IF(committed, size_bytes, 0))"
     return (

@@ -11,14 +11,15 @@ from ordermill.sources.stores import Table
 from ordermill.sources.workspace import materialize
 
 
-def add_to_live_table(arriving: DataFrame, history: DataFrame, table: Table) -> DataFrame:
-    """Upsert the full totals of every key that has an order which ``history`` lacks.
+def changed_totals(arriving: DataFrame, history: DataFrame) -> DataFrame:
+    """The full totals of every key that has an arriving order which ``history`` lacks."""
+    arriving = materialize(arriving.select("event_id", "event_ts", *LIVE_FIELDS), "arriving-orders")
+    return touched_minute_totals(history, not_yet_stored(arriving, history))
+
 
-    Returns the table with each row's ``merge_action``: ``inserted``, ``updated`` or ``kept``.
-    """
+def upsert_totals(totals: DataFrame, table: Table) -> DataFrame:
+    """Upsert, and return the table with each row's ``merge_action``: ``inserted``, ``updated`` or ``kept``."""
     key = list(table.spec.key)
-    arriving = materialize(arriving.select("event_id", "event_ts", *LIVE_FIELDS), "arriving-orders")
-    totals = touched_minute_totals(history, not_yet_stored(arriving, history))
     present = table.read().select(*key, F.lit("updated").alias("merge_action"))
     batch = materialize(totals.join(present, key, "left").fillna({"merge_action": "inserted"}), "live-batch")
     table.upsert(batch)

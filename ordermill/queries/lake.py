@@ -10,7 +10,7 @@ from ordermill.operators.replays import replay_report
 from ordermill.plans import lake_care, recovery
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import bronze, new_store, order_log, shipment_log, spread_bronze
-from ordermill.sources.datasets import read_table
+from ordermill.sources.datasets import read_table, spread_table
 from ordermill.sources.lake import read_newest_partition
 
 _COMMITTED = """
@@ -125,7 +125,7 @@ FROM lake_files FULL JOIN committed USING (file_path) WHERE file_path LIKE '%.pa
 
 def lake_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up each lake partition: committed data, leftovers, and the files that compaction would leave."""
-    listing = read_table(spark, data_dir, LAKE_FILES)
+    listing = spread_table(spark, data_dir, LAKE_FILES)
     return lake_audit.partition_health(listing, read_table(spark, data_dir, COMMIT_FILES))
 
 

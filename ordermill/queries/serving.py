@@ -22,7 +22,7 @@ from ordermill.operators.gate import DEFAULT_GATE
 from ordermill.operators.live import LIVE_FIELDS, minute_totals
 from ordermill.operators.marts import fulfillment_time, sales_mart, servable
 from ordermill.plans import export
-from ordermill.plans.live_table import add_to_live_table
+from ordermill.plans.live_table import changed_totals, upsert_totals
 from ordermill.plans.marts import rebuild_marts
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import RUN_TIME, bronze, facts, new_store, order_log
@@ -66,9 +66,11 @@ def live_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys that have a new order get their full totals again and are ``updated`` or ``inserted``; others are ``kept``.
     """
     history, table = bronze(spark, data_dir), new_store(spark, "live").table(LIVE_METRICS)
-    table.replace(minute_totals(history))
     arriving = DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark), keep=("event_id", *LIVE_FIELDS))
-    return add_to_live_table(arriving, history, table)
+    _, totals = side_by_side(
+        spark, lambda: table.replace(minute_totals(history)), lambda: changed_totals(arriving, history)
+    )
+    return upsert_totals(totals, table)
 
 
 _MERGE_ACTION = """

@@ -21,7 +21,7 @@ from ordermill.operators.events import SHIPMENT_COUNTS, decode_shipments
 from ordermill.operators.gate import DEFAULT_GATE, VALID
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import new_store, order_log, shipment_log
-from ordermill.sources.datasets import read_parquet, spread_lone_file, stream_table, table_path
+from ordermill.sources.datasets import read_parquet, spread_stream, stream_table
 from ordermill.sources.workspace import work_folder
 from ordermill.streaming import alerts, ingest, joins, repeats, windows
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
@@ -141,7 +141,7 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = work_folder(spark, "stream")
     lake, rejects = f"{root}/bronze", f"{root}/rejects"
-    drafts = spread_lone_file(stream_table(spark, data_dir, DRAFT_EVENTS), table_path(data_dir, DRAFT_EVENTS))
+    drafts = spread_stream(spark, data_dir, DRAFT_EVENTS)
     drain(spark, f"{root}/checkpoints", *ingest.draft_outputs(drafts, lake, rejects))
     accepted = read_parquet(spark, lake, ingest.ACCEPTED_DRAFTS).select(
         "draft_id", F.lit(VALID).alias("outcome"), "event_id", "event_ts", "country", "total_revenue"
@@ -190,7 +190,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str, lateness: timedelta
 
     Only an equal ``event_id`` makes a retry. Events are remembered for ``lateness``.
     """
-    places, orders = _new_places(spark), stream_table(spark, data_dir, BRONZE_ORDERS)
+    places, orders = _new_places(spark), spread_stream(spark, data_dir, BRONZE_ORDERS)
     drain(spark, places.checkpoints, repeats.deduplicated_output(orders, places.bronze, lateness))
     return read_parquet(spark, places.bronze, BRONZE_ORDERS)
 

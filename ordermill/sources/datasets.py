@@ -13,6 +13,9 @@ from ordermill.sources.filesystem import Folder, row_group_sizes
 # Fewer rows than this are done before another task would have started.
 MIN_ROWS_PER_TASK = 10_000
 
+# By default, Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
@@ -33,17 +36,18 @@ def stream_parquet(spark: SparkSession, path: str, spec: TableSpec, **options: s
 
 
 def spread_lone_file(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    """Deal the rows of a lone file out over the cores, if it has too few row groups to occupy them.
+    """Deal the rows of a lone file out over the cores, if too few tasks can read it.
 
-    Only one task can read a row group, and parsing, framing or rewriting rows costs many times more than
-    moving them. A folder of files, which is what any large table is, goes through without a shuffle.
+    Tasks cannot share a row group or a split, and parsing, framing or rewriting rows costs many times more
+    than moving them. A folder of files, which is what any large table is, goes through without a shuffle.
     """
     spark = rows.sparkSession
     if not Folder(spark, path).is_file():
         return rows
     groups = row_group_sizes(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // MIN_ROWS_PER_TASK)
-    if tasks <= 2 * len(groups):
+    readers = min(len(groups), max(1, sum(size for _, size in groups) // _SMALLEST_SPLIT_BYTES))
+    tasks = min(spark.sparkContext.defaultParallelism, sum(count for count, _ in groups) // MIN_ROWS_PER_TASK)
+    if tasks <= 2 * readers:
         return rows
     return rows.repartition(tasks, by) if by else rows.repartition(tasks)
 
@@ -59,3 +63,8 @@ def spread_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, spec), spec)
+
+
+def spread_stream(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table as a stream, for an output that does much work on each row before its first shuffle."""
+    return spread_lone_file(stream_table(spark, data_dir, spec), table_path(data_dir, spec))

@@ -25,7 +25,7 @@ from ordermill.operators.marts import sales_mart
 from ordermill.plans import export, lake_care
 from ordermill.plans.drills import negative_control
 from ordermill.plans.hourly import HourlyJob, validate_partition
-from ordermill.plans.live_table import add_to_live_table
+from ordermill.plans.live_table import changed_totals, upsert_totals
 from ordermill.plans.marts import add_orders_and_refresh, rebuild_marts
 from ordermill.plans.monitoring import COMMITTED_OFFSETS, publish_offsets
 from ordermill.sources.folders import FolderStore, FolderTable
@@ -104,7 +104,7 @@ def test_adding_the_same_orders_to_the_live_table_twice_counts_them_once(spark,
     history, live = bronze(spark, stored("a"), stored("b", 60)), store.table(LIVE_METRICS)
     live.replace(minute_totals(history))
     for _ in range(2):
-        add_to_live_table(bronze(spark, stored("a"), stored("c", 61), stored("d", 120)), history, live)
+        upsert_totals(changed_totals(bronze(spark, stored("a"), stored("c", 61), stored("d", 120)), history), live)
     assert_rows(live.read().select("window_start", "order_count"), [(at(0), 1), (at(60), 2), (at(120), 1)])
 
 

@@ -18,7 +18,7 @@ def comparisons(spark, data, request):
         assert_matches_sql(STATED[name](spark, data), queries.sql_for(STATED[name]), data)
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 

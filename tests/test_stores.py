@@ -3,6 +3,8 @@
 import uuid
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ordermill.sources.catalog import CatalogStore
 from ordermill.sources.datasets import read_parquet, spread_lone_file
 from ordermill.sources.jdbc import JdbcStore
 from ordermill.sources.logs import KafkaLog
-from tests.builders import DAY_SECONDS, at, bronze, deliver, log_of, stored, table
+from tests.builders import DAY_SECONDS, at, bronze, stored, table
 from tests.compare import assert_rows
 
 
@@ -108,11 +110,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_only_a_lone_file_with_many_rows_is_spread(spark, tmp_path):
-    folder = deliver(tmp_path, ORDER_LOG, log_of(*[b""] * 40_000))
-    (file,) = map(str, tmp_path.iterdir())
+@pytest.mark.parametrize("rows_per_group", [40_000, 1_000])
+def test_only_a_lone_file_that_one_task_would_read_is_spread(spark, tmp_path, rows_per_group):
+    file = f"{tmp_path}/log.parquet"
+    pq.write_table(pa.table({"log_offset": range(40_000)}), file, row_group_size=rows_per_group)
     rows = read_parquet(spark, file, ORDER_LOG)
-    assert spread_lone_file(rows, folder) is rows
+    assert spread_lone_file(rows, str(tmp_path)) is rows
     if spark.sparkContext.defaultParallelism >= 4:
         assert spread_lone_file(rows, file).select(F.spark_partition_id()).distinct().count() == 4
 
