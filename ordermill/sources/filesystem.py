@@ -36,14 +36,17 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not yet taken."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
+from collections.abc import Mapping
+from io import BytesIO
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.session import is_single_machine
+from ordermill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE = Path(__file__).parents[1]
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -29,7 +40,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ordermill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     Unlike a cache, the copy outlives any executor, and the planner sees its true size when it decides
@@ -37,5 +48,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library. If it came in an archive, as with ``--py-files``, they already can."""
+    with _shipping:
+        if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        with zipfile.ZipFile(archive := BytesIO(), "w") as sources:
+            for source in _PACKAGE.rglob("*.py"):
+                sources.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+        folder, name = work_folder(spark, "library"), f"ordermill-{uuid.uuid4().hex}.zip"
+        Folder(spark, folder).write_bytes(name, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{name}")
+        _supplied_contexts.add(spark.sparkContext)

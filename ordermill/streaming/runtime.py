@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordermill.session import is_single_machine, unstated
+from ordermill.session import is_single_machine, overridden, unstated
 
 # One batch's progress report, as Spark writes it in JSON.
 Progress = dict[str, Any]
@@ -86,22 +86,6 @@ def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
     return {_SHUFFLE_PARTITIONS: str(partitions), **unstated(spark, _LOCAL_CHECKPOINT_FILES)}
 
 
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, after which the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def _own_pool(spark: SparkSession, name: str) -> Iterator[None]:
     """Under fair scheduling, a query with a pool of its own need not wait for another's long batch."""
@@ -140,7 +124,8 @@ class Streams:
                 writer = writer.trigger(processingTime=output.interval)
             elif self.pace is Pace.BACKLOG:
                 writer = writer.trigger(availableNow=True)
-            with _starting, _overridden(self.spark, self._settings(output)), _own_pool(self.spark, output.name):
+            # A query copies the session's settings as it starts.
+            with _starting, overridden(self.spark, self._settings(output)), _own_pool(self.spark, output.name):
                 self.queries[output.name] = writer.start()
 
     def _settings(self, output: Output) -> dict[str, str]:
