@@ -15,8 +15,8 @@ from ordermill.plans.drills import TrafficDrill
 from ordermill.plans.publishing import publish_csv, republish_bronze
 from ordermill.plans.recovery import RECOVERED_ORDERS, replay_dead_letters
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import RUN_TIME, new_store, order_log, spread_bronze
-from ordermill.sources.datasets import read_table, spread_table
+from ordermill.queries.common import RUN_TIME, new_store, order_log
+from ordermill.sources.datasets import read_table
 from ordermill.sources.logs import FileLog
 from ordermill.sources.workspace import work_folder
 
@@ -50,7 +50,7 @@ def publish_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
-    return publish_csv(spread_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
+    return publish_csv(read_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row also names the first such line, so that whoever exported the file can look at an example.
     """
-    return csv_orders.load_report(csv_orders.parse_lines(spread_table(spark, data_dir, ORDER_CSV_LINES)))
+    return csv_orders.load_report(csv_orders.parse_lines(read_table(spark, data_dir, ORDER_CSV_LINES)))
 
 
 def publish_drill_traffic(spark: SparkSession, data_dir: str, run_id: str = "drill") -> DataFrame:
@@ -68,7 +68,7 @@ def publish_drill_traffic(spark: SparkSession, data_dir: str, run_id: str = "dri
     """
     root = work_folder(spark, "drill")
     logs = (FileLog(f"{root}/{topic}", topic) for topic in (ORDERS_TOPIC, SHIPMENTS_TOPIC))
-    return TrafficDrill().send(spread_table(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
+    return TrafficDrill().send(read_table(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
 
 
 def encode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def encode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
-    return republish_bronze(spread_bronze(spark, data_dir), log, store).sent
+    return republish_bronze(bronze(spark, data_dir), log, store).sent
 
 
 def draft_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def draft_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A payload that is no JSON object gives one row without a field name, and a sound draft gives none.
     """
-    return drafts.schema_violations(spread_table(spark, data_dir, DRAFT_EVENTS))
+    return drafts.schema_violations(read_table(spark, data_dir, DRAFT_EVENTS))
 
 
 def decode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ FROM compared GROUP BY ALL"""
 
 def dead_letter_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejected records per day and reason, each once however many letters were written for it."""
-    return dead_letters.tally(spread_table(spark, data_dir, DEAD_LETTERS))
+    return dead_letters.tally(read_table(spark, data_dir, DEAD_LETTERS))
 
 
 DEAD_LETTER_TALLY_SQL = f"""
@@ -200,7 +200,7 @@ FROM dead_letters ANTI JOIN readable USING (log_partition, log_offset) HAVING co
 
 def dead_letter_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge stored dead letters by today's gate and set the reasons then against the reasons now."""
-    return dead_letters.relabel(spread_table(spark, data_dir, DEAD_LETTERS))
+    return dead_letters.relabel(read_table(spark, data_dir, DEAD_LETTERS))
 
 
 DEAD_LETTER_RELABEL_SQL = f"""
@@ -218,7 +218,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the recovered orders with the log positions at which they were first rejected.
     """
     store = new_store(spark, "recovery")
-    replay_dead_letters(spread_table(spark, data_dir, DEAD_LETTERS), store)
+    replay_dead_letters(read_table(spark, data_dir, DEAD_LETTERS), store)
     recovered = store.table(RECOVERED_ORDERS).read()
     return recovered.select(
         *dead_letters.SOURCE_RECORD, "event_id", "order_id", "region", "total_revenue", "event_ts", "event_date"

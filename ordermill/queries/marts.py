@@ -26,7 +26,7 @@ from ordermill.operators import marts
 from ordermill.operators.gate import DEFAULT_GATE
 from ordermill.plans.marts import add_orders_and_refresh, build_marts, check_keys, compare_two_rebuilds
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import bronze, facts, new_store, order_log, spread_bronze
+from ordermill.queries.common import bronze, facts, new_store, order_log
 from ordermill.session import side_by_side
 
 
@@ -143,7 +143,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, mart = store.table(BRONZE_ORDERS), store.table(replace(REGIONAL_SALES, daily_by="event_date"))
     side_by_side(
         spark,
-        lambda: lake.replace(spread_bronze(spark, data_dir)),
+        lambda: lake.replace(bronze(spark, data_dir)),
         lambda: mart.replace(marts.sales_mart(bronze(spark, data_dir), REGIONAL_SALES)),
     )
     touched = add_orders_and_refresh(DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark)), lake, mart)

@@ -13,7 +13,7 @@ from ordermill.plans import drills
 from ordermill.plans.hourly import HourlyJob, validate_partition
 from ordermill.plans.lake_care import backfill_facts
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import HISTORY_START, RUN_TIME, bronze, new_store, shipments, spread_bronze
+from ordermill.queries.common import HISTORY_START, RUN_TIME, bronze, new_store, shipments
 from ordermill.session import side_by_side
 from ordermill.sources.lake import newest_day
 
@@ -101,7 +101,7 @@ def hourly_quality_marts(spark: SparkSession, data_dir: str, as_of: datetime = R
     orders, facts = store.table(BRONZE_ORDERS), store.table(FULFILLMENT_FACTS)
     side_by_side(
         spark,
-        lambda: orders.replace(spread_bronze(spark, data_dir)),
+        lambda: orders.replace(bronze(spark, data_dir)),
         lambda: backfill_facts(bronze(spark, data_dir), shipments(spark, data_dir), facts),
     )
     job = HourlyJob(spark, orders.path, facts.path, new_store(spark, "marts"), new_store(spark, "reports"))
@@ -143,7 +143,7 @@ def gate_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each kind of fault should turn up under its own reason, or as ``valid`` if it changed nothing.
     """
-    return drills.gate_drill(spread_bronze(spark, data_dir)).select("variant", "outcome", "event_count")
+    return drills.gate_drill(bronze(spark, data_dir)).select("variant", "outcome", "event_count")
 
 
 _DRILLED = f"""{sql.REGATED},
@@ -174,7 +174,7 @@ GATE_FAULT_DRILL_SQL = f"WITH {_DRILLED} SELECT variant, outcome, count(*) AS ev
 
 def gate_drill_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the gate drill per kind of fault: how many took effect, slipped through or were wrongly refused."""
-    return drills.drill_balance(drills.gate_drill(spread_bronze(spark, data_dir)))
+    return drills.drill_balance(drills.gate_drill(bronze(spark, data_dir)))
 
 
 GATE_DRILL_BALANCE_SQL = f"""

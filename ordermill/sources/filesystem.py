@@ -51,10 +51,3 @@ class Folder:
         """Give a file or subfolder a name that is not yet taken."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
-
-
-def row_group_sizes(spark: SparkSession, file: str) -> list[tuple[int, int]]:
-    """The rows and the stored bytes of each row group of a Parquet file, from its footer."""
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path(file))
-    return [(group.getRowCount(), group.getCompressedSize()) for group in footer.getBlocks()]

@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, LIVE_METRICS, ORDER_LOG
+from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, LIVE_METRICS
 from ordermill.sources import folders, workspace
 from ordermill.sources.catalog import CatalogStore
-from ordermill.sources.datasets import read_parquet, spread_lone_file
 from ordermill.sources.jdbc import JdbcStore
-from ordermill.sources.logs import KafkaLog
+from ordermill.sources.logs import FileLog, KafkaLog
 from tests.builders import DAY_SECONDS, at, bronze, stored, table
 from tests.compare import assert_rows
 
@@ -110,14 +109,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-@pytest.mark.parametrize("rows_per_group", [40_000, 1_000])
-def test_only_a_lone_file_that_one_task_would_read_is_spread(spark, tmp_path, rows_per_group):
-    file = f"{tmp_path}/log.parquet"
-    pq.write_table(pa.table({"log_offset": range(40_000)}), file, row_group_size=rows_per_group)
-    rows = read_parquet(spark, file, ORDER_LOG)
-    assert spread_lone_file(rows, str(tmp_path)) is rows
-    if spark.sparkContext.defaultParallelism >= 4:
-        assert spread_lone_file(rows, file).select(F.spark_partition_id()).distinct().count() == 4
+@pytest.mark.parametrize("rows", [10, 200_000])
+def test_a_log_is_read_by_the_same_plan_at_any_size(spark, tmp_path, capsys, rows):
+    pq.write_table(pa.table({"log_offset": range(rows)}), tmp_path / "log.parquet")
+    FileLog(f"{tmp_path}/log.parquet", "orders").read(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_kafka_topic_is_mapped_to_and_from_the_log_layout(spark):
