@@ -17,7 +17,6 @@ from ordermill.functions.columns import any_null, first_match, union_all
 from ordermill.functions.times import MINUTE, SECOND, duration, micros, micros_between, period_number, period_start
 from ordermill.operators.copies import distinct_events, weight
 from ordermill.operators.events import with_shipped_ts
-from ordermill.session import ALWAYS_SPLIT_HOT_KEYS, set_defaults
 
 # How long after an order its shipment may follow and still count as its fulfillment.
 SHIPMENT_BOUND = timedelta(minutes=2)
@@ -56,18 +55,13 @@ def match_shipments(orders: DataFrame, shipments: DataFrame, bound: timedelta =
 def first_shipments(orders: DataFrame, shipments: DataFrame, *columns: str) -> DataFrame:
     """One row per order, with the earliest ``shipped_ts`` that is not before it; null if there is none.
 
-    By default Spark would leave a hot id whole here, to save the grouping its shuffle. So this turns on
-    ``ALWAYS_SPLIT_HOT_KEYS``, unless the session says otherwise.
+    Adaptive execution cannot split the optional side of an outer join. So the join is an inner one, and the
+    orders without a shipment come back through the union.
     """
-    set_defaults(orders.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
-    times = _shipped(shipments).select(F.col("placed_event_id").alias("named"), "shipped_ts")
-    follows = F.expr("named = event_id AND shipped_ts >= event_ts")
-    return (
-        distinct_events(orders, "event_ts", *columns)
-        .join(times, follows, "left")
-        .groupBy("event_id", "event_ts", *columns)
-        .agg(F.min("shipped_ts").alias("shipped_ts"))
-    )
+    order = ("event_id", "event_ts", *columns)
+    pairs = _shipped(shipments).join(_placed(orders, *columns), "placed_event_id").where("shipped_ts >= event_ts")
+    followed = pairs.withColumnRenamed("placed_event_id", "event_id").select(*order, "shipped_ts")
+    return union_all([orders.select(*order), followed]).groupBy(*order).agg(F.min("shipped_ts").alias("shipped_ts"))
 
 
 def match_audit(orders: DataFrame, shipments: DataFrame, bound: timedelta = SHIPMENT_BOUND) -> DataFrame:

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from ordermill.model.tables import BRONZE_ORDERS, TOP_ITEMS
+from ordermill.operators import fulfillment
 from ordermill.operators.gate import DEFAULT_GATE
 from ordermill.operators.marts import sales_mart
+from ordermill.operators.miss_risk import labelled_orders
 from ordermill.queries import catalog
-from ordermill.queries.common import bronze, facts, order_log
+from ordermill.queries.common import bronze, order_log, shipments
 from ordermill.sources.lake import read_newest_partition
 from tests import builders
 
@@ -77,7 +79,19 @@ def test_the_newest_partition_is_read_without_the_others(spark, store, tmp_path,
     assert "event_date=2026-03-22" in file
 
 
-def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path, plan):
+@pytest.mark.parametrize(
+    ("join", "rows"),
+    [
+        (fulfillment.match_shipments, 3000),
+        (fulfillment.first_shipments, 3000),
+        (fulfillment.match_audit, 3999),
+        (fulfillment.service_levels, 1),
+        (fulfillment.open_backlog, 1),
+        (fulfillment.order_id_ambiguity, 1),
+        (labelled_orders, 3000),
+    ],
+)
+def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path, plan, join, rows):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -88,8 +102,11 @@ def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path,
     session.range(3000, numPartitions=4).selectExpr(
         "md5(string(id)) AS event_id",
         "concat('e', IF(id % 3 = 0, 0, id)) AS placed_event_id",
+        "1001L AS order_id",
         "format_string('2026-03-22T21:00:09.%06dZ', id) AS shipped_at",
     ).write.parquet(f"{tmp_path}/shipped_events.parquet")
-    matched = facts(session, str(tmp_path))
-    assert len(matched.collect()) == 3000
+    settings = dict(session.conf.getAll)
+    matched = join(bronze(session, str(tmp_path)), shipments(session, str(tmp_path)))
+    assert len(matched.collect()) == rows
     assert "skew=true" in plan(matched)
+    assert dict(session.conf.getAll) == settings
