@@ -20,9 +20,8 @@ from ordermill.operators.fulfillment import SHIPMENT_BOUND, first_shipments, shi
 _LABELS = ("order_priority", "sales_channel", "item_type")
 TRAITS = (*_LABELS, "size")
 
-# An order's size runs from 0 to 1 in this many steps, and reaches 1 at this many units.
-_SIZE_STEPS = 20
-_LARGE_ORDER_UNITS = 10_000
+# An order's size is the logarithm of its units, in this many steps for each doubling.
+_SIZE_STEPS = 4
 
 # The weight of the pull towards zero on each coefficient, in the units of the summed log loss.
 _PRIOR_STRENGTH = 10.0
@@ -30,12 +29,12 @@ _PRIOR_STRENGTH = 10.0
 
 def labelled_orders(orders: DataFrame, shipments: DataFrame, bound: timedelta = SHIPMENT_BOUND) -> DataFrame:
     """One row per order: its time, its traits, and whether it ``missed`` the bound."""
-    share = F.least(F.greatest(F.col("units_sold"), F.lit(0)) / _LARGE_ORDER_UNITS, F.lit(1.0))
+    doublings = F.log2(F.greatest(F.col("units_sold"), F.lit(1)))
     return first_shipments(orders, shipments, *_LABELS, "units_sold").select(
         "event_id",
         "event_ts",
         *_LABELS,
-        (F.floor(share * _SIZE_STEPS) / _SIZE_STEPS).alias("size"),
+        (F.floor(doublings * _SIZE_STEPS) / _SIZE_STEPS).alias("size"),
         (~F.ifnull(shipped_within(bound), F.lit(False))).alias("missed"),
     )
 

@@ -79,8 +79,8 @@ def _with_level(grid: DataFrame) -> DataFrame:
         .withColumn("weekend", F.weekday(utc_date("hour_start")) >= calendar.SATURDAY.value)
         .withColumn("mean_level", ratio("known", "rhythm", same_kind_of_day))
         .withColumn("days_off", F.col("day") - ratio("rhythm * day", "rhythm", same_kind_of_day))
-        # However steep the trend looks, the level stays within what would not count as unusual.
-        .withColumn("level", F.least(F.greatest(fitted, F.lit(1 / UNUSUAL_FACTOR)), F.lit(UNUSUAL_FACTOR)))
+        # A falling trend ends at no orders.
+        .withColumn("level", F.greatest(fitted, F.lit(0.0)))
     )
 
 
