@@ -36,7 +36,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# As in a browser, deeper elements become siblings.
+# The text of deeper elements goes to their ancestor at this depth.
 _MAX_DEPTH = 128
 
 
@@ -80,7 +80,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         self._in_link |= tag == "a"
-        hides |= furniture and not is_block
+        hides |= furniture and not (is_block and len(self._blocks) < _MAX_DEPTH)
         if is_block:
             self._open_block(Node(tag, " ".join([tag, *names]), furniture=furniture))
         if is_block or hides or self._hidden:
@@ -89,11 +89,14 @@ class _TreeBuilder(HTMLParser):
             self._hidden += hides
 
     def _open_block(self, node: Node) -> None:
-        self._blocks[min(len(self._blocks), _MAX_DEPTH) - 1].children.append(node)
+        if len(self._blocks) >= _MAX_DEPTH:
+            self._blocks.append(self._blocks[-1])
+            return
+        self._blocks[-1].children.append(node)
         self._blocks.append(node)
         # Whatever encloses the main part or an article's title is layout, however it is named.
         if node.tag == "main" or (node.tag == "h1" and self._open_tags["article"] == 1 and not self._open_tags["aside"]):
-            for enclosing in self._blocks[:_MAX_DEPTH]:
+            for enclosing in self._blocks:
                 enclosing.furniture = False
 
     def handle_endtag(self, tag: str) -> None:
