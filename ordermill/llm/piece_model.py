@@ -92,14 +92,22 @@ class PieceModel:
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-        symbols = sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
-        if symbols:
-            escaped = ("".join(rf"\x{{{ord(character):x}}}" for character in symbol) for symbol in symbols)
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(escaped)), "isolated")
+        if splits := self._splits():
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
         undo = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*undo, decoders.Strip(" ", left=int(self.dummy_prefix))])
         return tokenizer
 
+    def _splits(self) -> list[pre_tokenizers.PreTokenizer]:
+        """User-defined symbols stay whole. Where pieces are looked up by name, no text may spell that of a byte."""
+        splits = []
+        if symbols := [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]:
+            escaped = ("".join(rf"\x{{{ord(c):x}}}" for c in symbol) for symbol in sorted(symbols, key=len)[::-1])
+            splits.append(pre_tokenizers.Split(Regex("|".join(escaped)), "isolated"))
+        if self.byte_fallback and (symbols or self.algorithm == UNIGRAM):
+            splits.append(pre_tokenizers.Split(Regex("<0(?=x[0-9A-F]{2}>)"), "merged_with_previous"))
+        return splits
+
     @property
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
@@ -109,9 +117,7 @@ class PieceModel:
         return [f" {text}" if kind in (UNKNOWN, CONTROL, UNUSED) else text for text, _, kind in self.pieces]
 
     def _unigram(self) -> models.Model:
-        # Byte pieces are found by name, so their score must lose to the six characters that spell it.
-        lowest = min(piece.score for piece in self.pieces)
-        scores = [7 * lowest - 1 if piece.kind == BYTE else piece.score for piece in self.pieces]
+        scores = (piece.score for piece in self.pieces)
         return models.Unigram(list(zip(self._names(), scores)), self._unknown_id, bool(self.byte_fallback))
 
     def _bpe(self) -> models.Model:

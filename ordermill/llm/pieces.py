@@ -58,6 +58,7 @@ class PieceCodec:
         opening = [text[1:] if trims and piece.text[0] == MARKER else text for piece, text in zip(model.pieces, surfaces)]
         self._surfaces = pa.array(surfaces + opening)
         self._is_shown = np.array([piece.kind != CONTROL for piece in model.pieces])
+        self._leading_space = self._tokenizer.token_to_id(MARKER) if model.squeeze_spaces else None
 
     def _forget(self) -> None:
         self._known, self._ids, self._agrees = pa.array([], pa.string()), _NO_IDS, np.empty(0, bool)
@@ -102,6 +103,9 @@ class PieceCodec:
         bounds = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         foreign = (ids < 0) | (ids >= len(self._is_shown))
         shown = self._is_shown.take(ids, mode="clip") & ~foreign
+        if self._leading_space is not None:
+            solid = offsets_of(shown & (ids != self._leading_space))
+            shown &= solid[1:] > np.repeat(solid[bounds[:-1]], np.diff(bounds))
         lengths = np.diff(bounds - np.searchsorted(np.flatnonzero(~shown), bounds))
         ids = ids[shown]
         ids[offsets_of(lengths)[:-1][lengths > 0]] += len(self._is_shown)
