@@ -30,8 +30,8 @@ def whole_number(text: Column, kind: str) -> Column:
 
 
 def finite_number(text: Column) -> Column:
-    """Signed digits with an optional fraction and exponent, perhaps between spaces; else null."""
-    well_formed = text.rlike(r"\A *+[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)? *+\z")
+    """Signed digits with an optional point and exponent, as in ``5.`` or ``.5``, perhaps between spaces; else null."""
+    well_formed = text.rlike(r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z")
     number = text.try_cast("double")
     return F.when(well_formed & (F.abs(number) < float("inf")), number)
 

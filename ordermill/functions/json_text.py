@@ -73,25 +73,44 @@ def _read_faultless(column: str, fields: Mapping[str, str]) -> Column:
     )
 
 
-def _read_variants(column: str, fields: Mapping[str, str]) -> Column:
-    """The thorough way.
+def _listed(text: str, members: str = "") -> str:
+    """SQL for a list whose middle item has the ``members`` of a text; null unless the text is exactly one object.
 
-    The text is parsed in a list, between two copies of its own hash, which it cannot forge. Only one whole
-    value leaves both of them in place.
+    The text is parsed between two copies of its own hash, which it cannot forge. Only one whole value leaves
+    both of them in place.
     """
-    digest = f"string(xxhash64(`{column}`))"
+    digest = f"string(xxhash64({text}))"
     seal = f"""'{{"_seal": "', {digest}, '"}}'"""
-    sealed = f"""concat('{{"items": [', {seal}, ',', `{column}`, ',', {seal}, ']}}')"""
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    schema = f"items array<struct<{members}, _seal: string>>, _damage string"
+    sealed = f"""concat('{{"items": [', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    schema = f"items array<struct<{members}_seal: string>>, _damage string"
+    return f"""get(filter(
+        array(from_json({sealed}, '{schema}', {_STRICT})),
+        list -> list._damage IS NULL AND list.items._seal[0] = {digest} AND size(list.items) = 3
+            AND get(list.items._seal, 2) = {digest} AND get(list.items, 1) IS NOT NULL).items, 0)"""
+
+
+def _emptied(text: str) -> str:
+    """SQL for a well-formed object with nothing left inside the objects and lists that it holds."""
+    tokens = rf"""regexp_extract_all({text}, r'{_OUTLINES["string"]}|[\[\]{{}}]|[^"\[\]{{}}]++', 0)"""
+    depth = "so_far.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    kept = f"IF(least(so_far.depth, {depth}) <= 1, concat(so_far.kept, token), so_far.kept)"
+    return f"""aggregate(
+        {tokens},
+        named_struct('depth', 0, 'kept', ''),
+        (so_far, token) -> named_struct('depth', {depth}, 'kept', {kept})).kept"""
+
+
+def _read_variants(column: str, fields: Mapping[str, str]) -> Column:
+    """The thorough way. A variant cannot hold an object that repeats a name, so inner objects are emptied first."""
+    text = f"`{column}`"
+    nested = f"locate('{{', {text}, instr({text}, '{{') + 1) > 0"
+    flat = f"CASE WHEN NOT {nested} THEN {text} WHEN {_listed(text)} IS NOT NULL THEN {_emptied(text)} END"
+    members = "".join(f"`{name}`: variant, " for name in fields)
     values = ", ".join(f"{_typed(name, kind)} AS `{name}`" for name, kind in fields.items())
     findings = ", ".join(_finding(name, kind) for name, kind in fields.items())
     return F.expr(
         f"""get(transform(
-            filter(
-                array(from_json({sealed}, '{schema}', {_STRICT})),
-                list -> list._damage IS NULL AND list.items._seal[0] = {digest} AND size(list.items) = 3
-                    AND get(list.items._seal, 2) = {digest} AND get(list.items, 1) IS NOT NULL).items,
+            array_compact(transform(array({flat}), flat -> {_listed("flat", members)})),
             items -> struct(
                 struct({values}) AS typed,
                 filter(array({findings}), finding -> finding.violation IS NOT NULL) AS faults)), 0)"""

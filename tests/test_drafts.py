@@ -6,9 +6,10 @@ from datetime import datetime
 
 from ordermill.model.events import ORDER_EVENT
 from ordermill.model.tables import DRAFT_EVENTS
+from ordermill.operators.drafts import schema_violations
 from ordermill.queries.ingest import draft_contract_violations
 from ordermill.queries.streams import stream_json_ingest
-from tests.builders import rows_of
+from tests.builders import at, order, rows_of, table
 from tests.compare import assert_rows
 
 FITS = {
@@ -77,3 +78,11 @@ def test_each_streamed_draft_is_stored_or_set_aside_for_its_first_fault(spark, d
 
     expected = [(draft["draft_id"], *outcome(parse(draft["payload"]))) for draft in rows_of(data, DRAFT_EVENTS)]
     assert_rows(stream_json_ingest(spark, data), expected)
+
+
+def test_a_name_that_repeats_inside_a_field_leaves_the_draft_well_formed(spark):
+    regions = ['{"a":1,"a":2}', '{"a":1,"a":2}, "region": "Asia"', '{"a":1,"a":}']
+    payloads = (json.dumps(order()).replace('"Europe"', region) for region in regions)
+    drafts = ({"draft_id": n, "received_at": at(0), "payload": payload} for n, payload in enumerate(payloads))
+    violations = schema_violations(table(spark, DRAFT_EVENTS, drafts))
+    assert_rows(violations, [(0, "region", "type_mismatch"), (2, None, "malformed_json")])
