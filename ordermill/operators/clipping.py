@@ -8,26 +8,41 @@ from pyspark.sql import functions as F
 from ordermill.sources.workspace import materialize
 
 
+# A value exactly on the limit stays, whichever way the deviation was rounded.
+_ROUNDING = 1 + 1e-12
+
+
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
-    return values.groupBy("item_type", *carried).agg(
-        F.count("*").alias("kept_rows"),
-        F.min("revenue").alias("least"),
-        F.max("revenue").alias("greatest"),
-        F.expr("IF(min(revenue) = max(revenue), min(revenue), avg(revenue)) AS mean"),
-        F.expr("IF(min(revenue) = max(revenue), 0D, stddev_pop(revenue)) AS deviation"),
+    """Moments are taken of each value's place between the least and the greatest, so no square can overflow."""
+    ranges = values.groupBy("item").agg(F.min("revenue").alias("least"), F.max("revenue").alias("greatest"))
+    place = F.expr("zeroifnull(try_divide(revenue - least, greatest - least))")
+    first, second = (f"sum(rows * pow(place, {power})) / sum(rows)" for power in (1, 2))
+    return (
+        values.select("item", "revenue", "rows", *carried)
+        .join(ranges, "item")
+        .withColumn("place", place)
+        .groupBy("item", "least", "greatest", *carried)
+        .agg(
+            F.sum("rows").alias("kept_rows"),
+            F.expr(f"least + (greatest - least) * ({first}) AS mean"),
+            F.expr(f"(greatest - least) * sqrt(abs({second} - pow({first}, 2))) AS deviation"),
+        )
     )
 
 
 def revenue_limits(orders: DataFrame, deviations: float = 3.0, max_passes: int = 20) -> DataFrame:
     """Per item type: set aside revenues far from the mean, again and again, until none is left to set aside.
 
-    What remains of an item type is always one range of values, so the loop's whole state is a row per item
-    type. Each pass is a scan with a map-side aggregate, and item types leave the loop as they settle.
+    The orders are read once, to count each revenue. What remains of an item type is always one range of values,
+    so the loop's whole state is a row per item type, and item types leave the loop as they settle.
     """
     revenue = F.col("total_revenue")
-    values = orders.where((revenue >= 0) & (revenue < float("inf"))).select("item_type", revenue.alias("revenue"))
+    usable = orders.where((revenue >= 0) & (revenue < float("inf")))
+    # As a struct, the null item type is a join key like any other.
+    counted = usable.groupBy(F.struct("item_type").alias("item"), revenue.alias("revenue")).count()
+    values = materialize(counted.withColumnRenamed("count", "rows"), "revenue-counts")
     reach = F.col("deviation") * deviations
-    unsettled = F.expr("greatest(mean - least, greatest - mean)") > reach
+    unsettled = F.expr("greatest(mean - least, greatest - mean)") > reach * _ROUNDING
 
     def saved(state: DataFrame) -> tuple[DataFrame, bool]:
         progress = Observation()
@@ -38,15 +53,14 @@ def revenue_limits(orders: DataFrame, deviations: float = 3.0, max_passes: int =
     for passes in range(1, max_passes + 1):
         if settled:
             break
-        active = state.where(unsettled).withColumnRenamed("item_type", "active_type")
-        kept = values.join(active, F.expr("item_type <=> active_type")).where(
-            F.expr("revenue BETWEEN least AND greatest") & (F.expr("abs(revenue - mean)") <= reach)
+        kept = values.join(state.where(unsettled), "item").where(
+            F.expr("revenue BETWEEN least AND greatest") & (F.expr("abs(revenue - mean)") <= reach * _ROUNDING)
         )
         clipped = _describe(kept, "all_rows").withColumn("passes", F.lit(passes))
         state, settled = saved(state.where(~unsettled).unionByName(clipped))
 
     return state.select(
-        "item_type",
+        "item.item_type",
         "kept_rows",
         F.expr("all_rows - kept_rows AS dropped_rows"),
         F.col("passes").alias("rounds"),

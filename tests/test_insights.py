@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import HOUR, instant
+from ordermill.functions.times import DAY, HOUR, instant
 from ordermill.model.events import REGIONS
 from ordermill.model.tables import BRONZE_ORDERS
 from ordermill.operators import profiling, volume
+from ordermill.operators.clipping import revenue_limits
 from ordermill.plans import learning
 from ordermill.queries import insights
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import HISTORY_START, RUN_TIME, bronze, shipments
+from tests import builders
 from tests.builders import rows_of
 from tests.compare import assert_rows, connect, records
 
@@ -93,6 +95,32 @@ def test_clipping_equals_a_loop_over_each_item_type(spark, data):
     assert_rows(insights.outlier_limits_clipping(spark, data), expected)
 
 
+def test_clipping_copes_with_huge_revenues_and_reads_the_orders_once(spark):
+    revenues = {"Tents": [9.0, 11.0] * 50 + [1e200], "Ropes": [1.0] * 9 + [11.0], None: [2.0] * 99 + [1e3, 1e6, 1e308]}
+    rows = (builders.stored(item_type=item, total_revenue=amount) for item in revenues for amount in revenues[item])
+    orders, read = builders.bronze(spark, *rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # The one dear rope lies exactly three deviations from the mean, and stays.
+    expected = [("Tents", 100, 1, 1, 10.0, 13.0), ("Ropes", 10, 0, 0, 2.0, 11.0), (None, 99, 3, 3, 2.0, 2.0)]
+    assert_rows(revenue_limits(orders.mapInArrow(counted, orders.schema)), expected)
+    assert read.value == sum(map(len, revenues.values()))
+
+
+def test_a_forecast_follows_steady_growth_beyond_double(spark):
+    hours = spark.range(10 * 24).selectExpr("id AS hour", "explode(sequence(1, 80 + 4 * (id DIV 24))) AS n")
+    event_ts = F.timestamp_seconds(F.col("hour") * 3600 + int(HISTORY_START.timestamp())).alias("event_ts")
+    orders = hours.select(F.concat_ws("/", "hour", "n").alias("event_id"), F.lit("Asia").alias("region"), event_ts)
+    last = HISTORY_START + 60 * DAY
+    forecast = volume.forecast(orders, HISTORY_START, HISTORY_START + 10 * DAY, last)
+    final = forecast.where((F.col("hour_start") == instant(last)) & (F.col("region") == "Asia"))
+    assert_rows(final.select("predicted_orders"), [(320.0,)])
+
+
 def test_markets_equal_k_means_on_a_dense_matrix(spark, data):
     cells = Counter((row["country"], row["item_type"]) for row in rows_of(data, BRONZE_ORDERS))
     countries, items = (sorted({cell[side] for cell in cells if None not in cell}) for side in (0, 1))
