@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import union_all
 from ordermill.model.tables import LIVE_METRICS, MARTS, MONEY_TOTAL, TableSpec
 from ordermill.session import concurrently
-from ordermill.sources.folders import FolderTable
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.stores import Store
 
 SERVING_TABLES = (LIVE_METRICS, *MARTS)
 SNAPSHOT_LOOKBACK = timedelta(hours=24)
 EXPORT_ROWS_PER_FILE = 1_000_000
 
+# Beside the exports, and out of any loader's sight: those being written, and those that a rerun has replaced.
+PENDING_EXPORTS, SUPERSEDED_EXPORTS = "marts_export_pending", "marts_export_superseded"
+
 
 def export_folder(mart: TableSpec, run_date: date) -> str:
     return f"marts_export/{mart.name}/{run_date}"
@@ -28,6 +32,10 @@ def exported(mart: TableSpec) -> TableSpec:
     return mart.extended(mart.name, event_date="string")
 
 
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    return left.dtypes == right.dtypes and left.exceptAll(right).union(right.exceptAll(left)).isEmpty()
+
+
 def export_marts(
     spark: SparkSession,
     serving: Store,
@@ -38,13 +46,25 @@ def export_marts(
 ) -> None:
     """Write each mart to its folder for ``run_date``, then load that folder as the whole warehouse table.
 
-    A rerun for the same date supersedes that date's export; other dates keep theirs.
+    The folder holds plain Parquet files with each row once, for any tool to load. If a mart has changed since an
+    earlier run for the same date, the new folder is written in full and then takes the place of the old one, which
+    is kept under ``SUPERSEDED_EXPORTS``. Otherwise the files stay as they are, like those of other dates.
     """
+    root = Folder(spark, bucket)
+
+    def write(rows: DataFrame, folder: str, name: str) -> None:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{bucket}/{PENDING_EXPORTS}/{name}")
+        if root.exists(folder):
+            root.create(SUPERSEDED_EXPORTS)
+            root.rename(folder, f"{SUPERSEDED_EXPORTS}/{name}")
+        root.create(folder.rpartition("/")[0])
+        root.rename(f"{PENDING_EXPORTS}/{name}", folder)
 
     def hand_over(mart: TableSpec) -> None:
-        files = FolderTable(spark, f"{bucket}/{export_folder(mart, run_date)}", exported(mart), rows_per_file)
-        files.replace(serving.table(mart).read())
-        rows = files.read()
+        folder, current = export_folder(mart, run_date), exported(mart).conform(serving.table(mart).read())
+        if not (root.exists(folder) and _same_rows(current, spark.read.parquet(f"{bucket}/{folder}"))):
+            write(current, folder, f"{mart.name}-{run_date}-{uuid.uuid4().hex}")
+        rows = spark.read.parquet(f"{bucket}/{folder}")
         warehouse.table(replace(mart, columns=dict(rows.dtypes))).replace(rows)
 
     concurrently(spark, hand_over, MARTS)

@@ -16,9 +16,18 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self._root, name) if name else self._root
 
+    def file_system(self) -> str:
+        """What comes before the path in the URIs of its files, such as ``hdfs://host:8020`` or ``file://``."""
+        uri = self._fs.makeQualified(self._root).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}"
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def matches_any(self) -> bool:
+        """Whether anything exists at the path, which may be a pattern."""
+        return bool(self._fs.globStatus(self._root))
+
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
@@ -51,3 +60,9 @@ class Folder:
         """Give a file or subfolder a name that is not yet taken."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder. Only for one that this run has made itself, under a name that nothing else has."""
+        if not name:
+            raise ValueError("name the subfolder to remove")
+        self._fs.delete(self._at(name), True)

@@ -7,18 +7,20 @@ the table::
     <table>/_commits/7.json
     <table>/write=v0000000007-1f0c29ab/event_date=2026-03-22/part-....parquet
 
-Nothing is overwritten or deleted, so earlier versions stay readable until retention removes them.
+Nothing is overwritten, so earlier versions stay readable. Only a writer that keeps upserting, as a stream does,
+clears up after itself: it removes the layers that it wrote in the same run, some time after they were merged.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,12 +35,19 @@ COMMITS = "_commits"
 # Upserts are stacked and resolved on reading. A day with more layers than this is rewritten as one.
 MAX_LAYERS = 16
 
+# How long a layer outlives its last version, for the readers that have opened that version.
+READER_GRACE = timedelta(hours=1)
+
 
 def _day(folder: str) -> str:
     """The day that a listed subfolder holds, as text; empty for a table that is not split into days."""
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _writes(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _gathered(totals: DataFrame, day: str) -> DataFrame:
     """Totals come partitioned by their key, so each task would otherwise write a sliver of every day.
 
@@ -49,11 +58,14 @@ def _gathered(totals: DataFrame, day: str) -> DataFrame:
 
 
 class FolderTable(Table):
-    """The table at ``path``. With ``rows_per_file``, no file that it writes has more rows than that."""
+    """The table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, rows_per_file: int = 0) -> None:
-        self.spark, self.path, self.spec, self.rows_per_file = spark, path, spec, rows_per_file
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, reader_grace: timedelta = READER_GRACE) -> None:
+        self.spark, self.path, self.spec, self.reader_grace = spark, path, spec, reader_grace
         self._root = Folder(spark, path)
+        # The subfolders that this object has written, and since when some of them are out of use.
+        self._own_writes: set[str] = set()
+        self._retired: dict[str, float] = {}
 
     def version(self) -> int:
         """The number of commits. Numbers are consecutive, so a search finds the last without a listing."""
@@ -92,12 +104,16 @@ class FolderTable(Table):
         written = self._write(base, rows)
         return Staged(self._rows(written), lambda: self._commit(base, written))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. The files of other days are not touched."""
+    def stage_days(self, rows: DataFrame) -> Staged:
+        """Write rows that are to replace the days that occur in them. The files of other days are not touched."""
         base = self.version()
         written = self._write(base, rows)
         replaced = set(map(_day, written))
-        self._commit(base, [f for f in self._folders(base) if _day(f) not in replaced] + written)
+        kept = [folder for folder in self._folders(base) if _day(folder) not in replaced]
+        return Staged(self._rows(written), lambda: self._commit(base, kept + written))
+
+    def replace_days(self, rows: DataFrame) -> None:
+        self.stage_days(rows).publish()
 
     def append(self, rows: DataFrame) -> None:
         base = self.version()
@@ -107,14 +123,24 @@ class FolderTable(Table):
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by")
         self.append(rows)
-        layers = Counter(map(_day, self._folders(self.version())))
-        if crowded := [day for day, count in layers.items() if count > MAX_LAYERS]:
+        stacked = self._folders(self.version())
+        if crowded := [day for day, count in Counter(map(_day, stacked)).items() if count > MAX_LAYERS]:
             self.replace_days(self.read(crowded))
+            self._retire(_writes(stacked) - _writes(self._folders(self.version())))
+
+    def _retire(self, writes: set[str]) -> None:
+        now = time.monotonic()
+        self._retired |= dict.fromkeys(writes & self._own_writes, now)
+        self._own_writes -= writes
+        for name, since in list(self._retired.items()):
+            if now - since >= self.reader_grace.total_seconds():
+                self._root.remove_own(name)
+                del self._retired[name]
 
     def unused_writes(self) -> list[str]:
         """Subfolders of earlier or failed writes of which the table uses nothing; retention may take them."""
         version = self.version()
-        used = {folder.partition("/")[0] for folder in self._folders(version)}
+        used = _writes(self._folders(version))
         settled = (name for name in self._root.names() if "write=" < name < self._write_prefix(version))
         return [f"{self.path}/{name}" for name in settled if name not in used]
 
@@ -129,8 +155,8 @@ class FolderTable(Table):
             rows, day = rows.withColumn("day", utc_date(day)), "day"
         if day and self.spec.key:
             rows = _gathered(rows, day)
-        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.parquet(f"{self.path}/{name}", partitionBy=day)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=day)
+        self._own_writes.add(name)
         if not day:
             return [name]
         return [f"{name}/{child}" for child in self._root.names(name) if child.startswith(f"{day}=")]

@@ -7,17 +7,21 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import is_single_machine
+from ordermill.session import is_single_machine, overridden
 from ordermill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The subfolder of the shared folder that holds the work folders, and the setting by which a run has one of its own.
+_COMMON_ROOM, _ROOM_SETTING = "ordermill", "spark.ordermill.room"
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -37,7 +41,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/ordermill/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.conf.get(_ROOM_SETTING, _COMMON_ROOM)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_room(spark: SparkSession) -> Iterator[None]:
+    """Put the work folders of the ``with`` block into one new folder, and remove that at the end.
+
+    No DataFrame that was made inside the block can be used after it.
+    """
+    shared, room = Folder(spark, shared_folder(spark)), f"{_COMMON_ROOM}-{uuid.uuid4().hex}"
+    shared.create(room)
+    try:
+        with overridden(spark, {_ROOM_SETTING: room}):
+            yield
+    finally:
+        shared.remove_own(room)
 
 
 def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -60,7 +79,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive := BytesIO(), "w") as sources:
             for source in _PACKAGE.rglob("*.py"):
                 sources.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        folder, name = work_folder(spark, "library"), f"ordermill-{uuid.uuid4().hex}.zip"
+        folder, name = f"{shared_folder(spark)}/{_COMMON_ROOM}", f"library-{uuid.uuid4().hex}.zip"
         Folder(spark, folder).write_bytes(name, archive.getvalue())
         spark.sparkContext.addPyFile(f"{folder}/{name}")
         _supplied_contexts.add(spark.sparkContext)
