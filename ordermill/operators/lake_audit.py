@@ -14,6 +14,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Where each site keeps a date of its bronze lake. The groups are the site and the date.
 BRONZE_FILE_PATH = r"\A/lake/([^/]+)/bronze/event_date=([^/]+)/[^/]+\z"
 
+# A commit log names a file by this prefix and its path.
+LOCAL_FILES = "file://"
+
 _PARQUET_TRAILER = b"PAR1"
 _ENTRY_FIELDS = {"path": "string", "size": "long", "action": "string"}
 
@@ -22,23 +25,23 @@ def _data_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").endswith(".parquet"))
 
 
-def committed_files(commit_logs: DataFrame) -> DataFrame:
+def committed_files(commit_logs: DataFrame, prefix: str = LOCAL_FILES) -> DataFrame:
     """Each data file that any line of a commit log adds, with the greatest size given for it.
 
     A compacted log repeats all earlier entries in one long text. Taking the distinct lines first parses each
-    entry once, and spreads such a text over the cluster. The log names files by URI and listings name local
-    files by their bare paths, so that scheme is dropped.
+    entry once, and spreads such a text over the cluster. Entries without the ``prefix`` of the lake's own
+    file system do not count.
     """
     lines = commit_logs.select(F.explode(F.split("file_text", "\n")).alias("line")).distinct()
     entries = lines.select(once(read_object("line", _ENTRY_FIELDS)).alias("entry")).select("entry.typed.*")
-    added = entries.where((F.col("action") == "add") & F.col("path").contains("://")).select(
-        F.regexp_replace("path", "^file://", "").alias("file_path"), "size"
+    added = entries.where((F.col("action") == "add") & F.col("path").startswith(prefix)).select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), "size"
     )
     sizes = _data_files(added).groupBy("file_path").agg(F.max("size").alias("committed_bytes"))
     return sizes.withColumn("committed", F.lit(True))
 
 
-def file_findings(listing: DataFrame, commit_logs: DataFrame) -> DataFrame:
+def file_findings(listing: DataFrame, commit_logs: DataFrame, prefix: str = LOCAL_FILES) -> DataFrame:
     """Every file that a crash left behind, cut short or lost. Sound files give no row."""
     orphan = F.isnull("committed")
     broken = ~F.col("tail_bytes").eqNullSafe(F.lit(_PARQUET_TRAILER))
@@ -52,7 +55,7 @@ def file_findings(listing: DataFrame, commit_logs: DataFrame) -> DataFrame:
     return (
         _data_files(listing)
         .withColumn("listed", F.lit(True))
-        .join(committed_files(commit_logs), "file_path", "full")
+        .join(committed_files(commit_logs, prefix), "file_path", "full")
         .select("file_path", first_match(findings).alias("finding"), "size_bytes", "committed_bytes")
         .where(F.isnotnull("finding"))
     )

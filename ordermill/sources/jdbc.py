@@ -1,8 +1,8 @@
 """Serving tables in a SQL database.
 
 Executors write new rows to a staging table in parallel. One transaction inside the database then moves
-them into the table, so no row passes through the submitting process and no reader sees half a change.
-The statements are standard SQL.
+them into the table, so no row passes through the submitting process and no statement sees half a change.
+Reads are split by ranges of a key column, with one statement each. All statements are standard SQL.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from ordermill.sources.stores import Staged, Table
 # The SQL types that go by another name than Spark's.
 COLUMN_TYPES = {"string": "VARCHAR(32000)", "double": "DOUBLE PRECISION", "long": "BIGINT"}
 
+# The types of column by whose ranges Spark can split a read.
+_RANGED_TYPES = ("date", "timestamp", "int", "bigint")
+
 
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
@@ -119,5 +122,18 @@ class JdbcTable(Table):
         return staging
 
     def _read(self, name: str) -> DataFrame:
-        rows = self.store.spark.read.jdbc(self.store.url, f'"{name}"', properties=dict(self.store.properties))
-        return self.spec.conform(rows)
+        reader = self.store.spark.read.options(**self._ranges(name))
+        return self.spec.conform(reader.jdbc(self.store.url, f'"{name}"', properties=dict(self.store.properties)))
+
+    def _ranges(self, name: str) -> dict[str, str | int]:
+        """Options that give each connection a range of a key column. The outer ranges are open, so none misses a row."""
+        column = next((column for column in self.spec.key if self.spec.columns[column] in _RANGED_TYPES), None)
+        if column is None:
+            return {}
+        extremes = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM "{name}") extremes'
+        bounds = self.store.spark.read.jdbc(self.store.url, extremes, properties=dict(self.store.properties))
+        low, high = bounds.selectExpr("string(low)", "string(high)").first()
+        if low is None:
+            return {}
+        parts = self.store.max_connections
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": parts}

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.model.tables import CHECKPOINT_FILES, LAKE_FILES, ORDER_CSV_LINES
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.workspace import materialize
 
 
@@ -32,34 +38,42 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return ORDER_CSV_LINES.conform(numbered)
 
 
-def _whole_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def _files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """No file is opened unless its ``file_text`` is used."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", **options).load(path)
     return files.select(
-        _as_committed(F.col("path")).alias("file_path"),
+        F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("file_text"),
-        F.substring("content", -4, 4).alias("tail_bytes"),
     )
 
 
-def _as_committed(uri: Column) -> Column:
-    """Local files go by their bare paths, all others by their URIs."""
-    return F.regexp_replace(uri, "^file:/+", "/")
-
-
 def read_checkpoint_files(spark: SparkSession, checkpoints: str, site: str) -> DataFrame:
     """The offset files of every query that keeps its checkpoint in a subfolder of ``checkpoints``."""
     parts = F.split("file_path", "/")
-    files = _whole_files(spark, f"{checkpoints}/*/offsets").withColumns(
+    files = _files(spark, f"{checkpoints}/*/offsets").withColumns(
         {"site": F.lit(site), "query_name": F.element_at(parts, -3), "file_name": F.element_at(parts, -1)}
     )
     return CHECKPOINT_FILES.conform(files)
 
 
 def read_lake_files(spark: SparkSession, lake: str) -> DataFrame:
-    """Every data file under a lake, committed or not. Only ``tail_bytes`` needs the files to be read."""
-    return LAKE_FILES.conform(_whole_files(spark, f"{lake}/event_date=*", pathGlobFilter="*.parquet"))
+    """Every data file under a lake, committed or not. The executors read only the last four bytes of each."""
+    # Arrow knows Hadoop's S3 schemes by their plain name.
+    file_system = re.sub("^s3[an]:", "s3:", Folder(spark, lake).file_system())
+
+    def tail(path: str) -> bytes:
+        files, name = FileSystem.from_uri(file_system + quote(path))
+        with files.open_input_file(name) as file:
+            return file.read_at(4, max(file.size() - 4, 0))
+
+    @F.arrow_udf("binary")
+    def read_tails(paths: pa.Array) -> pa.Array:
+        return pa.array(map(tail, paths.to_pylist()), pa.binary())
+
+    listed = _files(spark, f"{lake}/event_date=*", pathGlobFilter="*.parquet")
+    return LAKE_FILES.conform(listed.withColumn("tail_bytes", read_tails("file_path")))
 
 
 def read_commit_log(spark: SparkSession, lake: str) -> DataFrame:

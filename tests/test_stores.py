@@ -1,7 +1,9 @@
 """Folder, database and catalog tables behave alike. The database is embedded in the session's own process."""
 
 import uuid
+from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,6 +106,38 @@ def test_the_second_of_two_competing_writers_is_refused(spark, store):
     assert_rows(lake.read(), [stored("first")])
 
 
+def test_a_database_table_is_read_over_several_connections(spark):
+    database = JdbcStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", types={"string": "VARCHAR(200)"})
+    rows, live = [minute(3600 * hour, hour) for hour in range(40)], database.table(LIVE_METRICS)
+    live.replace(table(spark, LIVE_METRICS, rows))
+    assert_rows(live.read(), rows)
+    assert live.read().select(F.spark_partition_id()).distinct().count() == database.max_connections
+
+
+@pytest.mark.parametrize(("grace", "left_over"), [(timedelta(0), 1), (timedelta(hours=1), 3)])
+def test_a_writer_removes_only_its_own_merged_layers_once_readers_had_their_time(
+    spark, tmp_path, monkeypatch, grace, left_over
+):
+    monkeypatch.setattr(folders, "MAX_LAYERS", 2)
+    earlier_run, this_run = (folders.FolderTable(spark, str(tmp_path), LIVE_METRICS, grace) for _ in range(2))
+    for writer, orders in ((earlier_run, 1), (this_run, 2), (this_run, 3)):
+        writer.upsert(table(spark, LIVE_METRICS, [minute(0, orders)]))
+    assert len(this_run.unused_writes()) == left_over
+    assert_rows(this_run.read(), [minute(0, 3)])
+    assert_rows(this_run.read(version=1), [minute(0, 1)])
+
+
+def test_a_scratch_room_takes_only_the_tables_made_in_it_along(spark):
+    def written():
+        (file,) = workspace.materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = written()
+    with workspace.scratch_room(spark):
+        inside = written()
+    assert before.exists() and not inside.exists() and written().exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
