@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import union_all
 from ordermill.functions.money import money
 from ordermill.model.tables import BRONZE_ORDERS, MONEY_TOTAL
 from ordermill.operators.copies import distinct_events
@@ -30,17 +29,22 @@ def not_yet_stored(orders: DataFrame, stored: DataFrame) -> DataFrame:
     return orders.join(overlap, "event_id", "left_anti")
 
 
-def merge_events(stored: DataFrame, logged: DataFrame) -> DataFrame:
-    """Every event once, with its ``origin``: the ``lake`` if stored, else its first record in the ``log``."""
+def first_records(logged: DataFrame) -> DataFrame:
+    """Each event's first valid record: by arrival, and then by its place in the log."""
     values = [name for name in BRONZE_ORDERS.columns if name != "event_id"]
-    # Stored rows have no place in the log, and nulls sort first.
-    arrival = F.struct("log_ts", "log_partition", "log_offset")
-    return (
-        union_all([stored.withColumn("origin", F.lit("lake")), logged.withColumn("origin", F.lit("log"))])
-        .groupBy("event_id")
-        .agg(F.min_by(F.struct(*values, "origin"), arrival).alias("kept"))
-        .select("event_id", "kept.*")
-    )
+    first = F.min_by(F.struct(*values), F.struct("log_ts", "log_partition", "log_offset"))
+    return logged.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.*")
+
+
+def repeated_events(stored: DataFrame) -> DataFrame:
+    """The ``event_id`` and ``event_date`` of each event that is stored more than once. No other column is read."""
+    return materialize(distinct_events(stored, "event_date").where("copies > 1"), "repeated-events")
+
+
+def without_repeats(stored: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each event once. Only the rows of the ``repeated`` events are grouped."""
+    single, copies = (stored.join(repeated, "event_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(["event_id"]))
 
 
 def replay_report(orders: DataFrame) -> DataFrame:

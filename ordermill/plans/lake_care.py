@@ -5,6 +5,10 @@ Each writes its result beside the current one and switches readers over in one s
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +18,10 @@ from ordermill.operators.expectations import ChecksFailed
 from ordermill.operators.fulfillment import match_shipments
 from ordermill.operators.gate import DEFAULT_GATE, Gate
 from ordermill.operators.lake_audit import TARGET_FILE_BYTES
-from ordermill.operators.replays import merge_events
-from ordermill.session import concurrently
-from ordermill.sources.folders import FolderTable
-from ordermill.sources.lake import by_date
+from ordermill.operators.replays import first_records, not_yet_stored, repeated_events, without_repeats
+from ordermill.session import concurrently, side_by_side
+from ordermill.sources.folders import FolderStore, FolderTable
+from ordermill.sources.lake import by_date, read_lake
 from ordermill.sources.workspace import materialize
 
 BACKFILLED_FACTS = TableSpec(
@@ -27,6 +31,7 @@ BACKFILLED_FACTS = TableSpec(
 )
 QUARANTINE = BRONZE_ORDERS.extended("quarantine", reason="string")
 MERGED_BRONZE = BRONZE_ORDERS.extended(BRONZE_ORDERS.name, origin="string")
+_COPIED_FILES = TableSpec("copied_files", {"event_date": "string", "files_before": "bigint"}, key=("event_date",))
 
 
 def backfill_facts(orders: DataFrame, shipments: DataFrame, facts: FolderTable) -> None:
@@ -42,9 +47,23 @@ def regate(history: DataFrame, clean: FolderTable, quarantine: FolderTable, gate
     concurrently(history.sparkSession, lambda table: table.replace(judged.where(sides[table])), sides)
 
 
-def merge_log(history: DataFrame, order_log: DataFrame, lake: FolderTable, gate: Gate = DEFAULT_GATE) -> None:
-    """Store every event of ``history``, which may be the lake itself, and of the log exactly once."""
-    lake.replace(by_date(merge_events(history, gate.valid_orders(order_log))))
+def merge_log(order_log: DataFrame, lake: FolderTable, gate: Gate = DEFAULT_GATE) -> None:
+    """Leave every event of the lake and of the log stored exactly once.
+
+    History is compared by id alone. New events are appended, with the ``origin`` ``log`` if the lake keeps one, and
+    only the dates that hold repeats are rewritten. Each of the two steps leaves a whole lake.
+    """
+    arriving = materialize(gate.valid_orders(order_log), "arriving-orders")
+    new, repeated = side_by_side(
+        lake.spark, lambda: not_yet_stored(arriving, lake.read()), lambda: repeated_events(lake.read())
+    )
+    if dates := _dates(repeated):
+        lake.replace_days(by_date(without_repeats(lake.read(dates), repeated)))
+    lake.append(by_date(first_records(new).withColumn("origin", F.lit("log"))))
+
+
+def _dates(rows: DataFrame) -> list[str]:
+    return [str(row.event_date) for row in rows.select("event_date").distinct().collect()]
 
 
 def _layout(lake: DataFrame) -> DataFrame:
@@ -62,25 +81,72 @@ def _layout(lake: DataFrame) -> DataFrame:
     return materialize(dates, "lake-layout")
 
 
-def compact(lake: DataFrame, target: FolderTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(lake: FolderTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each date's files into files of about ``file_bytes``. Returns the file counts per date.
 
-    ``lake`` must be read straight from its files and may be ``target`` itself. Each new file is written by
-    a task of its own. The result is published only if every date still has the same rows.
+    Dates that have few enough files keep them, and none of their columns is read.
     """
-    if lake.isEmpty():
-        target.replace(lake)
-        return lake.selectExpr("event_date", "0L AS files_before", "0L AS files_after")
+    if not lake.days():
+        return _no_dates(lake)
+    files = lake.read().select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
+    dates = files.groupBy("event_date").agg(F.count("*").alias("files_before"), F.sum("file_size").alias("bytes"))
+    dates, crowded = materialize(dates, "lake-files"), F.col("files_before") > F.ceil(F.col("bytes") / file_bytes)
+    counts = dates.where(~crowded).selectExpr("event_date", "files_before", "files_before AS files_after")
+    if days := _dates(dates.where(crowded)):
+        counts = counts.unionByName(_rewrite(lake.read(days), lake, file_bytes))
+    return counts
+
+
+def _no_dates(lake: FolderTable) -> DataFrame:
+    return lake.spec.empty(lake.spark).selectExpr("event_date", "0L AS files_before", "0L AS files_after")
 
+
+def _rewrite(lake: DataFrame, target: FolderTable, file_bytes: int) -> DataFrame:
+    """Put the dates of ``lake``, which is read straight from its files, into ``target`` as large files.
+
+    Each new file is written by a task of its own. They are published only if every date still has the same rows.
+    """
     before = _layout(lake)
     slots = before.select("event_date", F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("slots"))
     slots = slots.withColumn("first_slot", F.sum("slots").over(Window.orderBy("event_date")) - F.col("slots"))
     slot = (F.col("first_slot") + F.pmod("file_hash", "slots")).cast("int")
     placed = lake.withColumn("file_hash", F.xxhash64("_metadata.file_path")).join(slots, "event_date")
-    staged = target.stage(placed.repartitionById(slots.agg(F.sum("slots")).first()[0], slot))
+    staged = target.stage_days(placed.repartitionById(slots.agg(F.sum("slots")).first()[0], slot))
 
     dates = before.alias("before").join(_layout(staged.rows).alias("after"), "event_date", "full")
     if not dates.where("NOT before.fingerprint <=> after.fingerprint").isEmpty():
         raise ChecksFailed("the compacted lake does not hold the same rows and was not published")
     staged.publish()
     return dates.selectExpr("event_date", "before.files AS files_before", "after.files AS files_after")
+
+
+@dataclass(frozen=True)
+class CompactedCopy:
+    """A copy in large files of the lake at ``path``, which a stream keeps and no other job may rewrite.
+
+    A stream only adds files. So the copy of a date is current for as long as the date has as many files as were copied.
+    """
+
+    path: str
+    store: FolderStore
+
+    def refresh(self, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Copy the dates that have changed, and return their file counts."""
+        _, changed = self._split()
+        copy = self.store.table(BRONZE_ORDERS)
+        if changed.isEmpty():
+            return _no_dates(copy)
+        counts = _rewrite(changed, copy, file_bytes)
+        self.store.table(_COPIED_FILES).upsert(counts)
+        return counts
+
+    def read(self) -> DataFrame:
+        """All rows of the lake: from the copy where that is current, and from the stream's own files elsewhere."""
+        current, changed = self._split()
+        return changed.unionByName(self.store.table(BRONZE_ORDERS).read(current)) if current else changed
+
+    def _split(self) -> tuple[list[str], DataFrame]:
+        lake = read_lake(self.store.spark, self.path)
+        files = Counter(re.findall("event_date=([^/]+)/[^/]+$", file)[0] for file in lake.inputFiles())
+        current = [day for day, copied in self.store.table(_COPIED_FILES).read().collect() if files[day] == copied]
+        return current, lake.where(~F.col("event_date").cast("string").isin(current))

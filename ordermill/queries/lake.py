@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.model.tables import BRONZE_ORDERS, COMMIT_FILES, LAKE_FILES
 from ordermill.operators import lake_audit
@@ -52,7 +53,8 @@ def bronze_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     What the lake already holds wins; otherwise an event's first valid record does. ``origin`` says which.
     """
     lake = new_store(spark, "lake").table(lake_care.MERGED_BRONZE)
-    lake_care.merge_log(bronze(spark, data_dir), order_log(data_dir).read(spark), lake)
+    lake.replace(bronze(spark, data_dir).withColumn("origin", F.lit("lake")))
+    lake_care.merge_log(order_log(data_dir).read(spark), lake)
     return lake.read().select("event_id", "event_ts", "event_date", "order_id", "total_revenue", "origin")
 
 

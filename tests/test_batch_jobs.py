@@ -28,7 +28,7 @@ from ordermill.plans.hourly import HourlyJob, validate_partition
 from ordermill.plans.live_table import changed_totals, upsert_totals
 from ordermill.plans.marts import add_orders_and_refresh, rebuild_marts
 from ordermill.plans.monitoring import COMMITTED_OFFSETS, publish_offsets
-from ordermill.sources.folders import FolderStore, FolderTable
+from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_newest_partition
 from tests import awkward
 from tests.builders import DAY_SECONDS, HOUR_SECONDS, at, bronze, log_of, order, shipment, stored, table
@@ -108,13 +108,42 @@ def test_adding_the_same_orders_to_the_live_table_twice_counts_them_once(spark,
     assert_rows(live.read().select("window_start", "order_count"), [(at(0), 1), (at(60), 2), (at(120), 1)])
 
 
-def test_merging_a_log_again_changes_no_stored_order(spark, store):
+def test_a_merge_rewrites_only_dates_with_repeats_and_can_be_repeated(spark, store):
     lake = store.table(BRONZE_ORDERS)
-    lake.replace(bronze(spark, stored("a"), stored("a")))
+    lake.replace(bronze(spark, stored("old", -DAY_SECONDS), stored("a"), stored("a")))
+    untouched = lake.read(["2026-03-21"]).inputFiles()
     log = table(spark, ORDER_LOG, log_of(order("a", 5), order("b", 1), order("b", 2), order("c", units_sold=-1)))
+    files = []
     for _ in range(2):
-        lake_care.merge_log(lake.read(), log, lake)
-        assert_rows(lake.read(), [stored("a"), stored("b", 1)])
+        lake_care.merge_log(log, lake)
+        assert_rows(lake.read(), [stored("old", -DAY_SECONDS), stored("a"), stored("b", 1)])
+        files.append(set(lake.read().inputFiles()))
+    assert files[0] == files[1] > set(untouched)
+
+
+def test_compaction_leaves_compact_dates_alone(spark, store):
+    lake = store.table(BRONZE_ORDERS)
+    for row in (stored("old", -DAY_SECONDS), stored("a"), stored("b")):
+        lake.append(bronze(spark, row))
+    untouched = lake.read(["2026-03-21"]).inputFiles()
+    assert_rows(lake_care.compact(lake), [(date(2026, 3, 21), 1, 1), (date(2026, 3, 22), 2, 1)])
+    version = lake.version()
+    assert_rows(lake_care.compact(lake), [(date(2026, 3, 21), 1, 1), (date(2026, 3, 22), 1, 1)])
+    assert lake.version() == version and lake.read(["2026-03-21"]).inputFiles() == untouched
+
+
+def test_a_compacted_copy_serves_only_the_dates_that_have_not_grown_since(spark, store, tmp_path):
+    rows = [stored("a", -DAY_SECONDS), stored("b", -DAY_SECONDS), stored("c"), stored("d")]
+    copy = lake_care.CompactedCopy(f"{tmp_path}/lake", store)
+    for row in rows:
+        bronze(spark, row).write.partitionBy("event_date").parquet(copy.path, "append")
+        if row["event_id"] == "c":
+            assert_rows(copy.refresh(), [(date(2026, 3, 21), 2, 1), (date(2026, 3, 22), 1, 1)])
+    assert_rows(copy.read(), rows)
+    assert sum(store.root in file for file in copy.read().inputFiles()) == 1
+    assert_rows(copy.refresh(), [(date(2026, 3, 22), 2, 1)])
+    assert_rows(copy.refresh(), [])
+    assert_rows(copy.read(), rows)
 
 
 def test_compaction_splits_a_large_date_and_keeps_every_row(spark, store):
@@ -122,35 +151,38 @@ def test_compaction_splits_a_large_date_and_keeps_every_row(spark, store):
     lake = store.table(BRONZE_ORDERS)
     lake.replace(bronze(spark, *rows).repartition(12))
     size = sum(file.stat().st_size for file in Path(lake.path).rglob("*.parquet"))
-    (counts,) = records(lake_care.compact(lake.read(), lake, file_bytes=size // 2 + 1))
+    (counts,) = records(lake_care.compact(lake, file_bytes=size // 2 + 1))
     assert counts["files_before"] == 12 and counts["files_after"] <= 2
     assert_rows(lake.read(), rows)
 
 
 def test_a_compaction_that_changes_a_row_is_not_published(spark, store, monkeypatch):
     lake = store.table(BRONZE_ORDERS)
-    lake.replace(bronze(spark, stored()))
-    stage = lake.stage
-    monkeypatch.setattr(lake, "stage", lambda rows: stage(rows.withColumn("country", F.lit("Chad"))))
+    for _ in range(2):
+        lake.append(bronze(spark, stored()))
+    stage = lake.stage_days
+    monkeypatch.setattr(lake, "stage_days", lambda rows: stage(rows.withColumn("country", F.lit("Chad"))))
     with pytest.raises(ChecksFailed):
-        lake_care.compact(lake.read(), lake)
-    assert_rows(lake.read(), [stored()])
+        lake_care.compact(lake)
+    assert_rows(lake.read(), [stored()] * 2)
 
 
 def test_an_export_replaces_the_warehouse_and_keeps_other_run_dates(spark, store, tmp_path):
     warehouse, no_facts = FolderStore(spark, f"{tmp_path}/warehouse"), FULFILLMENT_FACTS.empty(spark)
-    for day, items in ((21, ["Tents"]), (22, ["Ropes", "Pegs", "Poles"])):
+    for day, items in ((21, ["Tents"]), (22, ["Ropes"]), (22, ["Ropes", "Pegs", "Poles"])):
         rebuild_marts(bronze(spark, *(stored(item, item_type=item) for item in items)), no_facts, store)
         export.export_marts(spark, store, str(tmp_path), warehouse, date(2026, 3, day), rows_per_file=1)
-    export.export_marts(spark, store, str(tmp_path), warehouse, date(2026, 3, 22), rows_per_file=1)
 
     def exported(day):
-        return FolderTable(spark, f"{tmp_path}/marts_export/top_items/2026-03-{day}", export.exported(TOP_ITEMS)).read()
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/marts_export/top_items/2026-03-{day}")
 
-    loaded = warehouse.table(export.exported(TOP_ITEMS)).read()
-    assert_rows(loaded, [("2026-03-22", item, 1, 4, Decimal("10.00"), Decimal("4.00")) for item in items])
-    assert exported(21).count() == 1
-    assert len(exported(22).inputFiles()) == 3
+    files = set(exported(22).inputFiles())
+    export.export_marts(spark, store, str(tmp_path), warehouse, date(2026, 3, 22), rows_per_file=1)
+    assert set(exported(22).inputFiles()) == files and len(files) == 3
+    assert exported(22).columns == list(TOP_ITEMS.columns)
+    for rows in (exported(22), warehouse.table(export.exported(TOP_ITEMS)).read()):
+        assert_rows(rows, [("2026-03-22", item, 1, 4, Decimal("10.00"), Decimal("4.00")) for item in items])
+    assert_rows(exported(21).select("item_type"), [("Tents",)])
 
 
 def test_a_snapshot_replaces_whatever_the_target_held(spark, store, tmp_path):
