@@ -5,11 +5,15 @@ Jobs see ``log_offset``, ``log_partition``, ``log_ts``, ``msg_key`` and ``msg_va
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections import Counter
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,8 +21,8 @@ from ordermill.model.tables import ORDER_LOG, TableSpec
 from ordermill.sources.datasets import read_parquet, stream_parquet
 from ordermill.sources.filesystem import Folder
 
-# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
+# In this subfolder of a log, each publisher notes the offsets that it takes, in a folder with the next free number.
+_CLAIMS = "_claims"
 
 
 class Log(Protocol):
@@ -47,6 +51,7 @@ class FileLog:
     topic: str
     spec: TableSpec = ORDER_LOG
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 6
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, self.spec)
@@ -55,19 +60,50 @@ class FileLog:
         return stream_parquet(spark, self.path, self.spec, **self.options)
 
     def publish(self, messages: DataFrame) -> None:
-        """Each writing task opens a partition of its own, so offsets are gapless without a shuffle."""
-        spark = messages.sparkSession
-        first_free = 0
-        if Folder(spark, self.path).exists():
-            first_free = self.read(spark).agg(F.max("log_partition") + 1).first()[0] or 0
-        records = messages.withColumns(
-            {
-                "log_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,
-                "log_partition": F.spark_partition_id() + first_free,
-                "log_ts": F.current_timestamp(),
-            }
+        """Equal keys go to the same partition, and each partition's offsets go on without a gap.
+
+        A partition is numbered in slices, so one key with most of the messages is still written by many tasks.
+        ``messages`` is read twice and must give the same rows both times. They are logged in no particular order.
+        """
+        spark, place = messages.sparkSession, ["log_partition", "slice"]
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = messages.withColumns(
+            {"log_partition": F.pmod(F.hash("msg_key"), self.partitions), "slice": F.pmod(F.hash("msg_value"), slices)}
         )
-        self.spec.conform(records).write.mode("append").parquet(self.path)
+        sizes, starts = Counter(), [0] * (self.partitions * slices)
+        for partition, part, count in sorted(dealt.groupBy(place).count().collect()):
+            starts[partition * slices + part] = sizes[partition]
+            sizes[partition] += count
+        first = self._claim(spark, sizes)
+        starts = [first[index // slices] + start for index, start in enumerate(starts)]
+        start = F.from_json(F.lit(json.dumps(starts)), "array<long>")[F.col("log_partition") * slices + F.col("slice")]
+        offset = start + F.row_number().over(Window.partitionBy(place).orderBy("slice")) - 1
+        records = dealt.withColumns({"log_offset": offset, "log_ts": F.current_timestamp()})
+        # Spark's own append shares one temporary folder between all writers, so each publisher writes to its own.
+        root, draft = Folder(spark, self.path), f"{_CLAIMS}/records-{uuid.uuid4().hex}"
+        self.spec.conform(records).write.parquet(f"{self.path}/{draft}")
+        for name in root.names(draft):
+            if name.endswith(".parquet"):
+                root.rename(f"{draft}/{name}", name)
+        root.remove_own(draft)
+
+    def _claim(self, spark: SparkSession, sizes: Counter[int]) -> Counter[int]:
+        """Take ``sizes`` offsets of each partition, and return the first ones. No two publishers get the same."""
+        claims = Folder(spark, f"{self.path}/{_CLAIMS}")
+        claims.create()
+        while True:
+            if last := max((int(name) for name in claims.names() if name.isdigit()), default=0):
+                ends = json.loads(claims.read_text(f"{last}/claim.json"))["ends"]
+            else:
+                ends = self.read(spark).groupBy("log_partition").agg(F.max("log_offset") + 1).collect()
+            first, draft = Counter(dict(ends)), f"draft-{uuid.uuid4().hex}"
+            claim = json.dumps({"by": draft, "ends": list((first + sizes).items())})
+            claims.write_text(f"{draft}/claim.json", claim)
+            with suppress(FileExistsError):
+                claims.rename(draft, str(last + 1))
+                # If another publisher was a moment quicker, the draft has ended up inside its folder.
+                if claims.read_text(f"{last + 1}/claim.json") == claim:
+                    return first
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         return self.spec.conform(records).writeStream.format("parquet").option("path", self.path)

@@ -10,14 +10,15 @@ from math import isfinite
 from pyspark import TaskContext
 
 from ordermill.model.events import DATE_FIELDS, ORDER_EVENT
-from ordermill.model.tables import ORDER_CSV_LINES
+from ordermill.model.tables import ORDER_CSV_LINES, ORDER_LOG
 from ordermill.operators.csv_orders import CSV_TITLES
 from ordermill.plans.publishing import publish_csv
 from ordermill.queries.ingest import csv_load_report, publish_csv_orders
+from ordermill.session import concurrently
 from ordermill.sources.listings import read_csv_lines
 from ordermill.sources.logs import FileLog
 from tests import awkward
-from tests.builders import frame, rows_of, table
+from tests.builders import deliver, frame, record, rows_of, table
 from tests.compare import assert_rows, records
 
 
@@ -30,7 +31,7 @@ def typed(name, text):
     elif kind == "string":
         return text
     elif kind == "double":
-        if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text) and isfinite(float(text)):
+        if re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text) and isfinite(float(text)):
             return float(text)
     elif re.fullmatch(r" *[+-]?[0-9]+ *", text):
         bound = 2**31 if kind == "int" else 2**63
@@ -97,6 +98,21 @@ def test_publishing_twice_appends_new_events_and_keeps_refused_lines_aside(spark
     assert len({r["msg_value"] for r in logged}) == 2 * result.sent_rows
 
 
+def numbered_messages(spark, start, stop):
+    """A third of them have the same key."""
+    numbers = spark.range(start, stop, numPartitions=3)
+    return numbers.selectExpr("binary(string(IF(id % 3 = 0, 0, id))) msg_key", "binary(string(id)) msg_value")
+
+
+def assert_logged_once_by_key_without_gaps(logged, count):
+    assert sorted(int(row["msg_value"]) for row in logged) == list(range(count))
+    assert len({(row["msg_key"], row["log_partition"]) for row in logged}) == len({row["msg_key"] for row in logged})
+    offsets = defaultdict(list)
+    for row in logged:
+        offsets[row["log_partition"]].append(row["log_offset"])
+    assert len(offsets) > 1 and all(sorted(taken) == list(range(len(taken))) for taken in offsets.values())
+
+
 def test_tasks_that_die_halfway_through_sending_neither_lose_nor_repeat_a_message(spark, tmp_path):
     def die_once(batches):
         for number, batch in enumerate(batches):
@@ -104,11 +120,22 @@ def test_tasks_that_die_halfway_through_sending_neither_lose_nor_repeat_a_messag
                 raise ConnectionError("executor lost")
             yield batch
 
-    messages = spark.range(45_000, numPartitions=3).selectExpr("binary(string(id)) msg_key", "binary('') msg_value")
+    messages = numbered_messages(spark, 0, 45_000)
     log = FileLog(f"{tmp_path}/log", "orders")
     log.publish(messages.mapInArrow(die_once, messages.schema))
-    expected = ((n // 15_000, n % 15_000, str(n).encode()) for n in range(45_000))
-    assert_rows(log.read(spark).select("log_partition", "log_offset", "msg_key"), expected)
+    assert_logged_once_by_key_without_gaps(records(log.read(spark)), 45_000)
+
+
+def test_publishers_that_run_at_once_get_offsets_of_their_own(spark, tmp_path):
+    log = FileLog(f"{tmp_path}/log", "orders")
+    concurrently(spark, lambda n: log.publish(numbered_messages(spark, 100 * n, 100 * n + 100)), range(4))
+    assert_logged_once_by_key_without_gaps(records(log.read(spark)), 400)
+
+
+def test_a_log_that_was_filled_elsewhere_is_continued(spark, tmp_path):
+    log = FileLog(deliver(tmp_path, ORDER_LOG, [record(b"old", offset=41)]), "orders", partitions=1)
+    log.publish(numbered_messages(spark, 0, 2))
+    assert_rows(log.read(spark).select("log_offset"), [(41,), (42,), (43,)])
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
