@@ -12,37 +12,56 @@ import signal
 import threading
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from contextlib import nullcontext
+from datetime import datetime, timedelta, timezone
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from ordermill import queries
 from ordermill.installation import Installation
-from ordermill.model.tables import BATCH_PROGRESS, BRONZE_ORDERS
+from ordermill.model.tables import BATCH_PROGRESS
 from ordermill.operators.batch_health import hourly_latency
 from ordermill.operators.expectations import ChecksFailed
+from ordermill.operators.lag import throughput
 from ordermill.operators.lake_audit import file_findings
 from ordermill.operators.live import minute_totals
-from ordermill.plans import dashboard, drills, export, lake_care, monitoring, publishing, recovery
+from ordermill.plans import dashboard, drills, export, monitoring, publishing, recovery
+from ordermill.plans.catch_up import CatchUp
 from ordermill.plans.hourly import HourlyJob
+from ordermill.plans.lag_monitor import LagMonitor
+from ordermill.plans.traffic import Traffic, tally
 from ordermill.session import build_session
 from ordermill.sources import listings
-from ordermill.sources.folders import FolderStore, FolderTable
+from ordermill.sources.filesystem import Folder
+from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_lake, read_newest_partition
-from ordermill.streaming.orders_job import OrdersJob
+from ordermill.sources.workspace import scratch_room
 from ordermill.streaming.progress import HealthRecorder
 from ordermill.streaming.runtime import OutputsFailed
 
 logger = logging.getLogger(__name__)
 
-ROWS_SHOWN = 40
+# Printed rows are aligned, under their column names, in pages of this many.
+PAGE_ROWS = 100
 
 Arguments = argparse.Namespace
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(ROWS_SHOWN, truncate=60)
+def _show(args: Arguments, title: str, rows: DataFrame) -> None:
+    """Print a table, all of it unless ``--rows`` says otherwise, or save it in a subfolder of ``--output``."""
+    if args.output:
+        rows.write.parquet(args.output if args.command == "query" else f"{args.output}/{'_'.join(title.lower().split())}")
+        return
+    print(f"\n{title}")
+    texts = (rows.limit(args.rows) if args.rows else rows).selectExpr(*(f"string(`{name}`)" for name in rows.columns))
+    page = ()
+    for page in batched(texts.toLocalIterator(), PAGE_ROWS):
+        lines = [rows.columns, *(["NULL" if cell is None else cell for cell in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        print(*("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines), sep="\n")
+    if not page:
+        print("No data yet.")
 
 
 def publish(site: Installation, args: Arguments) -> None:
@@ -59,16 +78,16 @@ def republish(site: Installation, _: Arguments) -> None:
 
 def send_drill(site: Installation, args: Arguments) -> None:
     """Publish the orders in CSV files as test traffic: some spoiled, each followed by a shipment."""
-    drill = drills.TrafficDrill(args.one_in or None, site.gate().schemas[0], site.shipment_schema())
-    lines = listings.read_csv_lines(site.spark, args.csv)
-    _show("Sent", drill.send(lines, site.log("orders"), site.log("shipments"), uuid.uuid4().hex, args.as_of))
+    delays = (timedelta(seconds=seconds) for seconds in args.delays)
+    schemas = site.gate().schemas[0], site.shipment_schema()
+    traffic = Traffic(args.as_of, args.rate, args.passes, args.fault_rate, *delays, *schemas)
+    lines, logs = listings.read_csv_lines(site.spark, args.csv), (site.log("orders"), site.log("shipments"))
+    _show(args, "Sent", tally(traffic.send(lines, *logs, site.folders("refused"), uuid.uuid4().hex)))
 
 
 def stream(site: Installation, args: Arguments) -> None:
     """Keep bronze, dead letters, the live table and fulfillment facts current from the logs."""
-    logs = site.log("orders"), site.log("shipments")
-    job = OrdersJob(site.spark, *logs, site.places(), site.gate(), site.shipment_schema())
-    health = HealthRecorder(site.folders("monitoring").table(BATCH_PROGRESS), site.site)
+    job, health = site.job(), HealthRecorder(site.folders("monitoring").table(BATCH_PROGRESS), site.site)
     if args.once:
         job.drain(health)
         return
@@ -80,17 +99,17 @@ def stream(site: Installation, args: Arguments) -> None:
 
 def hourly(site: Installation, args: Arguments) -> None:
     """Validate the newest day of bronze, then rebuild, test and publish the marts."""
-    places, recovered = site.places(), site.folders("recovery").table(recovery.RECOVERED_ORDERS)
-    job = HourlyJob(site.spark, places.bronze, places.facts, site.store("serving"), site.folders("reports"), recovered)
+    places, stores = site.places(), (site.store("serving"), site.folders("reports"))
+    job = HourlyJob(site.spark, places.bronze, places.facts, *stores, site.compacted_bronze())
     verdict = job.run(args.as_of)
-    _show("Marts", verdict.report)
+    _show(args, "Marts", verdict.report)
     verdict.raise_if_failed()
 
 
-def negative_control(site: Installation, _: Arguments) -> None:
+def negative_control(site: Installation, args: Arguments) -> None:
     """Prove that validation notices two spoiled events in a copy of the newest day."""
     newest = read_newest_partition(site.spark, site.places().bronze)
-    _show("Rules that noticed", drills.negative_control(newest, site.folders("reports")))
+    _show(args, "Rules that noticed", drills.negative_control(newest, site.folders("reports")))
 
 
 def export_marts(site: Installation, args: Arguments) -> None:
@@ -101,40 +120,52 @@ def export_marts(site: Installation, args: Arguments) -> None:
 def sync_snapshot(site: Installation, args: Arguments) -> None:
     """Copy the marts and the last day of the live table to the snapshot store."""
     export.sync_snapshot(site.spark, site.store("serving"), site.store("snapshot"), args.as_of)
-    _show("Snapshot", export.store_totals(site.store("snapshot")))
+    _show(args, "Snapshot", export.store_totals(site.store("snapshot")))
 
 
 def show_dashboard(site: Installation, args: Arguments) -> None:
-    """Print the dashboard's panels from the serving store."""
+    """Print the dashboard's panels and the marts' tables from the serving store."""
     store = site.store("serving")
-    for title, rows in (dashboard.live_panels(store, args.as_of) | dashboard.mart_panels(store)).items():
-        _show(title, rows)
+    views = dashboard.live_panels(store, args.as_of) | dashboard.mart_panels(store) | dashboard.mart_tables(store)
+    for title, rows in views.items():
+        _show(args, title, rows)
+
 
+def report_offsets(site: Installation, args: Arguments) -> None:
+    """Publish the streaming job's saved offsets to the monitoring tables, and print each output's lag."""
+    store = site.folders("monitoring")
+    if Folder(site.spark, f"{site.places().checkpoints}/*/offsets").matches_any():
+        files = listings.read_checkpoint_files(site.spark, site.places().checkpoints, site.site)
+        monitoring.publish_offsets(files, store.table(monitoring.COMMITTED_OFFSETS))
+    monitor = LagMonitor(site.job(), store)
+    monitor.measure(args.as_of)
+    _show(args, "Lag", monitor.current_lag())
 
-def report_offsets(site: Installation, _: Arguments) -> None:
-    """Publish the streaming job's saved offsets to the monitoring table."""
-    files = listings.read_checkpoint_files(site.spark, site.places().checkpoints, site.site)
-    moved = monitoring.publish_offsets(files, site.folders("monitoring").table(monitoring.COMMITTED_OFFSETS))
-    logger.info("%d offsets have moved", moved)
 
+def show_throughput(site: Installation, args: Arguments) -> None:
+    """Sample the ends of both logs, and print their messages per second for each minute."""
+    samples = site.folders("monitoring").table(monitoring.LOG_SAMPLES)
+    monitoring.sample_logs(site.spark, (site.log("orders"), site.log("shipments")), site.site, samples)
+    _show(args, "Throughput", throughput(samples.read()).orderBy("minute_start", "topic", ascending=[False, True]))
 
-def show_health(site: Installation, _: Arguments) -> None:
+
+def show_health(site: Installation, args: Arguments) -> None:
     """Print the streaming job's latency, speed, state and late drops per hour."""
     progress = site.folders("monitoring").table(BATCH_PROGRESS).read()
-    _show("Health", hourly_latency(progress).orderBy("hour_start", "query_name", ascending=[False, True]))
+    _show(args, "Health", hourly_latency(progress).orderBy("hour_start", "query_name", ascending=[False, True]))
 
 
-def audit_lake(site: Installation, _: Arguments) -> None:
+def audit_lake(site: Installation, args: Arguments) -> None:
     """Report the files of bronze that a crash left behind, cut short or lost."""
     lake = site.places().bronze
-    findings = file_findings(listings.read_lake_files(site.spark, lake), listings.read_commit_log(site.spark, lake))
-    _show("Findings", site.folders("reports").save("lake_findings", findings))
+    files, commits = listings.read_lake_files(site.spark, lake), listings.read_commit_log(site.spark, lake)
+    findings = file_findings(files, commits, Folder(site.spark, lake).file_system())
+    _show(args, "Findings", site.folders("reports").save("lake_findings", findings))
 
 
 def compact(site: Installation, args: Arguments) -> None:
-    """Copy bronze into a lake of few large files."""
-    target = FolderTable(site.spark, args.target, BRONZE_ORDERS)
-    _show("Files", lake_care.compact(read_lake(site.spark, site.places().bronze), target))
+    """Copy the changed dates of bronze into few large files, from which the hourly job then reads them."""
+    _show(args, "Files", site.compacted_bronze().refresh())
 
 
 def backfill_live(site: Installation, _: Arguments) -> None:
@@ -147,12 +178,15 @@ def rebuild(site: Installation, args: Arguments) -> None:
     """Rebuild a lake and its marts from the raw logs."""
     logs, target = (site.log("orders"), site.log("shipments")), FolderStore(site.spark, args.target)
     recovery.rebuild_from_logs(*logs, target, site.gate(), site.shipment_schema())
-    _show("Rebuilt", recovery.regional_summary(target))
+    _show(args, "Rebuilt", recovery.regional_summary(target))
 
 
-def replay_dead_letters(site: Installation, _: Arguments) -> None:
-    """Recover the dead letters that pass under the schemas and limits now configured, for the marts."""
-    recovery.replay_dead_letters(site.log("dead_letters").read(site.spark), site.folders("recovery"), site.gate())
+def replay_dead_letters(site: Installation, args: Arguments) -> None:
+    """Bring the dead letters that pass the configured gate into every table, while the streaming job is stopped."""
+    catch_up = CatchUp(site.job(), site.store("serving"), site.folders("recovery"))
+    verdict = catch_up.run(site.gate())
+    _show(args, "Recovered", catch_up.summary())
+    verdict.raise_if_failed()
 
 
 def _utc_time(text: str) -> datetime:
@@ -167,9 +201,14 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--rows", type=int, help="print only this many rows of each table (default: all)")
+    common.add_argument("--output", help="save the tables as Parquet in this new folder instead of printing them")
+    common.add_argument("--clean-up", action="store_true", help="remove this run's intermediate tables at its end")
 
     def job(run: Callable[[Installation, Arguments], None], timed: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
+        name, summary = run.__name__.replace("_", "-"), _summary(run)
+        command = commands.add_parser(name, parents=[common], help=summary, description=summary)
         command.set_defaults(run=run)
         command.add_argument("--config", required=True, help="the installation's TOML file")
         if timed:
@@ -180,22 +219,24 @@ def _parser() -> argparse.ArgumentParser:
     job(publish, timed=True).add_argument("csv", help="a CSV file, or a folder of them")
     drill = job(send_drill, timed=True)
     drill.add_argument("csv", help="a CSV file, or a folder of them")
-    drill.add_argument("--one-in", type=int, default=drills.FAULT_ODDS, help="spoil one order in so many; 0 for none")
+    drill.add_argument("--fault-rate", type=float, default=Traffic.fault_rate, help="the share to spoil, from 0 to 1")
+    drill.add_argument("--rate", type=float, default=Traffic.sends_per_second, help="orders per second and file")
+    drill.add_argument("--passes", type=int, default=Traffic.passes, help="how often each file is sent")
+    delays = [delay.total_seconds() for delay in (Traffic.min_delay, Traffic.max_delay)]
+    drill.add_argument("--delays", type=float, nargs=2, default=delays, help="least and most seconds to a shipment")
     job(stream).add_argument("--once", action="store_true", help="stop when the backlog is done")
-    for run in (hourly, export_marts, sync_snapshot, show_dashboard):
+    for run in (hourly, export_marts, sync_snapshot, show_dashboard, report_offsets):
         job(run, timed=True)
-    for run in (report_offsets, show_health, audit_lake, negative_control):
+    for run in (show_health, show_throughput, audit_lake, negative_control):
         job(run)
-    for run in (backfill_live, replay_dead_letters, republish):
+    for run in (compact, backfill_live, replay_dead_letters, republish):
         job(run)
-    for run in (compact, rebuild):
-        job(run).add_argument("target", help="the folder to write to")
+    job(rebuild).add_argument("target", help="the folder to write to")
 
     commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query.")
+    query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
     query.add_argument("name", choices=queries.catalog(), metavar="name")
     query.add_argument("data", help="a folder with one <table>.parquet per input table")
-    query.add_argument("--output", help="write the result to this new folder instead of printing it")
     return parser
 
 
@@ -211,12 +252,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     spark = build_session(f"ordermill {args.command}")
     try:
-        if args.command != "query":
-            args.run(Installation.load(spark, args.config), args)
-        elif args.output:
-            queries.catalog()[args.name](spark, args.data).write.parquet(args.output)
-        else:
-            _show(args.name, queries.catalog()[args.name](spark, args.data))
+        with scratch_room(spark) if args.clean_up else nullcontext():
+            if args.command == "query":
+                _show(args, args.name, queries.catalog()[args.name](spark, args.data))
+            else:
+                args.run(Installation.load(spark, args.config), args)
     except (ChecksFailed, FileNotFoundError, OutputsFailed) as failure:
         logger.error("%s failed: %s", args.command, failure)
         return 1

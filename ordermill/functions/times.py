@@ -44,6 +44,11 @@ def format_utc(ts: Column | str) -> Column:
     return wall_clock.cast("string")
 
 
+def format_iso(ts: Column | str) -> Column:
+    """The text that :func:`readable_time` reads as ``ts``."""
+    return F.concat(F.replace(format_utc(ts), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def micros(span: timedelta) -> int:
     return span // MICROSECOND
 

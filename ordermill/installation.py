@@ -27,13 +27,14 @@ from ordermill.model.events import (
 )
 from ordermill.model.tables import DEAD_LETTERS, LIVE_METRICS, ORDER_LOG, SHIPMENT_LOG
 from ordermill.operators.gate import Gate
+from ordermill.plans.lake_care import CompactedCopy
 from ordermill.sources.catalog import CatalogStore
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.jdbc import JdbcStore
 from ordermill.sources.logs import FileLog, KafkaLog, Log
 from ordermill.sources.stores import Store
-from ordermill.streaming.orders_job import JobPlaces
+from ordermill.streaming.orders_job import JobPlaces, OrdersJob
 
 # Each log's default topic and its layout.
 _LOGS = {
@@ -66,6 +67,7 @@ class Installation:
     spark: SparkSession
     root: str
     site: str = "main"
+    join_lanes: int = 1
     logs: Mapping[str, Section] = field(default_factory=dict, repr=False)
     stores: Mapping[str, Section] = field(default_factory=dict, repr=False)
     schemas: Section = field(default_factory=dict)
@@ -110,6 +112,13 @@ class Installation:
         live = self.store("serving").table(LIVE_METRICS)
         return replace(JobPlaces.under(self.spark, self.root), dead_letters=self.log("dead_letters"), live=live)
 
+    def job(self) -> OrdersJob:
+        logs = self.log("orders"), self.log("shipments")
+        return OrdersJob(self.spark, *logs, self.places(), self.gate(), self.shipment_schema(), self.join_lanes)
+
+    def compacted_bronze(self) -> CompactedCopy:
+        return CompactedCopy(self.places().bronze, self.folders("compacted"))
+
     def gate(self) -> Gate:
         accepted = tuple(map(_event_schema, self.schemas.get("orders", ())))
         return Gate(schemas=accepted or (ORDER_EVENT,), **self.limits)

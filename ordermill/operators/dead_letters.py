@@ -5,6 +5,8 @@ Letters are delivered at least once, so readers count source records, not letter
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,16 @@ from ordermill.functions.columns import any_null, once
 from ordermill.functions.frames import key_text
 from ordermill.functions.json_text import read_object
 from ordermill.functions.times import format_utc, parse_utc, utc_date
+from ordermill.model.tables import BRONZE_ORDERS
 from ordermill.operators.gate import DEFAULT_GATE, Gate, outcome
 
 SOURCE_RECORD = ("source_topic", "source_partition", "source_offset")
 UNREADABLE = "unreadable_envelope"
 
+RECOVERED_ORDERS = BRONZE_ORDERS.extended(
+    "recovered_orders", source_topic="string", source_partition="int", source_offset="bigint"
+)
+
 # The fields of an envelope, as JSON types. The last is absent for a record without a value.
 ENVELOPE_FIELDS = {
     "dlq_reason": "string",
@@ -67,12 +74,13 @@ def open_envelopes(letters: DataFrame) -> DataFrame:
     )
 
 
-def first_letters(opened: DataFrame, *columns: str) -> DataFrame:
+def first_letters(opened: DataFrame, *columns: str, first_by: Sequence[str] = ()) -> DataFrame:
     """Per source record: the given columns of its earliest letter, and its number of ``letters``.
 
-    Unreadable envelopes, unless filtered out before, form one more row with a null source.
+    The columns ``first_by`` decide before the time does. Unreadable envelopes, unless filtered out before, form
+    one more row with a null source.
     """
-    order = ("failed_at", "log_partition", "log_offset")
+    order = (*first_by, "failed_at", "log_partition", "log_offset")
     first = F.min(F.struct(*order, *(name for name in columns if name not in order)))
     return (
         opened.groupBy(*SOURCE_RECORD)
@@ -88,9 +96,10 @@ def original_bytes() -> Column:
     return F.when(proper, F.unbase64(text))
 
 
-def judge_again(opened: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
+def judge_again(opened: DataFrame, gate: Gate = DEFAULT_GATE, first_by: Sequence[str] = ()) -> DataFrame:
     """Each source record with its ``stored_reason``, put through ``gate`` once more."""
-    firsts = first_letters(opened.where("readable"), "log_partition", "log_offset", "dlq_reason", "raw_value_base64")
+    kept = ("log_partition", "log_offset", "dlq_reason", "raw_value_base64")
+    firsts = first_letters(opened.where("readable"), *kept, first_by=first_by)
     records = firsts.withColumnRenamed("dlq_reason", "stored_reason").withColumn("msg_value", once(original_bytes()))
     return gate.judge_log(records)
 

@@ -48,17 +48,23 @@ class Verdict:
             raise ChecksFailed(", ".join(self.failed))
 
 
-def bronze_suite(known_labels: Mapping[str, tuple[str, ...]] = KNOWN_LABELS) -> Suite:
-    """The rules for stored orders. NaN counts as missing; a missing value breaks only ``not_null``."""
-    suite = {"row_count": "IF(count(*) = 0, 1L, 0L)"}
+def row_rules(known_labels: Mapping[str, tuple[str, ...]] = KNOWN_LABELS) -> dict[str, Column]:
+    """When a stored order breaks each rule. NaN counts as missing; a missing value breaks only ``not_null``."""
+    rules = {}
     for name in REQUIRED_FIELDS:
         not_a_number = f" OR isnan({name})" if name in QUANTITY_FIELDS else ""
-        suite[f"not_null:{name}"] = f"count_if({name} IS NULL{not_a_number})"
+        rules[f"not_null:{name}"] = f"{name} IS NULL{not_a_number}"
     for name in QUANTITY_FIELDS:
-        suite[f"non_negative:{name}"] = f"count_if({name} < 0)"
-    suite["date_order"] = "count_if(ship_date < order_date OR isnull(ship_date) != isnull(order_date))"
-    in_sets = {f"in_set:{name}": F.count_if(~F.col(name).isin(*labels)) for name, labels in known_labels.items()}
-    return {name: F.expr(failures) for name, failures in suite.items()} | in_sets
+        rules[f"non_negative:{name}"] = f"{name} < 0"
+    rules["date_order"] = "ship_date < order_date OR isnull(ship_date) != isnull(order_date)"
+    in_sets = {f"in_set:{name}": ~F.col(name).isin(*labels) for name, labels in known_labels.items()}
+    return {name: F.expr(broken) for name, broken in rules.items()} | in_sets
+
+
+def bronze_suite(known_labels: Mapping[str, tuple[str, ...]] = KNOWN_LABELS) -> Suite:
+    """The rules for stored orders, and that there is any."""
+    counts = {name: F.count_if(broken) for name, broken in row_rules(known_labels).items()}
+    return {"row_count": F.expr("IF(count(*) = 0, 1L, 0L)")} | counts
 
 
 def freshness_rule(as_of: datetime, max_age: timedelta = MAX_AGE) -> Suite:

@@ -1,17 +1,18 @@
 """Known faults and known delays for drills, which prove that the checks downstream notice what they should.
 
-Every choice is drawn from the event id, so a drill gives the same events on every run and every retry.
+Every choice is drawn from a hash, so a drill gives the same events on every run and every retry.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import derived_uuid, once, stable_hash
-from ordermill.functions.times import format_utc
+from ordermill.functions.times import format_iso
 from ordermill.model.events import ORDER_EVENT, QUANTITY_FIELDS, EventSchema
 from ordermill.operators.events import with_message
 
@@ -36,25 +37,37 @@ REVENUE_MISMATCH_FACTOR = 5
 _MILLISECOND = timedelta(milliseconds=1)
 
 
-def _pick(choices: tuple, after: int) -> Column:
-    """One of ``choices``, by the digit of the event's draw that follows the first ``after`` outcomes."""
-    return F.lit(list(choices))[F.expr(f"int(_draw div {after} % {len(choices)})")]
+class FaultDraw(NamedTuple):
+    """Whether an event is spoiled, and whole numbers whose remainders pick the variant, field and header damage."""
 
+    spoiled: Column
+    variant: Column
+    field: Column
+    damage: Column
 
-def send_with_faults(
-    events: DataFrame, one_in: int | None = FAULT_ODDS, schema: EventSchema = ORDER_EVENT
-) -> DataFrame:
-    """Frame order events, spoiling about one in ``one_in`` of them, or none if that is ``None``.
+
+def one_in(odds: int = FAULT_ODDS) -> FaultDraw:
+    """Spoil about one in ``odds`` events. Each choice is the next digit of the event id's hash."""
+    draw, variants = stable_hash("event_id"), len(FAULT_VARIANTS)
+    digits = (F.floor(draw / (odds * earlier)) for earlier in (1, variants, variants * len(QUANTITY_FIELDS)))
+    return FaultDraw(draw % odds == 0, *digits)
+
+
+def _pick(choices: tuple, number: str) -> Column:
+    return F.lit(list(choices))[F.expr(f"int(_draw.{number} % {len(choices)})")]
+
+
+def send_with_faults(events: DataFrame, draw: FaultDraw, schema: EventSchema = ORDER_EVENT) -> DataFrame:
+    """Frame order events, spoiling those that ``draw`` chooses.
 
     Adds ``msg_key``, ``msg_value``, the ``variant``, and whether it was ``effective``: swapping equal
     dates or negating zero changes nothing. A fault touches only its own fields, or only the header.
     """
-    odds, variants = one_in or 1, len(FAULT_VARIANTS)
-    chosen = F.lit(one_in is not None) & (F.col("_draw") % odds == 0)
-    drawn = events.withColumn("_draw", once(stable_hash("event_id"))).withColumns(
+    numbers = F.struct(*(number.alias(name) for name, number in draw._asdict().items()))
+    drawn = events.withColumn("_draw", once(numbers)).withColumns(
         {
-            "variant": F.when(chosen, _pick(FAULT_VARIANTS, odds)).otherwise(NO_FAULT),
-            "_field": _pick(QUANTITY_FIELDS, odds * variants),
+            "variant": F.when(F.col("_draw.spoiled"), _pick(FAULT_VARIANTS, "variant")).otherwise(NO_FAULT),
+            "_field": _pick(QUANTITY_FIELDS, "field"),
         }
     )
 
@@ -66,7 +79,7 @@ def send_with_faults(
     }
     for name in QUANTITY_FIELDS:
         aimed = F.when(F.col("_field") == name, variant)
-        negated = F.when(aimed == "negative_numeric", -F.abs(name))
+        negated = F.when((aimed == "negative_numeric") & (F.col(name) >= 0), -F.abs(name))
         faulty[name] = negated.when(aimed == "extreme_outlier_numeric", ABSURD_VALUES[name])
     inflated = F.round(F.col("unit_price") * F.col("units_sold") * REVENUE_MISMATCH_FACTOR, 2)
     faulty["total_revenue"] = faulty["total_revenue"].when(variant == "revenue_quantity_mismatch", inflated)
@@ -76,21 +89,25 @@ def send_with_faults(
     effective = broken_header | (F.struct(*fields.values()) != F.struct(*fields))
     framed = with_message(drawn.withColumns({**fields, "effective": effective}), schema)
     # Either a wrong first byte, or a schema id that nobody has registered.
-    damage = _pick((b"\xff", b"\x00\xff\xff\xff\xff"), odds * variants * len(QUANTITY_FIELDS))
+    damage = _pick((b"\xff", b"\x00\xff\xff\xff\xff"), "damage")
     overwritten = F.overlay("msg_value", F.when(broken_header, damage).otherwise(F.lit(b"")), 1)
     return framed.withColumn("msg_value", once(overwritten)).drop("_draw", "_field")
 
 
+def after_a_delay(ts: str, draw: Column, min_delay: timedelta, max_delay: timedelta) -> Column:
+    """``ts`` plus whole milliseconds, which ``draw`` picks evenly from the range."""
+    delay_ms = draw % ((max_delay - min_delay) // _MILLISECOND + 1) + min_delay // _MILLISECOND
+    return F.timestamp_micros(F.unix_micros(ts) + delay_ms * 1000)
+
+
 def stand_in_shipments(orders: DataFrame, min_delay: timedelta, max_delay: timedelta) -> DataFrame:
-    """One shipped event per order row, after a delay of whole milliseconds drawn evenly from the range."""
-    choices = (max_delay - min_delay) // _MILLISECOND + 1
-    delay_ms = stable_hash("event_id") % choices + min_delay // _MILLISECOND
-    shipped_ts = F.timestamp_micros(F.unix_micros("event_ts") + delay_ms * 1000)
+    """One shipped event per order row, after a delay that is drawn from its event id."""
+    shipped_ts = after_a_delay("event_ts", stable_hash("event_id"), min_delay, max_delay)
     return orders.select(
         derived_uuid(F.lit("shipped"), F.col("event_id")).alias("event_id"),
         F.col("event_id").alias("placed_event_id"),
         "order_id",
-        F.concat(F.replace(format_utc(shipped_ts), F.lit(" "), F.lit("T")), F.lit("Z")).alias("shipped_at"),
+        format_iso(shipped_ts).alias("shipped_at"),
     )
 
 

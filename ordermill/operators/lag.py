@@ -6,6 +6,9 @@ worked out from those files and from samples of each partition's end.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ QUERY = ("site", "query_name")
 # A query that is more than this many records behind a topic needs attention.
 LAG_LIMIT = 10_000
 
+SAMPLE_INTERVAL = 15 * SECOND
+
 _BATCH_NUMBER = r"\A(?:0|[1-9]\d{0,17})\z"
 
 
@@ -76,6 +81,27 @@ def _usable(samples: DataFrame) -> DataFrame:
     return samples.where(F.isnotnull("end_offset")).distinct()
 
 
+def log_samples(logs: Mapping[str, DataFrame], site: str, every: timedelta = SAMPLE_INTERVAL) -> DataFrame:
+    """The end of each partition of some logs, by topic, sampled through every hour in which any has a record.
+
+    A sample sees the records that arrived strictly before it. The logs are reduced to one row per partition and
+    sample first, and only those rows are carried forward.
+    """
+    records = union_all(log.withColumn("topic", F.lit(topic)) for topic, log in logs.items())
+    partition, end = ("topic", "log_partition"), F.max("end_offset").alias("end_offset")
+    seen = records.groupBy(*partition, (period_number("log_ts", every) + 1).alias("sample"))
+    seen = materialize(seen.agg((F.max("log_offset") + 1).alias("end_offset")), "seen-offsets")
+    per_hour = HOUR // every
+    hours = seen.agg(F.collect_set(F.floor((F.col("sample") - 1) / per_hour))).scalar()
+    grid = seen.select(*partition).distinct().withColumn("hours", hours).withColumn("hour", F.explode("hours"))
+    of_the_hour = F.sequence(F.col("hour") * per_hour + 1, (F.col("hour") + 1) * per_hour)
+    samples = union_all([seen, grid.select(*partition, F.explode(of_the_hour).alias("sample"))])
+    so_far = F.max("end_offset").over(Window.partitionBy(*partition).orderBy("sample")).alias("end_offset")
+    sampled_at = F.timestamp_micros(F.col("sample") * micros(every)).alias("sampled_at")
+    ends = samples.groupBy(*partition, "sample").agg(end)
+    return ends.select(F.lit(site).alias("site"), *partition, sampled_at, so_far).where(F.isnotnull("end_offset"))
+
+
 def lag_at_samples(samples: DataFrame, files: DataFrame) -> DataFrame:
     """How far each query was behind each topic at every sample time.
 

@@ -44,10 +44,14 @@ def _window_totals(orders: DataFrame, window: Column, table: TableSpec) -> DataF
     return totals.selectExpr("window.start window_start", "window.end window_end", *labels, "order_count", "revenue")
 
 
+def with_live_key(orders: DataFrame) -> DataFrame:
+    """Orders without a region or a channel have no key in the live table."""
+    return orders.where("region IS NOT NULL AND sales_channel IS NOT NULL")
+
+
 def minute_totals(orders: DataFrame) -> DataFrame:
-    """The rows of the live table. Orders without a region or a channel have no key in it."""
-    keyed = orders.where("region IS NOT NULL AND sales_channel IS NOT NULL")
-    return _window_totals(keyed, F.window("event_ts", duration(MINUTE)), LIVE_METRICS)
+    """The rows of the live table."""
+    return _window_totals(with_live_key(orders), F.window("event_ts", duration(MINUTE)), LIVE_METRICS)
 
 
 def sliding_totals(orders: DataFrame, length: timedelta = 30 * MINUTE, step: timedelta = 5 * MINUTE) -> DataFrame:
@@ -55,16 +59,15 @@ def sliding_totals(orders: DataFrame, length: timedelta = 30 * MINUTE, step: tim
     return _window_totals(orders, F.window("event_ts", duration(length), duration(step)), SLIDING_TOTALS)
 
 
-def touched_minute_totals(history: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Full totals, over history and new orders together, of just the keys that have a new order.
+def touched_minute_totals(orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """Full totals of just the keys that have a new order. ``orders`` has the new ones among all others.
 
-    History from before the earliest such minute is skipped in the scan.
+    Orders from before the earliest such minute are skipped in the scan.
     """
     minute = period_start("event_ts", MINUTE).alias("window_start")
     touched = new_orders.select(minute, "region", "sales_channel").distinct()
-    relevant = history.where(F.col("event_ts") >= touched.agg(F.min("window_start")).scalar())
-    orders = union_all(rows.select("event_ts", *LIVE_FIELDS) for rows in (relevant, new_orders))
-    return LIVE_METRICS.conform(minute_totals(orders).join(touched, list(LIVE_METRICS.key), "left_semi"))
+    relevant = orders.where(F.col("event_ts") >= touched.agg(F.min("window_start")).scalar())
+    return LIVE_METRICS.conform(minute_totals(relevant).join(touched, list(LIVE_METRICS.key), "left_semi"))
 
 
 def late_drops(streamed: DataFrame, orders_seen: int) -> DataFrame:

@@ -7,11 +7,13 @@ their totals in one window is cheap.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import union_all
 from ordermill.functions.times import instant
 from ordermill.model.events import REGIONS
 from ordermill.model.tables import MONEY_TOTAL
@@ -90,3 +92,11 @@ def mean_margin(mart: DataFrame) -> DataFrame:
         margins.alias("margin_rows"),
     )
     return means.orderBy(F.desc_nulls_last("mean_margin_pct"), "item_type")
+
+
+def stacked_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several marts in one table, with their ``mart`` and the ``recency_rank`` of their date within it."""
+    rows = union_all(table.withColumn("mart", F.lit(name)) for name, table in tables.items())
+    # Only the dates are ranked, so no mart passes through one task.
+    rank = F.row_number().over(Window.partitionBy("mart").orderBy(F.desc("event_date"))).alias("recency_rank")
+    return rows.join(rows.select("mart", "event_date").distinct().select("*", rank), ["mart", "event_date"])

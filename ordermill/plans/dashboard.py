@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.model.tables import (
     CHANNEL_PERFORMANCE,
     FULFILLMENT_TIME,
     LIVE_METRICS,
+    MARTS,
     PROFIT_MARGIN,
     REGIONAL_SALES,
     TOP_ITEMS,
@@ -39,3 +41,8 @@ def mart_panels(store: Store) -> dict[str, DataFrame]:
         "Margin by item": serving.mean_margin(store.table(PROFIT_MARGIN).read()),
         "Revenue by channel": serving.revenue_ranking(store.table(CHANNEL_PERFORMANCE).read(), "sales_channel"),
     }
+
+
+def mart_tables(store: Store) -> dict[str, DataFrame]:
+    """Every row of each mart, newest date first, by the mart's name."""
+    return {mart.name: store.table(mart).read().orderBy(F.desc("event_date"), *mart.key[1:]) for mart in MARTS}

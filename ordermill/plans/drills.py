@@ -2,59 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import any_null
 from ordermill.functions.times import SECOND
-from ordermill.model.events import ORDER_EVENT, SHIPPED_EVENT, EventSchema
+from ordermill.model.events import ORDER_EVENT
 from ordermill.operators.copies import distinct_events
-from ordermill.operators.csv_orders import ACCEPTED, as_events, parse_lines
-from ordermill.operators.events import from_bronze, with_event_ts, with_message
+from ordermill.operators.events import from_bronze
 from ordermill.operators.expectations import ChecksFailed, Suite, Verdict, bronze_suite, check_partition
-from ordermill.operators.faults import FAULT_ODDS, send_with_faults, spoil_two_events, stand_in_shipments
+from ordermill.operators.faults import FAULT_ODDS, one_in, send_with_faults, spoil_two_events, stand_in_shipments
 from ordermill.operators.fulfillment import FACT_DIMENSIONS, match_shipments
 from ordermill.operators.gate import DEFAULT_GATE, Gate, outcome
 from ordermill.operators.marts import fulfillment_time
-from ordermill.session import side_by_side
 from ordermill.sources.folders import FolderStore
-from ordermill.sources.logs import Log
-from ordermill.sources.workspace import materialize
 
 
-@dataclass(frozen=True)
-class TrafficDrill:
-    """Test traffic for a whole installation: one order in ``one_in`` is spoiled, and every order ships."""
-
-    one_in: int | None = FAULT_ODDS
-    order_schema: EventSchema = ORDER_EVENT
-    shipment_schema: EventSchema = SHIPPED_EVENT
-    min_delay: timedelta = 5 * SECOND
-    max_delay: timedelta = 30 * SECOND
-
-    def send(self, lines: DataFrame, order_log: Log, shipment_log: Log, run_id: str, sent_at: datetime) -> DataFrame:
-        """Publish the readable CSV lines. Returns the tally per variant that the dead letters must match."""
-        events = as_events(parse_lines(lines).where(F.col("outcome") == ACCEPTED), run_id, sent_at)
-        spoiled = send_with_faults(events.select(*ORDER_EVENT.fields), self.one_in, self.order_schema)
-        kept = ("event_id", "event_time", "order_id", "variant", "effective", "msg_key", "msg_value")
-        orders = materialize(spoiled.select(*kept), "outbox")
-        shipments = stand_in_shipments(with_event_ts(orders), self.min_delay, self.max_delay)
-        side_by_side(
-            lines.sparkSession,
-            lambda: order_log.publish(orders),
-            lambda: shipment_log.publish(with_message(shipments, self.shipment_schema)),
-        )
-        tally = F.count("*").alias("orders_sent"), F.count_if("effective").alias("orders_spoiled")
-        return orders.groupBy("variant").agg(*tally)
-
-
-def gate_drill(bronze: DataFrame, gate: Gate = DEFAULT_GATE, one_in: int | None = FAULT_ODDS) -> DataFrame:
+def gate_drill(bronze: DataFrame, gate: Gate = DEFAULT_GATE, odds: int = FAULT_ODDS) -> DataFrame:
     """Frame the sound events, a few with a known fault, and count what ``gate`` makes of each variant."""
     sound = bronze.where(~any_null(ORDER_EVENT.fields) & gate.history_fault().isNull())
-    sent = send_with_faults(from_bronze(sound), one_in, gate.schemas[0])
+    sent = send_with_faults(from_bronze(sound), one_in(odds), gate.schemas[0])
     records = sent.selectExpr("event_id AS sent_id", "variant", "effective", "msg_value")
     return (
         gate.judge_log(records, keep=())

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import union_all
 from ordermill.model.tables import FULFILLMENT_FACTS, MARTS
 from ordermill.operators.expectations import Verdict, bronze_suite, check_partition, freshness_rule
-from ordermill.plans.marts import build_marts, check_keys
-from ordermill.session import concurrently
+from ordermill.plans.lake_care import CompactedCopy
+from ordermill.plans.marts import publish_tested_marts
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_lake, read_newest_partition
-from ordermill.sources.stores import Store, Table
+from ordermill.sources.stores import Store
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +31,7 @@ def validate_partition(rows: DataFrame, as_of: datetime, reports: FolderStore) -
 class HourlyJob:
     """The job's inputs, which are lakes by date, the store that it publishes to, and that of its reports.
 
-    A stream's lake takes no rows from other writers, so orders ``recovered`` from dead letters come in a table
-    of their own.
+    With a ``compacted`` copy of bronze, history is read from its large files wherever they are current.
     """
 
     spark: SparkSession
@@ -40,7 +39,7 @@ class HourlyJob:
     facts: str
     serving: Store
     reports: FolderStore
-    recovered: Table | None = None
+    compacted: CompactedCopy | None = None
 
     def run(self, as_of: datetime) -> Verdict:
         """Run once. The verdict names every failed check, and its report has one row per mart.
@@ -54,24 +53,17 @@ class HourlyJob:
         return verdict
 
     def _validate_and_publish(self, as_of: datetime) -> Verdict:
-        tables = {mart.name: self.serving.table(mart) for mart in MARTS}
-        for table in tables.values():
-            table.ensure()
+        for mart in MARTS:
+            self.serving.table(mart).ensure()
 
         # Opened first, so that the marts see no file that arrived after the validation.
-        orders = read_lake(self.spark, self.bronze)
+        orders = self.compacted.read() if self.compacted else read_lake(self.spark, self.bronze)
         validation = validate_partition(read_newest_partition(self.spark, self.bronze), as_of, self.reports)
         if not validation.success:
             return Verdict(self._summary(None), validation.failed)
 
-        if self.recovered:
-            orders = orders.union(self.recovered.read().select(*orders.columns))
-        marts = build_marts(orders, read_lake(self.spark, self.facts, FULFILLMENT_FACTS))
-        staged = dict(zip(tables, concurrently(self.spark, lambda name: tables[name].stage(marts[name]), tables)))
-        tests = check_keys({name: mart.rows for name, mart in staged.items()}, self.reports)
-        refused = {test.partition("/")[0] for test in tests.failed}
-        for name in staged.keys() - refused:
-            staged[name].publish()
+        facts = read_lake(self.spark, self.facts, FULFILLMENT_FACTS)
+        tests = publish_tested_marts(orders, facts, self.serving, self.reports)
         return Verdict(self._summary(tests.report), tests.failed)
 
     def _summary(self, tests: DataFrame | None) -> DataFrame:

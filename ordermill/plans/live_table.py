@@ -14,7 +14,8 @@ from ordermill.sources.workspace import materialize
 def changed_totals(arriving: DataFrame, history: DataFrame) -> DataFrame:
     """The full totals of every key that has an arriving order which ``history`` lacks."""
     arriving = materialize(arriving.select("event_id", "event_ts", *LIVE_FIELDS), "arriving-orders")
-    return touched_minute_totals(history, not_yet_stored(arriving, history))
+    new_orders = not_yet_stored(arriving, history)
+    return touched_minute_totals(history.select(*arriving.columns).unionByName(new_orders), new_orders)
 
 
 def upsert_totals(totals: DataFrame, table: Table) -> DataFrame:

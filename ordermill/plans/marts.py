@@ -37,6 +37,17 @@ def check_keys(marts: Marts, reports: FolderStore) -> Verdict:
     return Verdict.of(report, F.concat_ws("/", "mart", "test_name"))
 
 
+def publish_tested_marts(orders: DataFrame, facts: DataFrame, serving: Store, reports: FolderStore) -> Verdict:
+    """Build and test all marts, and publish each that passes in a single step. The others keep their rows."""
+    marts = build_marts(orders, facts)
+    written = concurrently(orders.sparkSession, lambda mart: serving.table(mart).stage(marts[mart.name]), MARTS)
+    staged = dict(zip(marts, written))
+    tests = check_keys({name: mart.rows for name, mart in staged.items()}, reports)
+    for name in staged.keys() - {test.partition("/")[0] for test in tests.failed}:
+        staged[name].publish()
+    return tests
+
+
 def rebuild_marts(orders: DataFrame, facts: DataFrame, store: Store) -> None:
     """Replace all five marts, leaving out rows with a null key rather than refusing their mart."""
     marts = build_marts(orders, facts)

@@ -1,11 +1,15 @@
-"""Publishing the streaming queries' saved offsets, which no broker-side tool can see."""
+"""Publishing the streaming queries' saved offsets, which no broker-side tool can see, and samples of the logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import replace
 
-from ordermill.model.tables import TableSpec
-from ordermill.operators.lag import newest_offsets
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.model.tables import OFFSET_SAMPLES, TableSpec
+from ordermill.operators.lag import log_samples, newest_offsets
+from ordermill.sources.logs import Log
 from ordermill.sources.stores import Table
 from ordermill.sources.workspace import materialize
 
@@ -22,6 +26,7 @@ COMMITTED_OFFSETS = TableSpec(
     },
     key=("site", "query_name", "topic", "log_partition"),
 )
+LOG_SAMPLES = replace(OFFSET_SAMPLES, key=("site", "topic", "log_partition", "sampled_at"), daily_by="sampled_at")
 
 
 def publish_offsets(checkpoint_files: DataFrame, table: Table) -> int:
@@ -33,3 +38,10 @@ def publish_offsets(checkpoint_files: DataFrame, table: Table) -> int:
     if count:
         table.upsert(moved)
     return count
+
+
+def sample_logs(spark: SparkSession, logs: Iterable[Log], site: str, table: Table) -> None:
+    """Upsert the offset samples of ``logs`` that are new or have changed, so a rerun adds none twice."""
+    table.ensure()
+    samples = log_samples({log.topic: log.read(spark) for log in logs}, site)
+    table.upsert(samples.join(table.read(), list(table.spec.columns), "left_anti"))

@@ -59,8 +59,8 @@ def publish_csv(
     accepted = F.col("outcome") == ACCEPTED
     events = as_events(parse_lines(lines), uuid.uuid4().hex, published_at or datetime.now(timezone.utc))
     framed = events.withColumns({"msg_value": encode_frame(schema), "line_text": F.when(~accepted, F.col("line_text"))})
-    outbox = materialize(framed, "outbox")
-    messages = outbox.where(accepted).select("file_name", "line_no", "msg_key", "msg_value", *schema.fields)
+    outbox = materialize(framed.select(*lines.columns, "outcome", "msg_key", "msg_value"), "outbox")
+    messages = outbox.where(accepted).select("file_name", "line_no", "msg_key", "msg_value")
     return _publish(messages, outbox.where(~accepted).select(*lines.columns, "outcome"), log, aside, "refused_lines")
 
 

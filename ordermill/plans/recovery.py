@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import union_all
 from ordermill.model.events import EXTENDED_ORDER_EVENT, ORDER_EVENT, SHIPPED_EVENT, EventSchema
 from ordermill.model.tables import (
     BRONZE_ORDERS,
@@ -14,7 +17,13 @@ from ordermill.model.tables import (
     MONEY_TOTAL,
     REGIONAL_SALES,
 )
-from ordermill.operators.dead_letters import SOURCE_RECORD, judge_again, open_envelopes, to_dead_letters
+from ordermill.operators.dead_letters import (
+    RECOVERED_ORDERS,
+    SOURCE_RECORD,
+    judge_again,
+    open_envelopes,
+    to_dead_letters,
+)
 from ordermill.operators.events import decode_shipments
 from ordermill.operators.gate import DEFAULT_GATE, Gate, passed, rejected
 from ordermill.plans.lake_care import backfill_facts
@@ -25,10 +34,6 @@ from ordermill.sources.lake import by_date
 from ordermill.sources.logs import Log
 from ordermill.sources.workspace import materialize
 
-RECOVERED_ORDERS = BRONZE_ORDERS.extended(
-    "recovered_orders", source_topic="string", source_partition="int", source_offset="bigint"
-)
-
 # The gate once the newer senders' schema has been accepted.
 WIDENED_GATE = Gate(schemas=(ORDER_EVENT, EXTENDED_ORDER_EVENT))
 
@@ -76,20 +81,26 @@ def regional_summary(store: FolderStore) -> DataFrame:
     return sold.join(shipped, keys, "left").fillna({"fact_count": 0})
 
 
-def replay_dead_letters(letters: DataFrame, store: FolderStore, gate: Gate = WIDENED_GATE) -> None:
-    """Append the orders that now pass to ``recovered_orders``, each source record once over all replays.
+def recover_orders(logs: Sequence[DataFrame], aside: FolderStore, gate: Gate = WIDENED_GATE) -> DataFrame:
+    """The orders that now pass, each with its source record, from the first of the dead-letter ``logs`` that has it.
 
     Letters that still fail go to ``still_rejected``, and those that cannot be read to ``unreadable_letters``.
     """
+    letters = union_all(log.withColumn("log_no", F.lit(number)) for number, log in enumerate(logs))
     only_if_unreadable = F.when(~F.col("readable"), F.col("msg_value"))
     opened = materialize(open_envelopes(letters).withColumn("msg_value", only_if_unreadable), "opened-letters")
-    judged = materialize(judge_again(opened, gate).drop("raw_value_base64"), "judged-letters")
-    recovered = store.table(RECOVERED_ORDERS)
-    new_orders = passed(judged, *SOURCE_RECORD).join(recovered.read(), list(SOURCE_RECORD), "left_anti")
+    judged = materialize(judge_again(opened, gate, first_by=["log_no"]).drop("raw_value_base64"), "judged-letters")
     still_rejected = rejected(judged).select(*SOURCE_RECORD, "stored_reason", "dlq_reason", "msg_value")
     side_by_side(
-        store.spark,
-        lambda: recovered.append(by_date(new_orders)),
-        lambda: store.save("still_rejected", still_rejected),
-        lambda: store.save("unreadable_letters", opened.where("NOT readable").select(*letters.columns)),
+        aside.spark,
+        lambda: aside.save("still_rejected", still_rejected),
+        lambda: aside.save("unreadable_letters", opened.where("NOT readable").select(*letters.columns)),
     )
+    return passed(judged, *SOURCE_RECORD)
+
+
+def replay_dead_letters(letters: DataFrame, store: FolderStore, gate: Gate = WIDENED_GATE) -> None:
+    """Append the orders that now pass to ``recovered_orders``, each source record once over all replays."""
+    recovered = store.table(RECOVERED_ORDERS)
+    new_orders = recover_orders([letters], store, gate).join(recovered.read(), list(SOURCE_RECORD), "left_anti")
+    recovered.append(by_date(new_orders))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,37 +12,18 @@ from ordermill.functions.columns import union_all
 from ordermill.model.events import EXTENDED_ORDER_EVENT, ORDER_EVENT, ORDERS_TOPIC, SHIPMENTS_TOPIC, SHIPPED_EVENT
 from ordermill.model.tables import DEAD_LETTERS, DRAFT_EVENTS, ORDER_CSV_LINES, ORDER_LOG, SHIPMENT_LOG
 from ordermill.operators import csv_orders, dead_letters, drafts, log_audit
-from ordermill.operators.events import inspect_log
+from ordermill.operators.events import inspect_log, with_event
 from ordermill.operators.gate import DEFAULT_GATE
-from ordermill.plans.drills import TrafficDrill
 from ordermill.plans.publishing import publish_csv, republish_bronze
-from ordermill.plans.recovery import RECOVERED_ORDERS, replay_dead_letters
+from ordermill.plans.recovery import replay_dead_letters
+from ordermill.plans.traffic import SEND, Traffic, tally
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import RUN_TIME, new_store, order_log
 from ordermill.sources.datasets import read_table
 from ordermill.sources.logs import FileLog
-from ordermill.sources.workspace import work_folder
-
-_ENVELOPE_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
-_LETTERS = f"""
-objects AS (SELECT log_partition, log_offset, try_cast(msg_value AS JSON) AS j FROM dead_letters),
-envelopes AS (
-    SELECT log_partition, log_offset,
-        if(json_type(j, 'dlq_reason') = 'VARCHAR', j ->> 'dlq_reason', NULL) AS dlq_reason,
-        if(json_type(j, 'source_topic') = 'VARCHAR', j ->> 'source_topic', NULL) AS source_topic,
-        try_cast(if(json_type(j, 'source_partition') LIKE '%INT', j ->> 'source_partition', NULL) AS INT)
-            AS source_partition,
-        try_cast(if(json_type(j, 'source_offset') LIKE '%INT', j ->> 'source_offset', NULL) AS BIGINT)
-            AS source_offset,
-        try_cast(regexp_extract(j ->> 'kafka_timestamp', '^{_ENVELOPE_TIME}$') AS TIMESTAMP) AS kafka_timestamp,
-        try_cast(regexp_extract(j ->> 'failed_at', '^{_ENVELOPE_TIME}$') AS TIMESTAMP) AS failed_at,
-        try(from_base64(translate(j ->> 'raw_value_base64', chr(13) || chr(10), ''))) AS msg_value
-    FROM objects),
-readable AS (SELECT * FROM envelopes WHERE COLUMNS(* EXCLUDE (msg_value)) IS NOT NULL),
-firsts AS (
-    SELECT *, count(*) OVER record AS letters FROM readable
-    WINDOW record AS (PARTITION BY source_topic, source_partition, source_offset)
-    QUALIFY row_number() OVER (record ORDER BY failed_at, log_partition, log_offset) = 1)"""
+
+# By default, replayed traffic starts where the sample logs end.
+TRAFFIC_START = datetime(2026, 3, 23, 2, tzinfo=timezone.utc)
 
 
 def publish_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +34,8 @@ def publish_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, "publish")
     log = FileLog(f"{store.root}/order_log", ORDERS_TOPIC)
-    return publish_csv(read_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
+    sent = publish_csv(read_table(spark, data_dir, ORDER_CSV_LINES), log, store).sent
+    return with_event(sent, [ORDER_EVENT]).select(*sent.columns, "event.*")
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +46,34 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_orders.load_report(csv_orders.parse_lines(read_table(spark, data_dir, ORDER_CSV_LINES)))
 
 
-def publish_drill_traffic(spark: SparkSession, data_dir: str, run_id: str = "drill") -> DataFrame:
-    """Publish the CSV orders as test traffic, 2% of them spoiled and all shipped, and tally what was sent.
+def _send(spark: SparkSession, data_dir: str, traffic: Traffic) -> tuple[DataFrame, FileLog, FileLog]:
+    store = new_store(spark, "traffic")
+    logs = [FileLog(f"{store.root}/{topic}", topic) for topic in (ORDERS_TOPIC, SHIPMENTS_TOPIC)]
+    return traffic.send(read_table(spark, data_dir, ORDER_CSV_LINES), *logs, store, uuid.uuid4().hex), *logs
+
+
+def send_order_traffic(
+    spark: SparkSession, data_dir: str, traffic: Traffic = Traffic(TRAFFIC_START, passes=2)
+) -> DataFrame:
+    """Replay the CSV orders twice at a steady rate, spoil 2% of them, and follow each with a shipment.
+
+    Returns one row per send, with its fault, its two times, and its keys and frames as the two logs hold them.
+    """
+    sends, *logs = _send(spark, data_dir, traffic)
+    messages = []
+    for side, log in zip(("order", "shipment"), logs):
+        message = [f"{side}_key", f"{side}_value"]
+        sends = sends.join(log.read(spark).select("msg_key", "msg_value").toDF(*message), message)
+        messages += message
+    return sends.select(*SEND, "variant", "event_id", "event_ts", "shipped_ts", *messages)
+
+
+def publish_drill_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CSV orders once as test traffic, and tally the orders and shipments sent per kind of fault.
 
-    Event ids, faults and delays all follow from ``run_id``, so a drill can be repeated exactly.
+    The dead letters that the traffic causes must match this tally.
     """
-    root = work_folder(spark, "drill")
-    logs = (FileLog(f"{root}/{topic}", topic) for topic in (ORDERS_TOPIC, SHIPMENTS_TOPIC))
-    return TrafficDrill().send(read_table(spark, data_dir, ORDER_CSV_LINES), *logs, run_id, RUN_TIME)
+    return tally(_send(spark, data_dir, Traffic(RUN_TIME))[0])
 
 
 def encode_order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +195,7 @@ def dead_letter_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAD_LETTER_TALLY_SQL = f"""
-WITH {_LETTERS}
+WITH {sql.LETTERS}
 SELECT kafka_timestamp::DATE AS reject_date, dlq_reason, count(*) AS records, sum(letters)::BIGINT AS letters
 FROM firsts GROUP BY ALL
 UNION ALL
@@ -204,7 +209,7 @@ def dead_letter_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAD_LETTER_RELABEL_SQL = f"""
-WITH {_LETTERS}, {sql.decoded("restored", "firsts", ORDER_EVENT)}
+WITH {sql.LETTERS}, {sql.decoded("restored", "firsts", ORDER_EVENT)}
 SELECT firsts.dlq_reason AS stored_reason,
     CASE WHEN event_id IS NULL THEN 'malformed_bytes' {sql.VALUE_FAULTS}
         WHEN {sql.readable_time("event_time")} IS NULL THEN 'invalid_timestamp' ELSE 'valid' END AS current_reason,
@@ -219,14 +224,14 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, "recovery")
     replay_dead_letters(read_table(spark, data_dir, DEAD_LETTERS), store)
-    recovered = store.table(RECOVERED_ORDERS).read()
+    recovered = store.table(dead_letters.RECOVERED_ORDERS).read()
     return recovered.select(
         *dead_letters.SOURCE_RECORD, "event_id", "order_id", "region", "total_revenue", "event_ts", "event_date"
     )
 
 
 DEAD_LETTER_REPLAY_SQL = f"""
-WITH {_LETTERS}, {sql.decoded("older", "firsts", ORDER_EVENT)}, {sql.decoded("newer", "firsts", EXTENDED_ORDER_EVENT)}
+WITH {sql.LETTERS}, {sql.decoded("older", "firsts", ORDER_EVENT)}, {sql.decoded("newer", "firsts", EXTENDED_ORDER_EVENT)}
 SELECT source_topic, source_partition, source_offset, event_id, order_id, region, total_revenue,
     {sql.readable_time("event_time")} AS event_ts, event_ts::DATE AS event_date
 FROM (SELECT * FROM older UNION ALL BY NAME SELECT * FROM newer)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.tables import BATCH_PROGRESS, CHECKPOINT_FILES, OFFSET_SAMPLES
 from ordermill.operators import batch_health, lag
-from ordermill.plans.monitoring import COMMITTED_OFFSETS, publish_offsets
-from ordermill.queries.common import new_store
+from ordermill.plans.monitoring import COMMITTED_OFFSETS, LOG_SAMPLES, publish_offsets, sample_logs
+from ordermill.queries import sql_terms as sql
+from ordermill.queries.common import new_store, order_log, shipment_log
 from ordermill.sources.datasets import read_table
 
 _PARTITIONS = r'\{("-?\d+":-?\d+(,"-?\d+":-?\d+)*)?\}'
@@ -94,6 +95,23 @@ SELECT site, query_name, topic, min(sampled_at) AS started_at, recovered_at, cou
 FROM marked WHERE lag_records > 10000 GROUP BY ALL"""
 
 
+def sample_log_offsets(spark: SparkSession, data_dir: str, site: str = "local") -> DataFrame:
+    """Sample the end of each partition of both logs every 15 seconds, so that their throughput can be charted.
+
+    Only hours with a record are sampled, and in those also the idle partitions. Returns the stored samples.
+    """
+    table = new_store(spark, "monitoring").table(LOG_SAMPLES)
+    sample_logs(spark, (order_log(data_dir), shipment_log(data_dir)), site, table)
+    return table.read()
+
+
+SAMPLE_LOG_OFFSETS_SQL = f"""
+WITH {sql.BOTH_LOGS},
+times AS (SELECT hour + to_seconds(15 * unnest(range(1, 241))) AS sampled_at FROM (SELECT DISTINCT hour FROM records))
+SELECT 'local' AS site, topic, log_partition, sampled_at, max(log_offset) + 1 AS end_offset
+FROM records JOIN times ON log_ts < sampled_at GROUP BY ALL"""
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per second for each topic and minute, from the growth of its partitions."""
     return lag.throughput(read_table(spark, data_dir, OFFSET_SAMPLES))

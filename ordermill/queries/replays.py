@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import datetime, timezone
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import union_all
 from ordermill.functions.times import EPOCH, HOUR, MINUTE, SECOND, instant, period_number, period_start
 from ordermill.model.events import ORDERS_TOPIC, SHIPMENTS_TOPIC
+from ordermill.model.tables import BATCH_PROGRESS
 from ordermill.operators import live
+from ordermill.operators.batch_health import batch_figures
 from ordermill.operators.events import decode_shipments
 from ordermill.operators.gate import DEFAULT_GATE
+from ordermill.plans.lag_monitor import LagMonitor
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import new_store, order_log, shipment_log
 from ordermill.sources.datasets import read_parquet
@@ -21,7 +26,7 @@ from ordermill.sources.logs import Log
 from ordermill.sources.workspace import work_folder
 from ordermill.streaming.joins import TRACED_FACTS, traced_facts_output
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
-from ordermill.streaming.progress import observed
+from ordermill.streaming.progress import HealthRecorder, observed
 from ordermill.streaming.replay import Replay
 from ordermill.streaming.runtime import Pace, Streams
 from ordermill.streaming.windows import ORDERS_SEEN, live_metrics_output
@@ -45,6 +50,11 @@ def _bronze_and_live_job(spark: SparkSession, replay: Replay) -> OrdersJob:
     return OrdersJob(spark, replay.log(ORDERS_TOPIC), None, places)
 
 
+def _whole_job(spark: SparkSession, replay: Replay) -> OrdersJob:
+    places = JobPlaces.under(spark, work_folder(spark, "stream"))
+    return OrdersJob(spark, replay.log(ORDERS_TOPIC), replay.log(SHIPMENTS_TOPIC), places)
+
+
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the live table while the log arrives hour by hour, and report the orders that came too late.
 
@@ -54,10 +64,10 @@ def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, store = _hourly_replay(spark, order_log(data_dir)), new_store(spark, "stream")
     places = JobPlaces.under(spark, store.root)
     orders = DEFAULT_GATE.valid_orders(replay.log(ORDERS_TOPIC).stream(spark), keep=live.LIVE_FIELDS)
-    with Streams(spark, places.checkpoints, Pace.ON_ARRIVAL) as streams:
+    with Streams(spark, places.checkpoints, Pace.ON_ARRIVAL, monitored=True) as streams:
         streams.start([live_metrics_output(orders, places.live)])
-        reports = replay.feed(streams)
-    seen = sum(observed(reports, ORDERS_SEEN, "orders"))
+        replay.feed(streams)
+    seen = sum(observed(streams.take_progress(), ORDERS_SEEN, "orders"))
     dropped = store.save("late_drops", live.late_drops(places.live.read(), seen)).first().dropped_orders
     logger.log(logging.WARNING if dropped else logging.INFO, "dropped %d of %d orders as late", dropped, seen)
     return places.live.read()
@@ -137,3 +147,52 @@ def stream_fulfillment_restart(spark: SparkSession, data_dir: str, restart_at: d
             streams.start([output])
             replay.feed(streams, stop_before)
     return read_parquet(spark, places.facts, TRACED_FACTS)
+
+
+def stream_progress_capture(spark: SparkSession, data_dir: str, site: str = "local") -> DataFrame:
+    """Run the job on hourly deliveries, and record each batch's latency, speed, state and late drops.
+
+    Returns the health table, one row per output and batch. For the live table, ``dropped_rows`` are late orders.
+    For the join they are rows of its state, in which each order is twice.
+    """
+    replay = _hourly_replay(spark, order_log(data_dir), shipment_log(data_dir))
+    job, health = _whole_job(spark, replay), HealthRecorder(new_store(spark, "monitoring").table(BATCH_PROGRESS), site)
+    with job.started(Pace.ON_ARRIVAL, monitored=True) as streams:
+        replay.feed(streams)
+        job.record_health(streams, health)
+    return batch_figures(health.table.read())
+
+
+def stream_lag_monitor(
+    spark: SparkSession, data_dir: str, down: Collection[datetime] = (RESTART_TIME - HOUR, RESTART_TIME)
+) -> DataFrame:
+    """Measure the job's lag after each hourly delivery: it climbs while the job is down and drains after the restart.
+
+    Returns one row per output, topic, partition and delivery. The job is stopped for the hours that start at ``down``.
+    """
+    replay = _hourly_replay(spark, order_log(data_dir), shipment_log(data_dir))
+    job = _whole_job(spark, replay)
+    monitor = LagMonitor(job, new_store(spark, "monitoring"))
+    for is_down, hours in groupby([EPOCH + number * HOUR for number in replay.waiting], lambda hour: hour in down):
+        with Streams(spark, job.places.checkpoints, Pace.ON_ARRIVAL) as streams:
+            streams.start(() if is_down else job.outputs())
+            for hour in hours:
+                replay.feed(streams, before=(hour - EPOCH) // HOUR + 1)
+                monitor.measure(hour)
+    return monitor.measurements().withColumnRenamed("measured_at", "delivery_hour")
+
+
+STREAM_LAG_MONITOR_SQL = f"""
+WITH {sql.BOTH_LOGS},
+deliveries AS (
+    SELECT hour AS delivery_hour, max(hour) FILTER (
+        hour NOT IN (TIMESTAMPTZ '2026-03-22 23:00:00+00', TIMESTAMPTZ '2026-03-23 00:00:00+00')
+    ) OVER (ORDER BY hour) AS worked_off
+    FROM (SELECT DISTINCT hour FROM records)),
+readers(query_name, topic) AS (
+    VALUES ('bronze', 'orders'), ('live_metrics', 'orders'), ('dlq', 'orders'), ('bronze_fulfillment', 'orders'),
+        ('bronze_fulfillment', 'order_shipped'))
+SELECT query_name, topic, log_partition, delivery_hour, max(log_offset) + 1 AS end_offset,
+    max(log_offset) FILTER (hour <= worked_off) + 1 AS committed_offset,
+    end_offset - coalesce(committed_offset, min(log_offset)) AS lag_records
+FROM records JOIN deliveries ON hour <= delivery_hour JOIN readers USING (topic) GROUP BY 1, 2, 3, 4"""

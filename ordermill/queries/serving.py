@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import union_all
 from ordermill.functions.times import instant
 from ordermill.model.tables import (
     CHANNEL_PERFORMANCE,
@@ -19,9 +21,9 @@ from ordermill.model.tables import (
 )
 from ordermill.operators import serving
 from ordermill.operators.gate import DEFAULT_GATE
-from ordermill.operators.live import LIVE_FIELDS, minute_totals
+from ordermill.operators.live import LIVE_FIELDS, minute_totals, with_live_key
 from ordermill.operators.marts import fulfillment_time, sales_mart, servable
-from ordermill.plans import export
+from ordermill.plans import dashboard, export
 from ordermill.plans.live_table import changed_totals, upsert_totals
 from ordermill.plans.marts import rebuild_marts
 from ordermill.queries import sql_terms as sql
@@ -29,12 +31,25 @@ from ordermill.queries.common import RUN_TIME, bronze, facts, new_store, order_l
 from ordermill.session import side_by_side
 from ordermill.sources.workspace import work_folder
 
+logger = logging.getLogger(__name__)
+
+# The columns that any mart has.
+_MART_COLUMNS = (
+    "event_date region country item_type sales_channel order_priority order_count total_units_sold total_revenue "
+    "total_cost total_profit profit_margin_pct avg_order_value avg_fulfillment_seconds min_fulfillment_seconds "
+    "max_fulfillment_seconds"
+).split()
+
 _RECENT = f"{sql.LIVE}, recent AS (SELECT * FROM live WHERE window_start >= {sql.NOW} - INTERVAL 30 MINUTE)"
 
 
+def _is_recent(as_of: datetime) -> Column:
+    return F.col("event_ts") >= instant(as_of - serving.LIVE_LOOKBACK)
+
+
 def _recent_live_rows(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """Minute totals of just the orders that a recent view can show; the scan skips all others."""
-    return minute_totals(bronze(spark, data_dir).where(F.col("event_ts") >= instant(as_of - serving.LIVE_LOOKBACK)))
+    return minute_totals(bronze(spark, data_dir).where(_is_recent(as_of)))
 
 
 def _served_mart(spark: SparkSession, data_dir: str, mart: TableSpec) -> DataFrame:
@@ -89,7 +104,10 @@ WITH {_RECENT} SELECT *, dense_rank() OVER (ORDER BY window_start DESC)::INT AS
 
 def live_kpis(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Orders, revenue and minutes of the last half hour, and all orders ever counted."""
-    return serving.headline_figures(minute_totals(bronze(spark, data_dir)), as_of)
+    older = with_live_key(bronze(spark, data_dir)).where(~_is_recent(as_of))
+    # Older orders need neither a minute nor an amount, so they are one count.
+    rows = union_all([_recent_live_rows(spark, data_dir, as_of), older.agg(F.count("*").alias("order_count"))])
+    return serving.headline_figures(rows, as_of)
 
 
 LIVE_KPIS_SQL = f"""
@@ -181,6 +199,27 @@ SELECT item_type, avg(profit_margin_pct)::DOUBLE AS mean_margin_pct, count(profi
 FROM profit_margin WHERE item_type IS NOT NULL AND sales_channel IS NOT NULL GROUP BY ALL"""
 
 
+def serve_mart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's five tables in one: every row of each published mart, with its date's rank from the newest.
+
+    A column that a mart lacks is null in its rows. A mart without rows is logged as having no data yet.
+    """
+    published = new_store(spark, "marts")
+    rebuild_marts(bronze(spark, data_dir), facts(spark, data_dir), published)
+    tables = dashboard.mart_tables(published)
+    for name, rows in tables.items():
+        if rows.isEmpty():
+            logger.info("%s has no data yet", name)
+    return serving.stacked_marts(tables).select("mart", *_MART_COLUMNS, "recency_rank")
+
+
+SERVE_MART_TABLES_SQL = f"""
+WITH {sql.ALL_MART_ROWS}
+SELECT mart, {", ".join(_MART_COLUMNS)},
+    dense_rank() OVER (PARTITION BY mart ORDER BY event_date DESC)::INT AS recency_rank
+FROM mart_rows WHERE NOT null_key"""
+
+
 def export_marts_to_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Export the published marts to dated folders, load them into a warehouse, and total what arrived.
 

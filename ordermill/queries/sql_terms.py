@@ -209,3 +209,30 @@ mart_rows AS ({
         for mart in MARTS
     )
 })"""
+
+_ENVELOPE_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
+
+# ``firsts`` has the earliest readable dead letter of each source record, with the rejected bytes as ``msg_value``.
+LETTERS = f"""
+objects AS (SELECT log_partition, log_offset, try_cast(msg_value AS JSON) AS j FROM dead_letters),
+envelopes AS (
+    SELECT log_partition, log_offset,
+        if(json_type(j, 'dlq_reason') = 'VARCHAR', j ->> 'dlq_reason', NULL) AS dlq_reason,
+        if(json_type(j, 'source_topic') = 'VARCHAR', j ->> 'source_topic', NULL) AS source_topic,
+        try_cast(if(json_type(j, 'source_partition') LIKE '%INT', j ->> 'source_partition', NULL) AS INT)
+            AS source_partition,
+        try_cast(if(json_type(j, 'source_offset') LIKE '%INT', j ->> 'source_offset', NULL) AS BIGINT)
+            AS source_offset,
+        try_cast(regexp_extract(j ->> 'kafka_timestamp', '^{_ENVELOPE_TIME}$') AS TIMESTAMP) AS kafka_timestamp,
+        try_cast(regexp_extract(j ->> 'failed_at', '^{_ENVELOPE_TIME}$') AS TIMESTAMP) AS failed_at,
+        try(from_base64(translate(j ->> 'raw_value_base64', chr(13) || chr(10), ''))) AS msg_value
+    FROM objects),
+readable AS (SELECT * FROM envelopes WHERE COLUMNS(* EXCLUDE (msg_value)) IS NOT NULL),
+firsts AS (
+    SELECT *, count(*) OVER record AS letters FROM readable
+    WINDOW record AS (PARTITION BY source_topic, source_partition, source_offset)
+    QUALIFY row_number() OVER (record ORDER BY failed_at, log_partition, log_offset) = 1)"""
+
+BOTH_LOGS = """records AS (
+    SELECT *, date_trunc('hour', log_ts) AS hour
+    FROM (SELECT 'orders' AS topic, * FROM order_log UNION ALL SELECT 'order_shipped', * FROM shipment_log))"""

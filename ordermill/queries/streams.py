@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import union_all
 from ordermill.functions.times import HOUR
-from ordermill.model.tables import BATCH_PROGRESS, BRONZE_ORDERS, DRAFT_EVENTS, FULFILLMENT_FACTS, SHIPPED_EVENTS
+from ordermill.model.events import EXTENDED_ORDER_EVENT, ORDER_EVENT, ORDER_PRIORITIES, SALES_CHANNELS
+from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, DRAFT_EVENTS, FULFILLMENT_FACTS, SHIPPED_EVENTS
 from ordermill.operators import live
-from ordermill.operators.batch_health import batch_figures
 from ordermill.operators.dead_letters import first_letters, open_envelopes
 from ordermill.operators.events import SHIPMENT_COUNTS, decode_shipments
-from ordermill.operators.gate import DEFAULT_GATE, VALID
+from ordermill.operators.gate import DEFAULT_GATE, VALID, Gate
+from ordermill.plans.catch_up import CatchUp
+from ordermill.plans.recovery import WIDENED_GATE
 from ordermill.queries import sql_terms as sql
 from ordermill.queries.common import new_store, order_log, shipment_log
-from ordermill.sources.datasets import read_parquet, stream_table
+from ordermill.sources.datasets import read_parquet, read_table, stream_table
 from ordermill.sources.workspace import work_folder
 from ordermill.streaming import alerts, ingest, joins, repeats, windows
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
-from ordermill.streaming.progress import HealthRecorder, observed
+from ordermill.streaming.progress import observed
 from ordermill.streaming.runtime import drain
 
 logger = logging.getLogger(__name__)
@@ -58,11 +60,45 @@ FROM (
 GROUP BY ALL"""
 
 
-def stream_progress_capture(spark: SparkSession, data_dir: str, site: str = "local") -> DataFrame:
-    """Run the streaming job and record each batch's latency, speed, state and late drops in a health table."""
-    health = HealthRecorder(new_store(spark, "monitoring").table(BATCH_PROGRESS), site)
-    OrdersJob(spark, order_log(data_dir), shipment_log(data_dir), _new_places(spark)).drain(health)
-    return batch_figures(health.table.read())
+def recovered_orders_catch_up(spark: SparkSession, data_dir: str, gate: Gate = WIDENED_GATE) -> DataFrame:
+    """Run the streaming job, then accept the newer schema and carry the recovered orders into every table.
+
+    Orders are recovered from the archived dead letters and the job's own, and admitted if they pass validation.
+    Returns per day and region how many were admitted and refused, and the counts of bronze, the live table and the
+    marts, which must agree.
+    """
+    job = OrdersJob(spark, order_log(data_dir), shipment_log(data_dir), _new_places(spark))
+    job.drain()
+    catch_up = CatchUp(job, new_store(spark, "marts"), new_store(spark, "recovery"))
+    catch_up.run(gate, [read_table(spark, data_dir, DEAD_LETTERS)]).raise_if_failed()
+    return catch_up.summary()
+
+
+RECOVERED_ORDERS_CATCH_UP_SQL = f"""
+WITH {sql.GATED_ORDERS}, {sql.LOGGED_SHIPMENTS}, {sql.LETTERS},
+rejects AS (
+    SELECT source_topic, source_partition, source_offset, msg_value FROM firsts
+    UNION ALL
+    SELECT 'orders', g.log_partition, g.log_offset, g.msg_value FROM gated g
+    ANTI JOIN firsts f ON (f.source_topic, f.source_partition, f.source_offset) = ('orders', g.log_partition, g.log_offset)
+    WHERE g.dlq_reason IS NOT NULL),
+{sql.decoded("older", "rejects", ORDER_EVENT)}, {sql.decoded("newer", "rejects", EXTENDED_ORDER_EVENT)},
+recovered AS (
+    SELECT event_id, region, total_revenue, {sql.readable_time("event_time")} AS event_ts,
+        region IN ({sql.KNOWN_REGIONS}) AND sales_channel IN {SALES_CHANNELS} AND order_priority IN {ORDER_PRIORITIES}
+            AND ({sql.readable_date("order_date")} IS NULL) = ({sql.readable_date("ship_date")} IS NULL) AS admitted
+    FROM (SELECT * FROM older UNION ALL BY NAME SELECT * FROM newer)
+    WHERE event_ts IS NOT NULL AND CASE {sql.VALUE_FAULTS} END IS NULL),
+known AS (
+    SELECT *, admitted IS NOT false AS stored,
+        (SELECT count(*) FROM logged_shipments s WHERE s.placed_event_id = o.event_id AND {sql.IN_BOUND}) AS facts
+    FROM (SELECT * FROM recovered UNION ALL SELECT event_id, region, total_revenue, event_ts, NULL FROM valid) o)
+SELECT event_ts::DATE AS event_date, region, count(*) FILTER (admitted) AS admitted_orders,
+    count(*) FILTER (NOT admitted) AS refused_orders, count(*) FILTER (stored) AS bronze_rows,
+    bronze_rows AS live_orders, bronze_rows AS mart_orders,
+    {sql.total("if(stored, known.total_revenue, NULL)", 38)} AS total_revenue,
+    sum(if(stored, facts, 0))::BIGINT AS fact_count
+FROM known GROUP BY 1, 2"""
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +148,7 @@ def stream_fulfillment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     places = _new_places(spark)
     orders = DEFAULT_GATE.valid_orders(order_log(data_dir).stream(spark), keep=joins.FACT_FIELDS)
     shipped = decode_shipments(shipment_log(data_dir).stream(spark))
-    drain(spark, places.checkpoints, joins.fulfillment_output(orders, shipped, places.facts))
+    drain(spark, places.checkpoints, joins.facts_output(joins.fulfillment_facts(orders, shipped), places.facts))
     return read_parquet(spark, places.facts, FULFILLMENT_FACTS)
 
 
@@ -123,7 +159,7 @@ def decode_shipment_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shipment log into typed shipped events, counting the records that cannot be decoded."""
     root = work_folder(spark, "stream")
     output = ingest.shipments_output(shipment_log(data_dir).stream(spark), f"{root}/shipments")
-    reports = drain(spark, f"{root}/checkpoints", output).progress()
+    reports = drain(spark, f"{root}/checkpoints", output, monitored=True).take_progress()
     dropped, records = (sum(observed(reports, SHIPMENT_COUNTS, metric)) for metric in ("dropped", "records"))
     logger.log(logging.WARNING if dropped else logging.INFO, "dropped %d of %d shipment records", dropped, records)
     return read_parquet(spark, f"{root}/shipments", ingest.DECODED_SHIPMENTS)
@@ -225,10 +261,12 @@ def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders from the last five minutes of either stream are still waiting and are left out.
     """
-    root = work_folder(spark, "stream")
-    sides = (stream_table(spark, data_dir, table) for table in (BRONZE_ORDERS, SHIPPED_EVENTS))
-    streams = drain(spark, f"{root}/checkpoints", alerts.unshipped_alerts_output(*sides, f"{root}/alerts"))
-    return alerts.due_alerts(read_parquet(spark, f"{root}/alerts", alerts.UNSHIPPED_ALERTS), streams.progress())
+    store = new_store(spark, "stream")
+    sides = [stream_table(spark, data_dir, table) for table in (BRONZE_ORDERS, SHIPPED_EVENTS)]
+    path, newest = f"{store.root}/alerts", store.table(alerts.NEWEST_TIMES)
+    outputs = alerts.unshipped_alerts_output(*sides, path), alerts.newest_times_output(*sides, newest)
+    drain(spark, f"{store.root}/checkpoints", *outputs)
+    return alerts.due_alerts(read_parquet(spark, path, alerts.UNSHIPPED_ALERTS), newest.read())
 
 
 STREAM_UNSHIPPED_ALERTS_SQL = f"""

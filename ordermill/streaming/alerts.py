@@ -15,7 +15,6 @@ half is not past the bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,9 +25,10 @@ from ordermill.functions.times import MINUTE, duration, micros, shifted
 from ordermill.model.tables import TableSpec
 from ordermill.operators.events import with_shipped_ts
 from ordermill.operators.fulfillment import SHIPMENT_BOUND
-from ordermill.streaming.progress import observed
-from ordermill.streaming.runtime import CURRENT_WATERMARK, Output, Progress
-from ordermill.streaming.sinks import append_to_folder
+from ordermill.sources.stores import Table
+from ordermill.streaming.event_time import HEAD_START, watermarked
+from ordermill.streaming.runtime import CURRENT_WATERMARK, Output
+from ordermill.streaming.sinks import append_to_folder, upsert_into
 
 # An order's alert is stored, at the latest, once both streams have moved this far beyond the order.
 ALERT_WAIT = 5 * MINUTE
@@ -45,7 +45,14 @@ UNSHIPPED_ALERTS = TableSpec(
     },
 )
 
-_SIDES = ("orders", "shipments")
+# How far each of the two streams has come.
+NEWEST_TIMES = TableSpec("newest_times", {"of_orders": "boolean", "newest": "timestamp"}, key=("of_orders",))
+
+
+def _sides(orders: DataFrame, shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    order = F.struct("event_ts", "order_id", "region", "order_priority").alias("order")
+    placed = orders.select("event_id", F.col("event_ts").alias("at"), order)
+    return placed, with_shipped_ts(shipments).selectExpr("placed_event_id AS event_id", "shipped_ts AS at").dropna()
 
 
 def unshipped_alerts_output(
@@ -61,17 +68,11 @@ def unshipped_alerts_output(
     """
     if wait < 2 * bound:
         raise ValueError("the wait for an alert must be at least twice the bound")
-    order = F.struct("event_ts", "order_id", "region", "order_priority").alias("order")
-    placed = orders.select("event_id", F.col("event_ts").alias("at"), order)
-    shipped = with_shipped_ts(shipments).selectExpr("placed_event_id AS event_id", "shipped_ts AS at").dropna()
     # Each side has a watermark of its own, so a window stays open until the slower stream has passed it.
-    events = union_all(
-        side.observe(name, F.unix_micros(F.max("at")).alias("newest")).withWatermark("at", duration(wait - 2 * bound))
-        for name, side in zip(_SIDES, (placed, shipped), strict=True)
-    )
+    events = union_all(watermarked(side, "at", wait - 2 * bound) for side in _sides(orders, shipments))
 
-    at, is_shipment = F.timestamp_micros("micros"), F.isnull("order")
-    in_first_half = at < shifted("window.start", bound)
+    at, is_shipment = F.timestamp_micros(F.col("micros") - micros(HEAD_START)), F.isnull("order")
+    in_first_half = at < shifted("window.start", bound - HEAD_START)
     shipped_in_time = F.expr("last_of_first_half >= event_ts OR first_of_second_half <= due_ts")
     window = F.window("at", duration(2 * bound), duration(bound))
     alerts = (
@@ -92,12 +93,17 @@ def unshipped_alerts_output(
     )
 
 
-def due_alerts(alerts: DataFrame, reports: Sequence[Progress], wait: timedelta = ALERT_WAIT) -> DataFrame:
-    """The stored alerts whose whole wait has run out on both streams, going by the output's progress reports.
+def newest_times_output(orders: DataFrame, shipments: DataFrame, table: Table) -> Output:
+    """Keep each stream's newest time in a table, where it outlasts restarts and runs without new rows."""
+    table.ensure()
+    sides = union_all(_sides(orders, shipments)).groupBy(F.isnotnull("order").alias("of_orders"))
+    return Output(NEWEST_TIMES.name, upsert_into(sides.agg(F.max("at").alias("newest")), table))
+
+
+def due_alerts(alerts: DataFrame, newest_times: DataFrame, wait: timedelta = ALERT_WAIT) -> DataFrame:
+    """The stored alerts whose whole wait has run out on both streams.
 
     Windows close in steps, so of the orders that are younger some have their alert already and some do not.
     """
-    newest = [max(observed(reports, side, "newest"), default=None) for side in _SIDES]
-    if None in newest:
-        return alerts.where(F.lit(False))
-    return alerts.where(F.unix_micros("event_ts") <= min(newest) - micros(wait))
+    horizon = newest_times.agg(F.when(F.count("*") == 2, F.min("newest"))).scalar()
+    return alerts.where(shifted("event_ts", wait) <= horizon)

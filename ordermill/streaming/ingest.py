@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.model.events import SHIPPED_EVENT, EventSchema
-from ordermill.model.tables import BRONZE_ORDERS, DRAFT_EVENTS, TableSpec
+from ordermill.model.tables import BRONZE_ORDERS, DRAFT_EVENTS, ORDER_LOG, TableSpec
 from ordermill.operators.dead_letters import to_dead_letters
 from ordermill.operators.drafts import judge_drafts
-from ordermill.operators.events import decode_shipments, with_shipped_ts
+from ordermill.operators.events import decode_shipments, to_bronze, with_shipped_ts
 from ordermill.operators.gate import DEFAULT_GATE, Gate, passed, rejected
 from ordermill.sources.logs import Log
 from ordermill.streaming.runtime import Output
 from ordermill.streaming.sinks import append_to_folder
 
+GATE_OUTPUT, BRONZE_OUTPUT, DEAD_LETTER_OUTPUT = "gate", "bronze", "dlq"
+
+JUDGED_RECORDS = ORDER_LOG.extended("judged_records", dlq_reason="string", **BRONZE_ORDERS.columns)
 DECODED_SHIPMENTS = TableSpec(
     "decoded_shipments",
     {"log_partition": "int", "log_offset": "bigint", **SHIPPED_EVENT.fields, "shipped_ts": "timestamp"},
@@ -22,15 +26,22 @@ ACCEPTED_DRAFTS = BRONZE_ORDERS.extended("accepted_drafts", draft_id="bigint")
 REJECTED_DRAFTS = DRAFT_EVENTS.extended("rejected_drafts", dlq_reason="string")
 
 
+def gate_output(order_log: DataFrame, path: str, gate: Gate = DEFAULT_GATE) -> Output:
+    """Every record with its fields and its verdict, for other outputs to read. Only rejects keep their bytes."""
+    raw = {name: F.when(F.isnotnull("dlq_reason"), F.col(name)) for name in ("msg_key", "msg_value")}
+    judged = to_bronze(gate.judge_log(order_log).withColumns(raw), *ORDER_LOG.columns, "dlq_reason")
+    return Output(GATE_OUTPUT, append_to_folder(judged, path, JUDGED_RECORDS))
+
+
 def bronze_output(order_log: DataFrame, lake: str, gate: Gate = DEFAULT_GATE) -> Output:
     """Valid orders, by date. Nothing is dropped for being late or repeated."""
-    return Output("bronze", append_to_folder(gate.valid_orders(order_log), lake, BRONZE_ORDERS))
+    return Output(BRONZE_OUTPUT, append_to_folder(gate.valid_orders(order_log), lake, BRONZE_ORDERS))
 
 
 def dead_letter_output(order_log: DataFrame, source_topic: str, target: Log, gate: Gate = DEFAULT_GATE) -> Output:
     """All other records, as dead letters."""
     letters = to_dead_letters(rejected(gate.judge_log(order_log, keep=())), source_topic)
-    return Output("dlq", target.stream_writer(letters))
+    return Output(DEAD_LETTER_OUTPUT, target.stream_writer(letters))
 
 
 def shipments_output(shipment_log: DataFrame, path: str, schema: EventSchema = SHIPPED_EVENT) -> Output:

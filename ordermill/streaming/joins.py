@@ -2,24 +2,31 @@
 
 Both sides are watermarked and the condition bounds their distance in time. Together these let Spark forget
 a waiting event after the bound plus the lateness allowance. Every row goes into state, so each side is cut
-to the columns that are needed, and a storm of retries is collapsed before it reaches the join.
+to the columns that are needed.
+
+A stream join has no adaptive execution, so an order that very many shipments name is dealt with here. Its
+shipments of one second are collapsed into one row before the shuffle. The join key has a time slot as long as the
+bound, with each order in its own slot and the next. With more than one lane, a slot's seconds are spread further.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import MINUTE, duration, utc_date
+from ordermill.functions.columns import once
+from ordermill.functions.times import MINUTE, SECOND, micros, period_number, utc_date
 from ordermill.model.tables import FULFILLMENT_FACTS, TableSpec
 from ordermill.operators.copies import collapse_nearby_copies, expand_copies
 from ordermill.operators.events import with_shipped_ts
 from ordermill.operators.fulfillment import SHIPMENT_BOUND, fulfillment_seconds, shipped_within
+from ordermill.streaming.event_time import moved_back, watermarked
 from ordermill.streaming.runtime import CURRENT_WATERMARK, Output
 from ordermill.streaming.sinks import append_to_folder
 
+FACTS_OUTPUT = "bronze_fulfillment"
 JOIN_LATENESS = 2 * MINUTE
 
 # What a fact needs of an order besides its time.
@@ -37,45 +44,61 @@ TRACED_FACTS = TableSpec(
     },
 )
 
-_ORDER = ("event_id", "event_ts")
-_SHIPMENT = ("placed_event_id", "shipped_ts")
+
+def _by_second(shipments: DataFrame, *listed: str) -> DataFrame:
+    """Nearby shipments of one order and second as one row, which has the latest of their ``times`` as its own."""
+    timed = with_shipped_ts(shipments).where(F.isnotnull("shipped_ts"))
+    second, exact = period_number("shipped_ts", SECOND).alias("second"), F.unix_micros("shipped_ts").alias("times")
+    narrow = timed.select("placed_event_id", second, exact, *listed)
+    collapsed = collapse_nearby_copies(narrow, ["placed_event_id", "second"], listed=["times", *listed])
+    return collapsed.drop("second", "copies").withColumn("shipped_ts", F.timestamp_micros(F.array_max("times")))
 
 
-def _timed(shipments: DataFrame) -> DataFrame:
-    return with_shipped_ts(shipments).where(F.isnotnull("shipped_ts"))
+def _in_bound(time: Column, bound: timedelta) -> Column:
+    return (time - F.unix_micros("event_ts")).between(0, micros(bound))
 
 
-def _pairs(placed: DataFrame, shipped: DataFrame, bound: timedelta, lateness: timedelta) -> DataFrame:
-    if bound < timedelta(0) or lateness < timedelta(0):
-        raise ValueError("a stream join needs a bound and a lateness allowance that are not negative")
-    placed = placed.withWatermark("event_ts", duration(lateness))
-    shipped = shipped.withWatermark("shipped_ts", duration(lateness))
-    pairs = placed.join(shipped, F.expr("event_id = placed_event_id") & shipped_within(bound))
-    return pairs.select("*", fulfillment_seconds())
+def _pairs(placed: DataFrame, shipped: DataFrame, bound: timedelta, lateness: timedelta, lanes: int) -> DataFrame:
+    """Each order with the seconds of its shipments that reach into the bound."""
+    if bound < timedelta(0) or lateness < timedelta(0) or lanes < 1:
+        raise ValueError("a stream join needs a lane, and a bound and a lateness allowance that are not negative")
+    slot = SECOND * max(-(-bound // SECOND), 1)
+    first_lane = period_number("event_ts", slot) * lanes
+    placed = placed.withColumn("lane", F.explode(F.sequence(first_lane, first_lane + 2 * lanes - 1)))
+    own_lane = period_number("shipped_ts", slot) * lanes + F.pmod(period_number("shipped_ts", SECOND), lanes)
+    pairs = watermarked(placed, "event_ts", lateness).join(
+        watermarked(shipped.withColumn("shipped_lane", own_lane), "shipped_ts", lateness),
+        F.expr("event_id = placed_event_id AND lane = shipped_lane") & shipped_within(bound + SECOND),
+    )
+    return moved_back(pairs, "event_ts", "shipped_ts").select("*", fulfillment_seconds())
 
 
 def _output(name: str, facts: DataFrame, path: str, spec: TableSpec) -> Output:
     return Output(name, append_to_folder(facts, path, spec), settings=CURRENT_WATERMARK, state_per_event=True)
 
 
-def fulfillment_output(
+def fulfillment_facts(
     orders: DataFrame,
     shipments: DataFrame,
-    path: str,
     bound: timedelta = SHIPMENT_BOUND,
     lateness: timedelta = JOIN_LATENESS,
-) -> Output:
-    """One fact per pair of an order and a shipment within the bound, appended as soon as both are there."""
+    lanes: int = 1,
+) -> DataFrame:
+    """One fact per pair of an order and a shipment within the bound, as soon as both are there.
 
-    def counted(rows: DataFrame, side: str) -> DataFrame:
-        return collapse_nearby_copies(rows, rows.columns).withColumnRenamed("copies", f"{side}_copies")
+    Every order is held in state twice for each of the ``lanes``. Their number cannot change after the first start.
+    """
+    narrow = orders.select("event_ts", *FACT_FIELDS)
+    pairs = _pairs(collapse_nearby_copies(narrow, narrow.columns), _by_second(shipments), bound, lateness, lanes)
+    in_bound = F.size(F.filter("times", lambda time: _in_bound(time, bound)))
+    facts = pairs.withColumns({"event_date": utc_date("event_ts"), "copies": F.col("copies") * in_bound})
+    facts = facts.select(*FULFILLMENT_FACTS.columns, once(F.col("copies")).alias("copies")).where("copies > 0")
+    return expand_copies(facts)
 
-    placed = counted(orders.select("event_ts", *FACT_FIELDS), "order")
-    shipped = counted(_timed(shipments).select(*_SHIPMENT), "shipment")
-    facts = _pairs(placed, shipped, bound, lateness).withColumns(
-        {"event_date": utc_date("event_ts"), "copies": F.col("order_copies") * F.col("shipment_copies")}
-    )
-    return _output("bronze_fulfillment", expand_copies(facts), path, FULFILLMENT_FACTS)
+
+def facts_output(facts: DataFrame, path: str) -> Output:
+    """Append :func:`fulfillment_facts` to a folder, by date."""
+    return _output(FACTS_OUTPUT, facts, path, FULFILLMENT_FACTS)
 
 
 def traced_facts_output(
@@ -84,19 +107,21 @@ def traced_facts_output(
     path: str,
     bound: timedelta = SHIPMENT_BOUND,
     lateness: timedelta = JOIN_LATENESS,
+    lanes: int = 1,
 ) -> Output:
     """The same pairs, each naming the two log records that it came from."""
 
-    def located(rows: DataFrame, side: str, identity: tuple[str, ...]) -> DataFrame:
-        place = (f"{side}_partition", f"{side}_offset")
-        narrow = rows.select(*identity, "log_partition", "log_offset").toDF(*identity, *place)
-        return collapse_nearby_copies(narrow, identity, listed=place).drop("copies")
+    def located(rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumnsRenamed({"log_partition": f"{side}_partition", "log_offset": f"{side}_offset"})
 
-    placed, shipped = located(orders, "order", _ORDER), located(_timed(shipments), "shipment", _SHIPMENT)
+    order, order_place = ("event_id", "event_ts"), ("order_partition", "order_offset")
+    shipment_place = ("shipment_partition", "shipment_offset")
+    placed = collapse_nearby_copies(located(orders, "order").select(*order, *order_place), order, order_place)
     facts = (
-        _pairs(placed, shipped, bound, lateness)
-        .withColumn("order", F.explode(F.arrays_zip("order_partition", "order_offset")))
-        .withColumn("shipment", F.explode(F.arrays_zip("shipment_partition", "shipment_offset")))
+        _pairs(placed.drop("copies"), _by_second(located(shipments, "shipment"), *shipment_place), bound, lateness, lanes)
+        .withColumn("shipment", F.explode(F.arrays_zip("times", *shipment_place)))
+        .where(_in_bound(F.col("shipment.times"), bound))
+        .withColumn("order", F.explode(F.arrays_zip(*order_place)))
         .select("order.*", "shipment.*", "placed_event_id", "fulfillment_seconds")
     )
     return _output(TRACED_FACTS.name, facts, path, TRACED_FACTS)

@@ -2,43 +2,58 @@
 
 ::
 
-    order log ──> gate ──┬──> dead letters
-                         ├──> bronze
-                         ├──> live table
-                         └──> fulfillment facts <── shipment log
+    order log ──> gate ──> judged records ──┬──> dead letters
+                                            ├──> bronze
+                                            ├──> live table
+                                            └──> fulfillment facts <── shipment log
 
-Each output is a query with its own checkpoint, and takes from the decoder only the fields that it needs. One
-that fails or falls behind, say because the serving database is down, does not hold up the others.
+Each record is decoded and judged once, into a committed folder. Each output is a query that reads the columns it
+needs from there, with its own checkpoint. One that fails or falls behind, say because the serving database is down,
+does not hold up the others.
+
+A stream's lake takes no rows from other writers. So orders that are recovered later are admitted to a second folder,
+which bronze, the live table and the facts read as well.
 """
 
 from __future__ import annotations
 
 import logging
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import union_all
-from ordermill.functions.times import utc_date
+from ordermill.functions.times import MINUTE, period_start, shifted, utc_date
 from ordermill.model.events import DEAD_LETTERS_TOPIC, SHIPPED_EVENT, EventSchema
-from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, FULFILLMENT_FACTS, LIVE_METRICS
-from ordermill.operators.dead_letters import SOURCE_RECORD, open_envelopes, original_bytes
+from ordermill.model.tables import BRONZE_ORDERS, DEAD_LETTERS, FULFILLMENT_FACTS, LIVE_METRICS, TableSpec
+from ordermill.operators.dead_letters import (
+    RECOVERED_ORDERS,
+    SOURCE_RECORD,
+    open_envelopes,
+    original_bytes,
+    to_dead_letters,
+)
 from ordermill.operators.events import decode_shipments
-from ordermill.operators.gate import DEFAULT_GATE, Gate
-from ordermill.operators.live import LIVE_FIELDS
-from ordermill.sources.datasets import read_parquet
+from ordermill.operators.gate import DEFAULT_GATE, Gate, rejected
+from ordermill.session import concurrently
+from ordermill.sources.datasets import read_parquet, stream_parquet
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.logs import FileLog, Log
 from ordermill.sources.stores import Table
-from ordermill.streaming.ingest import bronze_output, dead_letter_output
-from ordermill.streaming.joins import FACT_FIELDS, fulfillment_output
+from ordermill.streaming.checkpoints import FILE_POSITION, Checkpoint
+from ordermill.streaming.event_time import HEAD_START
+from ordermill.streaming.ingest import BRONZE_OUTPUT, DEAD_LETTER_OUTPUT, GATE_OUTPUT, JUDGED_RECORDS, gate_output
+from ordermill.streaming.joins import FACTS_OUTPUT, facts_output, fulfillment_facts
 from ordermill.streaming.progress import HealthRecorder
-from ordermill.streaming.runtime import Output, Pace, Streams
-from ordermill.streaming.windows import live_metrics_output
+from ordermill.streaming.runtime import Output, Pace, Progress, Streams
+from ordermill.streaming.sinks import append_to_folder
+from ordermill.streaming.windows import LIVE_OUTPUT, live_metrics_output
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +62,8 @@ logger = logging.getLogger(__name__)
 class JobPlaces:
     """Where the job keeps its outputs and its progress. Without ``dead_letters``, rejects are not kept."""
 
+    judged: str
+    admitted: str
     bronze: str
     facts: str
     dead_letters: Log | None
@@ -57,6 +74,8 @@ class JobPlaces:
     def under(cls, spark: SparkSession, root: str, keep_rejects: bool = True) -> JobPlaces:
         """Everything in subfolders of ``root``."""
         return cls(
+            judged=f"{root}/judged",
+            admitted=f"{root}/admitted",
             bronze=f"{root}/bronze",
             facts=f"{root}/bronze_fulfillment",
             dead_letters=FileLog(f"{root}/dead_letters", DEAD_LETTERS_TOPIC, DEAD_LETTERS) if keep_rejects else None,
@@ -75,16 +94,52 @@ class OrdersJob:
     places: JobPlaces
     gate: Gate = DEFAULT_GATE
     shipment_schema: EventSchema = SHIPPED_EVENT
+    join_lanes: int = 1
 
     def outputs(self) -> Iterator[Output]:
-        records = self.order_log.stream(self.spark)
-        yield bronze_output(records, self.places.bronze, self.gate)
+        """The gate first, and then those that read its folder."""
+        yield gate_output(self.order_log.stream(self.spark), self.places.judged, self.gate)
+        yield from (replace(output, after=GATE_OUTPUT) for output in self._readers())
+
+    def _readers(self) -> Iterator[Output]:
+        def admitted(spec: TableSpec) -> DataFrame:
+            return stream_parquet(self.spark, self._admissions(spec), spec)
+
+        Folder(self.spark, self.places.judged).create()
+        judged = stream_parquet(self.spark, self.places.judged, JUDGED_RECORDS)
+        valid = judged.where(F.isnull("dlq_reason"))
+        orders = union_all(rows.select(*BRONZE_ORDERS.columns) for rows in (valid, admitted(RECOVERED_ORDERS)))
         if self.shipment_log:
             shipments = decode_shipments(self.shipment_log.stream(self.spark), self.shipment_schema)
-            yield fulfillment_output(self.gate.valid_orders(records, FACT_FIELDS), shipments, self.places.facts)
-        yield live_metrics_output(self.gate.valid_orders(records, LIVE_FIELDS), self.places.live)
+            facts = fulfillment_facts(valid, shipments, lanes=self.join_lanes)
+            yield facts_output(facts.unionByName(admitted(FULFILLMENT_FACTS)), self.places.facts)
+        yield live_metrics_output(orders, self.places.live)
+        yield Output(BRONZE_OUTPUT, append_to_folder(orders, self.places.bronze, BRONZE_ORDERS))
         if self.places.dead_letters:
-            yield dead_letter_output(records, self.order_log.topic, self.places.dead_letters, self.gate)
+            letters = to_dead_letters(rejected(judged), self.order_log.topic)
+            yield Output(DEAD_LETTER_OUTPUT, self.places.dead_letters.stream_writer(letters))
+
+    def logs_by_output(self) -> dict[str, tuple[Log, ...]]:
+        """The logs whose records each output works off, in the order of its sources."""
+        readers = [BRONZE_OUTPUT, LIVE_OUTPUT, *([DEAD_LETTER_OUTPUT] if self.places.dead_letters else [])]
+        joined = {FACTS_OUTPUT: (self.order_log, self.shipment_log)} if self.shipment_log else {}
+        return dict.fromkeys(readers, (self.order_log,)) | joined
+
+    def _admissions(self, spec: TableSpec) -> str:
+        return f"{self.places.admitted}/whole-*/{spec.name}"
+
+    def admit(self, orders: DataFrame, facts: DataFrame) -> None:
+        """Hand recovered orders and their facts to the outputs, all in one step."""
+        name = uuid.uuid4().hex
+        parts = {spec.name: spec.conform(rows) for spec, rows in ((RECOVERED_ORDERS, orders), (FULFILLMENT_FACTS, facts))}
+        concurrently(self.spark, lambda part: parts[part].write.parquet(f"{self.places.admitted}/{name}/{part}"), parts)
+        Folder(self.spark, self.places.admitted).rename(name, f"whole-{name}")
+
+    def admitted(self) -> DataFrame:
+        """All orders that were ever admitted."""
+        if not Folder(self.spark, self._admissions(RECOVERED_ORDERS)).matches_any():
+            return RECOVERED_ORDERS.empty(self.spark)
+        return read_parquet(self.spark, self._admissions(RECOVERED_ORDERS), RECOVERED_ORDERS)
 
     @contextmanager
     def started(self, pace: Pace, monitored: bool = False) -> Iterator[Streams]:
@@ -98,7 +153,7 @@ class OrdersJob:
         with self.started(Pace.BACKLOG, monitored=health is not None) as streams:
             streams.catch_up()
             if health:
-                health.record(streams)
+                self.record_health(streams, health)
             streams.raise_failures()
 
     def run(self, stop: threading.Event, health: HealthRecorder | None = None, poll_seconds: float = 15) -> None:
@@ -109,13 +164,33 @@ class OrdersJob:
             while not stopping:
                 stopping = stop.wait(poll_seconds)
                 if health:
-                    health.record(streams)
+                    self.record_health(streams, health)
                 streams.raise_failures()
 
+    def record_health(self, streams: Streams, health: HealthRecorder) -> None:
+        """Store the batches that have finished since the last call."""
+        reports = streams.take_progress()
+        for report in reports:
+            for state in report["stateOperators"]:
+                if report["name"] == LIVE_OUTPUT and state["numRowsDroppedByWatermark"]:
+                    state["numRowsDroppedByWatermark"] = self._late_orders(report)
+        health.record(self.spark, reports)
+
+    def _late_orders(self, report: Progress) -> int:
+        """Spark counts late rows after it has combined them. The orders are counted in the files of that batch."""
+        judged = report["sources"][0]
+        first, last = ((judged[end] or {}).get(FILE_POSITION, -1) for end in ("startOffset", "endOffset"))
+        files = Checkpoint(self.spark, f"{self.places.checkpoints}/{LIVE_OUTPUT}").files(0, last, after=first)
+        watermark = F.lit(report["eventTime"]["watermark"]).cast("timestamp")
+        closed = shifted(period_start("event_ts", MINUTE), MINUTE + HEAD_START) <= watermark
+        return self.spark.read.schema(JUDGED_RECORDS.ddl).parquet(*files).where(F.isnull("dlq_reason") & closed).count()
+
     def bronze(self) -> DataFrame:
         return read_parquet(self.spark, self.places.bronze, BRONZE_ORDERS)
 
     def facts(self) -> DataFrame:
+        if not self.shipment_log:
+            return FULFILLMENT_FACTS.empty(self.spark)
         return read_parquet(self.spark, self.places.facts, FULFILLMENT_FACTS)
 
     def control_totals(self) -> DataFrame:

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import micros
 from ordermill.sources.stores import Table
-from ordermill.streaming.runtime import Progress, Streams
+from ordermill.streaming.event_time import HEAD_START
+from ordermill.streaming.runtime import Progress
 
 _REPORT_SCHEMA = (
     "runId string, batchId long, name string, timestamp timestamp, numInputRows long, "
@@ -19,7 +21,7 @@ _REPORT_SCHEMA = (
 
 
 def progress_rows(spark: SparkSession, reports: Sequence[Progress], site: str) -> DataFrame:
-    """The reports in the layout of the ``batch_progress`` table."""
+    """The reports in the layout of the ``batch_progress`` table. The watermark is null until there is one."""
     parsed = F.from_json(F.lit(json.dumps(reports)), f"array<struct<{_REPORT_SCHEMA}>>")
     return (
         spark.range(1, numPartitions=1)
@@ -32,7 +34,7 @@ def progress_rows(spark: SparkSession, reports: Sequence[Progress], site: str) -
             "timestamp AS started_at",
             "numInputRows AS input_rows",
             "struct(durationMs.triggerExecution AS total_ms, durationMs.addBatch AS write_ms) AS durations",
-            "eventTime.watermark AS watermark_ts",
+            f"timestamp_micros(nullif(unix_micros(eventTime.watermark), 0) - {micros(HEAD_START)}) AS watermark_ts",
             "transform(stateOperators, s -> struct(s.operatorName AS store_name, s.numRowsTotal AS rows_held, "
             "s.numRowsDroppedByWatermark AS rows_dropped)) AS state_stores",
         )
@@ -50,12 +52,8 @@ class HealthRecorder:
 
     def __init__(self, table: Table, site: str) -> None:
         self.table, self.site = table, site
-        self._recorded: dict[str, int] = {}
         table.ensure()
 
-    def record(self, streams: Streams) -> None:
-        """Store the batches that have finished since the last call."""
-        fresh = [r for r in streams.progress() if r["batchId"] > self._recorded.get(r["runId"], -1)]
-        if fresh:
-            self.table.upsert(progress_rows(streams.spark, fresh, self.site))
-            self._recorded.update((report["runId"], report["batchId"]) for report in fresh)
+    def record(self, spark: SparkSession, reports: Sequence[Progress]) -> None:
+        if reports:
+            self.table.upsert(progress_rows(spark, reports, self.site))

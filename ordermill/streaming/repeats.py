@@ -12,6 +12,7 @@ from ordermill.model.tables import BRONZE_ORDERS, TableSpec
 from ordermill.operators.copies import collapse_nearby_copies
 from ordermill.sources.datasets import read_parquet
 from ordermill.sources.filesystem import Folder
+from ordermill.streaming.event_time import moved_back, watermarked
 from ordermill.streaming.runtime import CURRENT_WATERMARK, Output
 from ordermill.streaming.sinks import append_to_folder
 
@@ -30,22 +31,20 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def deduplicated_output(orders: DataFrame, lake: str, lateness: timedelta = HOUR) -> Output:
     """Each event once. Events are remembered for ``lateness``; one that comes later still is dropped."""
-    firsts = (
-        collapse_nearby_copies(orders, ["event_id"])
-        .withWatermark("event_ts", duration(lateness))
-        .dropDuplicates(["event_id", "event_ts"])
-    )
+    recent = watermarked(collapse_nearby_copies(orders, ["event_id"]), "event_ts", lateness)
+    firsts = moved_back(recent.dropDuplicates(["event_id", "event_ts"]), "event_ts")
     writer = append_to_folder(firsts, lake, BRONZE_ORDERS)
     return Output("deduplicated", writer, settings=CURRENT_WATERMARK, state_per_event=True)
 
 
 def _bursts(sessions: DataFrame, gap: timedelta, min_rows: int) -> DataFrame:
-    return sessions.where(F.col("count") >= min_rows).select(
+    bursts = sessions.where(F.col("count") >= min_rows).select(
         "order_id",
         F.col("session_window.start").alias("first_ts"),
         shifted("session_window.end", -gap).alias("last_ts"),
         F.col("count").alias("row_count"),
     )
+    return moved_back(bursts, "first_ts", "last_ts")
 
 
 def bursts_output(
@@ -57,8 +56,7 @@ def bursts_output(
 ) -> Output:
     """Append each burst when it can no longer grow. Until then it is kept in the query's checkpoint."""
     sessions = (
-        orders.where(F.isnotnull("order_id"))
-        .withWatermark("event_ts", duration(lateness))
+        watermarked(orders.where(F.isnotnull("order_id")), "event_ts", lateness)
         .groupBy("order_id", F.session_window("event_ts", duration(gap)))
         .count()
     )

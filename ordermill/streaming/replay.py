@@ -15,7 +15,7 @@ from ordermill.functions.columns import union_all
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.logs import FileLog
 from ordermill.sources.workspace import work_folder
-from ordermill.streaming.runtime import Progress, Streams
+from ordermill.streaming.runtime import Streams
 
 
 class Replay:
@@ -39,16 +39,15 @@ class Replay:
         """The records of ``topic`` that have been delivered so far."""
         return FileLog(f"{self._path}/arrived/*/topic={topic}", topic)
 
-    def feed(self, streams: Streams, before: int | None = None) -> list[Progress]:
-        """Make the waiting deliveries, all or those numbered below ``before``, each after the last is done.
+    def deliver(self) -> int:
+        """Make the next waiting delivery, and return its number."""
+        number = self.waiting.pop(0)
+        self._folder.rename(f"waiting/delivery={number}", f"arrived/{number}")
+        return number
 
-        Returns the progress reports of all batches, of which Spark itself keeps only the latest.
-        """
-        reports = {}
+    def feed(self, streams: Streams, before: int | None = None) -> None:
+        """Make the waiting deliveries, all or those numbered below ``before``, each after the last is done."""
         while self.waiting and (before is None or self.waiting[0] < before):
-            number = self.waiting.pop(0)
-            self._folder.rename(f"waiting/delivery={number}", f"arrived/{number}")
+            self.deliver()
             streams.catch_up()
             streams.raise_failures()
-            reports.update(((report["runId"], report["batchId"]), report) for report in streams.progress())
-        return list(reports.values())

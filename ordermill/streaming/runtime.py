@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -12,10 +13,13 @@ from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from ordermill.session import is_single_machine, overridden, unstated
 
+logger = logging.getLogger(__name__)
+
 # One batch's progress report, as Spark writes it in JSON.
 Progress = dict[str, Any]
 
@@ -46,6 +50,9 @@ _LOCAL_CHECKPOINT_FILES = {
 
 _starting = threading.Lock()
 
+# Reports reach a listener a moment after their batch. This is the longest wait for one, in seconds.
+_REPORT_PATIENCE = 60
+
 
 class Pace(Enum):
     """When queries start their batches."""
@@ -70,6 +77,8 @@ class Output:
     state_per_event: bool = False
     # Whether the watermark alone can release rows, so that a batch without input is worth running.
     emits_on_watermark: bool = False
+    # The output whose folder it reads, and which is started before it.
+    after: str | None = None
 
 
 class OutputsFailed(RuntimeError):
@@ -98,10 +107,44 @@ def _own_pool(spark: SparkSession, name: str) -> Iterator[None]:
         context.setLocalProperty(key, before)
 
 
+class _Reports(StreamingQueryListener):
+    """Receives the report of every batch in the session. A query itself remembers only its last hundred."""
+
+    def __init__(self) -> None:
+        self._arrival = threading.Condition()
+        self._waiting: list[Progress] = []
+        self._last_batch: dict[str, int] = {}
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if "addBatch" in event.progress.durationMs:
+            with self._arrival:
+                self._waiting.append(json.loads(event.progress.json))
+                self._last_batch[str(event.progress.runId)] = event.progress.batchId
+                self._arrival.notify_all()
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        finished = max((report.batchId for report in query.recentProgress if "addBatch" in report.durationMs), default=-1)
+        with self._arrival:
+            if not self._arrival.wait_for(lambda: self._last_batch.get(query.runId, -1) >= finished, _REPORT_PATIENCE):
+                logger.warning("Spark has not delivered the report of batch %d of run %s", finished, query.runId)
+
+    def take(self) -> list[Progress]:
+        with self._arrival:
+            taken, self._waiting = self._waiting, []
+        return taken
+
+
 class Streams:
     """Running queries, each with its own checkpoint. Leaving the ``with`` block stops them.
 
-    Counting the rows in off-heap state costs a read for every write, so it is done only if ``monitored``.
+    If ``monitored``, the report of every batch is kept until it is taken, and the rows in off-heap state are
+    counted, which costs a read for every write.
     """
 
     def __init__(
@@ -109,13 +152,20 @@ class Streams:
     ) -> None:
         self.spark, self.checkpoints, self.pace, self.monitored = spark, checkpoints, pace, monitored
         self.queries: dict[str, StreamingQuery] = {}
+        self._reports = _Reports()
 
     def __enter__(self) -> Streams:
+        if self.monitored:
+            self.spark.streams.addListener(self._reports)
         return self
 
     def __exit__(self, *_: object) -> None:
         for query in self.queries.values():
             query.stop()
+        if self.monitored:
+            for query in self.queries.values():
+                self._reports.wait_for(query)
+            self.spark.streams.removeListener(self._reports)
 
     def start(self, outputs: Iterable[Output]) -> None:
         for output in outputs:
@@ -124,6 +174,8 @@ class Streams:
                 writer = writer.trigger(processingTime=output.interval)
             elif self.pace is Pace.BACKLOG:
                 writer = writer.trigger(availableNow=True)
+                if output.after:
+                    self._wait_for(self.queries[output.after])
             # A query copies the session's settings as it starts.
             with _starting, overridden(self.spark, self._settings(output)), _own_pool(self.spark, output.name):
                 self.queries[output.name] = writer.start()
@@ -141,31 +193,34 @@ class Streams:
         return settings
 
     def catch_up(self) -> None:
-        """Wait until every query has processed its input or failed."""
+        """Wait until every query, in the order of their start, has processed its input or failed."""
         for query in self.queries.values():
-            with suppress(StreamingQueryException):
-                if self.pace is Pace.BACKLOG:
-                    query.awaitTermination()
-                else:
-                    query.processAllAvailable()
+            self._wait_for(query)
+
+    def _wait_for(self, query: StreamingQuery) -> None:
+        with suppress(StreamingQueryException):
+            if self.pace is Pace.BACKLOG:
+                query.awaitTermination()
+            else:
+                query.processAllAvailable()
 
     def raise_failures(self) -> None:
         if errors := {name: error for name, query in self.queries.items() if (error := query.exception())}:
             raise OutputsFailed(errors)
 
-    def progress(self) -> list[Progress]:
-        """The reports of the batches that ran lately, each with its output's ``name``."""
-        reports = (
-            {**json.loads(report.json), "name": name}
-            for name, query in self.queries.items()
-            for report in query.recentProgress
-        )
-        return [report for report in reports if "addBatch" in report["durationMs"]]
+    def take_progress(self) -> list[Progress]:
+        """The reports of all batches that have finished since the last call, each with its output's ``name``."""
+        if not self.monitored:
+            raise ValueError("only monitored streams keep their reports")
+        for query in self.queries.values():
+            self._reports.wait_for(query)
+        names = {query.runId: name for name, query in self.queries.items()}
+        return [report | {"name": names[report["runId"]]} for report in self._reports.take() if report["runId"] in names]
 
 
-def drain(spark: SparkSession, checkpoints: str, *outputs: Output) -> Streams:
+def drain(spark: SparkSession, checkpoints: str, *outputs: Output, monitored: bool = False) -> Streams:
     """Bring the outputs up to date from their saved progress. One that fails does not stop the others."""
-    with Streams(spark, checkpoints) as streams:
+    with Streams(spark, checkpoints, monitored=monitored) as streams:
         streams.start(outputs)
         streams.catch_up()
         streams.raise_failures()

@@ -12,13 +12,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import MINUTE, duration
+from ordermill.functions.times import MINUTE
 from ordermill.operators.gate import DEFAULT_GATE, Gate
 from ordermill.operators.live import LIVE_FIELDS, minute_totals, outcome_counts, sliding_totals
 from ordermill.sources.stores import Table
+from ordermill.streaming.event_time import moved_back, watermarked
 from ordermill.streaming.runtime import CURRENT_WATERMARK, Output
 from ordermill.streaming.sinks import upsert_into
 
+LIVE_OUTPUT = "live_metrics"
 WINDOW_LATENESS = MINUTE
 REFRESH_INTERVAL = "10 seconds"
 
@@ -29,19 +31,20 @@ ORDERS_SEEN = "orders_seen"
 
 def _totals_output(name: str, totals: DataFrame, table: Table) -> Output:
     table.ensure()
+    totals = moved_back(totals, *(bound for bound in ("window_start", "window_end") if bound in totals.columns))
     return Output(name, upsert_into(totals, table), REFRESH_INTERVAL, CURRENT_WATERMARK)
 
 
 def live_metrics_output(orders: DataFrame, table: Table, lateness: timedelta = WINDOW_LATENESS) -> Output:
     """Orders and revenue per minute, region and channel."""
     counted = orders.select("event_ts", *LIVE_FIELDS).observe(ORDERS_SEEN, F.count("*").alias("orders"))
-    totals = minute_totals(counted.withWatermark("event_ts", duration(lateness)))
-    return _totals_output("live_metrics", totals, table)
+    totals = minute_totals(watermarked(counted, "event_ts", lateness))
+    return _totals_output(LIVE_OUTPUT, totals, table)
 
 
 def sliding_totals_output(orders: DataFrame, table: Table, lateness: timedelta = WINDOW_LATENESS) -> Output:
     """Orders and revenue per region over 30 minutes, in steps of five."""
-    totals = sliding_totals(orders.withWatermark("event_ts", duration(lateness)))
+    totals = sliding_totals(watermarked(orders, "event_ts", lateness))
     return _totals_output("sliding_totals", totals, table)
 
 
@@ -49,5 +52,5 @@ def outcome_counts_output(
     order_log: DataFrame, table: Table, gate: Gate = DEFAULT_GATE, lateness: timedelta = WINDOW_LATENESS
 ) -> Output:
     """Records per five minutes and verdict. Arrival time is used, since a reject may have no other."""
-    judged = gate.judge_log(order_log, keep=()).withWatermark("log_ts", duration(lateness))
+    judged = watermarked(gate.judge_log(order_log, keep=()), "log_ts", lateness)
     return _totals_output("outcome_counts", outcome_counts(judged), table)

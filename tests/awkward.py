@@ -8,7 +8,7 @@ from math import inf, nan
 from ordermill.model import tables
 from ordermill.model.events import EXTENDED_ORDER_EVENT
 from ordermill.operators.csv_orders import CSV_TITLES
-from tests.builders import DAY_SECONDS, HOUR_SECONDS, at, envelope, frame, order, record, shipment, stored
+from tests.builders import DAY_SECONDS, HOUR_SECONDS, UNSET_CLOCK, at, envelope, frame, order, record, shipment, stored
 
 YESTERDAY = -DAY_SECONDS
 
@@ -33,6 +33,8 @@ BRONZE = [
     stored("swapped", 4 * YESTERDAY, country="Côte", order_date="2025-02-01", unit_price=nan),
     stored("negative", 15 * YESTERDAY, units_sold=-(2**31)),
     stored("before-history", 40 * YESTERDAY, region="North America"),
+    *(stored(f"unset{n}", UNSET_CLOCK - n, order_id=8) for n in (0, 0, 1, 2)),
+    stored("last-century", UNSET_CLOCK - 20_000 * DAY_SECONDS + 0.5),
 ]
 
 SHIPMENTS = [
@@ -48,6 +50,7 @@ SHIPMENTS = [
     shipment("padded", 0),
     shipment("nobody", 2700.000001, shipped_at="2026-02-30T00:00:00Z"),
     shipment("HOT", 2700.000001),
+    shipment("unset1", UNSET_CLOCK, order_id=8),
 ]
 
 _ORDER_VALUES = [
@@ -57,6 +60,8 @@ _ORDER_VALUES = [
     (21, order("free", 21, unit_price=-0.0, total_revenue=0.005, total_cost=nan, order_id=-(2**63))),
     (22, order("odd-labels", 22, region="", country="Ünï 🙂", order_date="1/5/25", ship_date="2025-02-30")),
     (23, order("days-late", 2 * YESTERDAY)),
+    *((24, order(f"unset{n}", UNSET_CLOCK - n)) for n in (0, 1, 90)),
+    (25, order("first-year", event_time="0001-01-02T00:00:00Z")),
     (30, order(units_sold=-1, unit_price=-1.0)),
     (31, order(unit_price=-inf)),
     (32, order(total_revenue=-0.001)),
@@ -87,6 +92,9 @@ _SHIPMENT_VALUES = [
     (140, shipment("limits", 140)),
     (142, shipment("free", 141.000001)),
     (143, shipment("odd-labels", 0, shipped_at="soon")),
+    *((143, shipment(f"unset{n}", UNSET_CLOCK - n // 2)) for n in (0, 1, 90)),
+    (143, shipment("first-year", 0, shipped_at="0001-01-02T00:00:07Z")),
+    *((143, shipment("hot", seconds)) for seconds in (1800.499999, 1800.5, 1800.9, 1920.1, 1920.5, 1920.500001)),
     (144, None),
     (145, order()),
     (3610, shipment("newest-of-hour", 3610)),
@@ -125,6 +133,7 @@ _CSV_FILES = {
         *(_line_with(6, text) for text in ("2/29/2024", "2/29/2025", "13/1/2025", "1/5/25", " 1/5/2025")),
         *(_line_with(8, text) for text in ("-4", str(2**31), "1e3")),
         *(_line_with(9, text) for text in ("-1.5E+2", "1e999", "NaN", "2.5d", "0x10", '"1,5"', "-0")),
+        *(_line_with(10, text) for text in (".5", "5.", "-.5e1", "5.E-1", ".", "+.", ".e1")),
         _line_with(3, '"' + 'long, ""text"" ' * 5000 + '"'),
     ],
     "reversed.csv": [",".join(reversed(line.split(","))) for line in (_HEADER, _LINE)],
@@ -146,6 +155,8 @@ _PAYLOADS = [
     *(_DRAFT[:-1] + tail for tail in (",}", ', "a": {"region": 1}}', ', "a": tru}', ', "_seal": [], "_damage": 1}')),
     *(_DRAFT[:-1] + tail for tail in (', "region": 5}', ', "region": null}', ', "country": "Chad"}')),
     *(_DRAFT[:-1] + f', "units_sold": {2**31}}}', '{"region": 5, ' + _DRAFT[1:]),
+    *(_DRAFT.replace('"Europe"', text) for text in ('{"a":1,"a":2}', '[{"a":{},"a":"}"}], "region": "Asia"', '{"a"}')),
+    *(_DRAFT.replace("Norway", text) for text in ("{", r"{\"a\": [")),
     *(_DRAFT.replace("Norway", text) for text in (r"\u00e9\"\\", r"\x", "a\tb", "")),
     *(_DRAFT.replace('"region"', name) for name in ('"Region"', r'"\u0072egion"')),
     *(_DRAFT.replace("1001", text) for text in ("1001.0", "1e3", '"1001"', "true", "01", "-0", str(2**63), "9" * 60)),

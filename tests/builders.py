@@ -23,6 +23,9 @@ T0 = datetime(2026, 3, 22, 21, tzinfo=timezone.utc)
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86_400
 
+# The start of 1970, which is what an unset clock shows, in seconds after ``T0``.
+UNSET_CLOCK = -int(T0.timestamp())
+
 
 def at(seconds: float) -> datetime:
     """Tests give times as seconds after ``T0``."""

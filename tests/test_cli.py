@@ -1,6 +1,8 @@
 """An installation driven through the command line, from a CSV file to the dashboard."""
 
 import json
+import re
+import uuid
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ from ordermill.plans.export import exported
 from ordermill.queries import catalog
 from ordermill.sources.folders import FolderStore
 from ordermill.sources.lake import read_lake
+from tests.awkward import ORDER_LOG
 from tests.compare import assert_rows, records
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -26,13 +29,28 @@ def test_orders_travel_from_a_csv_file_to_every_store(spark, tmp_path, monkeypat
     def run(*arguments):
         return main([*arguments, "--config", f"{EXAMPLES}/local.toml"])
 
+    def saved(title, *arguments):
+        folder = f"{tmp_path}/shown/{uuid.uuid4().hex}"
+        assert run(*arguments, "--output", folder, "--clean-up") == 0
+        return spark.read.parquet(f"{folder}/{title}")
+
+    def lag(minute):
+        measured = saved("lag", "report-offsets", "--as-of", f"2026-03-22T12:0{minute}:00")
+        return {(row["query_name"], row["topic"]): row["lag_records"] for row in records(measured)}
+
     assert run("hourly", *NOON) == 1
-    assert run("send-drill", f"{EXAMPLES}/orders.csv", "--one-in", "0", *NOON) == 0
+    sent = saved("sent", "send-drill", f"{EXAMPLES}/orders.csv", "--fault-rate", "0", *NOON)
+    assert_rows(sent, [("none", 6, 0, 6)])
     assert run("publish", f"{EXAMPLES}/orders.csv", *NOON) == 0
+    waiting = {(name, "orders"): 12 for name in ("bronze", "dlq", "live_metrics", "bronze_fulfillment")}
+    waiting["bronze_fulfillment", "order_shipped"] = 6
+    assert lag(minute=1) == waiting
     assert run("stream", "--once") == 0
+    assert lag(minute=2) == dict.fromkeys(waiting, 0)
     for command in ("hourly", "export-marts", "sync-snapshot", "show-dashboard"):
         assert run(command, *NOON) == 0
-    assert "Top items" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Top items" in printed and re.search(r"\ntop_items\n.*\n2026-03-22 +Kettles +4 .*\n.* Ropes .*\n.* Tents ", printed)
 
     # Of seven lines, one has an impossible date and one a negative quantity. The file was sent twice.
     items = [("Tents", 4), ("Kettles", 4), ("Ropes", 2)]
@@ -41,13 +59,16 @@ def test_orders_travel_from_a_csv_file_to_every_store(spark, tmp_path, monkeypat
     assert site.log("dead_letters").read(spark).count() == 2
 
     streamed = records(site.places().live.read())
-    for command in ("backfill-live", "show-health", "audit-lake", "report-offsets", "negative-control"):
+    for command in ("backfill-live", "negative-control"):
         assert run(command) == 0
+    assert saved("findings", "audit-lake").isEmpty()
+    assert {row["query_name"] for row in records(saved("health", "show-health"))} > {name for name, _ in waiting}
+    assert_rows(saved("throughput", "show-throughput").select("topic").distinct(), [("orders",), ("order_shipped",)])
     assert_rows(site.store("serving").table(LIVE_METRICS).read(), streamed)
 
     bronze, rebuilt = records(read_lake(spark, site.places().bronze)), FolderStore(spark, f"{tmp_path}/rebuilt")
-    assert run("compact", f"{tmp_path}/compacted") == run("rebuild", rebuilt.root) == 0
-    assert_rows(read_lake(spark, f"{tmp_path}/compacted"), bronze)
+    assert run("compact") == run("hourly", *NOON) == run("rebuild", rebuilt.root) == 0
+    assert_rows(site.folders("compacted").table(BRONZE_ORDERS).read(), bronze)
     assert_rows(rebuilt.table(BRONZE_ORDERS).read(), bronze)
     for mart in MARTS:
         assert_rows(rebuilt.table(mart).read(), records(site.store("serving").table(mart).read()))
@@ -67,11 +88,14 @@ def test_orders_rejected_by_too_strict_a_limit_reach_a_database_after_a_replay(s
 
     run(100, "publish", f"{EXAMPLES}/orders.csv", *NOON)
     run(100, "stream", "--once")
+    site = Installation.load(spark, str(config))
+
+    def served_orders(spec):
+        return sum(row["order_count"] for row in records(site.store("serving").table(spec).read()))
+
+    assert served_orders(LIVE_METRICS) == 3
     run(1000, "replay-dead-letters")
-    run(1000, "hourly", *NOON)
-    store = Installation.load(spark, str(config)).store("serving")
-    assert sum(row["order_count"] for row in records(store.table(LIVE_METRICS).read())) == 3
-    assert sum(row["order_count"] for row in records(store.table(TOP_ITEMS).read())) == 5
+    assert served_orders(LIVE_METRICS) == served_orders(TOP_ITEMS) == read_lake(spark, site.places().bronze).count() == 5
 
 
 def test_queries_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
@@ -81,6 +105,12 @@ def test_queries_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
 
 
+@pytest.mark.parametrize(("options", "rows"), [((), len(ORDER_LOG)), (("--rows", "3"), 3)])
+def test_all_rows_are_printed_unless_fewer_are_asked_for(spark, awkward, capsys, options, rows):
+    assert main(["query", "order_gate_reasons", awkward, *options]) == 0
+    assert len(re.findall(r"^[01] ", capsys.readouterr().out, re.MULTILINE)) == rows
+
+
 def test_the_full_example_configuration_is_understood(spark, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("SERVING_PASSWORD", "not-a-real-password")

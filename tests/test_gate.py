@@ -8,12 +8,13 @@ import pytest
 
 from ordermill.model.events import EXTENDED_ORDER_EVENT, ORDER_EVENT, QUANTITY_FIELDS
 from ordermill.model.tables import DEAD_LETTERS, ORDER_CSV_LINES, ORDER_LOG, TableSpec
+from ordermill.operators.dead_letters import RECOVERED_ORDERS
 from ordermill.operators.events import decode_shipments, inspect_log
-from ordermill.operators.faults import FAULT_VARIANTS, send_with_faults
+from ordermill.operators.faults import FAULT_VARIANTS, one_in, send_with_faults
 from ordermill.operators.fulfillment import match_shipments
 from ordermill.operators.gate import DEFAULT_GATE, Gate
-from ordermill.plans.drills import TrafficDrill
-from ordermill.plans.recovery import RECOVERED_ORDERS, replay_dead_letters
+from ordermill.plans.recovery import replay_dead_letters
+from ordermill.plans.traffic import Traffic, tally
 from ordermill.queries.ingest import ORDER_GATE_REASONS_SQL, csv_load_report, publish_drill_traffic
 from ordermill.queries.streams import stream_dead_letters
 from ordermill.sources.logs import FileLog
@@ -59,14 +60,14 @@ def many_events(spark, count):
     return table(spark, EVENTS, (order(f"e{n}") for n in range(count)))
 
 
-@pytest.mark.parametrize(("one_in", "share"), [(None, 0), (50, 0.02), (1, 1)])
-def test_faults_come_at_the_requested_rate(spark, one_in, share):
-    spoiled = send_with_faults(many_events(spark, 20_000), one_in).where("variant != 'none'").count()
-    assert spoiled / 20_000 == pytest.approx(share, rel=0.15 if one_in == 50 else 0)
+@pytest.mark.parametrize(("odds", "share"), [(50, 0.02), (1, 1)])
+def test_faults_come_at_the_requested_odds(spark, odds, share):
+    spoiled = send_with_faults(many_events(spark, 20_000), one_in(odds)).where("variant != 'none'").count()
+    assert spoiled / 20_000 == pytest.approx(share, rel=0.15 if odds == 50 else 0)
 
 
 def test_a_fault_changes_nothing_but_its_own_fields(spark):
-    sent = records(send_with_faults(many_events(spark, 300), one_in=1))
+    sent = records(send_with_faults(many_events(spark, 300), one_in(1)))
     assert {row["variant"] for row in sent} == set(FAULT_VARIANTS)
     one_quantity = [{name} for name in QUANTITY_FIELDS]
     allowed = {
@@ -83,16 +84,17 @@ def test_a_fault_changes_nothing_but_its_own_fields(spark):
         assert (row["msg_value"][:5] != ORDER_EVENT.header) == (row["variant"] == "malformed_bytes")
 
 
-def test_drill_traffic_is_rejected_and_fulfilled_as_its_tally_says(spark, tmp_path):
+def test_drill_traffic_is_rejected_and_fulfilled_as_its_tally_says(spark, store, tmp_path):
     header, line = awkward.CSV_LINES[:2]
     lines = table(spark, ORDER_CSV_LINES, [header, *(line | {"line_no": n} for n in range(2, 402))])
     orders, shipments = FileLog(f"{tmp_path}/orders", "orders"), FileLog(f"{tmp_path}/shipments", "shipments")
-    tally = records(TrafficDrill(one_in=4).send(lines, orders, shipments, "run", T0))
+    sent = records(tally(Traffic(T0, fault_rate=0.25).send(lines, orders, shipments, store, "run")))
 
     reasons = (row["dlq_reason"] or "none" for row in records(DEFAULT_GATE.judge_log(orders.read(spark))))
     found = Counter("negative_numeric" if reason.startswith("negative") else reason for reason in reasons)
-    assert found == {row["variant"]: row["orders_sent"] for row in tally}
+    assert found == {row["variant"]: row["orders_sent"] for row in sent}
     assert inspect_log(shipments.read(spark)).where("msg_key = '7'").count() == 400
+    assert sum(row["shipments_sent"] for row in sent) == 400
     facts = match_shipments(DEFAULT_GATE.valid_orders(orders.read(spark)), decode_shipments(shipments.read(spark)))
     seconds = [fact["fulfillment_seconds"] for fact in records(facts)]
     assert len(seconds) == found["none"] and 5 <= min(seconds) < 8 and 27 < max(seconds) <= 30

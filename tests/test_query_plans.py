@@ -96,6 +96,7 @@ def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     orders = builders.bronze(session, *(builders.stored(f"e{n}") for n in range(3000)))
     orders.write.parquet(f"{tmp_path}/bronze_orders.parquet")

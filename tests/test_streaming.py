@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures. Each ``drain`` is a fresh start from the checkpoint."""
 
+import json
 import shutil
 import threading
 import time
@@ -10,23 +11,23 @@ from pathlib import Path
 import pytest
 
 from ordermill.functions.times import MINUTE
-from ordermill.model.tables import BATCH_PROGRESS, BRONZE_ORDERS, LIVE_METRICS, ORDER_LOG, SHIPPED_EVENTS
+from ordermill.model.tables import BATCH_PROGRESS, BRONZE_ORDERS, DRAFT_EVENTS, LIVE_METRICS, ORDER_LOG, SHIPPED_EVENTS
+from ordermill.operators import live
 from ordermill.operators.lag import newest_offsets
 from ordermill.operators.lake_audit import file_findings
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.replays import stream_fulfillment_restart
-from ordermill.queries.streams import stream_progress_capture
+from ordermill.queries.replays import stream_fulfillment_restart, stream_progress_capture
+from ordermill.session import overridden
 from ordermill.sources import listings
 from ordermill.sources.datasets import read_parquet, stream_parquet
 from ordermill.sources.folders import FolderTable
 from ordermill.sources.lake import read_lake, read_newest_partition
 from ordermill.sources.logs import FileLog
-from ordermill.streaming import alerts, repeats
-from ordermill.streaming.ingest import bronze_output
+from ordermill.streaming import alerts, ingest, repeats, windows
 from ordermill.streaming.orders_job import JobPlaces, OrdersJob
 from ordermill.streaming.progress import HealthRecorder
-from ordermill.streaming.runtime import OutputsFailed, drain
-from tests.builders import at, deliver, log_of, order, rows_of, shipment, stored
+from ordermill.streaming.runtime import OutputsFailed, Pace, drain
+from tests.builders import UNSET_CLOCK, at, deliver, log_of, order, record, rows_of, shipment, stored
 from tests.compare import assert_rows, connect, records
 
 
@@ -85,18 +86,80 @@ def test_a_continuous_run_records_its_health_and_stops_on_request(spark, job, st
 
     with ThreadPoolExecutor(1) as pool:
         running, deadline = pool.submit(job.run, stop, health, poll_seconds=0.5), time.monotonic() + 120
-        while len(reporting()) < 4 and not running.done() and time.monotonic() < deadline:
+        while len(reporting()) < 5 and not running.done() and time.monotonic() < deadline:
             time.sleep(0.5)
         stop.set()
         running.result()
-    assert reporting() == {"bronze", "dlq", "live_metrics", "bronze_fulfillment"}
+    assert reporting() == {"gate", "bronze", "dlq", "live_metrics", "bronze_fulfillment"}
     assert_rows(live_counts(job), [(at(0), 1)])
     assert not spark.streams.active and dict(spark.conf.getAll) == settings
 
 
+def test_health_has_every_batch_and_counts_late_orders_however_few_reports_spark_keeps(spark, job, store):
+    job, health = replace(job, shipment_log=None), HealthRecorder(store.table(BATCH_PROGRESS), "here")
+    deliveries = [[order("a", 600)], [order("b"), order("c"), order("d", 601)], [order("e", 602)], [order("f", 1)]]
+    with overridden(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        with job.started(Pace.ON_ARRIVAL, monitored=True) as streams:
+            for orders in deliveries:
+                deliver(job.order_log.path, ORDER_LOG, log_of(*orders))
+                streams.catch_up()
+            assert len(streams.queries["live_metrics"].recentProgress) < len(deliveries)
+            job.record_health(streams, health)
+    batches = health.table.read().where("query_name = 'live_metrics' AND input_rows > 0")
+    assert_rows(
+        batches.selectExpr("input_rows", "watermark_ts", "state_stores[0].rows_dropped"),
+        [(1, None, 0), (3, at(540), 2), (1, at(541), 0), (1, at(542), 1)],
+    )
+
+
+def test_only_the_gate_decodes_the_order_log(spark, job, capsys):
+    deliver(job.order_log.path, ORDER_LOG, log_of(order()))
+    with replace(job, shipment_log=None).started(Pace.BACKLOG) as streams:
+        streams.catch_up()
+    decodes = {}
+    for name, query in streams.queries.items():
+        query.explain()
+        decodes[name] = capsys.readouterr().out.partition("== Initial Plan")[0].count("decode_avro(")
+    assert decodes == {"gate": 1, "live_metrics": 0, "bronze": 0, "dlq": 0}
+
+
+def test_the_shipments_of_one_order_are_collapsed_and_spread_over_state_partitions(spark, job):
+    job = replace(job, join_lanes=4)
+    deliver(job.order_log.path, ORDER_LOG, log_of(order("hot", 30.5)))
+    deliver(job.shipment_log.path, ORDER_LOG, log_of(*(shipment("hot", n / 40) for n in range(8000))))
+    job.drain()
+    assert job.facts().count() == 120 * 40 + 1
+    state = spark.read.format("statestore").option("joinSide", "right")
+    held = state.load(f"{job.places.checkpoints}/bronze_fulfillment").select("partition_id")
+    assert held.count() == 200 and held.distinct().count() > 2
+
+
+def test_sliding_totals_and_reject_rates_go_on_after_a_restart(spark, store, tmp_path):
+    sliding, outcomes = store.table(live.SLIDING_TOTALS), store.table(live.OUTCOME_COUNTS)
+    for seconds in (UNSET_CLOCK - 2, UNSET_CLOCK - 1):
+        orders = stream_parquet(spark, deliver(tmp_path / "in", BRONZE_ORDERS, [stored("a", seconds)]), BRONZE_ORDERS)
+        folder = deliver(tmp_path / "log", ORDER_LOG, (record(value, 0, seconds) for value in (order(), b"junk")))
+        counts = windows.outcome_counts_output(stream_parquet(spark, folder, ORDER_LOG), outcomes)
+        drain(spark, f"{tmp_path}/checkpoints", windows.sliding_totals_output(orders, sliding), counts)
+    starts = [at(UNSET_CLOCK - 300 * steps) for steps in range(1, 7)]
+    assert_rows(sliding.read().select("window_start", "order_count"), [(start, 2) for start in starts])
+    assert_rows(live.reject_rates(outcomes.read()), [(starts[0], 4, 2, 0.5, "malformed_bytes")])
+
+
+def test_drafts_are_stored_once_across_a_restart(spark, tmp_path):
+    lake, rejects = f"{tmp_path}/lake", f"{tmp_path}/rejects"
+    for first in (0, 2):
+        payloads = enumerate([json.dumps(order()), "{"], first)
+        rows = ({"draft_id": n, "received_at": at(n), "payload": payload} for n, payload in payloads)
+        drafts = stream_parquet(spark, deliver(tmp_path / "in", DRAFT_EVENTS, rows), DRAFT_EVENTS)
+        drain(spark, f"{tmp_path}/checkpoints", *ingest.draft_outputs(drafts, lake, rejects))
+    assert_rows(read_parquet(spark, lake, ingest.ACCEPTED_DRAFTS).select("draft_id"), [(0,), (2,)])
+    assert_rows(read_parquet(spark, rejects, ingest.REJECTED_DRAFTS).select("draft_id"), [(1,), (3,)])
+
+
 def test_files_that_a_crash_left_behind_are_invisible_and_audited(spark, tmp_path):
     log, lake = FileLog(deliver(tmp_path / "log", ORDER_LOG, log_of(order())), "orders"), f"{tmp_path}/lake"
-    drain(spark, f"{tmp_path}/checkpoints", bronze_output(log.stream(spark), lake))
+    drain(spark, f"{tmp_path}/checkpoints", ingest.bronze_output(log.stream(spark), lake))
     (committed,) = Path(lake).glob("event_date=*/*.parquet")
     whole, cut = Path(lake, "event_date=2026-03-23", "whole.parquet"), committed.with_name("cut.parquet")
     whole.parent.mkdir()
@@ -122,7 +185,7 @@ def test_seen_events_are_remembered_across_restarts_and_then_forgotten(spark, tm
     for delivery in ([stored("a"), stored("a")], [stored("a"), stored("b", 600)], [stored("c", 601)]):
         orders = stream_parquet(spark, deliver(tmp_path / "in", BRONZE_ORDERS, delivery), BRONZE_ORDERS)
         output = repeats.deduplicated_output(orders, f"{tmp_path}/out", lateness=MINUTE)
-        (report,) = drain(spark, f"{tmp_path}/checkpoints", output).progress()
+        (report,) = drain(spark, f"{tmp_path}/checkpoints", output, monitored=True).take_progress()
     assert_rows(read_lake(spark, f"{tmp_path}/out"), [stored("a"), stored("b", 600), stored("c", 601)])
     assert report["stateOperators"][0]["numRowsRemoved"] == 1
 
@@ -143,18 +206,23 @@ def test_an_open_burst_survives_a_restart_and_is_stored_once_it_has_closed(spark
     assert_rows(repeats.read_bursts(spark, out, checkpoints), [burst])
 
 
-def test_an_alert_waits_for_the_slower_stream_and_is_raised_once(spark, tmp_path):
+def test_an_alert_waits_for_the_slower_stream_and_is_raised_once(spark, store, tmp_path):
+    out, newest = f"{tmp_path}/out", store.table(alerts.NEWEST_TIMES)
+
     def send(orders, shipments):
         sides = ((BRONZE_ORDERS, orders), (SHIPPED_EVENTS, shipments))
-        streams = (stream_parquet(spark, deliver(tmp_path / spec.name, spec, rows), spec) for spec, rows in sides)
-        drain(spark, f"{tmp_path}/checkpoints", alerts.unshipped_alerts_output(*streams, f"{tmp_path}/out"))
-        return read_parquet(spark, f"{tmp_path}/out", alerts.UNSHIPPED_ALERTS).select("event_id", "due_ts")
+        streams = [stream_parquet(spark, deliver(tmp_path / spec.name, spec, rows), spec) for spec, rows in sides]
+        outputs = alerts.unshipped_alerts_output(*streams, out), alerts.newest_times_output(*streams, newest)
+        drain(spark, f"{tmp_path}/checkpoints", *outputs)
+        due = alerts.due_alerts(read_parquet(spark, out, alerts.UNSHIPPED_ALERTS), newest.read())
+        return due.select("event_id", "due_ts")
 
     orders = [stored("missed", 10), stored("missed", 10), stored("shipped", 100), stored("pending", 900)]
     assert_rows(send(orders, [shipment("missed", 9)]), [])
     shipments = [shipment("shipped", 220), shipment("missed", 900)]
     assert_rows(send([stored("newer", 901)], shipments), [("missed", at(130))])
     assert_rows(send([stored("newest", 902)], [shipment("newer", 910)]), [("missed", at(130))])
+    assert_rows(send([], []), [("missed", at(130))])
 
 
 def test_pairs_of_punctual_records_survive_a_restart_of_the_join(spark, data):
@@ -182,7 +250,11 @@ def test_captured_progress_accounts_for_every_record(spark, data):
         return sum(batch[figure] for batch in batches if batch["query_name"] == query)
 
     logged = len(rows_of(data, ORDER_LOG))
-    assert total("bronze", "input_rows") == total("dlq", "input_rows") == total("live_metrics", "input_rows") == logged
+    assert total("gate", "input_rows") == logged
+    # The others skip those of the gate's files that hold nothing for them.
+    assert total("bronze", "input_rows") == total("live_metrics", "input_rows") >= logged - total("dlq", "input_rows")
     holding_state = {batch["query_name"] for batch in batches if batch["state_rows"]}
     assert holding_state == ({"live_metrics", "bronze_fulfillment"} if logged else set())
-    assert all(batch["total_ms"] > 0 and batch["dropped_rows"] == 0 for batch in batches)
+    assert all(batch["total_ms"] > 0 for batch in batches)
+    (late,) = connect(data).sql(f"WITH {sql.DELIVERED_ORDERS} SELECT count(*) FROM delivered WHERE late").fetchone()
+    assert total("live_metrics", "dropped_rows") == late and bool(late) == bool(logged)
