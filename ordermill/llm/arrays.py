@@ -21,6 +21,11 @@ def run_numbers(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal elements in an array that is not empty."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values.ravel()))
 
@@ -58,4 +63,5 @@ def split_words(texts: pa.Array) -> Words:
     coded = pc.dictionary_encode(pieces.values.filter(is_word))
     different = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     keys = np.fromiter(map(xxh3_64_intdigest, different), np.uint64, len(different))
-    return Words(coded.indices.to_numpy(), keys, np.diff(offsets_of(is_word)[pieces.offsets.to_numpy()]))
+    bounds = pieces.offsets.to_numpy()
+    return Words(coded.indices.to_numpy(), keys, np.diff(bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)))

@@ -7,7 +7,8 @@ Where a bucket's other members are still in several classes, a link between them
 pairs, an exact prefix filter finds it. With every text's shingles ordered from rare to frequent, call a shingle's
 *slack* the weight before it over the weight from it on. Two texts reach a similarity of ``t`` only if, at their
 first shared shingle, their slacks add up to ``1 / t - 1`` at most. So texts that merely share a passage are never
-paired, however many they are, and no bucket needs a cap.
+paired, however many they are, and no bucket needs a cap. A second exact bound, from a bitmap of each text's
+shingles, spares most of the remaining pairs their verification.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from xxhash import xxh3_128_digest
 from ordermill.llm.arrays import as_lists, bounded_slices, offsets_of, run_numbers, text_slices
 from ordermill.llm.components import connect, with_root
 from ordermill.llm.corpus import clean_text, kept_documents, store, text_mark
+from ordermill.llm.draws import mix, rekeyed
 from ordermill.llm.pooling import PACKED, Arrays, Chunks, Reply, pack, pool
 from ordermill.llm.probminhash import band_keys, probability_jaccard, shingle, signatures
 
 # Text that is sketched or compared at once, with a charge for each row's registers, and text per chunk of the filter.
 _SLICE_BYTES, _ROW_BYTES, _CHUNK_BYTES = 1 << 20, 512, 8 << 20
 
+# Each shingle flips one bit of a bitmap of this many longs.
+_BITMAP_WORDS = 16
+
 # A similarity exactly on the threshold must not be lost to rounding.
 _TOLERANCE = 1e-9
 
@@ -87,7 +92,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
 
 def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node's shingles that another node has too and whose slack is small enough to start a link."""
+    """Each node's shingles that another node has too and whose slack is small enough to start a link.
+
+    Shingles that are held by the very same nodes, like those of one shared passage, are one ``passage``. It is known
+    by two sums of its holders' hashes.
+    """
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,50 +104,69 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 yield pack(nodes=batch["node"][part].to_numpy(), **vars(shingle(batch["text"][part], width)))
 
     def count(bags: Arrays) -> tuple[np.ndarray, np.ndarray]:
-        keys, holders = np.unique(bags["keys"], return_counts=True)
-        return keys, holders[:, None]
+        keys, place = np.unique(bags["keys"], return_inverse=True)
+        hashes = (np.repeat(rekeyed(bags["nodes"].view(np.uint64), part) >> 34, bags["sizes"]) for part in range(2))
+        return keys, np.column_stack([np.bincount(place, amounts) for amounts in (None, *hashes)])
 
     def rarest(bags: Arrays, counted: Reply) -> pa.Table:
         different, place = np.unique(bags["keys"], return_inverse=True)
-        holders, bag = counted(different).sums[place, 0], run_numbers(bags["sizes"])
-        order = np.lexsort((holders, bag))
+        holders, *hashes = counted(different).sums.view(np.uint64).T
+        bag = run_numbers(bags["sizes"])
+        order = np.lexsort((holders[place], bag))
         running = np.concatenate([[0], bags["weights"][order].cumsum()])
         bounds = running[offsets_of(bags["sizes"])]
         slack = (running[:-1] - bounds[bag]) / (bounds[bag + 1] - running[:-1])
-        useful = (slack <= max_slack) & (holders[order] > 1)
-        keys = bags["keys"][order[useful]].view(np.int64)
-        return pa.table({"node": bags["nodes"][bag[useful]], "shingle": keys, "slack": slack[useful]})
+        passage = mix(mix(hashes[0]) + hashes[1]).view(np.int64)[place[order]]
+        useful = np.flatnonzero((slack <= max_slack) & (holders[place[order]] > 1))
+        useful = useful[np.unique([bag[useful], passage[useful]], axis=1, return_index=True)[1]]
+
+        bitmaps, own = np.zeros((len(bags["sizes"]), _BITMAP_WORDS), np.uint64), bag[useful]
+        np.bitwise_xor.at(bitmaps, (bag, bags["keys"] // 64 % _BITMAP_WORDS), 1 << bags["keys"] % 64)
+        bitmap = as_lists(bitmaps[own].view(np.int64), np.full(len(own), _BITMAP_WORDS))
+        outline = pa.StructArray.from_arrays([bags["sizes"][own], np.diff(bounds)[own], bitmap], ["size", "weight", "bits"])
+        return pa.table({"passage": passage[useful], "slack": slack[useful], "node": bags["nodes"][own], "outline": outline})
 
     width, max_slack = likeness.shingle_words, likeness.max_slack
     chunks = Chunks.of(texts.mapInArrow(chunk, PACKED), "near-bags")
-    return chunks.apply(rarest, "node long, shingle long, slack double", [pool(chunks.offer(count), 1, "near-counts")])
+    schema = "passage long, slack double, node long, outline struct<size: long, weight: double, bits: array<long>>"
+    return chunks.apply(rarest, schema, [pool(chunks.offer(count), 3, "near-counts")])
+
+
+def _meeting(members: DataFrame, others: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs from different classes that have a passage in their prefixes and that neither bound rules out."""
+    others = others.selectExpr("passage", "node AS other", "slack AS other_slack", "root AS right", "outline AS theirs")
+    # Each bit in which the bitmaps differ is a shingle, weighing 1 or more, that only one of the texts has.
+    differing = " + ".join(f"bit_count(outline.bits[{word}] ^ theirs.bits[{word}])" for word in range(_BITMAP_WORDS))
+    unshared = F.lit(0)
+    for one, another in (("outline", "theirs"), ("theirs", "outline")):
+        surplus = F.expr(f"{one}.size - {another}.size")
+        own = F.greatest((F.expr(differing) + surplus) / 2, surplus, F.lit(0))
+        unshared += F.try_divide(own, F.col(f"{one}.weight") - own)
+    near = (F.col("slack") + F.col("other_slack") <= likeness.max_slack) & (unshared <= likeness.max_slack)
+    return members.join(others, "passage").where((F.col("root") != F.col("right")) & near)
 
 
 def _link_the_rest(unsettled: DataFrame, roots: DataFrame, likeness: Likeness) -> DataFrame:
     """Join the classes of any two of the ``unsettled`` texts that are alike."""
     entries = store(with_root(_prefixes(unsettled, likeness), roots, "node", "root"), "near-prefixes")
-    classes_meet = F.min("root") != F.max("root")
-    centres = entries.groupBy("shingle").agg(F.min(F.struct("slack", "node", "root")).alias("best"), classes_meet)
-    centres = store(centres.toDF("shingle", "best", "open").where("open").select("shingle", "best.*"), "near-centres")
+    least_slack, classes_meet = F.min(F.struct("slack", "node", "root", "outline")), F.min("root") != F.max("root")
+    centres = entries.groupBy("passage").agg(least_slack.alias("centre"), classes_meet.alias("open")).where("open")
+    centres = store(centres.select("passage", "centre.*"), "near-centres")
 
-    def meeting(members: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.selectExpr("shingle", "node AS other", "slack AS other_slack", "root AS right")
-        near = F.col("slack") + F.col("other_slack") <= likeness.max_slack
-        return members.join(others, "shingle").where(near & (F.col("root") != F.col("right")))
-
-    def link(pairs: DataFrame) -> DataFrame:
-        return connect(_verified(pairs.withColumnRenamed("root", "left"), unsettled, likeness), roots)
+    def link(members: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = _meeting(members, others, likeness).withColumnRenamed("root", "left")
+        return connect(_verified(pairs, unsettled, likeness), roots)
 
     def current(members: DataFrame) -> DataFrame:
-        return with_root(members.select(entries.columns), roots, "node", "root")
+        return with_root(members, roots, "node", "root")
 
-    # A shingle's centre has the least slack, so a text that cannot pair with it there can pair with no other.
-    hopeful = store(meeting(entries, centres), "near-hopeful")
-    if hopeful.isEmpty():
-        return roots
-    roots = link(hopeful)
-    refused = store(meeting(current(hopeful), current(centres)).select(entries.columns), "near-refused")
-    return roots if refused.isEmpty() else link(meeting(refused, current(entries)))
+    # A passage's centre, its holder with the least slack, is the likeliest partner of all others. A link that is
+    # still missing after that has an end outside the centre's class whose slack is small enough even for the centre.
+    roots = link(entries, centres)
+    beside = current(entries).join(current(centres).selectExpr("passage", "slack AS least", "root AS main"), "passage")
+    outside = beside.where((F.col("root") != F.col("main")) & (F.col("slack") + F.col("least") <= likeness.max_slack))
+    outside = store(outside.select(entries.columns), "near-outside")
+    return roots if outside.isEmpty() else link(outside, current(entries))
 
 
 def _roots(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,7 +176,8 @@ def _roots(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     smallest = members.groupBy("bucket").agg(F.min_by("node", F.struct("size", "node")).alias("other"))
     spokes = members.join(store(smallest, "near-pivots"), "bucket").where("node != other")
 
-    wanted = store(nodes.join(members.select("node").distinct(), "node").select("node", "row"), "near-wanted")
+    # A hash join lets the corpus stream past the wanted rows, where a merge join would sort all of it.
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "row").hint("shuffle_hash")
     rows = texts.select(F.struct("doc_id", "mark").alias("row"), "text")
     involved = store(rows.join(wanted, "row").select("node", "text").dropDuplicates(["node"]), "near-texts")
     roots = connect(_verified(spokes.selectExpr("*", "node AS left", "other AS right"), involved, likeness))

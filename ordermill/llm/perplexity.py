@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import offsets_of, split_words, text_slices
+from ordermill.llm.arrays import offsets_of, run_bounds, run_numbers, split_words, text_slices
 from ordermill.llm.draws import GOLDEN, mix, rekeyed
 from ordermill.llm.pooling import PACKED, Arrays, Chunks, Reply, pack, pool
 from ordermill.llm.seating import PitmanYor
@@ -35,6 +36,9 @@ BASE_SMOOTHING = 0.1
 _RESERVED_KEYS = np.array([0, 1], np.uint64)
 _TOTAL, _END = 0, 1
 
+# Pairs are worked on in blocks of this many, whose arrays fit a core's cache.
+_BLOCK_PAIRS = 1 << 15
+
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -57,15 +61,16 @@ class Sampler:
 
 @dataclass(frozen=True)
 class _Pairs:
-    """Different pairs of a context and the next token, as places in a vocabulary, and their training counts."""
+    """Different pairs of a context and the next token, as places in a vocabulary and in the order of the context."""
 
     context: np.ndarray
     token: np.ndarray
     count: np.ndarray
+    keys: np.ndarray
 
 
 def _pair_keys(words: np.ndarray, context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(mix(words + GOLDEN)[context] + words[token])
+    return mix((words[context] + 1) * GOLDEN + words[token])
 
 
 @dataclass(frozen=True)
@@ -86,11 +91,11 @@ class _Seating:
     def _keys(self, keys: np.ndarray, purpose: str) -> np.ndarray:
         return rekeyed(keys, purpose, self.sampler.seed, self.sweep)
 
-    @property
+    @cached_property
     def context_tables(self) -> np.ndarray:
         return self.counts - self.joined[:, 0]
 
-    @property
+    @cached_property
     def parent_customers(self) -> np.ndarray:
         return np.concatenate([[0], self.counts[_END:] - self.joined[_END:, 1]])
 
@@ -103,8 +108,7 @@ class _Seating:
         """Reseat the parent restaurant's customers."""
         prior = self.sampler.parent
         rate = prior.draw_rates(self._keys(self.words[[_TOTAL]], "parent rate"), self.earlier_parent_tables)
-        rates = np.broadcast_to(rate / self.choices, self.words.shape)
-        return prior.draw_tables(self._keys(self.words, "parent tables"), self.parent_customers, rates)
+        return prior.draw_tables(self._keys(self.words, "parent tables"), self.parent_customers, rate / self.choices)
 
     def parent_probabilities(self, all_tables: np.ndarray) -> np.ndarray:
         prior, all_customers = self.sampler.parent, self.context_tables[_TOTAL]
@@ -113,16 +117,16 @@ class _Seating:
 
     def next_tables(self, pairs: _Pairs) -> np.ndarray:
         """Reseat the customers of ``pairs``. Every chunk that holds a pair gets the same answer."""
-        prior = self.sampler.contexts
-        rates = prior.draw_rates(self._keys(self.words, "rates"), self.context_tables)[pairs.context]
-        rates *= self.parent_probabilities(self.earlier_parent_tables)[pairs.token]
-        keys = self._keys(_pair_keys(self.words, pairs.context, pairs.token), "tables")
-        return prior.draw_tables(keys, pairs.count, rates)
+        prior, bounds = self.sampler.contexts, np.flatnonzero(np.diff(pairs.context, prepend=-1, append=-1))
+        contexts = pairs.context[bounds[:-1]]
+        rates = prior.draw_rates(self._keys(self.words[contexts], "rates"), self.context_tables[contexts])
+        rates = np.repeat(rates, np.diff(bounds)) * self.parent_probabilities(self.earlier_parent_tables)[pairs.token]
+        return prior.draw_tables(self._keys(pairs.keys, "tables"), pairs.count, rates)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], chunk_bytes):
+        for part in text_slices(batch["text"], chunk_bytes, bytes_per_row=128):
             rows = batch[part]
             words = split_words(pc.ascii_lower(rows["text"]))
             yield pack(
@@ -135,31 +139,48 @@ def _tokenize(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[p
             )
 
 
-def _list_pairs(chunk: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts and tokens of a chunk's different pairs, and the pair at each position."""
-    # Each text ends with the token that is also the first context of the next.
-    coded = pc.dictionary_encode(np.roll(chunk["tokens"], 1).astype(np.int64) << 32 | chunk["tokens"])
-    different = coded.dictionary.to_numpy()
-    return (different >> 32).astype(np.int32), different.astype(np.int32), coded.indices.to_numpy()
-
-
-def _counted_keys(chunk: Arrays, context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return np.concatenate([chunk["words"], _pair_keys(chunk["words"], context, token)])
+class _Listing:
+    """A chunk's different pairs in order. ``texts`` has the text of each occurrence, and ``bounds`` groups it by pair."""
+
+    def __init__(self, chunk: Arrays) -> None:
+        words, tokens, lengths = chunk["words"], chunk["tokens"], chunk["n_tokens"]
+        word_bits, text_bits = len(words).bit_length(), len(lengths).bit_length()
+        if 2 * word_bits + text_bits > 63:
+            raise ValueError("a chunk has too many words and texts to sort them as one number; use smaller chunks")
+        # Each text ends with the token that is also the first context of the next.
+        codes = np.roll(tokens, 1).astype(np.int64)
+        for bits, values in ((word_bits, tokens), (text_bits, run_numbers(lengths))):
+            codes <<= bits
+            codes |= values
+        codes.sort()
+        self.texts = codes.astype(np.int32) & (1 << text_bits) - 1
+        codes >>= text_bits
+        self.bounds = run_bounds(codes).astype(np.int32)
+        codes = codes[self.bounds[:-1]]
+        self.context, self.token = (codes >> word_bits).astype(np.int32), codes.astype(np.int32) & (1 << word_bits) - 1
+        self._words = words
+
+    def blocks(self) -> Iterator[slice]:
+        return (slice(start, start + _BLOCK_PAIRS) for start in range(0, len(self.token), _BLOCK_PAIRS))
+
+    def counted_keys(self) -> np.ndarray:
+        """The keys of the words, followed by those of the pairs."""
+        pairs = (_pair_keys(self._words, self.context[block], self.token[block]) for block in self.blocks())
+        return np.concatenate([self._words, *pairs])
 
 
 def _count(chunk: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    context, token, pair_at = _list_pairs(chunk)
-    trains = np.repeat(~chunk["held_out"], chunk["n_tokens"])
-    of_words = np.bincount(chunk["tokens"][trains], minlength=len(chunk["words"]))
-    of_words[_TOTAL] = trains.sum()
-    of_pairs = np.bincount(pair_at[trains], minlength=len(token))
-    return _counted_keys(chunk, context, token), np.concatenate([of_words, of_pairs])[:, None]
+    pairs, trains = _Listing(chunk), ~chunk["held_out"]
+    of_words = np.bincount(chunk["tokens"][np.repeat(trains, chunk["n_tokens"])], minlength=len(chunk["words"]))
+    of_words[_TOTAL] = of_words.sum()
+    of_pairs = np.diff(np.cumsum(trains[pairs.texts], dtype=np.int32)[pairs.bounds[1:] - 1], prepend=0)
+    return pairs.counted_keys(), np.concatenate([of_words, of_pairs])[:, None]
 
 
 def _take_share(chunk: Arrays, counted: Reply) -> Arrays:
     """What a chunk reseats: the known words and the repeated pairs that it leads. Other pairs have one table each."""
-    context, token, _ = _list_pairs(chunk)
-    sums, leads = counted(_counted_keys(chunk, context, token))
+    pairs = _Listing(chunk)
+    context, token, (sums, leads) = pairs.context, pairs.token, counted(pairs.counted_keys())
     counts, pair_counts = np.split(sums[:, 0], [len(chunk["words"])])
     led_words, led_pairs = leads[: len(counts)] & (counts > 0), leads[len(counts) :] & (pair_counts > 1)
     needed = led_words.copy()
@@ -178,7 +199,8 @@ def _take_share(chunk: Arrays, counted: Reply) -> Arrays:
 def _sweep(
     share: Arrays, before: Reply | None = None, *, sampler: Sampler, choices: int, sweep: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    words, pairs = share["words"], _Pairs(share["context"], share["token"], share["pair_counts"])
+    words, context, token = share["words"], share["context"], share["token"]
+    pairs = _Pairs(context, token, share["pair_counts"], _pair_keys(words, context, token))
     if before:
         seating = _Seating(sampler, choices, sweep - 1, words, share["counts"], before(words).sums)
         tables, parent_tables = seating.next_tables(pairs), seating.parent_tables
@@ -198,22 +220,37 @@ def _publish(share: Arrays, *states: Reply) -> tuple[np.ndarray, np.ndarray]:
     return share["words"][told], history[told]
 
 
-def _score(chunk: Arrays, counted: Reply, published: Reply, *, sampler: Sampler, choices: int) -> pa.Table:
-    context, token, pair_at = _list_pairs(chunk)
-    words = chunk["words"]
-    counts, pair_counts = np.split(counted(_counted_keys(chunk, context, token)).sums[:, 0], [len(words)])
-    repeated = pair_counts > 1
-    reseated = _Pairs(context[repeated], token[repeated], pair_counts[repeated])
-    states = [
+def _sample(
+    sampler: Sampler, choices: int, words: np.ndarray, counts: np.ndarray, history: np.ndarray, repeated: _Pairs
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs' mean tables and, per word and seating, its chances of a new table as a context and as a dish."""
+    tables, (opens, serves) = np.zeros(len(repeated.count)), np.empty((2, len(words), sampler.samples))
+    states = (
         _Seating(sampler, choices, sampler.burn_in + index, words, counts, joined)
-        for index, joined in enumerate(np.hsplit(published(words).sums, sampler.samples + 2))
-    ]
-    probability, tables = np.zeros(len(token)), np.minimum(pair_counts, 1)
-    for before, seating, after in zip(states, states[1:], states[2:]):
-        tables[repeated] = before.next_tables(reseated)
-        probability += sampler.contexts.own_share(pair_counts, tables, counts[context])
-        opens = sampler.contexts.parent_share(seating.context_tables, counts)
-        probability += opens[context] * seating.parent_probabilities(after.earlier_parent_tables)[token]
+        for index, joined in enumerate(np.hsplit(history, sampler.samples + 2))
+    )
+    for index, ((before, seating), (_, after)) in enumerate(pairwise(pairwise(states))):
+        tables += before.next_tables(repeated)
+        opens[:, index] = sampler.contexts.parent_share(seating.context_tables, counts)
+        serves[:, index] = seating.parent_probabilities(after.earlier_parent_tables)
+    return tables / sampler.samples, opens, serves
+
+
+def _score(chunk: Arrays, counted: Reply, published: Reply, *, sampler: Sampler, choices: int) -> pa.Table:
+    pairs, words = _Listing(chunk), chunk["words"]
+    counts, pair_counts = np.split(counted(pairs.counted_keys()).sums[:, 0], [len(words)])
+    context, token, count = (values[pair_counts > 1] for values in (pairs.context, pairs.token, pair_counts))
+    repeated = _Pairs(context, token, count, _pair_keys(words, context, token))
+    sampled, opens, serves = _sample(sampler, choices, words, counts, published(words).sums, repeated)
+    tables = np.minimum(pair_counts, 1.0)
+    tables[pair_counts > 1] = sampled
+
+    scores = np.zeros(len(chunk["n_tokens"]))
+    for block in pairs.blocks():
+        context, token, bounds = pairs.context[block], pairs.token[block], pairs.bounds[block.start : block.stop + 1]
+        from_parent = np.einsum("ps,ps->p", opens.take(context, axis=0), serves.take(token, axis=0)) / sampler.samples
+        logs = np.log10(sampler.contexts.own_share(pair_counts[block], tables[block], counts[context]) + from_parent)
+        np.add.at(scores, pairs.texts[bounds[0] : bounds[-1]], np.repeat(logs, np.diff(bounds)))
 
     starts = offsets_of(chunk["n_tokens"])[:-1]
     base = np.log10((counts + BASE_SMOOTHING) / (counts[_TOTAL] + BASE_SMOOTHING * choices))
@@ -225,7 +262,7 @@ def _score(chunk: Arrays, counted: Reply, published: Reply, *, sampler: Sampler,
             "n_known": np.add.reduceat((counts > 0)[chunk["tokens"]], starts, dtype=np.int64),
             "train_tokens": np.full(len(starts), counts[_TOTAL]),
             "base_score": np.add.reduceat(base[chunk["tokens"]], starts),
-            "score": np.add.reduceat(np.log10(probability / sampler.samples)[pair_at], starts),
+            "score": scores,
         }
     )
 

@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import union_all
-from ordermill.llm.arrays import as_lists, flat_values
+from ordermill.llm.arrays import offsets_of, run_bounds
 from ordermill.llm.corpus import store
 from ordermill.llm.draws import rekeyed
 
 Arrays = Mapping[str, np.ndarray]
 
 PACKED = "layout string, packed binary"
-_OFFERS = "chunk long, shard long, keys array<long>, amounts array<long>"
-_REPLIES = "chunk long, shard long, sums array<long>, leads array<boolean>"
+
+# Nearly all amounts are small, so each takes one byte. The greatest byte stands for the next of the large ones.
+_AMOUNTS, _LARGE = "struct<small: binary, large: binary>", 255
+_OFFERS = f"chunk long, shard long, keys binary, amounts {_AMOUNTS}"
+_REPLIES = f"chunk long, shard long, sums {_AMOUNTS}, leads binary"
 
 
 def pack(**arrays: np.ndarray) -> pa.RecordBatch:
@@ -60,20 +63,47 @@ class Pooled(NamedTuple):
 Reply = Callable[[np.ndarray], Pooled]
 
 
+def _as_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values``, each as one binary value, which Spark moves without looking inside."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _from_bytes(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs.combine_chunks()), b"")
+    return np.frombuffer(joined[0].as_buffer(), kind)
+
+
+def _squeeze(amounts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    values, lengths = amounts.ravel(), lengths * amounts.shape[1]
+    large = np.flatnonzero(values >= _LARGE)
+    small = values.astype(np.uint8)
+    small[large] = _LARGE
+    parts = _as_bytes(small, lengths), _as_bytes(values[large], np.diff(np.searchsorted(large, offsets_of(lengths))))
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def _expand(squeezed: pa.ChunkedArray) -> np.ndarray:
+    small = _from_bytes(pc.struct_field(squeezed, "small"), np.uint8)
+    values = small.astype(np.int64)
+    values[small == _LARGE] = _from_bytes(pc.struct_field(squeezed, "large"), np.int64)
+    return values
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return (keys.astype(np.uint32) % np.uint32(shards)).astype(np.min_scalar_type(shards))
 
 
 def _deal(chunk: int, keys: np.ndarray, amounts: np.ndarray, shards: int) -> pa.Table:
     shard = _shard_of(keys, shards)
     order = np.argsort(shard, kind="stable")
-    reached, lengths = np.unique(shard, return_counts=True)
+    bounds = run_bounds(shard[order])
     return pa.table(
         {
-            "chunk": np.full(len(reached), chunk),
-            "shard": reached.astype(np.int64),
-            "keys": as_lists(keys[order].view(np.int64), lengths),
-            "amounts": as_lists(amounts[order].astype(np.int64, copy=False), lengths * amounts.shape[1]),
+            "chunk": np.full(len(bounds) - 1, chunk),
+            "shard": shard[order[bounds[:-1]]].astype(np.int64),
+            "keys": _as_bytes(keys[order], np.diff(bounds)),
+            "amounts": _squeeze(amounts.take(order, axis=0).astype(np.int64, copy=False), np.diff(bounds)),
         }
     )
 
@@ -81,28 +111,29 @@ def _deal(chunk: int, keys: np.ndarray, amounts: np.ndarray, shards: int) -> pa.
 def _add_up(offers: pa.Table, width: int) -> pa.Table:
     # The first chunk to name a key leads it. Each shard takes the chunks in another order, which evens that out.
     offers = offers.take(np.argsort(rekeyed(offers["chunk"].to_numpy().view(np.uint64), offers["shard"][0].as_py())))
-    lengths = pc.list_value_length(offers["keys"]).to_numpy()
-    codes, different = pd.factorize(flat_values(offers["keys"]))
-    gives = np.repeat(pc.list_value_length(offers["amounts"]).to_numpy() > 0, lengths)
-    sums = np.zeros((width, len(different)), np.int64)
-    for total, amounts in zip(sums, flat_values(offers["amounts"]).reshape(-1, width).T):
-        np.add.at(total, codes[gives], amounts)
+    lengths = pc.binary_length(offers["keys"]).to_numpy() // 8
+    codes, different = pd.factorize(_from_bytes(offers["keys"], np.int64))
+    given = codes[np.repeat(pc.binary_length(pc.struct_field(offers["amounts"], "small")).to_numpy() > 0, lengths)]
+    sums = np.zeros((len(different), width), np.int64)
+    for total, amounts in zip(sums.T, _expand(offers["amounts"]).reshape(-1, width).T):
+        np.add.at(total, given, amounts)
     leads = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    replies = offers.select(["chunk", "shard"]).append_column("sums", as_lists(sums.T[codes], lengths * width))
-    return replies.append_column("leads", as_lists(leads, lengths))
+    replies = offers.select(["chunk", "shard"]).append_column("sums", _squeeze(sums.take(codes, axis=0), lengths))
+    return replies.append_column("leads", _as_bytes(leads, lengths))
 
 
 def pool(offers: DataFrame, width: int, purpose: str) -> DataFrame:
-    """The replies to ``offers`` that have ``width`` amounts per key, or none where a chunk only asks."""
+    """The replies to ``offers`` that have ``width`` amounts per key, none negative, or no amounts if they only ask."""
     return store(offers.groupBy("shard").applyInArrow(lambda shard: _add_up(shard, width), _REPLIES), purpose)
 
 
-def _reply(replies: pa.Table, shards: int) -> Reply:
+def _reply(received: pa.Table, index: int, shards: int) -> Reply:
     def arrange(keys: np.ndarray) -> Pooled:
-        ordered = replies.sort_by("shard")
+        replies = received.filter(pc.equal(received["reply"], index)).sort_by("shard")
         place = np.empty(len(keys), np.int32)
         place[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(keys), dtype=np.int32)
-        return Pooled(flat_values(ordered["sums"]).reshape(len(keys), -1)[place], flat_values(ordered["leads"])[place])
+        sums = _expand(replies["sums"]).reshape(len(keys), -1)
+        return Pooled(sums.take(place, axis=0), _from_bytes(replies["leads"], bool)[place])
 
     return arrange
 
@@ -146,7 +177,7 @@ class Chunks:
                     yield from step(chunk, _unpack(batch.slice(index, 1))).to_batches()
 
         def answered(row: pa.Table, received: pa.Table) -> pa.Table:
-            each = (_reply(received.filter(pc.equal(received["reply"], index)), shards) for index in range(count))
+            each = (_reply(received, index, shards) for index in range(count))
             return step(row["chunk"][0].as_py(), _unpack(row), *each)
 
         if not replies:

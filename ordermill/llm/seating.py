@@ -58,16 +58,17 @@ class PitmanYor:
         return self.discount * draws.gamma(keys, self.strength / self.discount + np.maximum(all_tables, 1))
 
     def draw_tables(self, keys: np.ndarray, customers: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        """Reseat the customers of each dish, and count their tables."""
+        """Reseat the customers of each dish, and count their tables. One rate may stand for all dishes."""
         tables = np.minimum(customers, 1)
         free = np.flatnonzero(customers > 1)
         size = np.minimum(customers[free], TABULATED_CUSTOMERS + 1).astype(np.uint16)
         ends = np.cumsum(np.bincount(size, minlength=TABULATED_CUSTOMERS + 2))
         for count, alike in enumerate(np.split(free[np.argsort(size, kind="stable")], ends[:-1])):
+            own_rates = rates[alike] if len(rates) > 1 else rates
             if count > TABULATED_CUSTOMERS:
-                tables[alike] = self._tables_of_many(keys[alike], customers[alike], rates[alike])
+                tables[alike] = self._tables_of_many(keys[alike], customers[alike], own_rates)
             elif len(alike):
-                tables[alike] = self._tables_of_few(keys[alike], count, rates[alike])
+                tables[alike] = self._tables_of_few(keys[alike], count, own_rates)
         return tables
 
     def _tables_of_few(self, keys: np.ndarray, customers: int, rates: np.ndarray) -> np.ndarray:
@@ -83,11 +84,14 @@ class PitmanYor:
         tilt = others / (1 - discount + rates)
         for _ in range(12):
             at_first, elsewhere = (1 - discount) * tilt, rates * tilt * (1 + tilt) ** -discount
-            slope = at_first + elsewhere * (1 - discount * tilt / (1 + tilt))
-            expected = at_first + elsewhere
-            tilt = np.minimum(tilt * (others / expected) ** np.minimum(expected / slope, 10), others / (1 - discount))
+            spreads = at_first * (1 + tilt), elsewhere * (1 + at_first)
+            expected, spread = at_first + elsewhere, sum(spreads)
+            step = np.minimum(expected * (1 + tilt) / spread, 10)
+            tilt = np.minimum(tilt * (others / expected) ** step, others / (1 - discount))
+        skew = spreads[0] * (1 + 2 * tilt + elsewhere) + spreads[1] * (1 + at_first)
         mean = rates * -np.expm1(-discount * np.log1p(tilt)) / discount
-        variance = np.maximum(mean - elsewhere**2 / (slope * (1 + tilt)), 0)
+        variance = np.maximum(mean - elsewhere**2 / spread, 0)
+        mean += (skew * elsewhere / spread - spreads[1]) / (2 * spread)
         further = np.rint(mean + np.sqrt(variance) * draws.normal(keys))
         rare = mean < _NORMAL_MEAN
         further[rare] = draws.poisson(keys[rare], mean[rare])
