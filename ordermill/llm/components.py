@@ -37,9 +37,10 @@ def connect(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     if roots is None:
         roots = edges.toDF("node", "root").limit(0)
     while not edges.isEmpty():
-        hung = edges.groupBy(F.greatest("left", "right").alias("node")).agg(F.min(F.least("left", "right")).alias("root"))
+        ends = edges.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("neighbour"))
+        hung = ends.groupBy("node").agg(F.min("neighbour").alias("root"))
         trees = _flatten(store(hung, "component-trees"))
         roots = store(with_root(roots, trees, "root", "root").unionByName(trees), "component-roots")
         contracted = with_root(with_root(edges, trees, "left", "left"), trees, "right", "right")
         edges = store(contracted.where("left != right").distinct(), "component-edges")
-    return roots
+    return roots.select("node", "root")
