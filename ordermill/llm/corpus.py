@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ordermill.session import overridden, unstated
 from ordermill.sources.workspace import materialize, ship_library
 
-# Spark would otherwise hold the shuffle files of a finished step until its next garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Spark would otherwise hold the shuffle files of a finished step until its next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot join key even when the next operation could have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # A row can be megabytes long, so the writer looks at its buffer from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -19,7 +23,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Run a step, write its rows to the shared folder, release its shuffle files, and continue from the copy."""
     spark = rows.sparkSession
     ship_library(spark)
-    with overridden(spark, unstated(spark, _RELEASE_SHUFFLES)):
+    with overridden(spark, unstated(spark, _STEP_SETTINGS)):
         return materialize(rows, purpose, _PARQUET_OPTIONS)
 
 
