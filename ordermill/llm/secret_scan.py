@@ -110,8 +110,12 @@ def _terms() -> Column:
 
 
 def _with_features(findings: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    present = F.transform(F.lit(list(vocabulary)), lambda term: F.array_contains("terms", term).cast("double"))
-    return findings.withColumn("terms", _terms()).withColumn("features", array_to_vector(F.concat("shape", present)))
+    def presence(terms: Column) -> Column:
+        return F.transform(F.lit(list(vocabulary)), lambda term: F.array_contains(terms, term).cast("double"))
+
+    # As a lambda's argument the terms are found once. A column would be inlined, and found anew for each known term.
+    present = F.transform(F.array(_terms()), presence)[0]
+    return findings.withColumn("features", array_to_vector(F.concat("shape", present)))
 
 
 @dataclass(frozen=True)
