@@ -80,18 +80,19 @@ def test_the_newest_partition_is_read_without_the_others(spark, store, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("join", "rows"),
+    ("join", "sent", "rows"),
     [
-        (fulfillment.match_shipments, 3000),
-        (fulfillment.first_shipments, 3000),
-        (fulfillment.match_audit, 3999),
-        (fulfillment.service_levels, 1),
-        (fulfillment.open_backlog, 1),
-        (fulfillment.order_id_ambiguity, 1),
-        (labelled_orders, 3000),
+        (fulfillment.match_shipments, 3000, 3000),
+        (fulfillment.first_shipments, 3000, 3000),
+        (fulfillment.match_audit, 3000, 3999),
+        (fulfillment.service_levels, 3000, 1),
+        (fulfillment.open_backlog, 3000, 1),
+        # This join shuffles narrow rows, so it takes more of them to outweigh the headers of the shuffle blocks.
+        (fulfillment.order_id_ambiguity, 90_000, 1),
+        (labelled_orders, 3000, 3000),
     ],
 )
-def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path, plan, join, rows):
+def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path, plan, join, sent, rows):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -100,7 +101,7 @@ def test_shipments_that_all_name_one_order_are_split_over_tasks(spark, tmp_path,
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     orders = builders.bronze(session, *(builders.stored(f"e{n}") for n in range(3000)))
     orders.write.parquet(f"{tmp_path}/bronze_orders.parquet")
-    session.range(3000, numPartitions=4).selectExpr(
+    session.range(sent, numPartitions=4).selectExpr(
         "md5(string(id)) AS event_id",
         "concat('e', IF(id % 3 = 0, 0, id)) AS placed_event_id",
         "1001L AS order_id",
