@@ -256,5 +256,5 @@ def test_captured_progress_accounts_for_every_record(spark, data):
     holding_state = {batch["query_name"] for batch in batches if batch["state_rows"]}
     assert holding_state == ({"live_metrics", "bronze_fulfillment"} if logged else set())
     assert all(batch["total_ms"] > 0 for batch in batches)
-    (late,) = connect(data).sql(f"WITH {sql.DELIVERED_ORDERS} SELECT count(*) FROM delivered WHERE late").fetchone()
+    [(late,)] = connect(data).sql(f"WITH {sql.DELIVERED_ORDERS} SELECT count(*) FROM delivered WHERE late").fetchall()
     assert total("live_metrics", "dropped_rows") == late and bool(late) == bool(logged)
