@@ -18,7 +18,7 @@ from ordermill.plans.publishing import publish_csv, republish_bronze
 from ordermill.plans.recovery import replay_dead_letters
 from ordermill.plans.traffic import SEND, Traffic, tally
 from ordermill.queries import sql_terms as sql
-from ordermill.queries.common import RUN_TIME, new_store, order_log
+from ordermill.queries.common import RUN_TIME, bronze, new_store, order_log
 from ordermill.sources.datasets import read_table
 from ordermill.sources.logs import FileLog
 
