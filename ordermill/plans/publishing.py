@@ -10,7 +10,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import any_null
@@ -37,13 +37,13 @@ class Publication:
 
 
 def _publish(messages: DataFrame, refused: DataFrame, log: Log, aside: FolderStore, name: str) -> Publication:
-    sent_count, refused_count, rows = Observation(), Observation(), F.count("*").alias("rows")
     _, kept = side_by_side(
         aside.spark,
-        lambda: log.publish(messages.select("msg_key", "msg_value").observe(sent_count, rows)),
-        lambda: aside.save(name, refused.observe(refused_count, rows)),
+        lambda: log.publish(messages.select("msg_key", "msg_value")),
+        lambda: aside.save(name, refused),
     )
-    result = Publication(messages, kept, sent_count.get["rows"], refused_count.get["rows"])
+    # Both are stored by now, so counting them reads no message and parses no line again.
+    result = Publication(messages, kept, *side_by_side(aside.spark, messages.count, kept.count))
     logger.info("sent %d messages to %s and refused %d", result.sent_rows, log.topic, result.refused_rows)
     return result
 
