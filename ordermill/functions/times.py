@@ -5,7 +5,7 @@ Everything here works on epoch microseconds, so results do not depend on the ses
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment - EPOCH)))
 
 
+def calendar_day(day: date | None) -> Column:
+    """A date literal. Unlike ``lit``, it takes years before 1000 and the days that the calendar reform skipped."""
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
 def shifted(ts: Column | str, span: timedelta) -> Column:
     """``ts`` moved by exactly ``span``, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))

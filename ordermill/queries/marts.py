@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import calendar_day
 from ordermill.model.tables import (
     BRONZE_ORDERS,
     CHANNEL_PERFORMANCE,
@@ -147,7 +148,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: mart.replace(marts.sales_mart(bronze(spark, data_dir), REGIONAL_SALES)),
     )
     touched = add_orders_and_refresh(DEFAULT_GATE.valid_orders(order_log(data_dir).read(spark)), lake, mart)
-    return mart.read().withColumn("refreshed", F.col("event_date").isin(touched))
+    return mart.read().withColumn("refreshed", F.col("event_date").isin([calendar_day(day) for day in touched]))
 
 
 MART_INCREMENTAL_REFRESH_SQL = f"""

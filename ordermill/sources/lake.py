@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import calendar_day
 from ordermill.model.tables import BRONZE_ORDERS, TableSpec
 from ordermill.sources.datasets import read_parquet
 from ordermill.sources.filesystem import Folder
@@ -44,7 +45,7 @@ def read_newest_partition(spark: SparkSession, path: str, spec: TableSpec = BRON
         lake = read_lake(spark, path, spec)
         # A crashed writer can leave a newer folder in which nothing is committed.
         for name in filter(None, map(_PARTITION_NAME.fullmatch, reversed(root.names()))):
-            partition = lake.where(F.col("event_date") == date.fromisoformat(name[1]))
+            partition = lake.where(F.col("event_date") == calendar_day(date.fromisoformat(name[1])))
             if not partition.isEmpty():
                 return partition
     logger.warning("the lake at %s has no partitions", path)
@@ -54,7 +55,7 @@ def read_newest_partition(spark: SparkSession, path: str, spec: TableSpec = BRON
 def newest_day(orders: DataFrame) -> DataFrame:
     """The rows of the newest date in any table. The date becomes a literal, so the scan can skip all others."""
     newest = orders.agg(F.max("event_date")).first()[0]
-    return orders.where(F.col("event_date") == F.lit(newest))
+    return orders.where(F.col("event_date") == calendar_day(newest))
 
 
 def by_date(rows: DataFrame) -> DataFrame:
