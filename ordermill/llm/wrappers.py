@@ -10,11 +10,12 @@ mostly links, and a page's text is taken from the one region in which the remain
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,6 @@ _CONSTANT_SHARE = 0.8
 _REPEATING = frozenset({TEXT, "p", "li", "tr", "dt", "dd"})
 _PROSE = _REPEATING | HEADINGS | {"blockquote", "dl", "figcaption", "figure", "ol", "pre", "table", "td", "th", "ul"}
 
-# Longer rows of siblings are aligned half by half, which keeps the matching linear in the size of a page.
-_MAX_CELLS = 1024
-
 Run = list[Node]
 
 
@@ -59,36 +57,93 @@ def _runs(parents: Run) -> list[Run]:
     return [list(run) for _, run in groupby(children, lambda node: node.label if node.tag in _REPEATING else node)]
 
 
+class _Rows:
+    """Rows of sibling runs laid end to end, so that a slot is matched with all of them in a few array operations.
+
+    A row has an empty cell and then its runs, last first. A line of the matching table has for each cell the size of
+    the largest matching of the slots so far with the runs from that one to the end of its row.
+    """
+
+    def __init__(self, rows: Sequence[Sequence[Run]]) -> None:
+        self._cells = [run for row in rows for run in (None, *reversed(row))]
+        widths = [len(row) + 1 for row in rows]
+        self._ends = np.cumsum(widths) - 1
+        # Each row counts from far above the one before, so a running maximum never carries over.
+        self.first_line = np.repeat(np.arange(len(rows), dtype=np.int64) << 32, widths)
+        labels, texts = defaultdict(list), defaultdict(list)
+        for place, run in enumerate(self._cells):
+            if run:
+                labels[run[0].label].append(place)
+                texts[run[0].text].append(place)
+        self._with_label = {label: np.array(places) for label, places in labels.items()}
+        self._with_text = {text: np.array(places) for text, places in texts.items()}
+        self._below: dict[str, _Rows] = {}
+
+    def next_line(self, line: np.ndarray, slot: Slot) -> tuple[np.ndarray, np.ndarray]:
+        """The line with one more slot in front, and the cells in which pairing that slot with the run is best."""
+        paired = np.full_like(line, -1)
+        if (places := self._with_label.get(slot.label)) is not None:
+            paired[places] = line[places - 1] + 1
+            for text in self._with_text.keys() & set().union(*slot.texts.values()):
+                paired[self._with_text[text]] += 1
+            if slot.children:
+                if slot.label not in self._below:
+                    self._below[slot.label] = _Rows([_runs(self._cells[place]) for place in places])
+                paired[places] += self._below[slot.label].sizes(slot.children)
+        line = np.maximum.accumulate(np.maximum(line, paired))
+        return line, paired == line
+
+    def sizes(self, slots: Sequence[Slot]) -> np.ndarray:
+        """The size of each row's largest matching with the slots."""
+        line = self.first_line
+        for slot in reversed(slots):
+            line, _ = self.next_line(line, slot)
+        return (line - self.first_line)[self._ends]
+
+
+def _pairs(slots: Sequence[Slot], runs: Sequence[Run]) -> list[tuple[int, int]]:
+    """The places of the slots and runs that the largest matching pairs."""
+    places = {slot.label: i for i, slot in enumerate(slots)}
+    pairs = [(places[run[0].label], j) for j, run in enumerate(runs) if run[0].label in places]
+    # Where no two possible pairs exclude each other, the largest matching is all of them.
+    if len(places) == len(slots) and all(one[0] < other[0] for one, other in pairwise(pairs)):
+        return pairs
+
+    # Of the table, only two bits per cell are kept: whether to pair, and else whether the slot can be passed over.
+    rows = _Rows([runs])
+    line, choices = rows.first_line, []
+    for slot in reversed(slots):
+        longer, paired = rows.next_line(line, slot)
+        choices.append(np.packbits([paired[::-1], (longer == line)[::-1]], axis=1))
+        line = longer
+
+    pairs, j = [], 0
+    for i, choice in enumerate(reversed(choices)):
+        paired, passed = np.unpackbits(choice, axis=1)
+        while not (paired[j] or passed[j]):
+            j += 1
+        if paired[j]:
+            pairs.append((i, j))
+            j += 1
+    return pairs
+
+
+def _unpaired(slots: Sequence[Slot], runs: Sequence[Run]) -> Alignment:
+    return [(slot, None, None) for slot in slots] + [(None, run, None) for run in runs]
+
+
 def align(slots: Sequence[Slot], runs: Sequence[Run]) -> tuple[int, Alignment]:
     """The largest matching that keeps labels, ancestry and order, and its size. A text seen before counts twice."""
-    if len(slots) * len(runs) > _MAX_CELLS:
-        first = align(slots[: len(slots) // 2], runs[: len(runs) // 2])
-        second = align(slots[len(slots) // 2 :], runs[len(runs) // 2 :])
-        return first[0] + second[0], first[1] + second[1]
-
-    best, inner = [[0] * (len(runs) + 1) for _ in range(len(slots) + 1)], {}
-    for i, slot in reversed(list(enumerate(slots))):
-        for j, run in reversed(list(enumerate(runs))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1])
-            if slot.label != run[0].label:
-                continue
-            if slot.tag == TEXT:
-                size, below = any(run[0].text in seen for seen in slot.texts.values()), []
-            else:
-                size, below = align(slot.children, _runs(run))
-            if best[i + 1][j + 1] + size + 1 >= best[i][j]:
-                best[i][j], inner[i, j] = best[i + 1][j + 1] + size + 1, below
-
-    steps, i, j = [], 0, 0
-    while i < len(slots) or j < len(runs):
-        if (i, j) in inner:
-            steps.append((slots[i], runs[j], inner[i, j]))
-        elif j == len(runs) or (i < len(slots) and best[i][j] == best[i + 1][j]):
-            steps.append((slots[i], None, None))
+    total, steps, next_slot, next_run = 0, [], 0, 0
+    for i, j in _pairs(slots, runs):
+        slot, run = slots[i], runs[j]
+        if slot.tag == TEXT:
+            size, below = any(run[0].text in seen for seen in slot.texts.values()), []
         else:
-            steps.append((None, runs[j], None))
-        i, j = i + (steps[-1][0] is not None), j + (steps[-1][1] is not None)
-    return best[0][0], steps
+            size, below = align(slot.children, _runs(run))
+        steps += [*_unpaired(slots[next_slot:i], runs[next_run:j]), (slot, run, below)]
+        total, next_slot, next_run = total + size + 1, i + 1, j + 1
+    return total, steps + _unpaired(slots[next_slot:], runs[next_run:])
 
 
 class Wrapper:

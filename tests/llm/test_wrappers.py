@@ -1,15 +1,16 @@
 """Main-text extraction on made-up sites, on broken markup, and on the sample pages."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm.dom import parse_page
+from ordermill.llm.dom import TEXT, Node, parse_page
 from ordermill.llm.queries import extract_articles
-from ordermill.llm.wrappers import Wrapper, extract_main_text
+from ordermill.llm.wrappers import Slot, Wrapper, align, extract_main_text
 from tests.compare import assert_rows
 from tests.llm.corpora import PAGES, prose, rows_as, sample_rows, with_clashing_columns
 
@@ -82,6 +83,42 @@ def test_very_deep_and_very_wide_pages_lose_no_text():
     assert main_texts(wide, wide + "<p>more") == [numbers, f"{numbers}\n\nmore"]
 
 
+@pytest.mark.parametrize("sections", [(10, 2), (10, 5), (700, 5, 40)])
+def test_wide_pages_of_unequal_length_lose_all_their_shared_boxes(sections):
+    boxes = "".join(f"<div>Box {n}</div>" for n in range(20))
+    parts = [[(f"Title {page}.{n}", f"Text {page}.{n}") for n in range(count)] for page, count in enumerate(sections)]
+    pages = [boxes + "".join(f"<h2>{title}</h2><p>{text}</p>" for title, text in part) for part in parts]
+    assert main_texts(*pages) == ["\n\n".join(map("\n\n".join, part)) for part in parts]
+
+
+@pytest.mark.parametrize("width", [2, 6, 70])
+def test_the_matching_is_as_large_as_the_plain_table_finds(width):
+    draw = random.Random(width)
+
+    def tree(depth):
+        tag = draw.choice(["div", "h2", "section"])
+        if depth:
+            return Node(tag, tag, [tree(draw.randrange(depth)) for _ in range(draw.randrange(4))])
+        return Node(tag, tag, [Node(TEXT, TEXT, text=draw.choice("abc"))])
+
+    def as_slot(node):
+        return Slot(node.tag, node.label, list(map(as_slot, node.children)), {0: {node.text}} if node.text else {})
+
+    def largest(ones, others):
+        line = [0] * (len(others) + 1)
+        for one in ones:
+            above, line = line, [0]
+            for j, other in enumerate(others):
+                same_text = one.tag == TEXT and one.text == other.text
+                size = 1 + same_text + largest(one.children, other.children) if one.label == other.label else 0
+                line.append(max(line[j], above[j + 1], above[j] + size))
+        return line[-1]
+
+    for _ in range(20):
+        ones, others = ([tree(draw.randrange(3)) for _ in range(draw.randint(0, width))] for _ in range(2))
+        assert align(list(map(as_slot, ones)), [[node] for node in others])[0] == largest(ones, others)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <article> <svg> < > <! &# x y".split())), max_size=4))
 def test_no_markup_can_stop_the_extraction(pages):
