@@ -1,8 +1,9 @@
 """Main-text extraction by wrapper induction.
 
 Spark deals each host's pages into panels of a few dozen, so a huge host is spread over the cluster and every page
-takes part. The trees of a panel are aligned into one wrapper by simple tree matching (Yang, 1991). Slots whose text
-is constant across the pages are template; slots whose text varies are content.
+takes part. The trees of a panel are aligned into one wrapper by simple tree matching (Yang, 1991), and the wrappers
+are aligned in turn until the host has one. Spark then counts the texts of each slot over the whole host. Slots whose
+text is constant across the pages are template; slots whose text varies are content.
 
 Adverts, menus and comments vary too. So a varying slot is also template if the markup names it as such or it is
 mostly links, and a page's text is taken from the one region in which the remaining slots have their weight.
@@ -10,16 +11,22 @@ mostly links, and a page's text is taken from the one region in which the remain
 
 from __future__ import annotations
 
+import heapq
+import json
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordermill.functions.columns import union_all
 from ordermill.llm.corpus import clean_text, store
 from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_page
 from ordermill.llm.urls import url_host
@@ -31,6 +38,9 @@ _CONSTANT_SHARE = 0.8
 _REPEATING = frozenset({TEXT, "p", "li", "tr", "dt", "dd"})
 _PROSE = _REPEATING | HEADINGS | {"blockquote", "dl", "figcaption", "figure", "ol", "pre", "table", "td", "th", "ul"}
 
+_BLOCK_FIELDS = ("slot", "text_hash", "chars", "link_chars", "is_prose")
+_OUTLINES = "host string, panels long, panel long, outline string, slots array<long>"
+
 Run = list[Node]
 
 
@@ -44,6 +54,7 @@ class Slot:
     texts: dict[int, set[str]] = field(default_factory=dict)
     chars: int = 0
     link_chars: int = 0
+    is_prose: bool = False
     # The mean characters per page if it is content, and 0 if it is template.
     weight: float = 0.0
 
@@ -129,7 +140,9 @@ def _pairs(slots: Sequence[Slot], runs: Sequence[Run]) -> list[tuple[int, int]]:
 
 
 def _unpaired(slots: Sequence[Slot], runs: Sequence[Run]) -> Alignment:
-    return [(slot, None, None) for slot in slots] + [(None, run, None) for run in runs]
+    """Ordered by label, so that parts which never share a page lie the same way round in every panel's wrapper."""
+    old, new = [(slot, None, None) for slot in slots], [(None, run, None) for run in runs]
+    return list(heapq.merge(old, new, key=lambda step: (step[0] or step[1][0]).label)) if old and new else old + new
 
 
 def align(slots: Sequence[Slot], runs: Sequence[Run]) -> tuple[int, Alignment]:
@@ -150,14 +163,14 @@ class Wrapper:
     """The common tree of some pages. Nodes that match no slot become new slots."""
 
     def __init__(self, pages: Sequence[Node]) -> None:
-        self._slot_of: dict[Node, Slot] = {}
-        top: list[Slot] = []
+        self.slot_of: dict[Node, Slot] = {}
+        self.top: list[Slot] = []
         # Pages with the same prose say nothing about what varies, so they count as one.
         numbers: dict[tuple[str, ...], int] = {}
         for page in pages:
             number = numbers.setdefault(tuple(leaf.text for leaf in _leaves(page)), len(numbers))
-            top = self._absorb(align(top, [[page]])[1], number)
-        for slot in top:
+            self.top = self._absorb(align(self.top, [[page]])[1], number)
+        for slot in self.top:
             _weigh(slot, in_article=False, is_prose=False)
 
     def _absorb(self, steps: Alignment, page: int) -> list[Slot]:
@@ -166,7 +179,7 @@ class Wrapper:
             if slot is None:
                 slot, below = Slot(run[0].tag, run[0].label), [(None, inner, None) for inner in _runs(run)]
             for node in run or ():
-                self._slot_of[node] = slot
+                self.slot_of[node] = slot
                 if node.text:
                     slot.texts.setdefault(page, set()).add(node.text)
                     slot.chars += len(node.text)
@@ -177,24 +190,31 @@ class Wrapper:
         return slots
 
     def main_text(self, page: Node) -> str:
-        return "\n\n".join(leaf.text for leaf in _leaves(self._region(page)) if self._slot_of[leaf].weight)
-
-    def _weight(self, node: Node) -> float:
-        return sum(slot.weight for slot in dict.fromkeys(self._slot_of[leaf] for leaf in _leaves(node)))
-
-    def _region(self, node: Node) -> Node:
-        """The heaviest article. Without one, descend while one container has most of the content and no prose beside it."""
-        articles = [article for article in _find(node, "article") if self._weight(article)]
-        if articles:
-            return max(articles, key=self._weight)
-        while weights := {child: weight for child in node.children if (weight := self._weight(child))}:
-            heaviest = max(weights, key=weights.get)
-            beside = [child for child in weights if child is not heaviest]
-            belongs = (child.tag in _PROSE or child.label == heaviest.label or _find(child, "h1") for child in beside)
-            if heaviest.tag == TEXT or 3 * weights[heaviest] < 2 * sum(weights.values()) or any(belongs):
-                break
-            node = heaviest
-        return node
+        """The text of one of the pages, if these are all that its host has."""
+        return _main_text(page, self.slot_of)
+
+
+def _main_text(page: Node, slot_of: Mapping[Node, Slot]) -> str:
+    return "\n\n".join(leaf.text for leaf in _leaves(_region(page, slot_of)) if slot_of[leaf].weight)
+
+
+def _region(node: Node, slot_of: Mapping[Node, Slot]) -> Node:
+    """The heaviest article. Without one, descend while one container has most of the content and no prose beside it."""
+
+    def weight_of(part: Node) -> float:
+        return sum(slot.weight for slot in dict.fromkeys(slot_of[leaf] for leaf in _leaves(part)))
+
+    articles = [article for article in _find(node, "article") if weight_of(article)]
+    if articles:
+        return max(articles, key=weight_of)
+    while weights := {child: weight for child in node.children if (weight := weight_of(child))}:
+        heaviest = max(weights, key=weights.get)
+        beside = [child for child in weights if child is not heaviest]
+        belongs = (child.tag in _PROSE or child.label == heaviest.label or _find(child, "h1") for child in beside)
+        if heaviest.tag == TEXT or 3 * weights[heaviest] < 2 * sum(weights.values()) or any(belongs):
+            break
+        node = heaviest
+    return node
 
 
 def _find(node: Node, tag: str) -> list[Node]:
@@ -210,6 +230,7 @@ def _leaves(node: Node) -> list[Node]:
 
 def _weigh(slot: Slot, in_article: bool, is_prose: bool) -> None:
     """Tell content from template. An article's plain prose is content even where a few pages share it."""
+    slot.is_prose = is_prose
     if slot.texts:
         pages_with = Counter(text for texts in slot.texts.values() for text in texts)
         quorum = max(_CONSTANT_SHARE * len(slot.texts), 2)
@@ -222,11 +243,129 @@ def _weigh(slot: Slot, in_article: bool, is_prose: bool) -> None:
         _weigh(child, in_article, in_article and (slot.tag in _PROSE or slot.tag == "article"))
 
 
-def _extract_panel(pages: pa.Table) -> pa.Table:
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _outline(wrapper: Wrapper) -> tuple[str, dict[Slot, int]]:
+    """The wrapper packed like a page, each slot holding its commonest text, and the slots' numbers."""
+    numbers: dict[Slot, int] = {}
+
+    def pack(slot: Slot) -> list:
+        if slot.tag != TEXT:
+            return [slot.label, [pack(child) for child in slot.children]]
+        pages_with = Counter(text for texts in slot.texts.values() for text in texts)
+        return [numbers.setdefault(slot, len(numbers)), max(sorted(pages_with), key=pages_with.get)]
+
+    return json.dumps(pack(wrapper.top[0]), ensure_ascii=False), numbers
+
+
+def _pack(node: Node, slot_of: Mapping[Node, Slot], numbers: Mapping[Slot, int]) -> list:
+    """A tree without its furniture: an element as its label and children, a leaf as its slot's number and text."""
+    if node.tag == TEXT:
+        return [numbers[slot_of[node]], node.text]
+    return [node.label, [_pack(child, slot_of, numbers) for child in node.children if not child.furniture]]
+
+
+def _unpack(packed: str) -> tuple[Node, dict[Node, int]]:
+    """The tree, and the slot numbers of its leaves in page order."""
+    numbers: dict[Node, int] = {}
+
+    def unpack(head: str | int, body: list | str) -> Node:
+        if isinstance(head, str):
+            return Node(head.partition(" ")[0], head, [unpack(*child) for child in body])
+        leaf = Node(TEXT, TEXT, text=body)
+        numbers[leaf] = head
+        return leaf
+
+    return unpack(*json.loads(packed)), numbers
+
+
+def _blocks(node: Node, slot_of: Mapping[Node, Slot], numbers: Mapping[Slot, int]) -> list[tuple[int, ...]]:
+    if node.tag != TEXT:
+        return [block for child in node.children for block in _blocks(child, slot_of, numbers)]
+    slot = slot_of[node]
+    return [(numbers[slot], _hash(node.text), len(node.text), node.link_chars, int(slot.is_prose))]
+
+
+def _align_panel(pages: pa.Table) -> pa.Table:
+    """Each page's ``place`` and the ``blocks`` to count. The first row also has the panel's outline and ``trees``."""
     pages = pages.sort_by([("page_id", "ascending"), ("html", "ascending")])
     trees = [parse_page(html) for html in pages["html"].to_pylist()]
     wrapper = Wrapper(trees)
-    return pages.select(["page_id", "url"]).append_column("text", pa.array(map(wrapper.main_text, trees), pa.string()))
+    outline, numbers = _outline(wrapper)
+    packed = "\n".join(json.dumps(_pack(tree, wrapper.slot_of, numbers), ensure_ascii=False) for tree in trees)
+    others = [None] * (len(trees) - 1)
+    block = pa.struct(dict.fromkeys(_BLOCK_FIELDS, pa.int64()))
+    return pa.table(
+        {
+            **{name: pages[name] for name in ("page_id", "url", "host", "panels", "panel")},
+            "outline": [outline, *others],
+            "slots": pa.array([list(numbers.values()), *others], pa.list_(pa.int64())),
+            "trees": [zlib.compress(packed.encode()), *others],
+            "place": list(range(len(trees))),
+            "page_hash": [_hash("\n".join(leaf.text for leaf in _leaves(tree))) for tree in trees],
+            "blocks": pa.array([_blocks(tree, wrapper.slot_of, numbers) for tree in trees], pa.list_(block)),
+        }
+    )
+
+
+def _merge_outlines(panels: pa.Table) -> pa.Table:
+    """The numbers that each panel's ``slots`` have in the common wrapper. The first row also has its outline."""
+    panels = panels.sort_by("panel")
+    trees, leaves = zip(*map(_unpack, panels["outline"].to_pylist()))
+    wrapper = Wrapper(trees)
+    outline, numbers = _outline(wrapper)
+    slots = [[numbers[wrapper.slot_of[leaf]] for leaf in own] for own in leaves]
+    outlines = pa.array([outline] + [None] * (len(trees) - 1))
+    merged = panels.select(["host", "panels", "panel"]).append_column("outline", outlines)
+    return merged.append_column("slots", pa.array(slots, pa.list_(pa.int64())))
+
+
+def _host_slots(outlines: DataFrame, most_panels: int, fan_in: int) -> DataFrame:
+    """For each ``host`` and ``panel``, the numbers that its ``slots`` have in the wrapper of the whole host."""
+    numbered, span = outlines.select("host", "panel", "slots"), 1
+    while span < most_panels:
+        parts = outlines.where(F.col("panels") > span).withColumn("group", F.floor(F.col("panel") / fan_in))
+        merged = store(parts.groupBy("host", "group").applyInArrow(_merge_outlines, _OUTLINES), "merged-wrappers")
+        moves = merged.selectExpr("host", "panel AS part", "slots AS moves")
+        moved = numbered.withColumn("part", F.floor(F.col("panel") / span)).join(moves, ["host", "part"], "left")
+        numbered = moved.selectExpr("host", "panel", "transform(slots, slot -> coalesce(moves[slot], slot)) AS slots")
+        outlines = merged.where("outline IS NOT NULL").withColumn("panel", F.floor(F.col("panel") / fan_in))
+        span *= fan_in
+    return store(numbered, "host-slots")
+
+
+def _host_weights(blocks: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``host`` and ``slot``: the rule of :func:`_weigh`, on counts over all of the host."""
+    pages = F.count_distinct("page_hash")
+    slots = blocks.groupBy("host", "slot").agg(
+        pages.alias("pages"),
+        F.expr("2 * sum(link_chars) > sum(chars) AS is_links"),
+        F.expr("max(is_prose) = 1 AS is_prose"),
+    )
+    texts = blocks.groupBy("host", "slot", "text_hash", "chars").agg(pages.alias("holders"))
+    # Texts with equally many holders are added up first, so even the largest slot brings few rows to the join.
+    shares = texts.groupBy("host", "slot", "holders").agg(F.expr("sum(chars * holders) AS chars"))
+    is_constant = F.col("holders") >= F.greatest(_CONSTANT_SHARE * F.col("pages"), F.lit(2))
+    chars, constant = F.sum("chars"), F.sum(F.when(is_constant, F.col("chars")).otherwise(0))
+    varies = (constant < _CONSTANT_SHARE * chars) & ~F.col("is_links")
+    weight = F.when(varies | F.col("is_prose"), chars / F.col("pages")).otherwise(0.0)
+    weighed = shares.join(slots, ["host", "slot"]).groupBy(*slots.columns).agg(weight.alias("weight"))
+    return store(weighed.select("host", "slot", "weight"), "slot-weights")
+
+
+def _choose_texts(pages: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """The texts of a panel's pages, given the host's ``slot`` and ``weight`` for each slot ``number`` of the panel."""
+    weighed = verdicts.to_pylist()
+    slots = {verdict["slot"]: Slot(TEXT, TEXT, weight=verdict["weight"]) for verdict in weighed}
+    numbered = {verdict["number"]: slots[verdict["slot"]] for verdict in weighed}
+    trees = zlib.decompress(pages["trees"].drop_null()[0].as_py()).decode().split("\n")
+    texts = [
+        _main_text(page, {leaf: numbered[number] for leaf, number in numbers.items()})
+        for page, numbers in (_unpack(trees[place]) for place in pages["place"].to_pylist())
+    ]
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def extract_main_text(pages: DataFrame, panel_pages: int = 32) -> DataFrame:
@@ -241,7 +380,21 @@ def extract_main_text(pages: DataFrame, panel_pages: int = 32) -> DataFrame:
     hosts = store(hosted.groupBy("host").agg(F.ceil(F.count("*") / panel_pages).alias("panels")), "host-panels")
     # The id alone spreads a host evenly; the page's own hash does so where ids are missing.
     dealt = hosted.join(hosts, "host").withColumn("panel", F.pmod(F.xxhash64("page_id", "url", "html"), "panels"))
+    block = ", ".join(f"{name} long" for name in _BLOCK_FIELDS)
+    added = StructType.fromDDL(f"{_OUTLINES}, trees binary, place long, page_hash long, blocks array<struct<{block}>>")
+    schema = StructType([*pages.select("page_id", "url").schema, *added])
+    # The panels are aligned in two batches, so that only half of the markup lies in shuffle files at a time.
+    batches = (dealt.where(F.pmod(F.xxhash64("host", "panel"), 2) == n).groupBy("host", "panel") for n in range(2))
+    aligned = union_all([store(batch.applyInArrow(_align_panel, schema), "aligned-pages") for batch in batches])
+
+    outlines = aligned.where("outline IS NOT NULL").select("host", "panels", "panel", "outline", "slots")
+    numbered = _host_slots(outlines, hosts.agg(F.max("panels")).first()[0] or 0, max(panel_pages, 2))
+    renumbered = F.transform("blocks", lambda block: block.withField("slot", F.col("slots")[block["slot"]]))
+    blocks = aligned.drop("slots").join(numbered, ["host", "panel"]).select("host", "page_hash", F.inline(renumbered))
+
+    slots = numbered.select("host", "panel", F.posexplode("slots").alias("number", "slot"))
+    verdicts = store(slots.join(_host_weights(blocks), ["host", "slot"]), "panel-verdicts")
+    trees = aligned.select("host", "panel", "page_id", "url", "place", "trees")
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return dealt.groupBy("host", "panel").applyInArrow(_extract_panel, schema).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    panels = trees.groupBy("host", "panel").cogroup(verdicts.groupBy("host", "panel"))
+    return panels.applyInArrow(_choose_texts, schema).withColumn("n_chars", F.length("text").cast("long"))

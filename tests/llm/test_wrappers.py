@@ -136,6 +136,25 @@ def test_every_panel_of_a_large_host_finds_its_template_and_odd_rows_pass(spark)
     assert_rows(extract_main_text(rows_as(spark, PAGES, [])), [])
 
 
+@pytest.mark.parametrize("panel_pages", [8, 32])
+def test_rare_boxes_are_judged_by_all_pages_of_their_host(spark, panel_pages):
+    def page(number):
+        """Two rare boxes are constant. A third varies over the host, though each of its texts occurs twice."""
+        author = f"Author {number // 100}"
+        boxes = {0: '<div class="x">Print this</div>', 1: '<div class="y">Mail this</div>', 2: f"<div>{author}</div>"}
+        markup = f"<article><h1>Title {number}</h1>{boxes.get(number % 50, '')}<p>{prose(number, 9)}</p></article>"
+        kept = [f"Title {number}", *[author] * (number % 50 == 2), prose(number, 9)]
+        return (number, f"http://big.example/{number}", markup), "\n\n".join(kept)
+
+    texts = dict(map(page, range(400)))
+    texts[0, "http://alone.example", page(0)[0][2]] = f"Title 0\n\nPrint this\n\n{prose(0, 9)}"
+    texts |= {(n, "http://copies.example", "<div>Only text</div>"): "Only text" for n in range(100)}
+    unmarked = [n for n in range(400) if n % 3 or n % 99 == 0]
+    texts |= {(n, "http://unmarked.example", unmarked_page(n)): "\n\n".join(paragraphs(n)) for n in unmarked}
+    extracted = extract_main_text(rows_as(spark, PAGES, texts), panel_pages)
+    assert_rows(extracted.drop("n_chars"), [(*row[:2], text) for row, text in texts.items()])
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
