@@ -27,11 +27,16 @@ class Propagation:
     """Scores are in units of one seed's own, so the threshold means the same on a graph of any size."""
 
     damping: float = 0.85
-    max_rounds: int = 20
-    # Propagation ends once no host receives more than this in a round.
+    # No limit is needed, since what is still moving shrinks by the damping with every hop.
+    max_rounds: int | None = None
+    # Propagation ends once all hosts together have no more than this to pass on, of trust and of distrust.
     tolerance: float = 1e-3
     block_from: float = 0.1
 
+    def __post_init__(self) -> None:
+        if self.max_rounds is None and not (self.damping < 1 and self.tolerance > 0):
+            raise ValueError("without max_rounds, damping must be below 1 and tolerance above 0")
+
 
 def host_links(pages: DataFrame) -> DataFrame:
     """Each pair of a ``host`` and another, ``linked`` host that one of its pages links to, once."""
@@ -54,9 +59,10 @@ def host_scores(links: DataFrame, seeds: DataFrame, settings: Propagation = Prop
         return store(amounts.join(degrees, ["trusted", "host"], "left"), "host-arrivals")
 
     rounds = [arrivals(seeds.select("trusted", "host").distinct().withColumn("amount", F.lit(1.0)))]
-    while len(rounds) <= settings.max_rounds:
+    while settings.max_rounds is None or len(rounds) <= settings.max_rounds:
         senders = rounds[-1].where("degree > 0")
-        if senders.where(F.col("amount") > settings.tolerance).isEmpty():
+        moving = senders.groupBy("trusted").agg(F.sum("amount").alias("amount"))
+        if moving.where(F.col("amount") > settings.tolerance).isEmpty():
             break
         sent = edges.join(senders, ["trusted", "host"]).groupBy("trusted", F.col("receiver").alias("host"))
         rounds.append(arrivals(sent.agg(F.sum(settings.damping * F.col("amount") / F.col("degree")).alias("amount"))))

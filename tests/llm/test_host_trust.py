@@ -59,6 +59,28 @@ def test_distrust_runs_against_the_links_and_trust_can_outweigh_it(spark):
     assert_rows(verdicts.where("verdict = 'block'").select("host"), [("bad.test",), ("farm.test",), ("feeder.test",)])
 
 
+def test_distrust_that_is_spread_thinly_still_reaches_the_host_behind_it(spark):
+    farms = [f"farm{n}.test" for n in range(1000)]
+    pages = [page("hub.test", *farms), *(page(farm, "bad.test") for farm in farms)]
+    seeds = spark.createDataFrame([("bad.test", False)], "host string, trusted boolean")
+    hub = judge_urls(rows_as(spark, PAGES, pages), [], seeds).where("host = 'hub.test'")
+    assert_rows(hub.select("verdict", "distrust"), [("block", 0.7225)])
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(str(n + 1), str(n)) for n in range(21)], "host string, linked string")
+    seeds = spark.createDataFrame([("0", False)], "host string, trusted boolean")
+    scores = {row["host"]: row["distrust"] for row in records(host_scores(links, seeds))}
+    assert scores == pytest.approx({str(n): 0.85**n for n in range(22)})
+
+
+@pytest.mark.parametrize("endless", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_that_might_never_end_need_a_limit(endless):
+    with pytest.raises(ValueError, match="max_rounds"):
+        Propagation(**endless)
+    assert Propagation(max_rounds=5, **endless).max_rounds == 5
+
+
 def test_scores_are_personalised_pagerank_in_both_directions(spark):
     draw, hosts = random.Random(0), 30
     edges = {tuple(draw.sample(range(hosts), 2)) for _ in range(60)} | {(n, 0) for n in range(1, hosts, 2)}
