@@ -3,7 +3,8 @@
 Spark deals each host's pages into panels of a few dozen, so a huge host is spread over the cluster and every page
 takes part. The trees of a panel are aligned into one wrapper by simple tree matching (Yang, 1991), and the wrappers
 are aligned in turn until the host has one. Spark then counts the texts of each slot over the whole host. Slots whose
-text is constant across the pages are template; slots whose text varies are content.
+text is constant across the pages are template; slots whose text varies are content. An article's plain prose shares
+few slots, so it is judged block by block: a block is template if it is constant over the articles of the host.
 
 Adverts, menus and comments vary too. So a varying slot is also template if the markup names it as such or it is
 mostly links, and a page's text is taken from the one region in which the remaining slots have their weight.
@@ -17,6 +18,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -34,6 +36,9 @@ from ordermill.llm.urls import url_host
 # A text is constant if this share of a slot's pages has it, and a slot is template if this share of its text is.
 _CONSTANT_SHARE = 0.8
 
+# Two pages that share prose may be versions of one article, so it takes this many to make the prose a notice.
+_NOTICE_PAGES = 3
+
 # A run of siblings of one of these kinds fills a single slot, since its length differs from page to page.
 _REPEATING = frozenset({TEXT, "p", "li", "tr", "dt", "dd"})
 _PROSE = _REPEATING | HEADINGS | {"blockquote", "dl", "figcaption", "figure", "ol", "pre", "table", "td", "th", "ul"}
@@ -191,10 +196,20 @@ class Wrapper:
 
     def main_text(self, page: Node) -> str:
         """The text of one of the pages, if these are all that its host has."""
-        return _main_text(page, self.slot_of)
+        return _main_text(page, self.slot_of, self._notices)
+
+    @cached_property
+    def _notices(self) -> set[int]:
+        """The hashes of the prose that is constant over the pages' articles, wherever in them it stands."""
+        slots = {slot for slot in self.slot_of.values() if slot.is_prose}
+        held = {(page, text) for slot in slots for page, texts in slot.texts.items() for text in texts}
+        quorum = max(_CONSTANT_SHARE * len({page for page, _ in held}), _NOTICE_PAGES)
+        return {_hash(text) for text, pages in Counter(text for _, text in held).items() if pages >= quorum}
 
 
-def _main_text(page: Node, slot_of: Mapping[Node, Slot]) -> str:
+def _main_text(page: Node, slot_of: Mapping[Node, Slot], notices: set[int]) -> str:
+    slot_of = {leaf: slot_of[leaf] for leaf in _leaves(page)}
+    slot_of |= {leaf: Slot(TEXT, TEXT) for leaf in slot_of if slot_of[leaf].is_prose and _hash(leaf.text) in notices}
     return "\n\n".join(leaf.text for leaf in _leaves(_region(page, slot_of)) if slot_of[leaf].weight)
 
 
@@ -229,7 +244,7 @@ def _leaves(node: Node) -> list[Node]:
 
 
 def _weigh(slot: Slot, in_article: bool, is_prose: bool) -> None:
-    """Tell content from template. An article's plain prose is content even where a few pages share it."""
+    """Tell content from template. Slots of an article's plain prose are content, but for the notices in them."""
     slot.is_prose = is_prose
     if slot.texts:
         pages_with = Counter(text for texts in slot.texts.values() for text in texts)
@@ -352,17 +367,28 @@ def _host_weights(blocks: DataFrame) -> DataFrame:
     varies = (constant < _CONSTANT_SHARE * chars) & ~F.col("is_links")
     weight = F.when(varies | F.col("is_prose"), chars / F.col("pages")).otherwise(0.0)
     weighed = shares.join(slots, ["host", "slot"]).groupBy(*slots.columns).agg(weight.alias("weight"))
-    return store(weighed.select("host", "slot", "weight"), "slot-weights")
+    return store(weighed.select("host", "slot", "is_prose", "weight"), "slot-weights")
+
+
+def _host_notices(aligned: DataFrame) -> DataFrame:
+    """The hash of each ``notice``, which is prose that is constant over all articles of its ``host``."""
+    prose = aligned.select("host", "page_hash", F.inline("blocks")).where("is_prose = 1")
+    pages = F.count_distinct("page_hash")
+    hosts = store(prose.groupBy("host").agg(pages.alias("pages")), "host-articles")
+    texts = prose.groupBy("host", F.col("text_hash").alias("notice")).agg(pages.alias("holders"))
+    shared = texts.where(F.col("holders") >= _NOTICE_PAGES).join(hosts, "host")
+    return store(shared.where(F.col("holders") >= _CONSTANT_SHARE * F.col("pages")).select("host", "notice"), "notices")
 
 
 def _choose_texts(pages: pa.Table, verdicts: pa.Table) -> pa.Table:
-    """The texts of a panel's pages, given the host's ``slot`` and ``weight`` for each slot ``number`` of the panel."""
-    weighed = verdicts.to_pylist()
-    slots = {verdict["slot"]: Slot(TEXT, TEXT, weight=verdict["weight"]) for verdict in weighed}
-    numbered = {verdict["number"]: slots[verdict["slot"]] for verdict in weighed}
+    """The texts of a panel's pages. A verdict has a ``notice``, or the host's ``slot`` for a panel's ``number``."""
+    notices = set(verdicts["notice"].drop_null().to_pylist())
+    weighed = [row for row in verdicts.to_pylist() if row["notice"] is None]
+    slots = {row["slot"]: Slot(TEXT, TEXT, is_prose=row["is_prose"], weight=row["weight"]) for row in weighed}
+    numbered = {row["number"]: slots[row["slot"]] for row in weighed}
     trees = zlib.decompress(pages["trees"].drop_null()[0].as_py()).decode().split("\n")
     texts = [
-        _main_text(page, {leaf: numbered[number] for leaf, number in numbers.items()})
+        _main_text(page, {leaf: numbered[number] for leaf, number in numbers.items()}, notices)
         for page, numbers in (_unpack(trees[place]) for place in pages["place"].to_pylist())
     ]
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
@@ -393,7 +419,10 @@ def extract_main_text(pages: DataFrame, panel_pages: int = 32) -> DataFrame:
     blocks = aligned.drop("slots").join(numbered, ["host", "panel"]).select("host", "page_hash", F.inline(renumbered))
 
     slots = numbered.select("host", "panel", F.posexplode("slots").alias("number", "slot"))
-    verdicts = store(slots.join(_host_weights(blocks), ["host", "slot"]), "panel-verdicts")
+    weights = slots.join(_host_weights(blocks), ["host", "slot"])
+    notices = numbered.select("host", "panel").join(_host_notices(aligned), "host")
+    verdicts = store(weights.unionByName(notices, allowMissingColumns=True), "panel-verdicts")
+
     trees = aligned.select("host", "panel", "page_id", "url", "place", "trees")
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
     panels = trees.groupBy("host", "panel").cogroup(verdicts.groupBy("host", "panel"))

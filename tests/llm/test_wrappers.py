@@ -155,6 +155,21 @@ def test_rare_boxes_are_judged_by_all_pages_of_their_host(spark, panel_pages):
     assert_rows(extracted.drop("n_chars"), [(*row[:2], text) for row, text in texts.items()])
 
 
+def test_prose_that_a_whole_host_shares_leaves_its_articles(spark):
+    def page(number):
+        """The notice follows a varying number of sections. Only the first three pages share a quotation."""
+        blocks = [("h1", f"Title {number}"), *[("blockquote", "A saying")] * (number < 3)]
+        for place, paragraph in enumerate(paragraphs(number)):
+            blocks += [("h2", f"Part {number}.{place}"), ("p", paragraph)]
+        markup = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        return f"<article>{markup}<p>All rights reserved</p></article>", "\n\n".join(text for _, text in blocks)
+
+    pages, texts = zip(*map(page, range(40)))
+    assert main_texts(*pages) == list(texts)
+    rows = [(number, "http://news.example", markup) for number, markup in enumerate(pages)]
+    assert_rows(extract_main_text(rows_as(spark, PAGES, rows)).select("page_id", "text"), list(enumerate(texts)))
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
