@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import overridden, unstated
-from ordermill.sources.workspace import materialize, ship_library
+from ordermill.sources.workspace import materialize, materialize_in_buckets, ship_library
 
 _STEP_SETTINGS = {
     # Spark would otherwise hold the shuffle files of a finished step until its next garbage collection.
@@ -27,6 +27,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose, _PARQUET_OPTIONS)
 
 
+def store_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`store`, for rows that several later steps group by ``key``."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    with overridden(spark, unstated(spark, _STEP_SETTINGS)):
+        return materialize_in_buckets(rows, purpose, key, buckets, _PARQUET_OPTIONS)
+
+
 def clean_text(column: str = "text") -> Column:
     """A text that Python can decode: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

@@ -286,7 +286,8 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    chunks = Chunks.of(texts.mapInArrow(lambda batches: _tokenize(batches, chunk_bytes), PACKED), "token-chunks")
+    packed = texts.mapInArrow(lambda batches: _tokenize(batches, chunk_bytes), PACKED)
+    chunks = Chunks.of(packed, "token-chunks", bucketed=True)
     counted = pool(chunks.offer(_count), 1, "token-counts")
     shares = chunks.derive(_take_share, [counted], "seating-shares")
     led = shares.apply(lambda share: pa.table({"words": [share["leads"][_END:].sum()]}), "words long", [])
@@ -295,9 +296,11 @@ def score_documents(
     # A sampled seating is drawn again from the state before it, and its parent's tables are added up in the next.
     states: list[DataFrame] = []
     for sweep in range(sampler.burn_in + sampler.samples + 2):
-        states.append(pool(shares.offer(partial(_sweep, **model, sweep=sweep), states[-1:]), 2, "seating"))
+        offers = shares.offer(partial(_sweep, **model, sweep=sweep), states[-1:])
+        states.append(pool(offers, 2, "seating").drop("leads"))
     kept = states[sampler.burn_in :]
     asked = chunks.offer(lambda chunk: (chunk["words"], np.empty((len(chunk["words"]), 0))))
     published = pool(shares.offer(_publish, kept).unionByName(asked), 2 * len(kept), "seating-samples")
-    scores = chunks.apply(partial(_score, **model), _SCORES, [counted, published.where("chunk >= 0")])
+    replies = [counted.drop("leads"), published.where("chunk >= 0").drop("leads")]
+    scores = chunks.apply(partial(_score, **model), _SCORES, replies)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

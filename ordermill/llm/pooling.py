@@ -3,6 +3,7 @@
 This is a ``groupBy(key).sum()`` and a join back to its input, for steps that have about one key per word of the
 corpus. A chunk adds up its own keys first, so even the most frequent key is shuffled once per chunk. Its keys
 travel as one array per shard, not as one row each, and the sums return in the same order without their keys.
+Chunks that are stored in buckets stay there, and only the sums are shuffled to meet them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import union_all
 from ordermill.llm.arrays import offsets_of, run_bounds
-from ordermill.llm.corpus import store
+from ordermill.llm.corpus import store, store_in_buckets
 from ordermill.llm.draws import rekeyed
 
 Arrays = Mapping[str, np.ndarray]
@@ -53,10 +54,13 @@ def _unpack(row: pa.Table | pa.RecordBatch) -> Arrays:
 
 
 class Pooled(NamedTuple):
-    """For each key of a chunk: its sums over all chunks, and whether this is the one chunk chosen to lead it."""
+    """For each key of a chunk: its sums over all chunks, and whether this is the one chunk chosen to lead it.
+
+    ``leads`` is None where that column was dropped from the replies.
+    """
 
     sums: np.ndarray
-    leads: np.ndarray
+    leads: np.ndarray | None
 
 
 # Takes the keys that the chunk offered, in the same order.
@@ -133,11 +137,16 @@ def _reply(received: pa.Table, index: int, shards: int) -> Reply:
         place = np.empty(len(keys), np.int32)
         place[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(keys), dtype=np.int32)
         sums = _expand(replies["sums"]).reshape(len(keys), -1)
-        return Pooled(sums.take(place, axis=0), _from_bytes(replies["leads"], bool)[place])
+        leads = _from_bytes(replies["leads"], bool)[place] if "leads" in replies.column_names else None
+        return Pooled(sums.take(place, axis=0), leads)
 
     return arrange
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Chunks:
     """A stored table with one row of packed arrays for each bounded part of a corpus."""
@@ -146,9 +155,13 @@ class Chunks:
     shards: int
 
     @classmethod
-    def of(cls, packed: DataFrame, purpose: str) -> Chunks:
-        """Number and store rows made by :func:`pack`. A shard will get about half as many keys as a chunk has."""
-        rows = store(packed.withColumn("chunk", F.monotonically_increasing_id()), purpose)
+    def of(cls, packed: DataFrame, purpose: str, bucketed: bool = False) -> Chunks:
+        """Number and store rows made by :func:`pack`. A shard will get about half as many keys as a chunk has.
+
+        Unless they are ``bucketed``, the chunks are shuffled each time that they get replies.
+        """
+        rows = packed.withColumn("chunk", F.monotonically_increasing_id())
+        rows = store_in_buckets(rows, purpose, "chunk", _shuffle_partitions(rows)) if bucketed else store(rows, purpose)
         return cls(rows, max(2 * rows.count(), 1))
 
     def apply(self, step: Callable[..., pa.Table], schema: str, replies: Sequence[DataFrame]) -> DataFrame:
@@ -156,12 +169,15 @@ class Chunks:
         return self._apply(lambda _, *given: step(*given), schema, replies)
 
     def derive(self, step: Callable[..., Arrays], replies: Sequence[DataFrame], purpose: str) -> Chunks:
-        """New chunks, one from each ``step(arrays, *replies)``, that can pool keys with these."""
+        """New bucketed chunks, one from each ``step(arrays, *replies)``, that can pool keys with these."""
 
         def repack(chunk: int, *given: Arrays | Reply) -> pa.Table:
             return pa.table(pack(**step(*given))).append_column("chunk", [[~chunk]])
 
-        return Chunks(store(self._apply(repack, f"{PACKED}, chunk long", replies), purpose), self.shards)
+        rows = self._apply(repack, f"{PACKED}, chunk long", replies)
+        # Even an empty bucket takes a task, so a small corpus gets few.
+        buckets = min(_shuffle_partitions(rows), self.shards)
+        return Chunks(store_in_buckets(rows, purpose, "chunk", buckets), self.shards)
 
     def offer(self, step: Callable[..., tuple[np.ndarray, np.ndarray]], replies: Sequence[DataFrame] = ()) -> DataFrame:
         """Input for :func:`pool`. ``step(arrays, *replies)`` gives at least one key, and a row of amounts for each."""

@@ -22,6 +22,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The subfolder of the shared folder that holds the work folders, and the setting by which a run has one of its own.
 _COMMON_ROOM, _ROOM_SETTING = "ordermill", "spark.ordermill.room"
 
+# With a writer to spare, a task whose rows all go to one bucket writes them as they come, without sorting them first.
+_BUCKET_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -71,6 +74,24 @@ def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(
+    rows: DataFrame, purpose: str, key: str, buckets: int, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like :func:`materialize`, but the copy can be grouped or joined by ``key`` without a shuffle.
+
+    Spark learns of buckets only from its catalog, so the copy is listed there until it has been opened. It is an
+    external table, whose files stay when the entry goes.
+    """
+    spark, table = rows.sparkSession, f"ordermill_{uuid.uuid4().hex}"
+    writer = rows.write.options(**(options or {})).bucketBy(buckets, key)
+    try:
+        with overridden(spark, _BUCKET_SETTINGS):
+            writer.saveAsTable(table, format="parquet", path=work_folder(spark, purpose))
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. If it came in an archive, as with ``--py-files``, they already can."""
     with _shipping:

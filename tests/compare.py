@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,6 +31,14 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values decide first, so that rounding noise in doubles rarely affects the order."""
 

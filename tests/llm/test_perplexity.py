@@ -3,17 +3,18 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm import draws
+from ordermill.llm import draws, pooling
 from ordermill.llm.perplexity import Sampler, score_documents
 from ordermill.llm.queries import score_perplexity
 from ordermill.llm.seating import PitmanYor, log_stirling
-from tests.compare import assert_rows, records
+from tests.compare import assert_rows, records, shuffled_columns
 from tests.llm.corpora import (
     DOCUMENTS,
     ODD_DOCUMENTS,
@@ -101,6 +102,33 @@ def test_odd_rows_are_all_counted_and_scored(spark):
     assert all(-math.inf < row["score"] < 0 and row["perplexity"] > 1 for row in records(scores))
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 1 << 20])
+def test_null_and_repeated_rows_keep_their_scores_in_chunks_of_any_size(spark, chunk_bytes):
+    docs = documents(spark, [(1, "a b a b a"), (1, "a b a b a"), (None, "b a c"), (2, None), (2, ""), (3, "a b x")])
+    scores = score_documents(docs.coalesce(1), F.col("doc_id") == 3, SHORT_CHAIN, chunk_bytes)
+    expected = [*[(1, -3.394987539094), (2, -0.678039045210)] * 2, (None, -2.563118836306), (3, -2.768094371164)]
+    assert_rows(scores.select("doc_id", "score"), expected)
+
+
+def test_chunks_are_never_shuffled_and_lead_flags_only_once(spark, monkeypatch):
+    steps, tables = [], spark.catalog.listTables()
+
+    def noted(store, rows, purpose, *layout):
+        steps.append((purpose, shuffled_columns(rows)))
+        return store(rows, purpose, *layout)
+
+    def shuffling(column):
+        return [purpose for purpose, shuffles in steps for columns in shuffles if column in columns]
+
+    for name in ("store", "store_in_buckets"):
+        monkeypatch.setattr(pooling, name, partial(noted, getattr(pooling, name)))
+    scores = score_documents(documents(spark, [(1, "a b a b"), (2, "b a")]), F.lit(False), SHORT_CHAIN)
+    steps.append(("scores", shuffled_columns(scores)))
+    assert shuffling("packed") == []
+    assert shuffling("leads") == ["seating-shares"]
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen")]])
 def test_without_training_rows_every_token_is_the_unknown_word(spark, rows):
     scores = score_documents(documents(spark, rows), F.lit(True), Sampler(burn_in=0, samples=1))
