Add up consumer lag where offsets and samples meet

Symptom: lag_recovery_episodes wrote and read 72 MB of shuffle for about 4 MB of samples and checkpoint files.
Evidence: Offsets were unpacked to one row per partition before the join with the samples (16 MB). That join scattered each topic, so the sums were shuffled again (18 MB). Every calm sample then went through the episode shuffle as a group of its own (11 MB).
Fix: Shuffle positions and samples by site and time, and unpack, match and sum the offsets in that task, which consumer_lag shares. Drop calm samples that end no episode before grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 503 s, shuffle 0.87 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 294 -> 111 MB; at 6 GB of input CPU 1654 -> 1041 s, shuffle 5.41 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.84 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 654 -> 453 MB; with hot keys, at 1 GB of input CPU 596 -> 602 s, shuffle 0.87 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 294 -> 111 MB.

@@ -102,6 +102,27 @@ def log_samples(logs: Mapping[str, DataFrame], site: str, every: timedelta = SAM
     return ends.select(F.lit(site).alias("site"), *partition, sampled_at, so_far).where(F.isnotnull("end_offset"))
 
 
+def _with_end_offsets(committed: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row for each of the ``offsets`` in force at a sample time and each sample of that partition and time.
+
+    A join would shuffle the offsets one by one, and scatter the partitions of a topic. Here both sides are shuffled
+    by site and time alone. The offsets are unpacked only afterwards, and can be added up by topic where they are.
+    """
+    moment, partition = ["sampled_at", "site"], ["topic", "log_partition"]
+    # The rows multiply after the shuffle, so adaptive execution must not merge tasks by the size that they read.
+    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        union_all([committed, samples.dropna(subset=moment + partition)])
+        .repartition(tasks, *moment)
+        .withColumn("saved", F.explode_outer("offsets"))
+        .withColumns({name: F.coalesce(name, f"saved.{name}") for name in partition})
+        .withColumn("committed_offset", F.col("saved.committed_offset"))
+        .withColumn("ends", F.collect_list("end_offset").over(Window.partitionBy(*moment, *partition)))
+        .where(F.isnotnull("committed_offset"))
+        .select(*QUERY, "topic", "sampled_at", "batch_id", "committed_offset", F.explode("ends").alias("end_offset"))
+    )
+
+
 def lag_at_samples(samples: DataFrame, files: DataFrame) -> DataFrame:
     """How far each query was behind each topic at every sample time.
 
@@ -118,9 +139,9 @@ def lag_at_samples(samples: DataFrame, files: DataFrame) -> DataFrame:
         .where("is_sample")
         .selectExpr(*QUERY, "sampled_at", "position AS batch_id")
     )
+    committed = in_force.join(positions.select(*QUERY, "batch_id", "offsets"), [*QUERY, "batch_id"])
     return (
-        in_force.join(positions.select(*QUERY, "batch_id", F.inline("offsets")), [*QUERY, "batch_id"])
-        .join(_usable(samples), ["site", "topic", "log_partition", "sampled_at"])
+        _with_end_offsets(committed, _usable(samples))
         .groupBy(*QUERY, "topic", "sampled_at", "batch_id")
         .agg(F.count("*").alias("partition_count"), F.expr("sum(end_offset - committed_offset) AS lag_records"))
     )
@@ -129,13 +150,17 @@ def lag_at_samples(samples: DataFrame, files: DataFrame) -> DataFrame:
 def lag_episodes(lag: DataFrame, limit: int = LAG_LIMIT) -> DataFrame:
     """Each run of samples with lag above ``limit``, with its peak and the first sample back within it.
 
-    The samples of an episode and the one that ends it have the same number of calm samples before them.
+    The samples of an episode and the one that ends it have the same number of calm samples before them. A calm
+    sample that follows another in its slice ends no episode, and is dropped before the episodes are shuffled.
     """
     series = Series((*QUERY, "topic"), ("sampled_at",))
     behind = F.col("lag_records") > limit
     samples = materialize(lag.withColumn("slice", period_number("sampled_at", HOUR)), "lag-samples")
+    one_slice = Window.partitionBy(*series.keys, series.slice).orderBy(*series.order)
+    matters = F.coalesce(behind | F.lag(behind).over(one_slice), F.lit(True))
     return (
-        sum_before(samples, series, (~behind).cast("int"), "episode")
+        sum_before(samples.withColumn("matters", matters), series, (~behind).cast("int"), "episode")
+        .where("matters")
         .groupBy(*series.keys, "episode")
         .agg(
             F.min("sampled_at").alias("started_at"),
