@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import any_null, first_match, union_all
-from ordermill.functions.times import MINUTE, SECOND, duration, micros, micros_between, period_number, period_start
+from ordermill.functions.times import (
+    MINUTE,
+    SECOND,
+    duration,
+    micros,
+    micros_between,
+    period_number,
+    period_start,
+    shifted,
+)
 from ordermill.operators.copies import distinct_events, weight
 from ordermill.operators.events import with_shipped_ts
 
@@ -162,34 +171,25 @@ def open_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def _pairs_by_order_id(placed: DataFrame, shipped: DataFrame, bound: timedelta) -> DataFrame:
     """Counts of order-shipment ``pairs`` with equal ``order_id`` within the bound, without forming them.
 
-    Time is cut into slots as long as the bound. A shipment pairs with the orders of its own slot up to its
-    offset, and with those of the slot before from that offset on. Slots are counted independently, so the
-    busiest ``order_id`` is spread over the whole cluster.
+    An order steps the number of waiting orders up at its time and down one bound later. A shipment pairs with all
+    that wait. Time is cut into slots as long as the bound, so the orders that wait when a slot begins are those that
+    step down in it. Slots are counted independently, so the busiest ``order_id`` is spread over the whole cluster.
     """
-
-    def slotted(rows: DataFrame, time: str) -> DataFrame:
-        offset = F.pmod(F.unix_micros(time), micros(bound))
-        return rows.select("order_id", period_number(time, bound).alias("slot"), offset.alias("offset"))
-
-    in_two_slots = "stack(2, slot, 'order', slot + 1, 'earlier order') AS (slot, kind)"
-    marks = [
-        slotted(placed, "event_ts").selectExpr("order_id", "offset", in_two_slots),
-        slotted(shipped, "shipped_ts").withColumn("kind", F.lit("shipment")),
-    ]
-    instants = (
-        union_all(marks)
-        .groupBy("order_id", "slot", "offset")
-        .agg(
-            F.expr("count_if(kind = 'order') AS orders"),
-            F.expr("count_if(kind = 'earlier order') AS earlier_orders"),
-            F.expr("count_if(kind = 'shipment') AS shipments"),
-        )
-    )
-    slot = Window.partitionBy("order_id", "slot").orderBy("offset")
+    # Events of one instant are combined before any shuffle by slot, since no slot could spread them.
+    orders = placed.groupBy("order_id", "event_ts").count()
+    shipments = shipped.groupBy("order_id", F.col("shipped_ts").alias("at")).count()
+    up_and_down = F.stack(F.lit(2), "event_ts", F.lit(1), shifted("event_ts", bound), F.lit(-1)).alias("at", "step")
+    marks = [orders.select("order_id", up_and_down, "count"), shipments.withColumn("step", F.lit(0))]
+    slot_number = period_number("at", bound)
+    # Marks take far more room in a sort than in a shuffle, so adaptive execution must not merge their tasks.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slotted = union_all(marks).repartition(tasks, "order_id", slot_number).withColumn("slot", slot_number)
+    # Both ends of the bound count: at one instant, shipments come after the steps up and before the steps down.
+    slot = Window.partitionBy("order_id", "slot").orderBy("at", F.desc("step"))
     whole, so_far = (slot.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
-    earlier_from_here = F.sum("earlier_orders").over(whole) - F.sum("earlier_orders").over(so_far)
-    waiting = F.sum("orders").over(so_far) + earlier_from_here + F.col("earlier_orders")
-    return instants.select("order_id", (waiting * F.col("shipments")).alias("pairs")).where("pairs > 0")
+    waiting = F.expr("sum(IF(step < 0, count, 0))").over(whole) + F.expr("sum(step * count)").over(so_far)
+    paired = slotted.withColumn("waiting", waiting).where("step = 0 AND waiting > 0")
+    return paired.selectExpr("order_id", "waiting * count AS pairs")
 
 
 def order_id_ambiguity(orders: DataFrame, shipments: DataFrame, bound: timedelta = SHIPMENT_BOUND) -> DataFrame:

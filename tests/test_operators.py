@@ -44,6 +44,16 @@ def test_false_matches_of_a_busy_order_id_equal_a_count_of_all_pairs(spark):
     assert_rows(order_id_ambiguity(orders, shipments), [(1001, pairs.count(True), pairs.count(False))])
 
 
+def test_false_matches_leave_out_nulls_and_copies_but_not_events_of_one_instant(spark):
+    orders = [stored("a"), stored("a"), stored("a", 1), stored("b"), stored("c", order_id=None), stored(None)]
+    orders += [stored("d") | {"event_ts": None}, stored("e", order_id=7)]
+    shipments = [shipment("a", 120), shipment("a", 120), shipment("b", 0), shipment("b", 0, event_id="another")]
+    shipments += [shipment("c", 9, order_id=None), shipment(None, 9), shipment("a", 9, shipped_at=None)]
+    shipments += [shipment("e", 9, order_id=7), shipment("unknown", 9, order_id=7, event_id=None)]
+    counted = order_id_ambiguity(bronze(spark, *orders), table(spark, SHIPPED_EVENTS, shipments))
+    assert_rows(counted, [(1001, 4, 3), (7, 1, 1)])
+
+
 def test_collapsing_and_expanding_copies_gives_the_rows_back(spark):
     collapsed = copies.collapse_nearby_copies(bronze(spark, *awkward.BRONZE).coalesce(1), ["event_id"])
     assert collapsed.count() == len({row["event_id"] for row in awkward.BRONZE})

@@ -13,6 +13,7 @@ from ordermill.queries import catalog
 from ordermill.queries.common import bronze, order_log, shipments
 from ordermill.sources.lake import read_newest_partition
 from tests import builders
+from tests.compare import shuffled_columns
 
 ROW_LEVEL_REPORTS = [
     "shipment_match_audit",
@@ -64,6 +65,13 @@ def test_a_mart_reads_only_its_columns_and_shuffles_only_totals(spark, sample, p
     assert text.count("hashpartitioning") == 1 and "partial_sum" in text
 
 
+def test_pairs_by_order_id_are_counted_from_narrow_totals_per_instant(spark, sample):
+    shuffles = shuffled_columns(catalog()["order_id_match_ambiguity"](spark, sample))
+    orders, shipped, marks, _ = (columns for columns in shuffles if not columns & {"event_id", "placed_event_id"})
+    assert orders == {"order_id", "event_ts", "count"} and shipped == {"order_id", "shipped_ts", "count"}
+    assert marks == {"order_id", "at", "step", "count"}
+
+
 def test_recent_views_push_their_time_filter_into_the_scan(spark, sample, plan):
     text = plan(catalog()["live_orders_by_channel"](spark, sample))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts", text)
